@@ -1,0 +1,15 @@
+"""Every query that SQL can state, against DuckDB's answer over the sample tables."""
+
+import pytest
+
+from crewledger import crosscheck
+from crewledger.catalog import named_queries
+from tests.support import assert_matches_sql
+
+QUERIES = named_queries()
+STATEMENTS = crosscheck.statements()
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_agrees_with_its_sql(spark, small_tables, name):
+    assert_matches_sql(QUERIES[name](spark, small_tables), STATEMENTS[name], small_tables)

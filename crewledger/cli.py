@@ -83,7 +83,7 @@ def _session_options() -> argparse.ArgumentParser:
 def _result_options() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False, parents=[_session_options()])
     parser.add_argument("--data", required=True, help="the folder that holds <table>.parquet")
-    parser.add_argument("--output", help="replace this folder with the result instead of showing it")
+    parser.add_argument("--output", help="a folder to replace with the result, which is not shown")
     parser.add_argument("--format", choices=_WRITERS, default="parquet", help="of --output")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many to show")
     return parser
@@ -98,7 +98,7 @@ def _csv_options() -> argparse.ArgumentParser:
         help="how a quote is written inside a quoted cell",
     )
     parser.add_argument(
-        "--infer-types", action="store_true", help="take all columns there are and infer their types"
+        "--infer-types", action="store_true", help="take all columns and infer their types"
     )
     parser.add_argument(
         "--multi-line", action="store_true", help="with --infer-types: cells may hold line breaks"

@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 _DIGEST_LENGTH = 64
 
@@ -19,12 +20,20 @@ def split_on(text: Column | str, delimiter: str) -> Column:
     return F.split(text, re.escape(delimiter))
 
 
-def shorten_to_digest(text: Column) -> Column:
-    """A value of at most 64 characters that is equal only for equal texts.
+def is_text(field: StructField) -> bool:
+    """Whether the column holds strings."""
+    return isinstance(field.dataType, StringType)
 
-    Shuffling it in place of a long text is enough to count or compare versions.
+
+def comparable_value(field: StructField) -> Column:
+    """The column's value, with any long text replaced by its digest of 64 characters.
+
+    Shuffling this in place of the value is enough to count or compare versions.
     """
-    return F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+    value = F.col(field.name)
+    if not is_text(field):
+        return value
+    return F.when(F.octet_length(value) < _DIGEST_LENGTH, value).otherwise(F.sha2(value, 256))
 
 
 def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:

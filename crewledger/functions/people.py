@@ -32,6 +32,11 @@ def parsed_profile(schema: StructType = schemas.PROFILE) -> Column:
     return parse_object(F.col("profilejson"), schema)
 
 
+def profile_fields(*names: str) -> Column:
+    """The typed reading of only the named fields, which lets the parser skip the others."""
+    return parsed_profile(StructType([schemas.PROFILE[name] for name in names]))
+
+
 def experience_text() -> Column:
     """The text reading of the experience in ``profilejson``, whatever its JSON type."""
     return text_at(F.col("profilejson"), "experience")
@@ -42,6 +47,11 @@ def skill_name(element: Column) -> Column:
     return F.when(F.trim(element) != "", F.lower(F.trim(element)))
 
 
+def skill_set(elements: Column) -> Column:
+    """The skill names in one profile's list, distinct and ascending; null without a list."""
+    return F.sort_array(F.array_distinct(F.array_compact(F.transform(elements, skill_name))))
+
+
 @functools.cache
 def _accented_and_plain_letters() -> tuple[str, str]:
     plain = {}

@@ -18,7 +18,7 @@ from crewledger.errors import LoadError
 from crewledger.functions.basic import sum_or_zero
 from crewledger.functions.csv_text import BACKSLASH
 from crewledger.jobs.publishing import write_effort_csv
-from crewledger.operators.frames import stack_named
+from crewledger.operators.frames import literal_rows, stack_named
 from crewledger.plans.effort import (
     TOP_PROJECTS,
     booking_totals,
@@ -35,7 +35,7 @@ from crewledger.sinks.outputs import Output, checked, write_parquet
 from crewledger.sources.archive import restore_folders
 from crewledger.sources.csv_files import read_csv
 from crewledger.sources.extracts import read_extract
-from crewledger.sources.tables import literal_rows, load_table, register_views
+from crewledger.sources.tables import load_table, register_views
 from crewledger.workspace import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.csv_text import ESCAPE_CHARACTERS
-from crewledger.operators.frames import stack_named
+from crewledger.operators.frames import literal_rows, stack_named
 from crewledger.plans.effort import busiest_first, hours_per_project
 from crewledger.plans.entities import booked_hours, distinct_employees, listed_phones
 from crewledger.plans.profiles import with_parsed_profile, with_phones_and_experience
 from crewledger.sinks.outputs import Output, checked, sorted_into_files, write_csv, write_parquet
 from crewledger.sources.csv_files import with_file_places
-from crewledger.sources.tables import literal_rows, load_table, load_tables
+from crewledger.sources.tables import load_table, load_tables
 from crewledger.workspace import scratch_folder
 
 

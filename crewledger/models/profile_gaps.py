@@ -4,6 +4,8 @@ Every employee gets a prediction. One in five is ``held_out`` of training, so th
 shows how good the predictions are.
 """
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, HashingTF, VectorAssembler
@@ -48,12 +50,14 @@ def estimate_experience(employees: DataFrame) -> DataFrame:
     staff = _with_hold_out(staff.withColumn("hire_day", F.unix_date("hire_date")))
     is_training = ~F.col("held_out") & F.col("experience").isNotNull()
     known = ("emp_id", "held_out", "experience")
+    # On a rounded logarithmic scale, exact quantiles need a bounded table of distinct values.
+    magnitude = F.round(F.asinh("experience"), 3)
     examples, mean_day, plausible = (
         staff.where(is_training)
-        .agg(F.count("*"), F.avg("hire_day"), F.percentile("experience", _PLAUSIBLE_QUANTILES))
+        .agg(F.count("*"), F.avg("hire_day"), F.percentile(magnitude, _PLAUSIBLE_QUANTILES))
         .first()
     )
-    low, high = plausible or (0.0, 0.0)
+    low, high = (float(round(math.sinh(bound))) for bound in plausible or (0, 0))
     if low == high:
         return staff.select(*known, F.lit(low).alias("estimated_experience"))
 

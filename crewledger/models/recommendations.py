@@ -18,7 +18,7 @@ from crewledger.plans.entities import team_members
 from crewledger.sources.tables import load_table
 from crewledger.workspace import materialize, materialize_and_count
 
-# Later bookings are left out of training, so that the recommendations can be judged by them.
+# Later bookings are left out of training, so that the recommendations can be scored by them.
 TRAINING_END = datetime.datetime(2025, 10, 1, tzinfo=datetime.UTC)
 
 # Votes are whole millionths, whose sum does not depend on the order of adding.

@@ -1,13 +1,23 @@
-"""Counting, stacking and splitting DataFrames."""
+"""Building, counting, stacking and splitting DataFrames."""
 
 import functools
 import itertools
+import json
 import operator
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import ArrayType, StructType, TimestampType
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A few known rows as a constant of the plan, which needs no Python worker to be read."""
+    schema = StructType.fromDDL(columns)
+    text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
+    return spark.range(1, numPartitions=1).select(
+        F.inline(F.from_json(F.lit(text), ArrayType(schema)))
+    )
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

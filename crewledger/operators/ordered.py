@@ -1,11 +1,11 @@
 """Operators that depend on an order, without sorting a large group in one task."""
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crewledger.operators.frames import literal_rows
 from crewledger.operators.skew import HotKeys
 from crewledger.workspace import materialize
 
@@ -29,7 +29,7 @@ def top_per_group(
 
 
 def top_overall(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
-    """The first ``k`` rows, with their ``place`` from 1. Each task keeps only its own best ``k``."""
+    """The first ``k`` rows, with their ``place`` from 1. Each task keeps only its best ``k``."""
     place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))
     return rows.orderBy(*order).limit(k).select(place.alias("place"), "*")
 
@@ -41,31 +41,29 @@ def rank_with_running_total(
 
     ``order`` must have no ties and ``amount`` no nulls. Also returns the grand total.
 
-    The order is cut into ranges, which are numbered and summed side by side; each range then adds
-    what lies before it. Range bounds come from a sample, so the ranges are stored to pin them.
+    The order is cut into one range per shuffle partition. The ranges are numbered and summed side
+    by side, and each adds what lies before it; only that one row per range is collected. Range
+    bounds come from a sample, so the ranges are stored to pin them.
     """
     ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged, "ranges")
-    one_row_per_range = ranged.groupBy("_range").agg(F.count("*"), F.sum(amount)).collect()
-    size = max((row[0] for row in one_row_per_range), default=0) + 1
-    counts, sums = [0] * size, [0] * size
-    for number, count, total in one_row_per_range:
-        counts[number], sums[number] = count, total
-
-    def before(values: list, type_name: str) -> Column:
-        offsets = ",".join(map(str, itertools.accumulate(values, initial=0)))
-        return F.split(F.lit(offsets), ",").cast(f"array<{type_name}>")[F.col("_range")]
+    per_range = ranged.groupBy("_range").agg(
+        F.count("*").alias("_rows"), F.sum(amount).alias("_sum")
+    )
+    offsets, rows_before, total = [], 0, 0
+    for number, count, subtotal in sorted(per_range.collect()):
+        offsets.append((number, rows_before, total))
+        rows_before, total = rows_before + count, total + subtotal
+    before = literal_rows(rows.sparkSession, offsets, per_range.schema.simpleString())
 
     in_range = Window.partitionBy("_range").orderBy(*order)
     so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumns(
-        {"place": F.count("*").over(so_far), running: F.sum(amount).over(so_far)}
+    ranked = ranged.join(F.broadcast(before), "_range").select(
+        *rows.columns,
+        (F.col("_rows") + F.count("*").over(so_far)).alias("place"),
+        (F.col("_sum") + F.sum(amount).over(so_far)).alias(running),
     )
-    offsets = {
-        "place": F.col("place") + before(counts, "bigint"),
-        running: F.col(running) + before(sums, local.schema[running].dataType.simpleString()),
-    }
-    return local.withColumns(offsets).drop("_range"), sum(sums)
+    return ranked, total
 
 
 def with_previous(

@@ -4,14 +4,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
-
-from crewledger.functions.basic import shorten_to_digest, sum_or_zero
-from crewledger.operators.frames import count_rows, stack_named, union_all, where_present
+from pyspark.sql.types import StructField
+
+from crewledger.functions.basic import comparable_value, is_text, sum_or_zero
+from crewledger.operators.frames import (
+    count_rows,
+    literal_rows,
+    stack_named,
+    union_all,
+    where_present,
+)
 from crewledger.operators.ordered import sample_per_group
 from crewledger.plans.entities import distinct_employees
 from crewledger.schemas import CORE_TABLES
-from crewledger.sources.tables import literal_rows, load_table, load_tables
+from crewledger.sources.tables import load_table, load_tables
 
 # The id column of each table that should have one row per id.
 ID_COLUMNS = {"employees": "emp_id", "projects": "proj_id", "departments": "dept_id"}
@@ -34,14 +40,6 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_named({name: count_rows(rows) for name, rows in tables.items()}, "table_name")
 
 
-def _is_text(field: StructField) -> bool:
-    return isinstance(field.dataType, StringType)
-
-
-def _comparable(field: StructField) -> Column:
-    return shorten_to_digest(F.col(field.name)) if _is_text(field) else F.col(field.name)
-
-
 def profile_columns(table: DataFrame) -> DataFrame:
     """Rows, nulls, exact distinct values and longest text for each column of ``table``.
 
@@ -54,11 +52,12 @@ def profile_columns(table: DataFrame) -> DataFrame:
     }
 
     def cell(column_no: int, field: StructField) -> Column:
+        value = comparable_value(field)
         values = (
-            (_comparable(field) if field.dataType == kind else F.lit(None).cast(kind)).alias(slot)
+            (value if field.dataType == kind else F.lit(None).cast(kind)).alias(slot)
             for slot, kind in slots.items()
         )
-        length = F.length(field.name) if _is_text(field) else F.lit(None).cast("int")
+        length = F.length(field.name) if is_text(field) else F.lit(None).cast("int")
         return F.struct(
             F.lit(column_no).alias("column_no"),
             F.isnull(field.name).alias("is_null"),
@@ -120,7 +119,7 @@ def repeated_ids(table: DataFrame, id_column: str) -> DataFrame:
     differing = F.array_compact(F.array(*(if_differing(field.name) for field in others)))
     return (
         where_present(table, id_column)
-        .groupBy(id_column, *(_comparable(field).alias(field.name) for field in others))
+        .groupBy(id_column, *(comparable_value(field).alias(field.name) for field in others))
         .agg(F.count("*").alias("copies"))
         .groupBy(F.col(id_column).alias("key_id"))
         .agg(

@@ -2,60 +2,64 @@
 
 Namesakes are common and phones are shared, so neither a name nor a number proves anything alone.
 Two ids match if their names agree up to case, accents, punctuation, word order and one typo, and
-they also have one of these in common:
+they also have a clue in common:
 
-* ``phone``: a number that is not a shared line;
-* ``hire``: the hire date and the department;
-* ``profile``: the department and the same set of at least three skills.
+* ``phone``: the digits of a number;
+* ``profile``: the hire date together with the whole set of skills.
 
-Each rule is an equality of keys, so ids are grouped by key and never compared in pairs.
+A clue that appears under many names, such as a switchboard, says nothing about who someone is.
+Every rule is an equality of keys, so ids are grouped by key and never compared in pairs.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.people import comparable_name, sort_words
+from crewledger.functions.people import comparable_name, profile_fields, skill_set, sort_words
+from crewledger.operators.components import connected_components
 from crewledger.operators.frames import stack_named, where_present
-from crewledger.operators.graphs import connected_components
 from crewledger.operators.skew import salted_join
-from crewledger.plans.entities import distinct_employees, held_phones
+from crewledger.plans.entities import listed_phones
 from crewledger.sources.tables import load_table
 from crewledger.workspace import materialize
 
-# A number that is listed under more names than this is a switchboard or a hotline.
-MAX_NAMES_PER_PHONE = 10
+# A clue that appears under more names than this belongs to a shared line or a commonplace profile.
+MAX_NAMES_PER_CLUE = 10
 
-MIN_PROFILE_SKILLS = 3
+MIN_PROFILE_SKILLS = 2
 
 # In a shorter name, one different letter is more likely another name than a typo.
 MIN_LENGTH_FOR_TYPOS = 7
 
+_CLUE = ["evidence", "clue"]
 
-def _digest(*columns: str) -> Column:
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)).alias("clue")
 
-
-def _shared_clues(staff: DataFrame, phones: DataFrame) -> DataFrame:
-    """Rows of ``emp_id``, ``name``, ``evidence`` and ``clue``, for clues that several ids have."""
-    named = staff.where(F.col("name") != "")
-    placed = where_present(named, "dept_id")
-    sources = {
-        "phone": (salted_join(phones, named, "emp_id"), ["phone_digits"]),
-        "hire": (where_present(placed, "hire_date"), ["dept_id", "hire_date"]),
-        "profile": (placed.where(F.size("skills") >= MIN_PROFILE_SKILLS), ["dept_id", "skills"]),
-    }
+def _clues(employees: DataFrame) -> DataFrame:
+    """Every ``clue`` of every row, with its kind of ``evidence`` and the row's id and name."""
+    named = where_present(employees, "emp_id", "full_name")
+    profile = F.when(
+        F.size("skills") >= MIN_PROFILE_SKILLS, F.md5(F.to_json(F.struct("hire_date", "skills")))
+    )
+    skills = skill_set(profile_fields("skills")["skills"])
+    profiles = where_present(named, "hire_date").withColumn("skills", skills)
+    phones = listed_phones(named, "full_name")
     by_kind = {
-        kind: rows.select("emp_id", "name", _digest(*columns))
-        for kind, (rows, columns) in sources.items()
+        "phone": phones.select("emp_id", "full_name", F.col("phone_digits").alias("clue")),
+        "profile": profiles.select("emp_id", "full_name", profile.alias("clue")),
     }
-    clues = materialize(stack_named(by_kind, "evidence"), "clues")
-    telling = (
-        clues.groupBy("evidence", "clue")
-        .agg(F.count("*").alias("ids"), F.count_distinct("name").alias("names"))
-        .where(F.col("ids") > 1)
-        .where((F.col("evidence") != "phone") | (F.col("names") <= MAX_NAMES_PER_PHONE))
+    return where_present(materialize(stack_named(by_kind, "evidence").distinct(), "clues"), "clue")
+
+
+def _telling_clues(clues: DataFrame) -> DataFrame:
+    """The clues that several ids but few names have, each with its comparable ``name``."""
+    of_several = clues.groupBy(_CLUE).agg((F.min("emp_id") != F.max("emp_id")).alias("is_shared"))
+    shared = salted_join(clues, of_several.where("is_shared"), _CLUE, "left_semi")
+    shared = materialize(shared.withColumn("name", comparable_name(F.col("full_name"))), "clues")
+    commonplace = (
+        shared.groupBy(_CLUE)
+        .agg(F.count_distinct("name").alias("names"))
+        .where(F.col("names") > MAX_NAMES_PER_CLUE)
     )
-    return salted_join(clues, telling, ["evidence", "clue"], "left_semi")
+    return salted_join(shared.where(F.col("name") != ""), commonplace, _CLUE, "left_anti")
 
 
 def _spellings(clues: DataFrame) -> DataFrame:
@@ -65,37 +69,35 @@ def _spellings(clues: DataFrame) -> DataFrame:
     """
     name, cut = F.col("name"), F.col("cut")
     last_cut = F.when(F.length(name) >= MIN_LENGTH_FOR_TYPOS, F.length(name)).otherwise(0)
-    shortened = sort_words(F.overlay(name, F.lit(""), cut, 1))
-    return (
-        clues.withColumn("cut", F.explode(F.sequence(F.lit(0), last_cut)))
-        .withColumn("spelling", F.when(cut == 0, name).otherwise(shortened))
-        .select("emp_id", "evidence", "clue", F.xxhash64("spelling").alias("spelling"))
+    spelling = F.when(cut == 0, name).otherwise(sort_words(F.overlay(name, F.lit(""), cut, 1)))
+    return clues.withColumn("cut", F.explode(F.sequence(F.lit(0), last_cut))).select(
+        "emp_id", "full_name", *_CLUE, F.xxhash64(spelling).alias("spelling")
     )
 
 
 def duplicate_people(employees: DataFrame) -> DataFrame:
     """One row for every id of a person who has several.
 
-    ``person_id`` is the smallest id that is connected to it by matches, and ``evidence`` lists the
-    rules by which it matched.
+    ``person_id`` is the smallest id that is connected to it by matches, ``full_name`` is a name
+    under which it matched, and ``evidence`` lists the kinds of clue by which it did.
     """
-    staff = distinct_employees(employees, "full_name", "dept_id", "hire_date", "skills")
-    staff = materialize(staff.withColumn("name", comparable_name(F.col("full_name"))), "staff")
-    phones = materialize(held_phones(employees), "phones")
-    keys = materialize(_spellings(_shared_clues(staff, phones)), "spellings")
+    keys = materialize(_spellings(_telling_clues(_clues(employees))), "spellings")
     contested = (
-        keys.groupBy("clue", "spelling")
+        keys.groupBy(*_CLUE, "spelling")
         .agg(F.min("emp_id").alias("first_id"), F.max("emp_id").alias("last_id"))
         .where(F.col("first_id") != F.col("last_id"))
     )
-    matches = salted_join(keys, contested, ["clue", "spelling"])
-    matches = materialize(matches.select("emp_id", "first_id", "evidence").distinct(), "matches")
+    matches = salted_join(keys, contested, [*_CLUE, "spelling"])
+    matches = matches.select("emp_id", "first_id", "full_name", "evidence").distinct()
+    matches = materialize(matches, "matches")
     people = connected_components(matches, "emp_id", "first_id").toDF("emp_id", "person_id")
     return (
         matches.groupBy("emp_id")
-        .agg(F.sort_array(F.collect_set("evidence")).alias("evidence"))
+        .agg(
+            F.min("full_name").alias("full_name"),
+            F.sort_array(F.collect_set("evidence")).alias("evidence"),
+        )
         .join(people, "emp_id", "left")
-        .join(staff, "emp_id")
         .select(
             F.coalesce("person_id", "emp_id").alias("person_id"), "emp_id", "full_name", "evidence"
         )

@@ -8,6 +8,7 @@ are pooled. Reports join these frames, so that a repeated row never multiplies a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewledger import schemas
 from crewledger.functions import people
 from crewledger.functions.basic import sum_or_zero
 from crewledger.operators.frames import where_present
@@ -21,6 +22,12 @@ def distinct_projects(projects: DataFrame, *attributes: str) -> DataFrame:
     return known.groupBy("proj_id").agg(*(F.min(name).alias(name) for name in attributes))
 
 
+def with_profile_fields(employees: DataFrame, *names: str) -> DataFrame:
+    """Add the named fields of each row's profile as columns, parsing it once."""
+    parsed = employees.withColumn("_profile", people.profile_fields(*names))
+    return parsed.select(*employees.columns, "_profile.*")
+
+
 def distinct_employees(employees: DataFrame, *attributes: str) -> DataFrame:
     """One row per ``emp_id``, in one scan and one shuffle.
 
@@ -31,11 +38,8 @@ def distinct_employees(employees: DataFrame, *attributes: str) -> DataFrame:
     if not attributes:
         return rows.select("emp_id").distinct()
     rules = {name: F.min(name) for name in attributes}
-    if "experience" in rules or "skills" in rules:
-        rows = rows.withColumn("profile", people.parsed_profile())
-        rows = rows.withColumns(
-            {"experience": F.col("profile.experience"), "skills": F.col("profile.skills")}
-        )
+    if in_profile := [name for name in schemas.PROFILE.names if name in rules]:
+        rows = with_profile_fields(rows, *in_profile)
     if "experience" in rules:
         rules["experience"] = F.max("experience")
     if "skills" in rules:
@@ -47,17 +51,17 @@ def distinct_employees(employees: DataFrame, *attributes: str) -> DataFrame:
 def held_skills(employees: DataFrame) -> DataFrame:
     """One row per ``emp_id`` and ``skill``."""
     elements = where_present(employees, "emp_id").select(
-        "emp_id", F.explode(people.parsed_profile()["skills"]).alias("element")
+        "emp_id", F.explode(people.profile_fields("skills")["skills"]).alias("element")
     )
     named = elements.select("emp_id", people.skill_name(F.col("element")).alias("skill"))
     return where_present(named, "skill").distinct()
 
 
-def listed_phones(employees: DataFrame) -> DataFrame:
-    """Every mention of a number by an employee: ``phone_digits``, ``place`` and ``piece``."""
+def listed_phones(employees: DataFrame, *columns: str) -> DataFrame:
+    """Every mention of a number: its ``phone_digits``, ``place``, ``piece`` and ``columns``."""
     return (
         where_present(employees, "emp_id")
-        .select("emp_id", F.posexplode(people.phone_array()).alias("place", "piece"))
+        .select("emp_id", *columns, F.posexplode(people.phone_array()).alias("place", "piece"))
         .withColumn("place", F.col("place") + 1)
         .where(F.col("piece").rlike("[0-9]"))
         .withColumn("phone_digits", people.phone_digits(F.col("piece")))

@@ -15,13 +15,13 @@ from crewledger.errors import LoadError
 from crewledger.functions import csv_text
 from crewledger.functions.basic import sum_or_zero
 from crewledger.functions.cell_types import fitting_types, narrowest_type
-from crewledger.operators.frames import union_all
+from crewledger.operators.frames import literal_rows, union_all
 from crewledger.operators.ordered import top_per_group
 from crewledger.operators.skew import salted_join, use_all_cores
 from crewledger.schemas import CORE_TABLES
 from crewledger.sources.archive import load_archived_folder
 from crewledger.sources.extracts import file_records
-from crewledger.sources.tables import literal_rows, load_table
+from crewledger.sources.tables import load_table
 from crewledger.workspace import materialize
 
 logger = logging.getLogger(__name__)

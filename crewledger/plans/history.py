@@ -1,9 +1,11 @@
-"""Who belonged to which department when, from the feed of employee changes."""
+"""What the feed of employee changes says about the past: who changed, and who belonged where."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crewledger.functions.basic import sum_or_zero
+from crewledger import schemas
+from crewledger.functions.basic import comparable_value, sum_or_zero
+from crewledger.functions.dates import month_start
 from crewledger.operators.frames import union_all, where_present
 from crewledger.operators.ordered import with_previous
 from crewledger.operators.skew import find_hot_keys
@@ -81,6 +83,37 @@ def employee_department_history(spark: SparkSession, data_dir: str) -> DataFrame
     return department_periods(**load_tables(spark, data_dir, "employees", "employee_updates"))
 
 
+def headcount_by_month(employees: DataFrame, employee_updates: DataFrame) -> DataFrame:
+    """``arrivals``, ``departures`` and closing ``headcount`` per department and month with a move.
+
+    A transfer is a departure from one department and an arrival in another. The staff from before
+    the feed arrive under a null ``month_start``.
+    """
+
+    def move(moment: str, arrivals: int, departures: int) -> Column:
+        return F.struct(
+            month_start(moment).alias("month_start"),
+            F.lit(arrivals).alias("arrivals"),
+            F.lit(departures).alias("departures"),
+        )
+
+    arrival, departure = move("valid_from", 1, 0), move("valid_to", 0, 1)
+    moves = F.when(F.isnull("valid_to"), F.array(arrival)).otherwise(F.array(arrival, departure))
+    months = Window.partitionBy("dept_id").orderBy(F.asc_nulls_first("month_start"))
+    return (
+        department_periods(employees, employee_updates)
+        .select("dept_id", F.inline(moves))
+        .groupBy("dept_id", "month_start")
+        .agg(F.sum("arrivals").alias("arrivals"), F.sum("departures").alias("departures"))
+        .withColumn("headcount", F.sum(F.col("arrivals") - F.col("departures")).over(months))
+    )
+
+
+def department_headcount_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each department's headcount moved month by month through hires, transfers and exits."""
+    return headcount_by_month(**load_tables(spark, data_dir, "employees", "employee_updates"))
+
+
 def hours_by_department_then(
     assignments: DataFrame, employees: DataFrame, employee_updates: DataFrame
 ) -> DataFrame:
@@ -114,3 +147,53 @@ def effort_by_department_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booking charged to the department that the person belonged to when it was made."""
     tables = load_tables(spark, data_dir, "assignments", "employees", "employee_updates")
     return hours_by_department_then(**tables)
+
+
+def change_log(employees: DataFrame, employee_updates: DataFrame) -> DataFrame:
+    """What each update did: ``hired``, ``changed``, ``left`` or ``no_effect``.
+
+    For a change, ``changed_columns`` names the columns that differ from the version before. The
+    first version is the employees row; of several, each column gives one of its non-null values.
+    Of updates with the same ``changed_at``, only the one with the greatest ``update_id`` counts.
+    """
+    details = [field for field in schemas.TABLES["employees"] if field.name != "emp_id"]
+    names = [field.name for field in details]
+    shortened = {field.name: comparable_value(field) for field in details}
+
+    def version(present: Column) -> Column:
+        return F.struct(present.alias("present"), *names).alias("now")
+
+    updated = (
+        where_present(employee_updates, "emp_id")
+        .withColumns(shortened)
+        .groupBy("emp_id", F.col("changed_at").alias("since"))
+        .agg(
+            F.max("update_id").alias("update_id"),
+            F.max_by(version(~is_delete()), "update_id").alias("now"),
+        )
+    )
+    initial = distinct_employees(employees.withColumns(shortened), *names)
+    versions = union_all([updated, initial.select("emp_id", version(F.lit(True)))])
+
+    now, before = F.col("now"), F.col("before")
+    was_present = before["present"].eqNullSafe(True)
+    stays = was_present & now["present"]
+    differing = (F.when(stays & ~now[name].eqNullSafe(before[name]), name) for name in names)
+    effect = (
+        F.when(now["present"] & ~was_present, "hired")
+        .when(was_present & ~now["present"], "left")
+        .when(F.size("changed_columns") > 0, "changed")
+        .otherwise("no_effect")
+    )
+    hot = find_hot_keys(employee_updates, "emp_id")
+    return (
+        where_present(with_previous(versions, "emp_id", _micros(), now, "before", hot), "since")
+        .withColumn("changed_columns", F.array_compact(F.array(*differing)))
+        .withColumns({"changed_at": F.col("since"), "effect": effect})
+        .select("emp_id", "changed_at", "update_id", "effect", "changed_columns")
+    )
+
+
+def employee_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each update of the feed really did, and which columns it changed."""
+    return change_log(**load_tables(spark, data_dir, "employees", "employee_updates"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.operators.graphs import connected_components
+from crewledger.operators.components import connected_components
 from crewledger.operators.skew import salted_join
 from crewledger.plans.entities import distinct_employees, held_phones, listed_phones
 from crewledger.sources.tables import load_table

@@ -54,7 +54,7 @@ def employee_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def differing_readings(employees: DataFrame) -> DataFrame:
     """The rows whose typed ``experience`` is not their ``experience_years`` written as a number."""
     readings = F.struct(
-        people.parsed_profile()["experience"].alias("experience"),
+        people.profile_fields("experience")["experience"].alias("experience"),
         people.experience_text().alias("experience_years"),
     )
 

@@ -6,7 +6,7 @@ WITH headers AS (
     SELECT folder, header_names AS usual FROM headers WHERE len(header_names) > 0
     GROUP BY folder, header_names
     QUALIFY row_number() OVER (PARTITION BY folder ORDER BY count(*) DESC, min(file_id)) = 1
-), judged AS (
+), compared AS (
     SELECT *, CASE WHEN len(header_names) = 0 THEN 'empty' WHEN header_names = usual THEN 'same'
                    WHEN list_sort(header_names) = list_sort(usual) THEN 'reordered'
                    ELSE 'different' END AS verdict
@@ -17,4 +17,4 @@ SELECT file_id, folder, header_names, verdict,
            AS missing_names,
        if(verdict = 'different', list_filter(header_names, lambda n: n NOT IN usual), [])
            AS extra_names
-FROM judged
+FROM compared

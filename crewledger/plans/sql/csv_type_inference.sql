@@ -13,7 +13,7 @@ WITH cells AS (
 ), types AS (
     SELECT folder, column_name, file_id,
            CASE WHEN count(cell) = 0 THEN 'string'
-                WHEN count(cell) = count(TRY_CAST(cell AS INTEGER)) AND bool_and(is_whole) THEN 'int'
+                WHEN count(cell) = count(TRY_CAST(cell AS INT)) AND bool_and(is_whole) THEN 'int'
                 WHEN count(cell) = count(TRY_CAST(cell AS BIGINT)) AND bool_and(is_whole)
                     THEN 'bigint'
                 WHEN bool_and(is_number) THEN 'double'

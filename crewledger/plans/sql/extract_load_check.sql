@@ -6,7 +6,7 @@ FROM (
     SELECT o.folder, count(file_id) AS file_count,
            (SELECT count(*) FROM csv_records r WHERE r.folder = o.folder) AS record_count,
            count(file_id) - count(DISTINCT csv_text) AS repeated_files
-    FROM (VALUES ('projects'), ('assignments'), ('employees'), ('departments'), ('archive')) o(folder)
+    FROM unnest(['projects', 'assignments', 'employees', 'departments', 'archive']) o(folder)
     LEFT JOIN extract_files f ON o.folder = f.folder
     GROUP BY o.folder
 )

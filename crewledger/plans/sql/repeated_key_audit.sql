@@ -6,7 +6,8 @@ WITH rows_by_key AS (
             hire_date::VARCHAR] AS cells
     FROM employees
     UNION ALL
-    SELECT 'projects', proj_id, ['proj_name', 'dept_id'], [proj_name, dept_id::VARCHAR] FROM projects
+    SELECT 'projects', proj_id, ['proj_name', 'dept_id'], [proj_name, dept_id::VARCHAR]
+    FROM projects
     UNION ALL
     SELECT 'departments', dept_id, ['dept_name', 'site'], [dept_name, site] FROM departments
 ), repeated AS (

@@ -1,6 +1,7 @@
 -- with: known_projects
 SELECT proj_id,
-       (row_number() OVER (PARTITION BY proj_id ORDER BY total_hours DESC, emp_id))::INTEGER AS place,
+       (row_number() OVER (PARTITION BY proj_id ORDER BY total_hours DESC, emp_id))::INTEGER
+           AS place,
        emp_id, total_hours,
        total_hours / nullif(sum(total_hours) OVER (PARTITION BY proj_id), 0) AS project_share
 FROM (

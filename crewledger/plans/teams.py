@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.basic import sum_or_zero
 from crewledger.operators.frames import stack_named
-from crewledger.operators.graphs import bipartite_pagerank
 from crewledger.operators.ordered import top_per_group
 from crewledger.operators.overlap import closest_items
+from crewledger.operators.pagerank import bipartite_pagerank
 from crewledger.operators.skew import find_hot_keys, salted_join
 from crewledger.plans.entities import (
     booked_hours,
@@ -131,11 +131,8 @@ def related_projects(spark: SparkSession, data_dir: str) -> DataFrame:
 def booking_centrality(assignments: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank of people and projects, linked by bookings. The scores add up to 1."""
     scores = bipartite_pagerank(team_members(assignments), "emp_id", "proj_id", steps, damping)
-    nodes = {
-        "employee": scores["emp_id"].withColumnRenamed("emp_id", "node_id"),
-        "project": scores["proj_id"].withColumnRenamed("proj_id", "node_id"),
-    }
-    return stack_named(nodes, "node_type")
+    nodes = stack_named({"employee": scores["emp_id"], "project": scores["proj_id"]}, "node_type")
+    return nodes.withColumnRenamed("node", "node_id")
 
 
 def staffing_centrality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Who is booked for how much, and who still has time."""
 
+import functools
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.people import skill_name
 from crewledger.operators.frames import where_present
-from crewledger.plans.entities import distinct_employees, with_booked_hours
+from crewledger.plans.entities import distinct_employees, with_booked_hours, with_profile_fields
 from crewledger.sources.tables import load_tables
 
 FULL_WEEK_HOURS = 40
@@ -45,14 +47,22 @@ def employee_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 def available_staff(
     employees: DataFrame, assignments: DataFrame, skills: Sequence[str], min_experience: int
 ) -> DataFrame:
-    """Employees with all of ``skills``, enough experience and less than a full week booked."""
-    qualified = distinct_employees(employees, "experience", "skills").where(
-        F.col("experience") >= min_experience
+    """Employees with all of ``skills``, enough experience and less than a full week booked.
+
+    Each row is reduced to one flag per wanted skill, so no list of skills is shuffled.
+    """
+    holds = (F.bool_or(F.array_contains("skills", skill_name(F.lit(skill)))) for skill in skills)
+    qualifies = functools.reduce(operator.and_, holds, F.max("experience") >= min_experience)
+    qualified = (
+        with_profile_fields(where_present(employees, "emp_id"), "experience", "skills")
+        .withColumn("skills", F.transform("skills", skill_name))
+        .groupBy("emp_id")
+        .agg(F.max("experience").alias("experience"), qualifies.alias("qualifies"))
+        .where("qualifies")
+        .drop("qualifies")
     )
-    for skill in skills:
-        qualified = qualified.where(F.array_contains("skills", skill_name(F.lit(skill))))
     return (
-        with_booked_hours(qualified.drop("skills"), assignments)
+        with_booked_hours(qualified, assignments)
         .withColumn("free_hours", FULL_WEEK_HOURS - F.col("booked_hours"))
         .where(F.col("free_hours") > 0)
     )

@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crewledger.filesystem import LEAVE_COMMIT_MARKER, committed_subfolders
-from crewledger.operators.frames import union_all
+from crewledger.operators.frames import literal_rows, union_all
 from crewledger.operators.ordered import top_per_group
 from crewledger.operators.skew import salted_join
-from crewledger.sources.tables import literal_rows
 
 logger = logging.getLogger(__name__)
 

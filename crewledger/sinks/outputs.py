@@ -46,6 +46,10 @@ class Output:
         """The rows now in the folder. From CSV, empty strings come back as null."""
         return self._open(self.schema)
 
+    def read_inferred(self) -> DataFrame:
+        """The rows as someone without the schema gets them. For CSV this costs one more scan."""
+        return self._open(None, infer_types=True)
+
     def verify(self) -> Contents:
         """Measure the folder's files. Raises ``OutputError`` unless they hold what was written."""
         if not is_committed(self.spark, self.path):
@@ -74,7 +78,7 @@ class Output:
             raise OutputError(self.path, f"its columns are {found}, not {written}")
         return stored.names
 
-    def _open(self, schema: StructType | None) -> DataFrame:
+    def _open(self, schema: StructType | None, infer_types: bool = False) -> DataFrame:
         if self.file_format != "csv":
             return self.spark.read.load(self.path, self.file_format, schema)
         return read_csv(
@@ -83,7 +87,7 @@ class Output:
             schema,
             quoting=self.quoting,
             multi_line=True,
-            inferSchema=False,
+            inferSchema=infer_types,
             lineSep=_LINE_END,
         )
 
@@ -109,7 +113,10 @@ def write_csv(rows: DataFrame, path: str, quoting: str = BACKSLASH) -> Output:
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Output:
     """Replace ``path`` with Parquet files, in one subfolder per value of ``partition_by``."""
-    row_count = _replace_folder(rows, path, "parquet", partition_by)
+    # In a session set to dynamic overwrites, subfolders without new rows would survive.
+    row_count = _replace_folder(
+        rows, path, "parquet", partition_by, partitionOverwriteMode="static"
+    )
     in_files = [field for field in rows.schema if field.name not in partition_by]
     schema = StructType(in_files + [rows.schema[name] for name in partition_by])
     return Output(rows.sparkSession, path, "parquet", schema, row_count)

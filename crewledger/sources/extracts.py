@@ -32,11 +32,12 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 def file_records(files: DataFrame) -> DataFrame:
     """Cut files, given as ``FILE_COLUMNS`` and ``csv_text``, into records without a shuffle."""
     text, quoting = F.col("csv_text"), F.col("quoting")
-    return files.withColumn("header", csv_text.header_names(text, quoting)).select(
-        *FILE_COLUMNS,
-        "header",
-        F.posexplode(csv_text.split_records(text, quoting)).alias("record_no", "record"),
-    ).withColumn("record_no", F.col("record_no").cast("bigint"))
+    records = F.posexplode(csv_text.split_records(text, quoting)).alias("record_no", "record")
+    return (
+        files.withColumn("header", csv_text.header_names(text, quoting))
+        .select(*FILE_COLUMNS, "header", records)
+        .withColumn("record_no", F.col("record_no").cast("bigint"))
+    )
 
 
 def _describe_file(default_quoting: str) -> list[Column]:

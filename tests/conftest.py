@@ -5,11 +5,11 @@ import pathlib
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
-from crewledger import settings
 from crewledger.session import build_session
-from tests.support import configured
+from tests.support import TINY_LIMITS, configured
 
 # Tiny inputs never repay the optimising compiler, and many queries outgrow the default code cache.
 _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -22,6 +22,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": _JVM_OPTIONS,
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -45,12 +48,11 @@ def medium_tables() -> str:
 @pytest.fixture(params=["usual limits", "tiny limits"])
 def either_way(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test twice: as is, and with limits so low that a few rows count as a huge input."""
-    tiny = {
-        settings.HOT_KEY_ROWS.key: 4,
-        settings.LONG_LIST_ITEMS.key: 3,
-        settings.BROADCAST_ROWS.key: 1,
-        settings.WHOLE_FILE_BYTES.key: 1,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with configured(spark, tiny if request.param == "tiny limits" else {}):
+    with configured(spark, TINY_LIMITS if request.param == "tiny limits" else {}):
         yield
+
+
+@pytest.fixture
+def subject(spark: SparkSession) -> Column:
+    """The column into which ``support.evaluate`` puts each text."""
+    return F.col("subject")

@@ -10,14 +10,23 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from crewledger import schemas
+from crewledger import schemas, settings
 
 Record = Sequence | Mapping
 
+# Settings under which a few rows are treated as a huge input would be.
+TINY_LIMITS = {
+    settings.HOT_KEY_ROWS.key: 4,
+    settings.LONG_LIST_ITEMS.key: 3,
+    settings.BROADCAST_ROWS.key: 1,
+    settings.WHOLE_FILE_BYTES.key: 500,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 def utc(text: str) -> datetime.datetime:
     """The instant that an ISO date or time names in UTC."""
@@ -40,6 +49,13 @@ def table(spark: SparkSession, name: str, records: Iterable[Record]) -> DataFram
     return frame(spark, records, schemas.TABLES[name])
 
 
+def write_file(path: pathlib.Path, text: str) -> str:
+    """Write ``text`` with its line ends as they are, and return the path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+    return str(path)
+
+
 def write_tables(folder: pathlib.Path, **tables: Iterable[Record]) -> str:
     """A data folder with the given rows. Tables that are not given are empty."""
     for name, schema in schemas.TABLES.items():
@@ -70,6 +86,11 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return _tuples(result.toArrow())
 
 
+def evaluate(spark: SparkSession, texts: Iterable[str | None], expression: Column) -> dict:
+    """Map each text to the result of ``expression`` when it stands in the column ``subject``."""
+    return dict(rows_of(frame(spark, zip(texts), "subject string").select("subject", expression)))
+
+
 def assert_same_rows(found: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Compare in any order, counting repeats. Fractions may differ by rounding."""
 

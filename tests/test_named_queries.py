@@ -1,15 +1,65 @@
-"""Every query that SQL can state, against DuckDB's answer over the sample tables."""
+"""Every named query over three sets of tables, compared with DuckDB wherever SQL can state it.
+
+The odd tables are read in a hostile session: far from UTC, without ANSI checks, and with limits so
+low that every way of handling huge inputs is taken. On so few rows a query mostly waits for
+planning, so several run side by side, each in a session of its own.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from crewledger import crosscheck
 from crewledger.catalog import named_queries
-from tests.support import assert_matches_sql
+from crewledger.errors import LoadError
+from tests.odd_tables import odd_tables
+from tests.support import TINY_LIMITS, assert_matches_sql, configured, rows_of, write_tables
 
 QUERIES = named_queries()
 STATEMENTS = crosscheck.statements()
 
+SESSIONS = {
+    "sample": {},
+    "odd": TINY_LIMITS
+    | {"spark.sql.session.timeZone": "Pacific/Chatham", "spark.sql.ansi.enabled": False},
+    "empty": {},
+}
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, small_tables, tmp_path_factory):
+    """The running check of each selected query and set of tables."""
+    folders = {
+        "sample": small_tables,
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
+
+    def check(name: str, tables: str) -> None:
+        session = spark.newSession()
+        with configured(session, SESSIONS[tables] | {"spark.sql.shuffle.partitions": 3}):
+            result = QUERIES[name](session, folders[tables])
+            if name in STATEMENTS:
+                assert_matches_sql(result, STATEMENTS[name], folders[tables])
+            else:
+                assert rows_of(result) or tables == "empty"
+
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if "checks" in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["name"], case["tables"]): pool.submit(check, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("tables", SESSIONS)
+def test_query(checks, name, tables):
+    if tables == "empty" and name.startswith("full_job"):
+        with pytest.raises(LoadError, match="projects"):
+            checks[name, tables].result()
+    else:
+        checks[name, tables].result()
+
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_agrees_with_its_sql(spark, small_tables, name):
-    assert_matches_sql(QUERIES[name](spark, small_tables), STATEMENTS[name], small_tables)
+def test_every_statement_belongs_to_a_query():
+    assert STATEMENTS.keys() <= QUERIES.keys()

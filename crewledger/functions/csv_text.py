@@ -19,13 +19,11 @@ ESCAPE_CHARACTERS = {DOUBLED: '"', BACKSLASH: "\\"}
 _INSIDE_QUOTES = {DOUBLED: r'(?:[^"]++|"")*+', BACKSLASH: r'(?:[^"\\]++|\\["\\]?+)*+'}
 
 
-def quoting_style(quoting: Column) -> Column:
-    """The style that a label stands for: anything but ``doubled`` means ``backslash``."""
-    return F.when(quoting == DOUBLED, DOUBLED).otherwise(BACKSLASH)
-
-
 def _by_style(quoting: Column, build: Callable[[str], Column]) -> Column:
-    """One expression per style, so that each has a constant pattern that is compiled once."""
+    """One expression per style, so that each has a constant pattern that is compiled once.
+
+    Any label but ``doubled``, null included, stands for the backslash style.
+    """
     return F.when(quoting == DOUBLED, build(_INSIDE_QUOTES[DOUBLED])).otherwise(
         build(_INSIDE_QUOTES[BACKSLASH])
     )
@@ -71,10 +69,3 @@ def header_names(text: Column, quoting: Column) -> Column:
     present = F.array_remove(F.array(header), "")
     cells = F.flatten(F.transform(present, lambda record: split_cells(record, quoting)))
     return F.transform(cells, lambda cell: unquote(cell, quoting))
-
-
-def ends_inside_quotes(line: Column, quoting: Column) -> Column:
-    """Whether a line that starts a record ends in a quoted cell, so that the record goes on."""
-    return line.contains('"') & _by_style(
-        quoting, lambda inside: line.rlike(rf'^(?:(?:"{inside}"|(?!"))[^,]*+,)*+"{inside}\z')
-    )

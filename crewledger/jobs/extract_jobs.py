@@ -1,8 +1,9 @@
 """The three end-to-end jobs from CSV extracts to a report.
 
-All three open their inputs before anything is written, so a missing input stops the job with a
-``LoadError`` and leaves earlier outputs alone. The tables stay available to SQL afterwards. Each
-extract is parsed in full only once: counts and previews come from results already computed.
+Each input is a CSV file or a folder of them, on a file system or in the archive. All three jobs
+open their inputs before anything is written, so a missing input stops the job with a ``LoadError``
+and leaves earlier outputs alone. The tables stay available to SQL afterwards. The cells of each
+extract are typed only once: counts and previews come from results already computed where they can.
 """
 
 import logging
@@ -32,10 +33,10 @@ from crewledger.plans.profiles import (
     with_phones_and_experience,
 )
 from crewledger.sinks.outputs import Output, checked, write_parquet
-from crewledger.sources.archive import restore_folders
+from crewledger.sources.archive import archive_path
 from crewledger.sources.csv_files import read_csv
 from crewledger.sources.extracts import read_extract
-from crewledger.sources.tables import load_table, register_views
+from crewledger.sources.tables import register_views
 from crewledger.workspace import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -203,12 +204,12 @@ def run_report_only(
     return report
 
 
-def _restore(spark: SparkSession, data_dir: str, *folders: str) -> dict[str, str]:
-    archive = load_table(spark, data_dir, "extract_files")
-    return restore_folders(archive, folders, scratch_folder(spark, "extracts"))
+def _archived(data_dir: str, *folders: str) -> dict[str, str]:
+    return {folder: archive_path(data_dir, folder) for folder in folders}
 
 
-def _both_outputs(report: JobReport, employees_name: str, *employee_columns: str) -> DataFrame:
+def both_outputs(report: JobReport, employees_name: str, *employee_columns: str) -> DataFrame:
+    """A job's two outputs read back as one result, with their ids and names in shared columns."""
     effort = report.outputs["project_effort"].read().toDF("row_id", "row_name", "total_hours")
     staff = report.outputs[employees_name].read()
     staff = staff.select(
@@ -221,28 +222,27 @@ def full_job_typed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job over the archived extracts: hours per project and parsed profiles."""
     report = run_typed_profiles(
         spark,
-        **_restore(spark, data_dir, *schemas.CORE_TABLES),
+        **_archived(data_dir, *schemas.CORE_TABLES),
         effort_output=scratch_folder(spark, "project_effort"),
         employees_output=scratch_folder(spark, "employees_parsed"),
     )
-    return _both_outputs(report, "employees_parsed", "experience", "skills")
+    return both_outputs(report, "employees_parsed", "experience", "skills")
 
 
 def full_job_path_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder job over the archived extracts: hours per project, phones and experience text."""
     report = run_path_profiles(
         spark,
-        **_restore(spark, data_dir, *schemas.CORE_TABLES),
+        **_archived(data_dir, *schemas.CORE_TABLES),
         effort_output=scratch_folder(spark, "project_effort"),
         employees_output=scratch_folder(spark, "employees"),
     )
-    return _both_outputs(report, "employees", "phone_array", "experience_years")
+    return both_outputs(report, "employees", "phone_array", "experience_years")
 
 
 def full_job_report_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The read-only job over the archived extracts: row counts and the 20 busiest projects."""
-    paths = _restore(spark, data_dir, "projects", "assignments", "employees")
-    report = run_report_only(spark, **paths)
+    report = run_report_only(spark, **_archived(data_dir, "projects", "assignments", "employees"))
     lines = [(name, None, None, count) for name, count in report.counts.items()]
     lines += [("project_effort", *row) for row in report.previews["top_projects"]]
     columns = "section string, row_id bigint, row_name string, amount double"

@@ -1,4 +1,7 @@
-"""Loading extracts into typed Parquet tables, with faulty rows set aside instead of lost."""
+"""Loading extracts into typed Parquet tables, with faulty rows set aside instead of lost.
+
+The loads take the records of a file or folder, as ``sources.extracts.read_records`` gives them.
+"""
 
 from typing import NamedTuple
 
@@ -7,13 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crewledger import schemas
-from crewledger.functions.csv_text import BACKSLASH
 from crewledger.operators.frames import union_all
-from crewledger.operators.skew import use_all_cores
 from crewledger.plans.profiles import profile_states
 from crewledger.sinks.outputs import Output, checked, write_parquet
-from crewledger.sources.archive import archived_files, restore_folders
-from crewledger.sources.extracts import file_records, parse_records, read_records
+from crewledger.sources.archive import archived_files
+from crewledger.sources.extracts import file_records, parse_records
 from crewledger.sources.tables import load_table
 from crewledger.workspace import materialize, scratch_folder
 
@@ -25,21 +26,21 @@ class SortedLoad(NamedTuple):
     quarantine: Output
 
 
-def convert_to_parquet(
-    spark: SparkSession, path: str, schema: StructType, output: str, quoting: str = BACKSLASH
-) -> Output:
-    """Replace ``output`` with all records of a CSV folder, typed, each with its ``file_id``."""
-    rows = parse_records(read_records(spark, path, quoting), schema)
-    return checked(write_parquet(rows.select("file_id", *schema.names), output))
+def _archived_records(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    return file_records(archived_files(load_table(spark, data_dir, "extract_files"), folder))
+
+
+def convert_to_parquet(records: DataFrame, schema: StructType, output: str) -> Output:
+    """Replace ``output`` with all ``records``, typed, each with its ``file_id``."""
+    rows = parse_records(records, schema).select("file_id", *schema.names)
+    return checked(write_parquet(rows, output))
 
 
 def csv_employees_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load employee CSV files of mixed quoting styles and column orders into one typed table."""
-    archive = load_table(spark, data_dir, "extract_files")
-    folder = scratch_folder(spark, "extracts")
-    restore_folders(archive, ["employees"], folder, keep_ids=True)
+    records = _archived_records(spark, data_dir, "employees")
     output = scratch_folder(spark, "employees")
-    return convert_to_parquet(spark, folder, schemas.EXTRACTS["employees"], output).read()
+    return convert_to_parquet(records, schemas.EXTRACTS["employees"], output).read()
 
 
 def load_with_quarantine(
@@ -63,9 +64,8 @@ def load_with_quarantine(
 def csv_assignments_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load assignment CSV files, quarantining ragged and unparsable records with a reason."""
     schema = schemas.EXTRACTS["assignments"]
-    files = archived_files(load_table(spark, data_dir, "extract_files"), "assignments")
     accepted, quarantine = load_with_quarantine(
-        file_records(use_all_cores(files, "file_id")),
+        _archived_records(spark, data_dir, "assignments"),
         schema,
         scratch_folder(spark, "assignments"),
         scratch_folder(spark, "quarantine"),

@@ -12,9 +12,12 @@ from pyspark.sql.types import ArrayType, StructType, TimestampType
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """A few known rows as a constant of the plan, which needs no Python worker to be read."""
+    """A few known rows as a constant of the plan, which needs no Python worker to be read.
+
+    Columns beyond the end of a row are null.
+    """
     schema = StructType.fromDDL(columns)
-    text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
+    text = json.dumps([dict(zip(schema.names, row)) for row in rows])
     return spark.range(1, numPartitions=1).select(
         F.inline(F.from_json(F.lit(text), ArrayType(schema)))
     )

@@ -22,7 +22,7 @@ MAX_HOT_KEYS = 1_000
 _SIGHTINGS = 100
 
 _PARTS_PER_PARTITION = 4
-_SMALLEST_SCAN_BYTES = 4 * 1024 * 1024
+_SCAN_TASK_BYTES = 128 * 1024 * 1024
 _SALT = "_salt"
 
 
@@ -99,11 +99,12 @@ def salted_join(
     return dealt.join(copied, [*key, _SALT], how).drop(_SALT)
 
 
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread a scan that is too small for Spark to split, ahead of heavy work on each row.
+def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:
+    """Spread the rows of a small input evenly by ``key``, ahead of heavy work on each of them.
 
-    Larger inputs already have a task for every core and are not shuffled.
+    A small input, such as a stream's batch, has at most one task per core, and the fullest of them
+    holds up all the others. A larger one evens out by itself and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = reads_less_than(rows, cores * _SMALLEST_SCAN_BYTES)
-    return rows.repartition(cores, key) if is_small else rows
+    is_small = rows.isStreaming or reads_less_than(rows, cores * _SCAN_TASK_BYTES)
+    return rows.repartition(cores, *key) if is_small else rows

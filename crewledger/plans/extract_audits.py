@@ -4,9 +4,8 @@ The input has one row per file: the ``extract_files`` archive, or a folder on di
 ``sources.extracts.read_files``.
 """
 
-import functools
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,10 +16,10 @@ from crewledger.functions.basic import sum_or_zero
 from crewledger.functions.cell_types import fitting_types, narrowest_type
 from crewledger.operators.frames import literal_rows, union_all
 from crewledger.operators.ordered import top_per_group
-from crewledger.operators.skew import salted_join, use_all_cores
+from crewledger.operators.skew import salted_join
 from crewledger.schemas import CORE_TABLES
-from crewledger.sources.archive import load_archived_folder
-from crewledger.sources.extracts import file_records
+from crewledger.sources.archive import archive_path
+from crewledger.sources.extracts import file_records, read_files
 from crewledger.sources.tables import load_table
 from crewledger.workspace import materialize
 
@@ -30,22 +29,22 @@ REQUIRED_FOLDERS = (*CORE_TABLES, "archive")
 
 
 def check_folders(
-    spark: SparkSession, load: Callable[[str], DataFrame], folders: Sequence[str]
+    spark: SparkSession, paths: Mapping[str, str], quoting: str = csv_text.BACKSLASH
 ) -> DataFrame:
     """Files, records and repeated files per folder, which is ``missing``, ``empty`` or ``ok``.
 
-    ``load`` gives a folder's files. If it raises ``LoadError``, the error is logged, the folder is
-    reported as missing and the check goes on.
+    ``paths`` says where each named folder lies. One that cannot be loaded is logged and reported
+    as missing, and the check goes on.
     """
     text = F.col("csv_text")
     records = F.greatest(F.size(csv_text.split_records(text, F.col("quoting"))) - 1, F.lit(0))
-    files = [literal_rows(spark, zip(folders), "folder string")]
-    for folder in folders:
+    files = [literal_rows(spark, zip(paths), "folder string, digest string, records int")]
+    for folder, path in paths.items():
         try:
-            found = load(folder)
+            found = read_files(spark, path, quoting)
         except LoadError as error:
             logger.warning("%s", error)
-            found = literal_rows(spark, [], "csv_text string, quoting string")
+            continue
         measured = found.select(F.lit(folder), F.sha2(text, 256), records)
         files.append(measured.toDF("folder", "digest", "records"))
     load_state = (
@@ -67,8 +66,7 @@ def check_folders(
 
 def extract_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each required folder exists and holds records, and how many files came twice."""
-    load = functools.partial(load_archived_folder, load_table(spark, data_dir, "extract_files"))
-    return check_folders(spark, load, REQUIRED_FOLDERS)
+    return check_folders(spark, {name: archive_path(data_dir, name) for name in REQUIRED_FOLDERS})
 
 
 def compare_headers(files: DataFrame) -> DataFrame:
@@ -135,5 +133,4 @@ def infer_column_types(records: DataFrame) -> DataFrame:
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of the extracts per file and per folder, showing where files disagree."""
-    files = use_all_cores(load_table(spark, data_dir, "extract_files"), "file_id")
-    return infer_column_types(file_records(files))
+    return infer_column_types(file_records(load_table(spark, data_dir, "extract_files")))

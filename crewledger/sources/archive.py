@@ -1,49 +1,44 @@
-"""The ``extract_files`` table, which keeps every CSV file that a branch office has sent."""
+"""The ``extract_files`` table, which keeps every CSV file that a branch office has sent.
 
-from collections.abc import Sequence
+Archived files have paths like any others: ``staffing/extract_files.parquet#projects`` is a folder
+and ``staffing/extract_files.parquet#projects/north.csv`` a file in it. They are read where they
+lie, so millions of small files cost neither a listing nor a copy.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger import schemas
 from crewledger.errors import LoadError
-from crewledger.functions.csv_text import quoting_style
-from crewledger.operators.skew import use_all_cores
+from crewledger.sources.guard import loading
 
+_SUFFIX = ".parquet"
+_INSIDE = f"{_SUFFIX}#"
 
-def archived_files(extract_files: DataFrame, *folders: str) -> DataFrame:
-    """The archived files of the named folders, which may be none."""
-    return extract_files.where(F.col("folder").isin(*folders))
 
+def archive_path(data_dir: str, member: str) -> str:
+    """The path of a ``folder`` or ``folder/file`` in the archive of ``data_dir``."""
+    return f"{data_dir}/extract_files{_INSIDE}{member}"
+
+
+def is_archive_path(path: str) -> bool:
+    """Whether ``path`` points into an archive."""
+    return _INSIDE in path
 
-def load_archived_folder(extract_files: DataFrame, folder: str) -> DataFrame:
-    """The archived files of a folder that must exist. Raises ``LoadError`` if it has none."""
-    files = archived_files(extract_files, folder)
-    if files.isEmpty():
-        raise LoadError(folder, "the archive holds no file of this folder")
-    return files
 
+def archived_files(extract_files: DataFrame, member: str) -> DataFrame:
+    """The rows of a ``folder`` or ``folder/file``, which may be none."""
+    folder, _, file_name = member.partition("/")
+    files = extract_files.where(F.col("folder") == folder)
+    return files.where(F.col("file_name") == file_name) if file_name else files
 
-def restored_path(target: str, folder: str) -> str:
-    """Where ``restore_folders`` puts the files of ``folder``."""
-    return f"{target}/folder={folder}"
-
-
-def restore_folders(
-    extract_files: DataFrame, folders: Sequence[str], target: str, *, keep_ids: bool = False
-) -> dict[str, str]:
-    """Add archived files to the folders below ``target``, and return each folder's path.
-
-    The executors write one file per archived file. Its quoting style, and with ``keep_ids`` its
-    id, go into the path, where ``sources.extracts`` looks for them.
-    """
-    levels = ["folder", "quoting", "file_id"] if keep_ids else ["folder", "quoting"]
-    (
-        use_all_cores(archived_files(extract_files, *folders), "file_id")
-        .withColumn("quoting", quoting_style(F.col("quoting")))
-        .select(*levels, "csv_text")
-        .write.mode("append")
-        .partitionBy(*levels)
-        .option("maxRecordsPerFile", 1)
-        .text(target)
-    )
-    return {folder: restored_path(target, folder) for folder in folders}
+
+def load_archived(spark: SparkSession, path: str) -> DataFrame:
+    """The archived files at ``path``. Raises ``LoadError`` if there are none."""
+    table, _, member = path.partition(_INSIDE)
+    with loading(path):
+        archive = spark.read.schema(schemas.TABLES["extract_files"]).parquet(table + _SUFFIX)
+        files = archived_files(archive, member)
+        if files.isEmpty():
+            raise LoadError(path, "the archive holds no such file or folder")
+    return files

@@ -1,18 +1,19 @@
 """Branch-office extracts: CSV files that each have their own header and quoting style.
 
-Files become *records*, and records become typed rows. A records DataFrame has these columns:
+Files become *records*, and records become typed rows. A files DataFrame has the ``FILE_COLUMNS``
+and the whole ``csv_text``. A records DataFrame has the ``FILE_COLUMNS`` and:
 
-* ``file_id``, ``folder``, ``file_name`` and ``quoting``, which describe the file;
 * ``header``, the file's column names;
 * ``record_no``, the place in the file: 0 for the header, then from 1;
 * ``record``, the text as written.
 
-On disk, a file below a folder named ``quoting=doubled`` or ``quoting=backslash`` has that style,
-and one below ``file_id=17`` has that id. Other files get the default style and an id derived from
-their path.
+A path names a file or a folder, on any file system or in the archive. On a file system, a file
+below a folder named ``quoting=doubled`` or ``quoting=backslash`` has that style, and one below
+``file_id=17`` has that id. Other files get the default style and an id derived from their path.
 """
 
-from collections.abc import Sequence
+import functools
+import operator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 from crewledger import settings
 from crewledger.functions import csv_text
 from crewledger.functions.cell_types import parse_cell
+from crewledger.operators.skew import use_all_cores
+from crewledger.sources.archive import is_archive_path, load_archived
 from crewledger.sources.guard import loading
 from crewledger.sources.large_files import records_from_lines
 
@@ -28,61 +31,91 @@ FILE_COLUMNS = ("file_id", "folder", "file_name", "quoting")
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# Records move between tasks in runs of this many, which is far cheaper than one by one.
+_RUN_LENGTH = 1_000
+
 
 def file_records(files: DataFrame) -> DataFrame:
-    """Cut files, given as ``FILE_COLUMNS`` and ``csv_text``, into records without a shuffle."""
-    text, quoting = F.col("csv_text"), F.col("quoting")
-    records = F.posexplode(csv_text.split_records(text, quoting)).alias("record_no", "record")
+    """Cut whole files into records.
+
+    Cutting is cheap next to typing the cells. So in an input that is small enough for one file to
+    dominate it, the records are spread over all cores first. A large input is not shuffled.
+    """
+    text, quoting, start = F.col("csv_text"), F.col("quoting"), F.col("start")
+    starts = F.sequence(F.lit(0), F.size("records"), F.lit(_RUN_LENGTH))
+    runs = (
+        files.select(
+            *FILE_COLUMNS,
+            csv_text.header_names(text, quoting).alias("header"),
+            csv_text.split_records(text, quoting).alias("records"),
+        )
+        .withColumn("start", F.explode(starts))
+        .withColumn("records", F.slice("records", start + 1, _RUN_LENGTH))
+    )
     return (
-        files.withColumn("header", csv_text.header_names(text, quoting))
-        .select(*FILE_COLUMNS, "header", records)
-        .withColumn("record_no", F.col("record_no").cast("bigint"))
+        use_all_cores(runs, "file_id", "start")
+        .select("*", F.posexplode("records").alias("at", "record"))
+        .withColumn("record_no", (start + F.col("at")).cast("bigint"))
+        .select(*FILE_COLUMNS, "header", "record_no", "record")
     )
 
 
-def _describe_file(default_quoting: str) -> list[Column]:
-    path = F.col("_metadata.file_path")
-    file_id = F.regexp_extract(path, "/file_id=(-?[0-9]+)/", 1)
-    style = F.regexp_extract(path, "/quoting=([^/]+)/", 1)
-    return [
-        F.when(file_id != "", file_id.cast("bigint")).otherwise(F.xxhash64(path)).alias("file_id"),
-        F.regexp_extract(path, "([^/=]*)(/(quoting|file_id)=[^/]*)*/[^/]*$", 1).alias("folder"),
-        path.alias("file_name"),
-        F.when(style != "", style).otherwise(default_quoting).alias("quoting"),
-    ]
+def _file_details(default_quoting: str) -> dict[str, Column]:
+    """What a file's ``file_name``, which is its whole path, says about it."""
 
+    def named(key: str) -> Column:
+        return F.regexp_substr("file_name", F.lit(f"(?<=/{key}=)[^/]+(?=/)"))
 
-def _scan(spark: SparkSession, paths: str | Sequence[str], **options: str | bool) -> DataFrame:
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    with loading(", ".join(paths)):
-        return spark.read.text(paths, recursiveFileLookup=True, **options)
+    return {
+        "file_id": F.coalesce(named("file_id").try_cast("bigint"), F.xxhash64("file_name")),
+        "folder": F.regexp_extract("file_name", "/([^/]*)(/(quoting|file_id)=[^/]*)*/[^/]*$", 1),
+        "quoting": F.coalesce(named("quoting"), F.lit(default_quoting)),
+    }
+
+
+def _scan(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
+    with loading(path):
+        return spark.read.text(path, recursiveFileLookup=True, **options)
 
 
 def _as_files(whole_texts: DataFrame, quoting: str) -> DataFrame:
-    text = F.ltrim("value", F.lit(_BYTE_ORDER_MARK))
-    return whole_texts.select(*_describe_file(quoting), text.alias("csv_text"))
+    return (
+        whole_texts.withColumn("file_name", F.col("_metadata.file_path"))
+        .withColumns(_file_details(quoting))
+        .select(*FILE_COLUMNS, F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("csv_text"))
+    )
 
 
 def read_files(spark: SparkSession, path: str, quoting: str = csv_text.BACKSLASH) -> DataFrame:
-    """One row per non-empty file with its whole ``csv_text``, as in the archive."""
+    """The whole files at ``path``. A file system does not show those of no bytes."""
+    if is_archive_path(path):
+        return load_archived(spark, path).select(*FILE_COLUMNS, "csv_text")
     return _as_files(_scan(spark, path, wholetext=True), quoting)
 
 
-def read_records(
-    spark: SparkSession, paths: str | Sequence[str], quoting: str = csv_text.BACKSLASH
+def watch_files(
+    spark: SparkSession, path: str, quoting: str = csv_text.BACKSLASH, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """The records of the given files or folders, whatever their size.
+    """The whole files that arrive below ``path``, as a stream. Each must fit into one task."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    with loading(path):
+        return _as_files(reader.text(path, wholetext=True, recursiveFileLookup=True), quoting)
+
+
+def read_records(spark: SparkSession, path: str, quoting: str = csv_text.BACKSLASH) -> DataFrame:
+    """The records of the files at ``path``, whatever their size.
 
     A small file is cut in one piece. A large one is read in blocks by many tasks. The size filter
     is applied to the file listing, so that no file is read both ways.
     """
+    if is_archive_path(path):
+        return file_records(load_archived(spark, path))
     is_large = F.col("_metadata.file_size") > settings.WHOLE_FILE_BYTES.value(spark)
-    whole_texts = _scan(spark, paths, wholetext=True).where(~is_large)
-    records = file_records(_as_files(whole_texts, quoting))
-    lines = _scan(spark, paths, lineSep="\n").where(is_large)
+    records = file_records(_as_files(_scan(spark, path, wholetext=True).where(~is_large), quoting))
+    lines = _scan(spark, path, lineSep="\n").where(is_large)
     if lines.isEmpty():
         return records
-    return records.unionByName(records_from_lines(lines, _describe_file(quoting)))
+    return records.unionByName(records_from_lines(lines, _file_details(quoting)))
 
 
 def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
@@ -94,34 +127,31 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     empty did not parse, else ``ok``.
     """
     quoting = F.col("quoting")
-    origin = ("file_id", "file_name", "record_no", "record")
-
-    def written(name: str) -> Column:
-        return F.get("cells", (F.array_position("header", name) - 1).cast("int"))
-
-    cells = (
-        records.where(F.col("record_no") > 0)
-        .withColumn("cells", csv_text.split_cells(F.col("record"), quoting))
-        .select(
-            *origin,
-            quoting,
-            (F.size("cells") - F.size("header")).alias("surplus"),
-            *(written(name).alias(name) for name in schema.names),
-        )
-        .withColumns({name: csv_text.unquote(F.col(name), quoting) for name in schema.names})
-    )
+    cell_of = {name: f"_cell_{number}" for number, name in enumerate(schema.names)}
+    written = {
+        cell: F.get("_cells", (F.array_position("header", name) - 1).cast("int"))
+        for name, cell in cell_of.items()
+    }
     values = {
-        field.name: parse_cell(F.col(field.name), field.dataType.simpleString()) for field in schema
+        name: parse_cell(F.col(cell), schema[name].dataType.simpleString())
+        for name, cell in cell_of.items()
     }
-    unparsed = F.array(*((F.col(name) != "") & value.isNull() for name, value in values.items()))
+    unparsed = ((F.col(cell) != "") & F.isnull(name) for name, cell in cell_of.items())
     verdict = (
-        F.when(F.col("surplus") < 0, "short")
-        .when(F.col("surplus") > 0, "long")
-        .when(F.array_contains(unparsed, True), "bad_value")
+        F.when(F.col("_surplus") < 0, "short")
+        .when(F.col("_surplus") > 0, "long")
+        .when(functools.reduce(operator.or_, unparsed), "bad_value")
         .otherwise("ok")
     )
-    return cells.select(
-        *origin, verdict.alias("verdict"), *(value.alias(name) for name, value in values.items())
+    # Each step is a projection of its own, so that its result is computed once however often the
+    # next one uses it. Inlined, the generated code would be too long for the JVM to compile.
+    return (
+        records.where(F.col("record_no") > 0)
+        .withColumn("_cells", csv_text.split_cells(F.col("record"), quoting))
+        .withColumns(written | {"_surplus": F.size("_cells") - F.size("header")})
+        .withColumns({cell: csv_text.unquote(F.col(cell), quoting) for cell in written})
+        .withColumns(values)
+        .select("file_id", "file_name", "record_no", "record", verdict.alias("verdict"), *values)
     )
 
 

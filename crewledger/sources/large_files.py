@@ -1,111 +1,114 @@
 """Reading one very large CSV file with many tasks, although its cells may hold line breaks.
 
-A task that starts in the middle of a file cannot know whether it is inside a quoted cell. So each
-block of lines is followed under both assumptions. Chaining the blocks' summaries, one small row
-per block, then shows which assumption holds and how many records came before.
+The file is taken in chunks of whole lines. A chunk from the middle does not show whether it starts
+inside a quoted cell, so it is cut under both assumptions. Chaining the outcomes, one small row per
+chunk, then shows which assumption holds and how many records came before.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions import csv_text
 
+# A chunk has up to 2**13 lines.
+_CHUNK_BITS = 13
 
-def _is_blank(line: Column) -> Column:
-    return line.isin("", "\r")
+_CHUNK = ["file_name", "block", "chunk_no"]
 
 
-def _ends_record(inside_after: str) -> Column:
-    return ~F.col(inside_after) & ~_is_blank(F.col("line"))
+def _joined_in_order(order: list[str], text: str, separator: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))[text], separator)
 
 
-def _without_line_end(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+def _chunks(lines: DataFrame) -> DataFrame:
+    """The ``text`` of each chunk, which ends with a line feed.
 
+    A task that is run again reads the same lines in the same order, so it makes the same chunks.
+    """
+    numbered = lines.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_no"),
+        "value",
+    )
+    return (
+        numbered.withColumn("chunk_no", F.shiftright("line_no", _CHUNK_BITS))
+        .groupBy(_CHUNK)
+        .agg(F.concat(_joined_in_order(["line_no"], "value", "\n"), F.lit("\n")).alias("text"))
+    )
 
-def _chain(pieces: DataFrame, order: WindowSpec) -> DataFrame:
-    """Extend what each piece of text does on its own to all the text up to its end.
 
-    ``if_outside`` and ``if_inside`` say whether a piece ends inside quotes, given how it starts.
-    If they agree, the piece settles the state. If not, it either keeps or flips it.
-    """
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if_outside, if_inside, flips = F.col("if_outside"), F.col("if_inside"), F.col("flips")
-    settles = F.when(if_outside == if_inside, if_outside.cast("int") + flips)
+def _pieces(starts_inside: Column) -> Column:
+    """A chunk's records. One that starts inside a cell is given an opening quote first."""
+    opening = F.when(starts_inside, '"').otherwise("")
+    return csv_text.split_records(F.concat(opening, "text"), F.col("quoting"))
 
-    def starting(inside: int) -> Column:
-        return F.coalesce(F.col("settled"), F.lit(inside)).bitwiseXOR(flips).bitwiseAND(1) == 1
 
-    return (
-        pieces.withColumn("flips", F.count_if(if_outside & ~if_inside).over(so_far))
-        .withColumn("settled", F.last(settles, ignorenulls=True).over(so_far))
-        .withColumns({"if_outside": starting(0), "if_inside": starting(1)})
-        .drop("flips", "settled")
-    )
+def _is_unfinished(piece: Column) -> Column:
+    """Only a quoted cell that is still open takes in the line feed at the end of its chunk."""
+    return piece.endswith("\n").eqNullSafe(True)
 
 
-def _block_starts(lines: DataFrame) -> DataFrame:
-    """For each block: whether it starts inside quotes, the records before it and the header."""
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    written_at = F.when(~_is_blank(F.col("line")), F.col("line_no"))
-    blocks = lines.groupBy("file_name", "block").agg(
-        F.first("quoting").alias("quoting"),
-        F.max_by("if_outside", "line_no").alias("if_outside"),
-        F.max_by("if_inside", "line_no").alias("if_inside"),
-        F.count_if(_ends_record("if_outside")).alias("records_if_outside"),
-        F.count_if(_ends_record("if_inside")).alias("records_if_inside"),
-        F.min_by("line", written_at).alias("first_line"),
-    )
-    records = F.when(F.col("starts_inside"), F.col("records_if_inside")).otherwise(
-        F.col("records_if_outside")
+def _outcomes(chunks: DataFrame) -> DataFrame:
+    """For either start of each chunk: whether it ends inside quotes, and the records it ends."""
+    starts = {"if_outside": _pieces(F.lit(False)), "if_inside": _pieces(F.lit(True))}
+    outcomes = []
+    for start in starts:
+        ends_inside = _is_unfinished(F.try_element_at(start, F.lit(-1))).cast("int")
+        ended = F.size(start) - ends_inside
+        outcomes += [ends_inside.alias(start), ended.alias(f"ended_{start}")]
+    first_record = F.get("if_outside", 0).alias("first_record")
+    return chunks.withColumns(starts).select(*_CHUNK, *outcomes, first_record)
+
+
+def _chain(outcomes: DataFrame) -> DataFrame:
+    """For each chunk: how it really starts and ends, the records before it, and the header line.
+
+    A chunk whose two outcomes agree settles the state. Any other keeps or flips it, so the state
+    is the last settled one, flipped once for each flip since.
+    """
+    in_file = Window.partitionBy("file_name").orderBy("block", "chunk_no")
+    if_outside, if_inside, flips = F.col("if_outside"), F.col("if_inside"), F.col("flips")
+    settled = F.last(F.when(if_outside == if_inside, if_outside + flips), ignorenulls=True)
+    ended = F.when(F.col("starts_inside"), F.col("ended_if_inside")).otherwise(
+        F.col("ended_if_outside")
     )
-    header = csv_text.header_names(_without_line_end(F.col("first_line")), F.col("quoting"))
     return (
-        _chain(blocks, in_file)
-        .withColumn("starts_inside", F.lag("if_outside", 1, False).over(in_file))
-        .withColumn("first_line", F.first("first_line", ignorenulls=True).over(in_file))
+        outcomes.withColumn("flips", F.count_if(if_outside > if_inside).over(in_file))
+        .withColumn("ends_inside", (F.coalesce(settled.over(in_file), F.lit(0)) + flips) % 2 == 1)
+        .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(in_file))
         .select(
-            "file_name",
-            "block",
+            *_CHUNK,
             "starts_inside",
-            (F.sum(records).over(in_file) - records).alias("records_before"),
-            header.alias("header"),
+            "ends_inside",
+            (F.sum(ended).over(in_file) - ended).alias("records_before"),
+            F.first("first_record", ignorenulls=True).over(in_file).alias("header"),
         )
     )
 
 
-def records_from_lines(scan: DataFrame, file_columns: list[Column]) -> DataFrame:
+def records_from_lines(lines: DataFrame, details: dict[str, Column]) -> DataFrame:
     """Turn a text scan, split at line feeds, into numbered CSV records.
 
-    ``file_columns`` describe each line's file and include ``file_name`` and ``quoting``. Lines are
-    shuffled once, by block; only those of records that span lines are shuffled again.
+    ``details`` describe a file by its ``file_name`` and include its ``quoting``. The text is
+    shuffled once, as chunks. Only the records that span two chunks are shuffled again.
     """
-    line, quoting = F.col("line"), F.col("quoting")
-    in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
-    located = scan.select(
-        *file_columns,
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-    )
-    outcomes = {
-        "if_outside": csv_text.ends_inside_quotes(line, quoting),
-        "if_inside": csv_text.ends_inside_quotes(F.concat(F.lit('"'), line), quoting),
-    }
-    lines = _chain(located.withColumns(outcomes), in_block)
-
-    inside = F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
-    inside_before = F.coalesce(F.lag("inside").over(in_block), F.col("starts_inside"))
-    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    record_no = F.col("records_before") + F.count_if(_ends_record("inside")).over(earlier)
-    numbered = (
-        lines.join(_block_starts(lines), ["file_name", "block"])
-        .withColumn("inside", inside)
-        .withColumns({"record_no": record_no, "is_part": F.col("inside") | inside_before})
-    )
+    chunks = _chunks(lines).withColumns(details)
+    placed = chunks.join(_chain(_outcomes(chunks)), _CHUNK)
+    place = ["file_name", *details, "header", "record_no"]
+    piece, starts_inside = F.col("piece"), F.col("starts_inside")
+    continues = starts_inside & (F.col("at") == 0)
+    is_part = continues | _is_unfinished(piece)
+
+    def cut(some: DataFrame) -> DataFrame:
+        return (
+            some.withColumn("header", csv_text.header_names(F.col("header"), F.col("quoting")))
+            .select("*", F.posexplode(_pieces(starts_inside)).alias("at", "piece"))
+            .withColumn("record_no", F.col("records_before") + F.col("at"))
+            .withColumn("record", F.when(continues, F.substr(piece, F.lit(2))).otherwise(piece))
+        )
 
-    place = [*scan.select(*file_columns).columns, "header", "record_no"]
-    whole = numbered.where(~F.col("is_part") & ~_is_blank(line)).select(*place, line)
-    parts = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"]
-    joined = numbered.where("is_part").groupBy(*place).agg(F.array_join(parts, "\n").alias("line"))
-    return whole.unionByName(joined).select(*place, _without_line_end(line).alias("record"))
+    parts = cut(placed.where(starts_inside | F.col("ends_inside"))).where(is_part)
+    mended = _joined_in_order(["block", "chunk_no"], "record", "").alias("record")
+    whole = cut(placed).where(~is_part).select(*place, "record")
+    return whole.unionByName(parts.groupBy(place).agg(mended))

@@ -1,69 +1,34 @@
 """Jobs over arriving employee extracts and over the stream of employee changes."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from crewledger import schemas
-from crewledger.functions.csv_text import BACKSLASH
-from crewledger.operators.frames import split_evenly
 from crewledger.plans.history import deciding_updates
 from crewledger.plans.profiles import with_parsed_profile, with_phone_array
 from crewledger.sinks.delivery_tables import AppendTable, KeyedTable
-from crewledger.sources.archive import archived_files, restore_folders
-from crewledger.sources.extracts import parse_records, read_records
+from crewledger.sources.archive import archived_files
+from crewledger.sources.extracts import file_records, parse_records
 from crewledger.sources.tables import load_table
-from crewledger.streaming.runner import BACKFILL_DELIVERIES, StreamJob, backfill
-from crewledger.workspace import scratch_folder
-
-_EXTRACT_COLUMNS = (
-    "file_id bigint, emp_id bigint, full_name string, phone_array array<string>, "
-    "experience int, skills array<string>"
-)
-
-_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
+from crewledger.streaming.runner import StreamJob, backfill
 
 
-def extracts_job(
-    spark: SparkSession,
-    inbox: str,
-    path: str,
-    quoting: str = BACKSLASH,
-    files_per_batch: int = 10_000,
-) -> StreamJob:
-    """Append every CSV file that arrives in ``inbox`` once, with phones split and profiles parsed.
+def extracts_job(files: DataFrame, path: str) -> StreamJob:
+    """Append every arriving employee CSV file once, with phones split and profiles parsed.
 
-    The stream carries only the names of new files, at most ``files_per_batch`` at a time. Their
-    content is read like any other extract, so a very large file is still shared between tasks.
+    ``files`` is a stream of whole files: ``sources.extracts.watch_files``, or new archive rows.
     """
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-        .load(inbox)
-        .select("path")
+    staff = parse_records(file_records(files), schemas.EXTRACTS["employees"])
+    rows = with_parsed_profile(with_phone_array(staff)).select(
+        "file_id", "emp_id", "full_name", "phone_array", *schemas.PROFILE.names
     )
-
-    def load(batch: DataFrame) -> DataFrame:
-        files = [_GLOB_CHARACTERS.sub(r"\\\g<0>", row.path) for row in batch.collect()]
-        rows = parse_records(read_records(spark, files, quoting), schemas.EXTRACTS["employees"])
-        return with_parsed_profile(with_phone_array(rows))
-
-    table = AppendTable(spark, path, StructType.fromDDL(_EXTRACT_COLUMNS))
-    return StreamJob(arrivals, table, prepare=load)
+    return StreamJob(rows, AppendTable(files.sparkSession, path, rows.schema))
 
 
 def stream_employee_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving employee CSV file appended to a Parquet table exactly once."""
     files = archived_files(load_table(spark, data_dir, "extract_files"), "employees")
-    inbox, table = scratch_folder(spark, "inbox"), scratch_folder(spark, "table")
-    for delivery in split_evenly(files, "arrived_at", BACKFILL_DELIVERIES):
-        restore_folders(delivery, ["employees"], inbox, keep_ids=True)
-        job = extracts_job(spark, inbox, table)
-        job.catch_up()
-    return job.read()
+    return backfill(files, "arrived_at", extracts_job)
 
 
 def latest_job(employee_updates: DataFrame, path: str) -> StreamJob:

@@ -1,11 +1,9 @@
 """Audits whose behaviour SQL cannot state."""
 
 import collections
-import functools
 
 from crewledger.plans.audits import department_sample
 from crewledger.plans.extract_audits import check_folders
-from crewledger.sources.extracts import read_files
 from tests.support import assert_same_rows, rows_of, table, write_file
 
 
@@ -22,9 +20,9 @@ def test_folder_check_reports_a_missing_folder_and_goes_on(spark, tmp_path, capl
     for name in ("first.csv", "again.csv"):
         write_file(tmp_path / "full" / name, 'a\n"1\n2"\n\n3')
     write_file(tmp_path / "bare" / "header.csv", "a\n")
-    gone, full, bare = folders = [str(tmp_path / name) for name in ("gone", "full", "bare")]
+    paths = {name: str(tmp_path / name) for name in ("gone", "full", "bare")}
     assert_same_rows(
-        check_folders(spark, functools.partial(read_files, spark), folders),
-        [(gone, 0, 0, 0, "missing"), (full, 2, 4, 1, "ok"), (bare, 1, 0, 0, "empty")],
+        check_folders(spark, paths),
+        [("gone", 0, 0, 0, "missing"), ("full", 2, 4, 1, "ok"), ("bare", 1, 0, 0, "empty")],
     )
-    assert gone in caplog.text
+    assert paths["gone"] in caplog.text

@@ -3,12 +3,11 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crewledger import settings
 from crewledger.errors import LoadError
-from crewledger.sources.archive import load_archived_folder, restore_folders
+from crewledger.sources.archive import archive_path
 from crewledger.sources.extracts import (
     file_records,
     parse_records,
@@ -17,7 +16,7 @@ from crewledger.sources.extracts import (
     read_records,
 )
 from tests.csv_writer import csv_file, csv_record
-from tests.support import assert_same_rows, configured, rows_of, table, write_file
+from tests.support import assert_same_rows, configured, rows_of, table, write_file, write_tables
 
 TEXTS = StructType().add("a", "string").add("b", "string").add("c", "string")
 STYLES = [(quoting, end) for quoting in ("doubled", "backslash") for end in ("\n", "\r\n")]
@@ -54,12 +53,15 @@ def test_any_text_survives_the_round_trip(spark):
     assert_same_rows(found.drop("file_name"), numbered(records))
 
 
-def test_large_files_are_read_in_blocks_with_the_same_result(spark, tmp_path):
-    records = [*garbled_records(120), ("spans\n" * 400, "blocks", None), *garbled_records(30)]
-    folder = restore_folders(archive_of(spark, records), ["texts"], str(tmp_path), keep_ids=True)
-    in_blocks = {settings.WHOLE_FILE_BYTES.key: 1, "spark.sql.files.maxPartitionBytes": 499}
+@pytest.mark.parametrize("count, block_bytes", [(120, 499), (15_000, 200_000)])
+def test_large_files_are_read_in_chunks_with_the_same_result(spark, tmp_path, count, block_bytes):
+    records = [*garbled_records(count), ("spans\n" * 400, "blocks", None), *garbled_records(30)]
+    for file_id, (quoting, end) in enumerate(STYLES):
+        folder = tmp_path / f"quoting={quoting}" / f"file_id={file_id}"
+        write_file(folder / "f.csv", csv_file([TEXTS.names, *records], quoting, end))
+    in_blocks = {settings.WHOLE_FILE_BYTES.key: 1, "spark.sql.files.maxPartitionBytes": block_bytes}
     with configured(spark, in_blocks):
-        found = parse_records(read_records(spark, folder["texts"]), TEXTS)
+        found = parse_records(read_records(spark, str(tmp_path)), TEXTS)
         assert_same_rows(found.drop("file_name"), numbered(records))
 
 
@@ -95,19 +97,19 @@ def test_verdict_is_the_first_fault_and_other_cells_stay(spark, tmp_path):
     ]
 
 
-def test_restored_files_read_back_like_the_archive(spark, tmp_path):
-    files = [(-1, "projects", "a", "doubled", None, "a\n1"), (2, "employees", "b", "?", None, "b")]
-    archive = table(spark, "extract_files", files)
-    restore_folders(archive, ["projects", "employees"], str(tmp_path), keep_ids=True)
-    found = read_files(spark, str(tmp_path)).drop("file_name")
-    assert_same_rows(
-        found.withColumn("csv_text", F.rtrim("csv_text", F.lit("\n"))),
-        [(-1, "projects", "doubled", "a\n1"), (2, "employees", "backslash", "b")],
-    )
+def test_files_look_the_same_on_disk_and_in_the_archive(spark, tmp_path):
+    write_file(tmp_path / "projects" / "quoting=doubled" / "file_id=-1" / "a.csv", "a\n1")
+    archived = [(-1, "projects", "a.csv", "doubled", None, "a\n1"), (2, "projects", "b.csv")]
+    data_dir = write_tables(tmp_path, extract_files=archived)
+    for path in (str(tmp_path / "projects"), archive_path(data_dir, "projects/a.csv")):
+        found = read_files(spark, path).drop("file_name")
+        assert rows_of(found) == [(-1, "projects", "doubled", "a\n1")]
 
 
 def test_missing_folders_are_named_in_the_error(spark, tmp_path):
-    with pytest.raises(LoadError, match="nowhere"):
-        read_records(spark, str(tmp_path / "nowhere"))
-    with pytest.raises(LoadError, match="nowhere"):
-        load_archived_folder(archive_of(spark, []), "nowhere")
+    nowhere = str(tmp_path / "nowhere")
+    in_archives = archive_path(write_tables(tmp_path), "nowhere"), archive_path(nowhere, "projects")
+    for path in (nowhere, *in_archives):
+        with pytest.raises(LoadError) as raised:
+            read_records(spark, path)
+        assert raised.value.path == path

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from crewledger import schemas
+from crewledger.sources.extracts import watch_files
 from crewledger.streaming import assignments, employees
 from crewledger.streaming.runner import watch_folder
 from tests.support import assert_same_rows, configured, table, utc, write_file
@@ -95,8 +96,8 @@ def test_each_arriving_file_is_loaded_once_whatever_its_name(spark, tmp_path):
     def arrive(*files: tuple[str, str]):
         for name, text in files:
             write_file(tmp_path / "inbox" / name, text)
-        inbox, stored = str(tmp_path / "inbox"), str(tmp_path / "table")
-        job = employees.extracts_job(spark, inbox, stored, files_per_batch=2)
+        inbox = watch_files(spark, str(tmp_path / "inbox"), files_per_batch=2)
+        job = employees.extracts_job(inbox, str(tmp_path / "table"))
         job.catch_up()
         return job.read().select("emp_id")
 

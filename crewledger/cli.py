@@ -12,9 +12,10 @@ from crewledger.errors import CrewledgerError
 from crewledger.functions.csv_text import BACKSLASH, ESCAPE_CHARACTERS
 from crewledger.jobs import extract_jobs
 from crewledger.plans.adhoc import adhoc_sql_over_tables
-from crewledger.schemas import CORE_TABLES
+from crewledger.schemas import CORE_TABLES, TABLES
 from crewledger.session import build_session
-from crewledger.sinks.outputs import checked, write_csv, write_parquet
+from crewledger.sinks.outputs import checked, refuse_overlaps, write_csv, write_parquet
+from crewledger.sources.tables import table_path
 
 _WRITERS = {"parquet": write_parquet, "csv": write_csv}
 _JOB_OUTPUTS = ("effort_output", "employees_output")
@@ -42,6 +43,8 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output is None:
         result.show(options.show, truncate=False)
         return
+    tables = (table_path(options.data, name) for name in TABLES)
+    refuse_overlaps(result.sparkSession, tables, [options.output])
     output = checked(_WRITERS[options.format](result, options.output))
     print(f"wrote {output.row_count} rows to {output.path}")
 

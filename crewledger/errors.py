@@ -14,7 +14,7 @@ class LoadError(CrewledgerError):
 
 
 class OutputError(CrewledgerError):
-    """An output folder does not hold what was written to it."""
+    """An output folder is unsafe to replace, or does not hold what was written to it."""
 
     def __init__(self, path: str, reason: str):
         super().__init__(f"output {path} failed its check: {reason}")

@@ -1,5 +1,8 @@
 """Read-only questions to the file system that Spark is configured for (HDFS, S3, local)."""
 
+import urllib.parse
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 COMMIT_MARKER = "_SUCCESS"
@@ -11,11 +14,21 @@ LEAVE_COMMIT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true
 _FEW_FILES = 32
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or anything below it, however the two are spelt."""
+
+    def in_full(some_path: str) -> str:
+        file_system, location = _locate(spark, some_path)
+        return file_system.makeQualified(location).toString().rstrip("/") + "/"
+
+    return in_full(path).startswith(in_full(folder))
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` ran to its end."""
     file_system, marker = _locate(spark, f"{folder}/{COMMIT_MARKER}")
@@ -31,12 +44,9 @@ def committed_subfolders(spark: SparkSession, folder: str) -> list[str]:
 
 def reads_less_than(rows: DataFrame, size_in_bytes: int) -> bool:
     """Whether ``rows`` come from a few files that together are smaller than the given size."""
-    files = rows.inputFiles()
+    # Left in the JVM, a list of a million files need not be copied just to be counted.
+    files = rows._jdf.inputFiles()
     if not 0 < len(files) <= _FEW_FILES:
         return False
-    jvm = rows.sparkSession._jvm
-    to_path, to_uri = jvm.org.apache.hadoop.fs.Path, jvm.java.net.URI
-    configuration = rows.sparkSession._jsparkSession.sessionState().newHadoopConf()
-    paths = [to_path(to_uri(file)) for file in files]
-    sizes = (path.getFileSystem(configuration).getFileStatus(path).getLen() for path in paths)
-    return sum(sizes) < size_in_bytes
+    located = (_locate(rows.sparkSession, urllib.parse.unquote(file)) for file in files)
+    return sum(system.getFileStatus(file).getLen() for system, file in located) < size_in_bytes

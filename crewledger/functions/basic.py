@@ -39,3 +39,12 @@ def comparable_value(field: StructField) -> Column:
 def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with a costly ``value`` computed once however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]
+
+
+def ahead_of_filters(value: Column) -> Column:
+    """A costly ``value`` as a column that is computed before any later filter on it.
+
+    Spark moves a filter below the column that it reads, by copying that column's expression into
+    it. It never moves one below an ``explode``.
+    """
+    return F.explode(F.array(value))

@@ -10,6 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crewledger.functions.basic import evaluate_once
+
 DOUBLED = "doubled"
 BACKSLASH = "backslash"
 
@@ -41,20 +43,7 @@ def split_records(text: Column, quoting: Column) -> Column:
     )
 
 
-def split_cells(record: Column, quoting: Column) -> Column:
-    """A record's cells as written, still in their quotes."""
-
-    def around_quotes(inside: str) -> Column:
-        cell = rf',((?:"{inside}"?+)?+[^,]*+)'
-        return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(cell), 1)
-
-    return F.when(record.contains('"'), _by_style(quoting, around_quotes)).otherwise(
-        F.split(record, ",")
-    )
-
-
-def unquote(cell: Column, quoting: Column) -> Column:
-    """A cell's content, with the quoting undone and nothing else changed."""
+def _unquote(cell: Column, quoting: Column) -> Column:
     inside = F.substr(cell, F.lit(2), F.length(cell) - 2)
     return (
         F.when(~(cell.startswith('"') & cell.endswith('"')), cell)
@@ -63,9 +52,22 @@ def unquote(cell: Column, quoting: Column) -> Column:
     )
 
 
+def split_cells(record: Column, quoting: Column) -> Column:
+    """The contents of a record's cells, with the quoting undone and nothing else changed."""
+
+    def around_quotes(inside: str) -> Column:
+        cell = rf',((?:"{inside}"?+)?+[^,]*+)'
+        return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(cell), 1)
+
+    unquoted = F.transform(_by_style(quoting, around_quotes), lambda cell: _unquote(cell, quoting))
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+
+
 def header_names(text: Column, quoting: Column) -> Column:
     """The column names in the first record of ``text``; empty if there is no record."""
-    header = _by_style(quoting, lambda inside: F.regexp_extract(text, _record_pattern(inside), 0))
-    present = F.array_remove(F.array(header), "")
-    cells = F.flatten(F.transform(present, lambda record: split_cells(record, quoting)))
-    return F.transform(cells, lambda cell: unquote(cell, quoting))
+
+    def names(header: Column) -> Column:
+        return F.when(header == "", F.array()).otherwise(split_cells(header, quoting))
+
+    first = _by_style(quoting, lambda inside: F.regexp_extract(text, _record_pattern(inside), 0))
+    return evaluate_once(first, names)

@@ -7,6 +7,7 @@ and the first repeat wins. Both take keys case-sensitively and accept single quo
 
 import functools
 import operator
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -87,7 +88,7 @@ def text_at(text: Column, *steps: str | int) -> Column:
         else:
             path += f"['{step}']"
             walked = _members(walked)[_TAG + step]
-            doubts.append(F.position(F.lit(step), text, F.instr(text, step) + 1) > 0)
+            doubts.append(F.regexp_count(text, F.lit(re.escape(step))) > 1)
     in_doubt = functools.reduce(operator.or_, doubts, text.contains("\\u"))
     return F.when(~in_doubt | walked.isNotNull(), F.get_json_object(text, path))
 

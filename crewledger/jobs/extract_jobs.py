@@ -32,7 +32,7 @@ from crewledger.plans.profiles import (
     with_phone_array,
     with_phones_and_experience,
 )
-from crewledger.sinks.outputs import Output, checked, write_parquet
+from crewledger.sinks.outputs import Output, checked, refuse_overlaps, write_parquet
 from crewledger.sources.archive import archive_path
 from crewledger.sources.csv_files import read_csv
 from crewledger.sources.extracts import read_extract
@@ -134,6 +134,7 @@ def run_typed_profiles(
     """The main job: hours per project as one CSV file, and parsed profiles as Parquet."""
     paths = dict(zip(schemas.CORE_TABLES, (projects, assignments, employees, departments)))
     tables = load_extracts(spark, paths, csv_format)
+    refuse_overlaps(spark, paths.values(), [effort_output, employees_output])
     effort, assignment_count = _effort_and_assignment_count(tables)
     parsed = with_parsed_profile(tables["employees"], profile_schema)
 
@@ -165,6 +166,7 @@ def run_path_profiles(
     """The folder job: hours per project as CSV files, and phones and experience text as Parquet."""
     paths = dict(zip(schemas.CORE_TABLES, (projects, assignments, employees, departments)))
     tables = load_extracts(spark, paths, csv_format)
+    refuse_overlaps(spark, paths.values(), [effort_output, employees_output])
     effort = hours_per_project(tables["projects"], tables["assignments"])
     enriched = with_phones_and_experience(tables["employees"])
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.operators.frames import union_all
+from crewledger.operators.ordered import top_per_group
 from crewledger.operators.skew import find_hot_keys, salted_join
 from crewledger.workspace import materialize
 
@@ -33,13 +34,13 @@ def _similarity(items: str, other_items: str) -> Column:
     return shared / (F.size(items) + F.size(other_items) - shared)
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
+def _both_ways(pairs: DataFrame, *columns: str) -> DataFrame:
     back = F.struct(F.col("partner").alias("set_id"), F.col("set_id").alias("partner"))
-    return pairs.select(F.inline(F.array(F.struct("set_id", "partner"), back)))
+    return pairs.select(F.inline(F.array(F.struct("set_id", "partner"), back)), *columns)
 
 
 def _subset_matches(sets: DataFrame) -> DataFrame:
-    """Matches between short sets, with one for every set that has any.
+    """One ``partner`` for every short set that matches another.
 
     Sets A and B that both contain S match if ``|A| + |B| <= 3|S|``. So if any set containing S
     matches A, then either the smallest one does, or A is the smallest and is found by the other.
@@ -70,22 +71,26 @@ def _subset_matches(sets: DataFrame) -> DataFrame:
         )
         .where(F.col("members") > 1)
     )
-    return _both_ways(
+    matches = (
         salted_join(subsets, smallest, "subset")
         .where(F.col("set_id") != F.col("partner"))
         .where(size + F.col("partner_size") <= 3 * F.col("subset_size"))
     )
+    return _both_ways(matches).groupBy("set_id").agg(F.min("partner").alias("partner"))
 
 
-def _with_similarity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the distinct, materialized ``pairs`` that match, with their exact similarity."""
+def _confirmed(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """The candidate pairs that do match, in both directions, with their exact ``similarity``."""
+    pairs = candidates.select("set_id", "partner").where(F.col("set_id") != F.col("partner"))
+    pairs = materialize(pairs.distinct(), "candidates")
     partners = sets.select(F.col("set_id").alias("partner"), F.col("items").alias("partner_items"))
     own = salted_join(pairs, sets.select("set_id", "items"), "set_id")
-    return (
+    matches = (
         salted_join(own, partners, "partner", hot=find_hot_keys(pairs, "partner"))
-        .select("set_id", "partner", _similarity("items", "partner_items").alias("similarity"))
+        .withColumn("similarity", _similarity("items", "partner_items"))
         .where(F.col("similarity") >= MIN_SIMILARITY)
     )
+    return _both_ways(matches, "similarity")
 
 
 def _bands(sets: DataFrame) -> DataFrame:
@@ -107,26 +112,21 @@ def _bands(sets: DataFrame) -> DataFrame:
     )
 
 
-def _band_matches(sets: DataFrame, matched: DataFrame) -> DataFrame:
-    """Matches within the bands that hold a long set.
+def _matches_between(sets: DataFrame) -> DataFrame:
+    """Matches between distinct sets.
 
-    Every member is first tried against one long set of its band, which settles crowds of near
-    copies without pairing them up. A set that is still alone is tried against all its band mates.
+    In a band that holds a long set, every member is first tried against one such set. That settles
+    crowds of near copies without pairing them up. Only a set that is still alone afterwards is
+    tried against all its band mates.
     """
     bands = materialize(_bands(sets), "bands")
     hot = find_hot_keys(bands, "band")
-
-    def confirmed(candidates: DataFrame) -> DataFrame:
-        pairs = candidates.select("set_id", "partner").where(F.col("set_id") != F.col("partner"))
-        return _both_ways(_with_similarity(materialize(pairs.distinct(), "candidates"), sets))
-
     leaders = bands.where("is_long").groupBy("band").agg(F.min("set_id").alias("partner"))
-    members = salted_join(bands, leaders, "band", hot=hot)
-    led = confirmed(members)
-    settled = union_all([matched, led]).select("set_id").distinct()
-    alone = members.drop("partner").join(settled, "set_id", "left_anti")
+    members = materialize(salted_join(bands, leaders, "band", hot=hot), "bands")
+    found = materialize(_confirmed(union_all([_subset_matches(sets), members]), sets), "matches")
+    alone = members.drop("partner").join(found.select("set_id").distinct(), "set_id", "left_anti")
     mates = members.select("band", F.col("set_id").alias("partner"))
-    return led.unionByName(confirmed(salted_join(alone, mates, "band", hot=hot)))
+    return found.unionByName(_confirmed(salted_join(mates, alone, "band", hot=hot), sets))
 
 
 def similar_partners(holders: DataFrame) -> DataFrame:
@@ -142,24 +142,12 @@ def similar_partners(holders: DataFrame) -> DataFrame:
         .withColumn("hashes", F.transform("items", lambda item: F.xxhash64(item)))
     )
     sets = materialize(distinct_sets, "sets")
-    has_twin = F.col("set_id") != F.col("last_holder")
-
-    twin = F.when(F.col("holder") == F.col("set_id"), F.col("last_holder")).otherwise(
-        F.col("set_id")
-    )
-    twins = salted_join(holders, sets.where(has_twin), "items").select(
-        "holder", twin.alias("partner"), F.lit(1.0).alias("similarity")
-    )
-
-    def one_each(matches: DataFrame) -> DataFrame:
-        chosen = matches.groupBy("set_id").agg(F.min("partner").alias("partner"))
-        return materialize(chosen, "matches")
-
-    short_matches = one_each(_subset_matches(sets))
-    matches = one_each(short_matches.unionByName(_band_matches(sets, short_matches)))
-    others = (
-        _with_similarity(matches, sets)
-        .join(sets.where(~has_twin), "set_id", "left_semi")
-        .withColumnRenamed("set_id", "holder")
+    first, last = F.col("set_id"), F.col("last_holder")
+    twins = salted_join(holders, sets.where(first != last), "items").select(
+        "holder",
+        F.when(F.col("holder") == first, last).otherwise(first).alias("partner"),
+        F.lit(1.0).alias("similarity"),
     )
-    return twins.unionByName(others)
+    matches = twins.unionByName(_matches_between(sets).withColumnRenamed("set_id", "holder"))
+    closest_first = [F.desc("similarity"), F.asc("partner")]
+    return top_per_group(matches, ["holder"], closest_first, 1).drop("place")

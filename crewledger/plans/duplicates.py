@@ -11,12 +11,13 @@ A clue that appears under many names, such as a switchboard, says nothing about
 Every rule is an equality of keys, so ids are grouped by key and never compared in pairs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.people import comparable_name, profile_fields, skill_set, sort_words
 from crewledger.operators.components import connected_components
 from crewledger.operators.frames import stack_named, where_present
+from crewledger.operators.ordered import top_per_group
 from crewledger.operators.skew import salted_join
 from crewledger.plans.entities import listed_phones
 from crewledger.sources.tables import load_table
@@ -49,29 +50,47 @@ def _clues(employees: DataFrame) -> DataFrame:
     return where_present(materialize(stack_named(by_kind, "evidence").distinct(), "clues"), "clue")
 
 
-def _telling_clues(clues: DataFrame) -> DataFrame:
-    """The clues that several ids but few names have, each with its comparable ``name``."""
+def _shared(clues: DataFrame) -> DataFrame:
+    """The clues that several ids have, each with its row's comparable ``name``."""
     of_several = clues.groupBy(_CLUE).agg((F.min("emp_id") != F.max("emp_id")).alias("is_shared"))
     shared = salted_join(clues, of_several.where("is_shared"), _CLUE, "left_semi")
-    shared = materialize(shared.withColumn("name", comparable_name(F.col("full_name"))), "clues")
-    commonplace = (
-        shared.groupBy(_CLUE)
-        .agg(F.count_distinct("name").alias("names"))
-        .where(F.col("names") > MAX_NAMES_PER_CLUE)
+    return materialize(shared.withColumn("name", comparable_name(F.col("full_name"))), "clues")
+
+
+def _names_of_telling_clues(clues: DataFrame) -> DataFrame:
+    """One row per clue and ``name``, with its ``first_id`` and ``last_id``, if it has few names."""
+    names = (
+        clues.where(F.col("name") != "")
+        .groupBy(*_CLUE, "name")
+        .agg(F.min("emp_id").alias("first_id"), F.max("emp_id").alias("last_id"))
+    )
+    # One name beyond the limit is enough to show that a clue has too many.
+    return (
+        top_per_group(names, _CLUE, [F.asc("name")], MAX_NAMES_PER_CLUE + 1)
+        .withColumn("names", F.count("*").over(Window.partitionBy(_CLUE)))
+        .where(F.col("names") <= MAX_NAMES_PER_CLUE)
     )
-    return salted_join(shared.where(F.col("name") != ""), commonplace, _CLUE, "left_anti")
 
 
-def _spellings(clues: DataFrame) -> DataFrame:
-    """Repeat each clue for every ``spelling``: the name, and the name less any one letter.
+def _matching_names(names: DataFrame) -> DataFrame:
+    """For each clue and name, the ``first_id`` of every group of ids that spell it alike.
 
-    Names that differ by a missing, wrong or swapped letter have one such spelling in common.
+    The spellings of a name are itself, and itself less any one letter. Names that differ by a
+    missing, wrong or swapped letter have one such spelling in common.
     """
     name, cut = F.col("name"), F.col("cut")
     last_cut = F.when(F.length(name) >= MIN_LENGTH_FOR_TYPOS, F.length(name)).otherwise(0)
     spelling = F.when(cut == 0, name).otherwise(sort_words(F.overlay(name, F.lit(""), cut, 1)))
-    return clues.withColumn("cut", F.explode(F.sequence(F.lit(0), last_cut))).select(
-        "emp_id", "full_name", *_CLUE, F.xxhash64(spelling).alias("spelling")
+    alike = Window.partitionBy(*_CLUE, "spelling")
+    return (
+        names.withColumn("cut", F.explode(F.sequence(F.lit(0), last_cut)))
+        .withColumn("spelling", F.xxhash64(spelling))
+        .withColumns(
+            {"first_id": F.min("first_id").over(alike), "last_id": F.max("last_id").over(alike)}
+        )
+        .where(F.col("first_id") != F.col("last_id"))
+        .select(*_CLUE, "name", "first_id")
+        .distinct()
     )
 
 
@@ -81,13 +100,8 @@ def duplicate_people(employees: DataFrame) -> DataFrame:
     ``person_id`` is the smallest id that is connected to it by matches, ``full_name`` is a name
     under which it matched, and ``evidence`` lists the kinds of clue by which it did.
     """
-    keys = materialize(_spellings(_telling_clues(_clues(employees))), "spellings")
-    contested = (
-        keys.groupBy(*_CLUE, "spelling")
-        .agg(F.min("emp_id").alias("first_id"), F.max("emp_id").alias("last_id"))
-        .where(F.col("first_id") != F.col("last_id"))
-    )
-    matches = salted_join(keys, contested, [*_CLUE, "spelling"])
+    clues = _shared(_clues(employees))
+    matches = salted_join(clues, _matching_names(_names_of_telling_clues(clues)), [*_CLUE, "name"])
     matches = matches.select("emp_id", "first_id", "full_name", "evidence").distinct()
     matches = materialize(matches, "matches")
     people = connected_components(matches, "emp_id", "first_id").toDF("emp_id", "person_id")

@@ -119,7 +119,6 @@ def infer_column_types(records: DataFrame) -> DataFrame:
     return (
         records.select("*", F.inline(named_cells).alias("column_name", "cell"))
         .where(F.col("column_name").isNotNull())
-        .withColumn("cell", csv_text.unquote(F.col("cell"), quoting))
         .withColumn("fits", fitting_types(F.col("cell")))
         .groupBy("folder", "file_id", "column_name")
         .agg(F.bit_and(fits).alias("fits"))

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from crewledger import schemas
 from crewledger.functions import json_text, people
-from crewledger.functions.basic import sum_or_zero
+from crewledger.functions.basic import ahead_of_filters, sum_or_zero
 from crewledger.sources.tables import load_table
 from crewledger.workspace import materialize
 
@@ -57,12 +57,11 @@ def differing_readings(employees: DataFrame) -> DataFrame:
         people.profile_fields("experience")["experience"].alias("experience"),
         people.experience_text().alias("experience_years"),
     )
-
-    def differ(both: Column) -> Column:
-        return ~both["experience"].cast("string").eqNullSafe(both["experience_years"])
-
-    # A row filter would be pushed below the projection and parse the profiles a second time.
-    return employees.select("emp_id", F.inline(F.filter(F.array(readings), differ)))
+    return (
+        employees.withColumn("readings", ahead_of_filters(readings))
+        .select("emp_id", "readings.*")
+        .where(~F.col("experience").cast("string").eqNullSafe(F.col("experience_years")))
+    )
 
 
 def experience_reading_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

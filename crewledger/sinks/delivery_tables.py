@@ -63,13 +63,16 @@ class _DeliveryTable:
     def _write(self, rows: DataFrame, kind: str, delivery: str) -> bool:
         if not _DELIVERY_NAME.fullmatch(delivery):
             raise ValueError(f"a delivery name must be usable as a folder name: {delivery!r}")
+        rows = rows.select(*self.schema.names)
+        if (offered := rows.schema.simpleString()) != self.schema.simpleString():
+            raise ValueError(f"{self.path} holds {self.schema.simpleString()}, not {offered}")
         taken = self._folders()
         if any(folder.delivery == delivery for folder in taken):
             logger.info("%s has already taken delivery %s", self.path, delivery)
             return False
         number = int(taken[-1].number) + 1 if taken else 0
-        writer = rows.select(*self.schema.names).write.options(**LEAVE_COMMIT_MARKER)
-        writer.mode("overwrite").parquet(self._path_of(_Folder(f"{number:010d}", kind, delivery)))
+        path = self._path_of(_Folder(f"{number:010d}", kind, delivery))
+        rows.write.options(**LEAVE_COMMIT_MARKER).mode("overwrite").parquet(path)
         return True
 
 

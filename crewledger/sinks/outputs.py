@@ -1,7 +1,8 @@
 """CSV and Parquet outputs that replace their folder and are checked by reading them back."""
 
+import itertools
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crewledger.errors import LoadError, OutputError
-from crewledger.filesystem import LEAVE_COMMIT_MARKER, is_committed
+from crewledger.filesystem import LEAVE_COMMIT_MARKER, is_committed, lies_within
 from crewledger.functions.csv_text import BACKSLASH
 from crewledger.sources.csv_files import csv_options, read_csv
 from crewledger.sources.guard import loading
@@ -41,6 +42,7 @@ class Output:
     schema: StructType
     row_count: int
     quoting: str | None = None
+    partition_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """The rows now in the folder. From CSV, empty strings come back as null."""
@@ -70,14 +72,16 @@ class Output:
             # A partitioned table without rows has no file to carry its columns.
             return self.schema.names
         stored = self._open(None).schema
-        if self.file_format == "csv":
-            found, written = stored.names, self.schema.names
-        else:
-            found, written = stored.simpleString(), self.schema.simpleString()
+        found, written = self._describe(stored), self._describe(self.schema)
         if found != written:
             raise OutputError(self.path, f"its columns are {found}, not {written}")
         return stored.names
 
+    def _describe(self, schema: StructType) -> str:
+        """The columns with the types that files keep. CSV cells and folder names keep none."""
+        untyped = schema.names if self.file_format == "csv" else self.partition_by
+        return ", ".join(f.name if f.name in untyped else f.simpleString() for f in schema)
+
     def _open(self, schema: StructType | None, infer_types: bool = False) -> DataFrame:
         if self.file_format != "csv":
             return self.spark.read.load(self.path, self.file_format, schema)
@@ -92,6 +96,13 @@ class Output:
         )
 
 
+def refuse_overlaps(spark: SparkSession, inputs: Iterable[str], outputs: Sequence[str]) -> None:
+    """Raise ``OutputError`` if replacing an output would destroy an input or another output."""
+    for output, other in (*itertools.product(outputs, inputs), *itertools.permutations(outputs, 2)):
+        if lies_within(spark, other, output):
+            raise OutputError(output, f"replacing it would destroy {other}")
+
+
 def _replace_folder(
     rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = (), **options
 ) -> int:
@@ -119,7 +130,7 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     )
     in_files = [field for field in rows.schema if field.name not in partition_by]
     schema = StructType(in_files + [rows.schema[name] for name in partition_by])
-    return Output(rows.sparkSession, path, "parquet", schema, row_count)
+    return Output(rows.sparkSession, path, "parquet", schema, row_count, partition_by=partition_by)
 
 
 def checked(output: Output) -> Output:

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from crewledger import settings
 from crewledger.functions import csv_text
+from crewledger.functions.basic import ahead_of_filters
 from crewledger.functions.cell_types import parse_cell
 from crewledger.operators.skew import use_all_cores
 from crewledger.sources.archive import is_archive_path, load_archived
@@ -126,30 +127,24 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     ``long`` if it has fewer or more cells than its header, ``bad_value`` if a cell that is not
     empty did not parse, else ``ok``.
     """
-    quoting = F.col("quoting")
-    cell_of = {name: f"_cell_{number}" for number, name in enumerate(schema.names)}
-    written = {
-        cell: F.get("_cells", (F.array_position("header", name) - 1).cast("int"))
-        for name, cell in cell_of.items()
+    all_cells = csv_text.split_cells(F.col("record"), F.col("quoting"))
+    cells = {
+        name: F.get("_cells", (F.array_position("header", name) - 1).cast("int"))
+        for name in schema.names
     }
     values = {
-        name: parse_cell(F.col(cell), schema[name].dataType.simpleString())
-        for name, cell in cell_of.items()
+        name: parse_cell(cell, schema[name].dataType.simpleString()) for name, cell in cells.items()
     }
-    unparsed = ((F.col(cell) != "") & F.isnull(name) for name, cell in cell_of.items())
+    unparsed = ((cell != "") & F.isnull(name) for name, cell in cells.items())
     verdict = (
-        F.when(F.col("_surplus") < 0, "short")
-        .when(F.col("_surplus") > 0, "long")
+        F.when(F.size("_cells") < F.size("header"), "short")
+        .when(F.size("_cells") > F.size("header"), "long")
         .when(functools.reduce(operator.or_, unparsed), "bad_value")
         .otherwise("ok")
     )
-    # Each step is a projection of its own, so that its result is computed once however often the
-    # next one uses it. Inlined, the generated code would be too long for the JVM to compile.
     return (
         records.where(F.col("record_no") > 0)
-        .withColumn("_cells", csv_text.split_cells(F.col("record"), quoting))
-        .withColumns(written | {"_surplus": F.size("_cells") - F.size("header")})
-        .withColumns({cell: csv_text.unquote(F.col(cell), quoting) for cell in written})
+        .withColumn("_cells", ahead_of_filters(all_cells))
         .withColumns(values)
         .select("file_id", "file_name", "record_no", "record", verdict.alias("verdict"), *values)
     )

@@ -8,9 +8,14 @@ from crewledger import schemas
 from crewledger.sources.guard import loading
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    path = f"{data_dir}/{name}.parquet"
+    """Open a table with its declared schema. Raises ``LoadError`` if it is missing."""
+    path = table_path(data_dir, name)
     with loading(path):
         return spark.read.schema(schemas.TABLES[name]).parquet(path)
 

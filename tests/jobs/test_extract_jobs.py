@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql.types import StructType
 
-from crewledger.errors import LoadError
+from crewledger.errors import LoadError, OutputError
 from crewledger.jobs.extract_jobs import (
     CsvFormat,
     run_path_profiles,
@@ -93,3 +93,13 @@ def test_an_inferred_input_without_the_needed_columns_is_refused(spark, tmp_path
     files["projects"] = files["departments"]
     with pytest.raises(LoadError, match="lacks the columns proj_id, proj_name"):
         run_path_profiles(spark, **files, **outputs, csv_format=FORMATS["inferred"])
+
+
+@pytest.mark.parametrize("unsafe", [".", "projects", "out/../employees/", "out"])
+def test_an_output_may_not_replace_an_input_or_the_other_output(spark, tmp_path, outputs, unsafe):
+    files = write_extracts(tmp_path)
+    before = sorted(tmp_path.rglob("*"))
+    outputs["effort_output"] = f"file://{tmp_path}/{unsafe}"
+    with pytest.raises(OutputError, match="would destroy"):
+        run_typed_profiles(spark, **files, **outputs, csv_format=FORMATS["inferred"])
+    assert sorted(tmp_path.rglob("*")) == before

@@ -57,3 +57,10 @@ def test_a_read_is_not_affected_by_later_deliveries(spark, tmp_path):
 def test_a_delivery_name_cannot_leave_the_table(spark, tmp_path, name):
     with pytest.raises(ValueError, match="folder name"):
         AppendTable(spark, str(tmp_path), SCHEMA).take(frame(spark, [], SCHEMA), name)
+
+
+def test_rows_of_other_types_are_refused_before_they_spoil_the_table(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    with pytest.raises(ValueError, match="id:double"):
+        table.take(frame(spark, [(1.5, "a")], "id double, name string"), "first")
+    assert not table.deliveries()

@@ -52,6 +52,12 @@ def test_a_write_leaves_nothing_of_the_one_before(spark, tmp_path):
     assert_same_rows(checked(output).read(), [(3, "new")])
 
 
+@pytest.mark.parametrize("folder_value", [7, None])
+def test_a_partition_column_keeps_its_type_whatever_its_values(spark, tmp_path, folder_value):
+    rows = frame(spark, [(1, folder_value)], "id int, dept_id bigint")
+    assert checked(write_parquet(rows, str(tmp_path), ["dept_id"])).read().dtypes == rows.dtypes
+
+
 @pytest.mark.parametrize("write", [write_csv, write_parquet])
 def test_verify_notices_missing_outputs_rows_and_columns(spark, tmp_path, write):
     output = write(spark.range(10, numPartitions=2), str(tmp_path))

@@ -16,7 +16,15 @@ from crewledger.sources.extracts import (
     read_records,
 )
 from tests.csv_writer import csv_file, csv_record
-from tests.support import assert_same_rows, configured, rows_of, table, write_file, write_tables
+from tests.support import (
+    assert_same_rows,
+    configured,
+    plan_of,
+    rows_of,
+    table,
+    write_file,
+    write_tables,
+)
 
 TEXTS = StructType().add("a", "string").add("b", "string").add("c", "string")
 STYLES = [(quoting, end) for quoting in ("doubled", "backslash") for end in ("\n", "\r\n")]
@@ -113,3 +121,8 @@ def test_missing_folders_are_named_in_the_error(spark, tmp_path):
         with pytest.raises(LoadError) as raised:
             read_records(spark, path)
         assert raised.value.path == path
+
+
+def test_a_filter_does_not_cut_the_records_into_cells_again(spark, tmp_path):
+    rows = read_extract(spark, write_file(tmp_path / "texts.csv", "a,b,c\n"), TEXTS)
+    assert plan_of(rows.where("a IS NOT NULL AND b > c")).count("split(record") == 1

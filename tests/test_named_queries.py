@@ -5,6 +5,7 @@ low that every way of handling huge inputs is taken. On so few rows a query most
 planning, so several run side by side, each in a session of its own.
 """
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -13,11 +14,20 @@ from crewledger import crosscheck
 from crewledger.catalog import named_queries
 from crewledger.errors import LoadError
 from tests.odd_tables import odd_tables
-from tests.support import TINY_LIMITS, assert_matches_sql, configured, rows_of, write_tables
+from tests.support import (
+    TINY_LIMITS,
+    assert_matches_sql,
+    configured,
+    plan_of,
+    rows_of,
+    write_tables,
+)
 
 QUERIES = named_queries()
 STATEMENTS = crosscheck.statements()
 
+UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
+
 SESSIONS = {
     "sample": {},
     "odd": TINY_LIMITS
@@ -39,6 +49,7 @@ def checks(request, spark, small_tables, tmp_path_factory):
         session = spark.newSession()
         with configured(session, SESSIONS[tables] | {"spark.sql.shuffle.partitions": 3}):
             result = QUERIES[name](session, folders[tables])
+            assert not UNSCALABLE_STEPS.search(plan_of(result))
             if name in STATEMENTS:
                 assert_matches_sql(result, STATEMENTS[name], folders[tables])
             else:

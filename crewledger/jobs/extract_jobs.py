@@ -2,13 +2,15 @@
 
 Each input is a CSV file or a folder of them, on a file system or in the archive. All three jobs
 open their inputs before anything is written, so a missing input stops the job with a ``LoadError``
-and leaves earlier outputs alone. The tables stay available to SQL afterwards. The cells of each
-extract are typed only once: counts and previews come from results already computed where they can.
+and leaves earlier outputs alone. The tables stay available to SQL afterwards. Each extract is read
+in full only once, for its count and its results together.
 """
 
+import contextlib
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +22,7 @@ from crewledger.functions.basic import sum_or_zero
 from crewledger.functions.csv_text import BACKSLASH
 from crewledger.jobs.publishing import write_effort_csv
 from crewledger.operators.frames import literal_rows, stack_named
-from crewledger.plans.effort import (
-    TOP_PROJECTS,
-    booking_totals,
-    busiest_first,
-    hours_per_project,
-    name_totals,
-)
+from crewledger.plans.effort import TOP_PROJECTS, booking_totals, busiest_first, name_totals
 from crewledger.plans.profiles import (
     with_parsed_profile,
     with_phone_array,
@@ -37,7 +33,7 @@ from crewledger.sources.archive import archive_path
 from crewledger.sources.csv_files import read_csv
 from crewledger.sources.extracts import read_extract
 from crewledger.sources.tables import register_views
-from crewledger.workspace import materialize, scratch_folder
+from crewledger.workspace import scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -113,10 +109,26 @@ def load_extracts(
     return tables
 
 
-def _effort_and_assignment_count(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, int]:
-    totals = materialize(booking_totals(tables["assignments"]), "totals")
-    assignment_count = totals.agg(sum_or_zero("assignment_count")).first()[0]
-    return name_totals(tables["projects"], totals), assignment_count
+class _Effort(NamedTuple):
+    rows: DataFrame
+    project_count: int
+    assignment_count: int
+
+
+@contextlib.contextmanager
+def _measured_effort(tables: Mapping[str, DataFrame]) -> Iterator[_Effort]:
+    """The effort report and the sizes of its two extracts, for one reading of each.
+
+    What is cached inside the block has about one row per project.
+    """
+    projects = tables["projects"].select("proj_id", "proj_name").persist()
+    totals = booking_totals(tables["assignments"]).persist()
+    try:
+        assignment_count = totals.agg(sum_or_zero("assignment_count")).first()[0]
+        yield _Effort(name_totals(projects, totals), projects.count(), assignment_count)
+    finally:
+        projects.unpersist()
+        totals.unpersist()
 
 
 def run_typed_profiles(
@@ -135,15 +147,15 @@ def run_typed_profiles(
     paths = dict(zip(schemas.CORE_TABLES, (projects, assignments, employees, departments)))
     tables = load_extracts(spark, paths, csv_format)
     refuse_overlaps(spark, paths.values(), [effort_output, employees_output])
-    effort, assignment_count = _effort_and_assignment_count(tables)
     parsed = with_parsed_profile(tables["employees"], profile_schema)
 
     report = JobReport()
-    effort = report.add_output("project_effort", write_effort_csv(effort, effort_output, files=1))
+    with _measured_effort(tables) as effort:
+        written = write_effort_csv(effort.rows, effort_output, files=1)
+    report.add_top_projects(report.add_output("project_effort", written))
     parsed = report.add_output("employees_parsed", write_parquet(parsed, employees_output))
     report.counts["employee_count"] = report.outputs["employees_parsed"].row_count
-    report.counts["assignment_count"] = assignment_count
-    report.add_top_projects(effort)
+    report.counts["assignment_count"] = effort.assignment_count
     phones = with_phone_array(parsed).select("emp_id", "full_name", "phone_array")
     report.add_preview("phones", phones, 5)
     report.add_preview("raw_profile", parsed.select("profilejson"), 1)
@@ -167,15 +179,15 @@ def run_path_profiles(
     paths = dict(zip(schemas.CORE_TABLES, (projects, assignments, employees, departments)))
     tables = load_extracts(spark, paths, csv_format)
     refuse_overlaps(spark, paths.values(), [effort_output, employees_output])
-    effort = hours_per_project(tables["projects"], tables["assignments"])
     enriched = with_phones_and_experience(tables["employees"])
 
     report = JobReport()
-    effort = report.add_output("project_effort", write_effort_csv(effort, effort_output))
+    with _measured_effort(tables) as effort:
+        written = write_effort_csv(effort.rows, effort_output)
+    report.add_top_projects(report.add_output("project_effort", written))
     enriched = report.add_output("employees", write_parquet(enriched, employees_output))
     report.counts["employee_count"] = report.outputs["employees"].row_count
-    report.counts["project_count"] = tables["projects"].count()
-    report.add_top_projects(effort)
+    report.counts["project_count"] = effort.project_count
     shown = enriched.select("emp_id", "full_name", "phone_array", "experience_years")
     report.add_preview("employees", shown, 10)
     logger.info("%s", report)
@@ -197,8 +209,9 @@ def run_report_only(
 
     report = JobReport()
     report.counts["employee_count"] = staff.count()
-    report.counts["assignment_count"] = tables["assignments"].count()
-    report.add_top_projects(hours_per_project(tables["projects"], tables["assignments"]))
+    with _measured_effort(tables) as effort:
+        report.counts["assignment_count"] = effort.assignment_count
+        report.add_top_projects(effort.rows)
     report.add_preview("phones", with_phone_array(staff).select("emp_id", "phone_array"), 5)
     profiles = with_parsed_profile(staff).select("emp_id", "full_name", *schemas.PROFILE.names)
     report.add_preview("profiles", profiles, 5)

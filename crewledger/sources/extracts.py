@@ -42,21 +42,18 @@ def file_records(files: DataFrame) -> DataFrame:
     Cutting is cheap next to typing the cells. So in an input that is small enough for one file to
     dominate it, the records are spread over all cores first. A large input is not shuffled.
     """
-    text, quoting, start = F.col("csv_text"), F.col("quoting"), F.col("start")
+    text, quoting = F.col("csv_text"), F.col("quoting")
     starts = F.sequence(F.lit(0), F.size("records"), F.lit(_RUN_LENGTH))
+    in_runs = F.transform(starts, lambda start: F.slice("records", start + 1, _RUN_LENGTH))
     runs = (
-        files.select(
-            *FILE_COLUMNS,
-            csv_text.header_names(text, quoting).alias("header"),
-            csv_text.split_records(text, quoting).alias("records"),
-        )
-        .withColumn("start", F.explode(starts))
-        .withColumn("records", F.slice("records", start + 1, _RUN_LENGTH))
+        files.withColumn("header", csv_text.header_names(text, quoting))
+        .withColumn("records", csv_text.split_records(text, quoting))
+        .select(*FILE_COLUMNS, "header", F.posexplode(in_runs).alias("run_no", "run"))
     )
     return (
-        use_all_cores(runs, "file_id", "start")
-        .select("*", F.posexplode("records").alias("at", "record"))
-        .withColumn("record_no", (start + F.col("at")).cast("bigint"))
+        use_all_cores(runs, "file_id", "run_no")
+        .select("*", F.posexplode("run").alias("at", "record"))
+        .withColumn("record_no", F.col("run_no").cast("bigint") * _RUN_LENGTH + F.col("at"))
         .select(*FILE_COLUMNS, "header", "record_no", "record")
     )
 

@@ -91,7 +91,7 @@ def _advance_sums(table: KeyedTable, max_hours: int, batch: DataFrame) -> DataFr
     Once over the limit, it is therefore the first to pass it again and stays as it is, except that
     further rows of the same export add to it.
     """
-    stored = table.read().join(batch.select("emp_id").distinct(), "emp_id")
+    stored = table.read().join(batch.select("emp_id").distinct(), "emp_id", "left_semi")
     exports = (
         batch.unionByName(stored)
         .groupBy("emp_id", "exported_at")

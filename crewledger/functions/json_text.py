@@ -23,6 +23,9 @@ _OPTIONS = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _REJ
 _TAG = "~"
 _STRING = r"""(?s)(["'])((?<=")(?:[^"\\]++|\\.)*+"?|(?:[^'\\]++|\\.)*+'?)"""
 
+# An escaped character can hide the repeat of a key.
+_CONTROL_OR_ESCAPED = r"[\x00-\x1f]|\\u"
+
 
 def _tag_strings(text: Column) -> Column:
     return F.regexp_replace(text, _STRING, f"$1{_TAG}$2")
@@ -75,9 +78,9 @@ def text_at(text: Column, *steps: str | int) -> Column:
 
     JSON null, a step that leads nowhere and malformed text all give null.
 
-    ``get_json_object`` does the work. It spells a null array element ``null``, and moves on to a
-    later repeat of a key when the first leads nowhere, so where either may have happened the path
-    is walked again step by step.
+    ``get_json_object`` does the work. It spells a null array element ``null``, moves on to a later
+    repeat of a key when the first leads nowhere, and tolerates control characters inside strings.
+    Where any of that may have happened, the path is walked again step by step.
     """
     path, walked, doubts = "$", _tag_strings(text), []
     for step in steps:
@@ -89,7 +92,7 @@ def text_at(text: Column, *steps: str | int) -> Column:
             path += f"['{step}']"
             walked = _members(walked)[_TAG + step]
             doubts.append(F.regexp_count(text, F.lit(re.escape(step))) > 1)
-    in_doubt = functools.reduce(operator.or_, doubts, text.contains("\\u"))
+    in_doubt = functools.reduce(operator.or_, doubts, text.rlike(_CONTROL_OR_ESCAPED))
     return F.when(~in_doubt | walked.isNotNull(), F.get_json_object(text, path))
 
 

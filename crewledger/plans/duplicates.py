@@ -78,12 +78,14 @@ def _matching_names(names: DataFrame) -> DataFrame:
     The spellings of a name are itself, and itself less any one letter. Names that differ by a
     missing, wrong or swapped letter have one such spelling in common.
     """
-    name, cut = F.col("name"), F.col("cut")
-    last_cut = F.when(F.length(name) >= MIN_LENGTH_FOR_TYPOS, F.length(name)).otherwise(0)
+    name, cut, length = F.col("name"), F.col("cut"), F.length("name")
+    about_as_long = Window.partitionBy(_CLUE).orderBy(length).rangeBetween(-1, 1)
+    may_be_typo = (length >= MIN_LENGTH_FOR_TYPOS) & (F.count("*").over(about_as_long) > 1)
     spelling = F.when(cut == 0, name).otherwise(sort_words(F.overlay(name, F.lit(""), cut, 1)))
     alike = Window.partitionBy(*_CLUE, "spelling")
     return (
-        names.withColumn("cut", F.explode(F.sequence(F.lit(0), last_cut)))
+        names.withColumn("last_cut", F.when(may_be_typo, length).otherwise(0))
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), "last_cut")))
         .withColumn("spelling", F.xxhash64(spelling))
         .withColumns(
             {"first_id": F.min("first_id").over(alike), "last_id": F.max("last_id").over(alike)}

@@ -15,6 +15,8 @@ def csv_options(quoting: str) -> dict[str, str | bool]:
     return {
         "header": True,
         "escape": ESCAPE_CHARACTERS[quoting],
+        # Left unnamed in the doubled style, this is the NUL character, which the reader then drops.
+        "charToEscapeQuoteEscaping": ESCAPE_CHARACTERS[quoting],
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
         "timeZone": "UTC",

@@ -30,6 +30,7 @@ READINGS = {
     '{"experience": null, "experience": 2}': ((2, None), None),
     "{'experience': 4, 'skills': ['a \"b\"']}": ((4, ['a "b"']), "4"),
     '{"experience": 5, "skills": ["a"': ((None, None), None),
+    '{"experience": 5, "bio": "a raw\ttab"}': ((None, None), None),
     '[{"experience": 5}]': ((None, None), None),
     "not json": ((None, None), None),
     "null": ((None, None), None),

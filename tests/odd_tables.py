@@ -22,7 +22,7 @@ _NAMES = (
     "two\nlines",
     "two\r\nlines",
     "Zoë",
-    "Zoë",
+    "Zoe\u0308",
     "かな \U0001f600",
     "#1",
     "",

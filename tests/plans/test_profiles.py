@@ -3,7 +3,7 @@
 import pytest
 
 from crewledger.plans import profiles
-from tests.support import assert_same_rows, plan_of, rows_of, write_tables
+from tests.support import assert_same_rows, plan_of, rows_of, table, write_tables
 
 
 def test_preview_of_a_short_table_shows_every_row_uncut(spark, tmp_path):
@@ -33,3 +33,17 @@ def test_reading_profiles_takes_two_columns_and_no_shuffle(spark, small_tables,
     plan = plan_of(query(spark, small_tables))
     assert "ReadSchema: struct<emp_id:bigint,profilejson:string>" in plan
     assert "Exchange" not in plan
+
+
+def test_a_bad_certification_spoils_neither_its_own_name_nor_the_others(spark):
+    profile = """{"certifications": "first", "certifications": [
+        {"year": [2020], "name": " a "}, {"name": {"k": [1, "x"]}, "year": 2021},
+        {"name": "old", "name": "new", "year": 1, "year": 3000000000}, {}
+    ]}"""
+    staff = table(spark, "employees", [{"profilejson": profile}, {"profilejson": profile[:-1]}])
+    assert rows_of(profiles.certifications(staff).drop("emp_id")) == [
+        (1, " a ", None),
+        (2, '{"k":[1,"x"]}', 2021),
+        (3, "new", None),
+        (4, None, None),
+    ]

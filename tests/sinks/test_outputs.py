@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, configured, frame, utc, write_file
 @pytest.mark.parametrize("quoting", ["doubled", "backslash"])
 def test_csv_returns_any_text_unchanged(spark, tmp_path, quoting):
     # Garbled on purpose: every short run of the characters that matter to CSV.
-    pieces = ['"', "\\", ",", "\n", "\r", " ", "\t", "#", "é"]
+    pieces = ['"', "\\", ",", "\n", "\r", " ", "\t", "#", "é", "\x00", "\ufeff", "\u2028"]
     texts = ["".join(run) for size in (1, 2, 3) for run in itertools.product(pieces, repeat=size)]
     rows = [(text, utc("2024-01-01 00:00:00.000001"), text) for text in [*texts, "null", "NaN"]]
     rows.append((None, None, None))

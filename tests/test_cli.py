@@ -4,6 +4,7 @@ import pytest
 
 from crewledger.cli import main
 from tests.small_extracts import write_extracts
+from tests.support import write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -45,3 +46,10 @@ def test_a_failed_load_names_the_path_and_gives_status_1(tmp_path, capsys):
     nowhere = tmp_path / "nowhere"
     assert main(["report", *flags(projects=nowhere, assignments=nowhere, employees=nowhere)]) == 1
     assert f"cannot load {nowhere}" in capsys.readouterr().err
+
+
+def test_a_result_may_not_replace_the_tables_it_comes_from(tmp_path, capsys):
+    data_dir = write_tables(tmp_path)
+    assert main(["query", "project_effort", *flags(data=data_dir, output=data_dir)]) == 1
+    assert "would destroy" in capsys.readouterr().err
+    assert (tmp_path / "projects.parquet").exists()

@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.operators.frames import where_present
@@ -40,6 +40,14 @@ def _with_hold_out(staff: DataFrame) -> DataFrame:
     return materialize(marked, "features")
 
 
+def _magnitude(value: Column) -> Column:
+    """``asinh(value)`` to three decimals, so that exact quantiles meet few distinct values.
+
+    The sign is kept aside because Spark's ``asinh`` overflows for large negative numbers.
+    """
+    return F.signum(value) * F.round(F.asinh(F.abs(value.cast("double"))), 3)
+
+
 def estimate_experience(employees: DataFrame) -> DataFrame:
     """``estimated_experience`` by ridge regression on hire date, department and skills.
 
@@ -50,8 +58,7 @@ def estimate_experience(employees: DataFrame) -> DataFrame:
     staff = _with_hold_out(staff.withColumn("hire_day", F.unix_date("hire_date")))
     is_training = ~F.col("held_out") & F.col("experience").isNotNull()
     known = ("emp_id", "held_out", "experience")
-    # On a rounded logarithmic scale, exact quantiles need a bounded table of distinct values.
-    magnitude = F.round(F.asinh("experience"), 3)
+    magnitude = _magnitude(F.col("experience"))
     examples, mean_day, plausible = (
         staff.where(is_training)
         .agg(F.count("*"), F.avg("hire_day"), F.percentile(magnitude, _PLAUSIBLE_QUANTILES))

@@ -104,11 +104,8 @@ def _bands(sets: DataFrame) -> DataFrame:
     return (
         sets.where(2 * F.col("set_size") > _SHORT_SET_ITEMS)
         .withColumn("band_no", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
-        .select(
-            "set_id",
-            (F.col("set_size") > _SHORT_SET_ITEMS).alias("is_long"),
-            F.xxhash64(*map(lowest, range(_HASHES_PER_BAND))).alias("band"),
-        )
+        .withColumn("band", F.xxhash64(*map(lowest, range(_HASHES_PER_BAND))))
+        .select("set_id", "set_size", "band")
     )
 
 
@@ -117,16 +114,21 @@ def _matches_between(sets: DataFrame) -> DataFrame:
 
     In a band that holds a long set, every member is first tried against one such set. That settles
     crowds of near copies without pairing them up. Only a set that is still alone afterwards is
-    tried against all its band mates.
+    tried against all its band mates of a size that allows a match.
     """
     bands = materialize(_bands(sets), "bands")
     hot = find_hot_keys(bands, "band")
-    leaders = bands.where("is_long").groupBy("band").agg(F.min("set_id").alias("partner"))
+    long_sets = bands.where(F.col("set_size") > _SHORT_SET_ITEMS)
+    leaders = long_sets.groupBy("band").agg(F.min("set_id").alias("partner"))
     members = materialize(salted_join(bands, leaders, "band", hot=hot), "bands")
     found = materialize(_confirmed(union_all([_subset_matches(sets), members]), sets), "matches")
+
     alone = members.drop("partner").join(found.select("set_id").distinct(), "set_id", "left_anti")
-    mates = members.select("band", F.col("set_id").alias("partner"))
-    return found.unionByName(_confirmed(salted_join(mates, alone, "band", hot=hot), sets))
+    mates = members.select("band", "set_id", "set_size").toDF("band", "partner", "partner_size")
+    sizes = ("set_size", "partner_size")
+    may_match = F.least(*sizes) >= MIN_SIMILARITY * F.greatest(*sizes)
+    candidates = salted_join(mates, alone, "band", hot=hot).where(may_match)
+    return found.unionByName(_confirmed(candidates, sets))
 
 
 def similar_partners(holders: DataFrame) -> DataFrame:

@@ -82,3 +82,14 @@ def test_one_training_example_or_none_still_gives_an_answer(spark, emp_id, years
     staff = table(spark, "employees", [row])
     assert rows_of(estimate_experience(staff)) == [(emp_id, emp_id == 5, 7, years)]
     assert rows_of(suggest_departments(staff)) == [(emp_id, emp_id == 5, 3, dept_id)]
+
+
+def test_absurd_experiences_do_not_pull_the_estimates_away(spark):
+    absurd = [
+        {"emp_id": emp_id, "profilejson": json.dumps({"experience": years})}
+        for emp_id, years in ((2001, -(2**31)), (2002, 2**31 - 1))
+    ]
+    among_others = rows_of(estimate_experience(table(spark, "employees", made_up_staff() + absurd)))
+    assert all(-5 < estimate < 35 for *_, estimate in among_others)
+    alone = rows_of(estimate_experience(table(spark, "employees", absurd)))
+    assert np.isfinite([estimate for *_, estimate in alone]).all()

@@ -19,6 +19,7 @@ def test_a_match_needs_a_similar_name_and_a_telling_clue(spark):
         (3, "Zoe Lindqivst", "555 0002"),
         (4, "Desk Neighbour", "555-0001"),
         (5, "Zoe Lindqvist", "555-0005"),
+        (15, "endless name " * 20_000, "555-0005"),
         (6, "Oskar Brandt", None, skills, 1, None, hired),
         (7, "Oscar Brandt", "", '{"skills": ["etl", " sql"]}', 2, None, hired),
         (8, "Oskar Brandt", "ask", skills, 1, None, date(2021, 1, 1)),

@@ -32,7 +32,7 @@ STYLES = [(quoting, end) for quoting in ("doubled", "backslash") for end in ("\n
 
 def garbled_records(count: int) -> list[tuple]:
     draw = random.Random(count)
-    pieces = ['"', '"', "\\", ",", "\n", "\r\n", "\r", " ", "x", "é", "\U0001f600", "\x00", "\u2028"]
+    pieces = [*'""\\,\n\r xé\U0001f600\x00\u2028', "\r\n"]
     return [
         tuple("".join(draw.choices(pieces, k=draw.randint(0, 6))) or None for _ in TEXTS)
         for _ in range(count)

@@ -1,10 +1,12 @@
-"""Read-only questions to the file system that Spark is configured for (HDFS, S3, local)."""
+"""Small requests to the file system that Spark is configured for (HDFS, S3, local)."""
 
 import urllib.parse
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from crewledger.errors import OutputError
+
 COMMIT_MARKER = "_SUCCESS"
 
 # Write options that make Spark leave the marker even where the cluster has switched it off.
@@ -14,30 +16,41 @@ LEAVE_COMMIT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true
 _FEW_FILES = 32
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's objects for the file system of ``path`` and for the path itself."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, so that it means the same on every machine."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")
+
+
 def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether ``path`` is ``folder`` or anything below it, however the two are spelt."""
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
 
-    def in_full(some_path: str) -> str:
-        file_system, location = _locate(spark, some_path)
-        return file_system.makeQualified(location).toString().rstrip("/") + "/"
 
-    return in_full(path).startswith(in_full(folder))
+def create_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder and return its qualified path. Raises ``OutputError`` if it holds anything."""
+    file_system, location = locate(spark, folder)
+    if file_system.exists(location) and file_system.listStatusIterator(location).hasNext():
+        raise OutputError(folder, "it is not empty")
+    file_system.mkdirs(location)
+    return qualified(spark, folder)
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` ran to its end."""
-    file_system, marker = _locate(spark, f"{folder}/{COMMIT_MARKER}")
+    file_system, marker = locate(spark, f"{folder}/{COMMIT_MARKER}")
     return file_system.exists(marker)
 
 
 def committed_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folders directly below ``folder`` whose write ran to its end."""
-    file_system, pattern = _locate(spark, f"{folder}/*/{COMMIT_MARKER}")
+    file_system, pattern = locate(spark, f"{folder}/*/{COMMIT_MARKER}")
     markers = file_system.globStatus(pattern) or []
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
@@ -48,5 +61,5 @@ def reads_less_than(rows: DataFrame, size_in_bytes: int) -> bool:
     files = rows._jdf.inputFiles()
     if not 0 < len(files) <= _FEW_FILES:
         return False
-    located = (_locate(rows.sparkSession, urllib.parse.unquote(file)) for file in files)
+    located = (locate(rows.sparkSession, urllib.parse.unquote(file)) for file in files)
     return sum(system.getFileStatus(file).getLen() for system, file in located) < size_in_bytes

@@ -4,20 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.operators.skew import find_hot_keys, salted_join
-from crewledger.workspace import materialize_and_count
+from crewledger.workspace import materialize_and_count, release
 
 
 def _lowest_neighbours(edges: DataFrame, as_key: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(as_key)).agg(F.min("low").alias("lowest"))
 
 
-def _pull_towards_lowest(edges: DataFrame) -> DataFrame:
+def _pull_towards_lowest(edges: DataFrame, most_edges: int) -> DataFrame:
     """One large-star and one small-star step. ``moved`` marks the edges that changed."""
     high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
-    lowered = salted_join(edges, _lowest_neighbours(edges, "low"), "low", "left").select(
+    hot = find_hot_keys(edges, "low", row_count=most_edges)
+    lowered = salted_join(edges, _lowest_neighbours(edges, "low"), "low", "left", hot).select(
         high, F.coalesce(lowest, low).alias("low"), lowest.isNotNull().alias("moved")
     )
-    hot = find_hot_keys(edges, "high")
+    hot = find_hot_keys(edges, "high", row_count=most_edges)
     return (
         salted_join(lowered, _lowest_neighbours(lowered, "high"), "high", hot=hot)
         .groupBy(F.when(low == lowest, high).otherwise(low).alias("high"), lowest.alias("low"))
@@ -38,8 +39,11 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
         .select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
         .distinct()
     )
-    edges, moved = materialize_and_count(edges, "components")
+    edges, most_edges = materialize_and_count(edges, "components")
+    moved = most_edges
     while moved:
-        pulled = _pull_towards_lowest(edges.select("high", "low"))
+        earlier = edges
+        pulled = _pull_towards_lowest(earlier.select("high", "low"), most_edges)
         edges, moved = materialize_and_count(pulled, "components", F.col("moved"))
+        release(earlier)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))

@@ -9,9 +9,6 @@ from crewledger.operators.frames import literal_rows
 from crewledger.operators.skew import HotKeys
 from crewledger.workspace import materialize
 
-# A hot key's positions are cut into ranges of 2**32: about an hour, if they count microseconds.
-_SLICE_BITS = 32
-
 # The draw of a sample sorts each group in 2**12 independent ranges of lot numbers.
 _LOT_RANGE_BITS = 12
 
@@ -74,8 +71,8 @@ def with_previous(
     ``position`` is a whole number. A row with a value must be the only one of its key at its
     position. With updates and events in one DataFrame, this is an as-of join.
 
-    The rows of a hot key are handled in slices of positions. What each slice inherits from those
-    before it is worked out on one row per slice.
+    If any key is hot, the rows are cut into equally large slices of keys and positions, however
+    closely they crowd. What a slice inherits from those before it is worked out on one row each.
     """
     placed = rows.withColumns({"_position": position, "_value": value})
 
@@ -86,18 +83,20 @@ def with_previous(
     if not hot:
         return placed.select(*rows.columns, last_before("_value", [key], "_position").alias(name))
 
-    slice_no = F.when(hot.include(key), F.shiftright("_position", _SLICE_BITS)).otherwise(0)
-    sliced = placed.withColumn("_slice", slice_no)
+    ranged = placed.repartitionByRange(key, "_position", F.xxhash64(*rows.columns))
+    # Wrapped in a struct, a null key is a join key like any other.
+    place = F.struct(F.col(key).alias("key"), F.spark_partition_id().alias("number"))
+    sliced = materialize(ranged.withColumn("_slice", place), "slices")
     valued_at = F.when(F.col("_value").isNotNull(), F.col("_position"))
     inherited = (
-        sliced.where(hot.include(key))
-        .groupBy(key, "_slice")
+        sliced.groupBy("_slice")
         .agg(F.max_by("_value", valued_at).alias("_closing"))
-        .select(key, "_slice", last_before("_closing", [key], "_slice").alias("_inherited"))
+        .withColumn("_inherited", last_before("_closing", ["_slice.key"], "_slice.number"))
+        .where(F.col("_inherited").isNotNull())
     )
     return (
-        sliced.withColumn("_nearby", last_before("_value", [key, "_slice"], "_position"))
-        .join(inherited, [key, "_slice"], "left")
+        sliced.withColumn("_nearby", last_before("_value", ["_slice"], "_position"))
+        .join(inherited, "_slice", "left")
         .select(*rows.columns, F.coalesce("_nearby", "_inherited").alias(name))
     )
 

@@ -5,7 +5,6 @@ execution splits a skewed partition only if both sides come straight from a shuf
 so when one of them has just been grouped by the join key, as in most reports here.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,59 +13,81 @@ from pyspark.sql import functions as F
 
 from crewledger import settings
 from crewledger.filesystem import reads_less_than
-
-# Only the heaviest keys are split. Any other holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
+from crewledger.operators.frames import literal_rows
+from crewledger.workspace import materialize
 
 # How often a key of the smallest hot size is expected to show in the sample.
 _SIGHTINGS = 100
 
+# A longer table of hot keys is stored and shuffled rather than written into the plan.
+_KEYS_IN_PLAN = 1_000
+
 _PARTS_PER_PARTITION = 4
 _SCAN_TASK_BYTES = 128 * 1024 * 1024
-_SALT = "_salt"
+_HASH, _PARTS, _SALT = "_key_hash", "_parts", "_salt"
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The hashes of the keys that are too large for one task, and into how many parts to cut."""
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session of ``rows`` shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    hashes: tuple[int, ...] = ()
-    parts: int = 1
 
-    def __bool__(self) -> bool:
-        return bool(self.hashes)
+def _dealt(rows: DataFrame, parts: Column) -> Column:
+    return F.pmod(F.xxhash64(*rows.columns), parts).cast("int")
+
 
-    def include(self, *key: Column | str) -> Column:
-        """Whether a row's key is one of them."""
-        return F.xxhash64(*key).isin(*self.hashes)
+def _each_part(parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), parts - 1))
 
 
-def find_hot_keys(rows: DataFrame, *key: str) -> HotKeys:
+@dataclass(frozen=True)
+class HotKeys:
+    """A table of the keys that are too large for one task, with the number of parts for each."""
+
+    table: DataFrame | None = None
+    is_short: bool = True
+
+    def __bool__(self) -> bool:
+        return self.table is not None
+
+    def with_parts(self, rows: DataFrame, *key: Column | str) -> DataFrame:
+        """Add the column ``_parts``, which is 1 unless the row's key is hot."""
+        hashed = rows.withColumn(_HASH, F.xxhash64(*key))
+        if self.is_short:
+            found = hashed.join(F.broadcast(self.table), _HASH, "left")
+        else:
+            # This join meets the hot keys itself, so every entry is copied for every partition.
+            copies = F.lit(shuffle_partitions(rows))
+            found = hashed.withColumn(_SALT, _dealt(rows, copies)).join(
+                self.table.withColumn(_SALT, _each_part(copies)), [_HASH, _SALT], "left"
+            )
+        return found.select(*rows.columns, F.coalesce(_PARTS, F.lit(1)).alias(_PARTS))
+
+
+def find_hot_keys(rows: DataFrame, *key: str, row_count: int | None = None) -> HotKeys:
     """Estimate from a sample which values of ``key``, null included, are hot.
 
     The answer only decides where rows are processed, so an error in it cannot change a result.
-    This runs a job, unless the input files are too small to matter.
+    This runs a job, unless ``row_count`` says that there are too few rows for any key to be hot.
     """
     spark = rows.sparkSession
     hot_rows = settings.HOT_KEY_ROWS.value(spark)
-    if reads_less_than(rows, 16 * hot_rows):
+    if row_count is not None and row_count < hot_rows:
         return HotKeys()
     fraction = min(1.0, _SIGHTINGS / hot_rows)
-    threshold = hot_rows * fraction
-    heaviest = (
+    full_tasks = F.count("*") / (hot_rows * fraction)
+    parts = _PARTS_PER_PARTITION * F.least(F.floor(full_tasks), F.lit(shuffle_partitions(rows)))
+    table = (
         rows.select(*key)
         .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*key).alias("key_hash"))
-        .agg(F.count("*").alias("sightings"))
-        .where(F.col("sightings") >= threshold)
-        .orderBy(F.desc("sightings"))
-        .take(MAX_HOT_KEYS)
+        .groupBy(F.xxhash64(*key).alias(_HASH))
+        .agg(parts.cast("int").alias(_PARTS))
+        .where(F.col(_PARTS) > 0)
     )
-    if not heaviest:
-        return HotKeys()
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = _PARTS_PER_PARTITION * min(partitions, math.ceil(heaviest[0].sightings / threshold))
-    return HotKeys(tuple(row.key_hash for row in heaviest), parts)
+    first = table.orderBy(_HASH).take(_KEYS_IN_PLAN + 1)
+    if len(first) > _KEYS_IN_PLAN:
+        return HotKeys(materialize(table, "hot-keys"), is_short=False)
+    return HotKeys(literal_rows(spark, first, table.schema.simpleString()) if first else None)
 
 
 def salted_join(
@@ -90,13 +111,20 @@ def salted_join(
         hot = find_hot_keys(many, *key)
     if not hot:
         return many.join(few, key, how)
-    part = F.pmod(F.xxhash64(*many.columns), F.lit(hot.parts)).cast("int")
     # Equal values of different types hash differently.
     same_typed = [F.col(name).try_cast(many.schema[name].dataType.simpleString()) for name in key]
-    last_part = F.when(hot.include(*same_typed), hot.parts - 1).otherwise(0)
-    dealt = many.withColumn(_SALT, F.when(hot.include(*key), part).otherwise(0))
-    copied = few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_part)))
-    return dealt.join(copied, [*key, _SALT], how).drop(_SALT)
+    dealt = hot.with_parts(many, *key).withColumn(_SALT, _dealt(many, F.col(_PARTS)))
+    copied = hot.with_parts(few, *same_typed).withColumn(_SALT, _each_part(F.col(_PARTS)))
+    return dealt.drop(_PARTS).join(copied.drop(_PARTS), [*key, _SALT], how).drop(_SALT)
+
+
+def lookup_join(
+    many: DataFrame, few: DataFrame, few_count: int, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a counted table of short rows: by broadcast if it is small, and salted if not."""
+    if few_count <= settings.BROADCAST_ROWS.value(many.sparkSession):
+        return many.join(F.broadcast(few), on if isinstance(on, str) else list(on), how)
+    return salted_join(many, few, on, how)
 
 
 def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:

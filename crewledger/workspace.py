@@ -1,20 +1,26 @@
 """Intermediate results in storage that outlives any executor.
 
-Everything goes below the folder named by ``spark.checkpoint.dir``. Returned DataFrames read from
-there lazily, so nothing is deleted; the folder's own retention rule clears it.
+Everything goes below the folder named by ``spark.checkpoint.dir``. A step releases what it stored
+once a later result has replaced it. Returned DataFrames read their last tables lazily, so those are
+left to the folder's own retention rule.
 """
 
 import functools
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.errors import SettingError
+from crewledger.filesystem import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders that this process has made. Nothing else is ever deleted.
+_own_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 @functools.cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
@@ -46,7 +52,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _own_folders[stored] = path
+    return stored
+
+
+def release(*superseded: DataFrame) -> None:
+    """Delete the files behind results of ``materialize``. Any other DataFrame is left alone."""
+    for stored in superseded:
+        if path := _own_folders.pop(stored, None):
+            file_system, location = locate(stored.sparkSession, path)
+            file_system.delete(location, True)
 
 
 def materialize_and_count(

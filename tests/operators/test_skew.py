@@ -27,13 +27,34 @@ def test_a_key_with_half_of_the_rows_is_spread_over_the_tasks(spark):
         "spark.sql.adaptive.enabled": False,
     }
     with configured(spark, unaided):
-        assert len(find_hot_keys(many, "key").hashes) == 1
+        assert find_hot_keys(many, "key").table.count() == 1
         joined = salted_join(many, few, "key").select(F.spark_partition_id().alias("task"))
         sizes = [count for _, count in rows_of(joined.groupBy("task").count())]
     assert sum(sizes) == 40_000
     assert max(sizes) < 10_000
 
 
+def test_a_hot_key_is_found_in_a_file_that_compresses_to_almost_nothing(spark, tmp_path):
+    spark.range(2_000_000, numPartitions=1).select(F.lit(7).alias("key")).write.parquet(
+        str(tmp_path / "keys")
+    )
+    assert sum(file.stat().st_size for file in (tmp_path / "keys").iterdir()) < 50_000
+    assert find_hot_keys(spark.read.parquet(str(tmp_path / "keys")), "key")
+
+
+def test_any_number_of_hot_keys_is_split_each_by_its_own_size(spark):
+    key = F.when(F.col("id") < 7_500, F.col("id") % 1_500).otherwise(0)
+    many = spark.range(7_600).withColumn("key", key)
+    few = many.groupBy("key").count()
+    with configured(spark, TINY_LIMITS):
+        hot = find_hot_keys(many, "key")
+        parts = dict(rows_of(hot.with_parts(few, "key").select("key", "_parts")))
+        joined = rows_of(salted_join(many, few, "key", hot=hot))
+    assert len(parts) == 1_500 and min(parts.values()) > 1
+    assert parts[0] > parts[1]
+    assert_same_rows(many.join(few, "key"), joined)
+
+
 def test_even_keys_are_not_hot(spark):
     assert not find_hot_keys(spark.range(200_000), "id")
 

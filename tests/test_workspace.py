@@ -1,5 +1,6 @@
 """The shared folder for intermediate results, and the size limits."""
 
+import pathlib
 import types
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crewledger import settings
 from crewledger.errors import SettingError
-from crewledger.workspace import materialize_and_count, shared_folder
+from crewledger.workspace import materialize, materialize_and_count, release, shared_folder
 from tests.support import configured
 
 
@@ -23,6 +24,16 @@ def test_intermediate_results_are_files_in_the_folder_that_the_session_names(spa
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_only_what_this_run_stored_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, stored = spark.read.parquet(str(tmp_path / "given")), materialize(spark.range(3), "test")
+    folder = pathlib.Path(stored.inputFiles()[0].removeprefix("file://")).parent
+    release(given, stored.select("id"))
+    assert folder.exists()
+    release(stored)
+    assert not folder.exists() and given.count() == 3
+
+
 def test_only_a_single_machine_may_go_without_a_shared_folder():
     assert shared_folder(session_without_shared_folder("local[4]")).startswith("file://")
     with pytest.raises(SettingError, match="spark.checkpoint.dir"):

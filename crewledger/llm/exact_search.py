@@ -2,25 +2,24 @@
 
 Queries are dealt into blocks and candidates into shards, and a task multiplies one block with one
 shard. It selects each query's best ``k`` without sorting the rest, and the short lists are merged in
-a tree. No step holds more than one tile or ``fan_in`` lists of a query, and nothing is broadcast but
-the tile counts.
+a tree. No step holds more than one tile or ``fan_in`` lists of a query, and nothing is broadcast.
 
 Rows can be confined to *cells*, so that a query only meets the candidates of its cells. The exact
 search has one cell; an index has many.
 """
 
+import json
 import math
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from crewledger.llm import corpus, ragged
-from crewledger.operators.frames import literal_rows
 from crewledger.workspace import materialize_and_count
 
 _SCORES_AT_ONCE = 1 << 20
@@ -125,7 +124,7 @@ def _merge_lists(lists: DataFrame, most_lists: int, k: int, fan_in: int) -> Data
 def search_cells(
     queries: DataFrame,
     candidates: DataFrame,
-    sizes: Mapping[int, tuple[int, int]],
+    sizes: Sequence[tuple[int, int]],
     k: int,
     tiling: Tiling,
 ) -> DataFrame:
@@ -135,26 +134,26 @@ def search_cells(
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    grid, all_shards = [], 0
-    for cell, (asking, held) in sizes.items():
-        if asking and held:
-            shards = math.ceil(held / tiling.shard_rows)
-            grid.append((cell, math.ceil(asking / tiling.block_rows), shards, all_shards))
-            all_shards += shards
-    grid = literal_rows(queries.sparkSession, grid, "cell int, blocks long, shards long, first long")
+    grids, all_shards = [], 0
+    for asking, held in sizes:
+        blocks, shards = math.ceil(asking / tiling.block_rows), math.ceil(held / tiling.shard_rows)
+        grids.append({"blocks": blocks, "shards": shards, "first": all_shards})
+        all_shards += shards
+    columns = "array<struct<blocks long, shards long, first long>>"
+    grid = F.get(F.from_json(F.lit(json.dumps(grids)), columns), "cell")
 
     def own(parts: str) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.col(parts))
+        return F.pmod(F.xxhash64("vec_id"), grid[parts])
 
     def every(parts: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+        return F.explode(F.sequence(F.lit(0), grid[parts] - 1))
 
-    def tiled(rows: DataFrame, block: Column, shard: Column):
+    def tiled(rows: DataFrame, block: Column, shard: Column) -> GroupedData:
         return (
-            rows.join(F.broadcast(grid), "cell")
+            rows.where((grid["blocks"] > 0) & (grid["shards"] > 0))
             .withColumn("block", block)
             .withColumn("shard", shard)
-            .select("vec_id", "embedding", "block", F.col("first") + F.col("shard"))
+            .select("vec_id", "embedding", "block", grid["first"] + F.col("shard"))
             .toDF("vec_id", "embedding", "block", "list_no")
             .groupBy("list_no", "block")
         )
@@ -189,7 +188,7 @@ def search_counted(
 ) -> DataFrame:
     """``top_k`` for two tables of usable vectors whose row ``counts`` are known."""
     sides = (side.withColumn("cell", F.lit(0)) for side in (queries, candidates))
-    return search_cells(*sides, {0: counts}, k, tiling)
+    return search_cells(*sides, [counts], k, tiling)
 
 
 def top_k(

@@ -138,7 +138,7 @@ class LearnedIndex:
         """
         routed = _with_cells(_searchable(queries), self.router, probes, self.sizes, k + 1)
         asking = _cell_sizes(routed, len(self.sizes))
-        sizes = dict(enumerate(zip(asking.tolist(), self.sizes.tolist())))
+        sizes = list(zip(asking.tolist(), self.sizes.tolist()))
         return search_cells(routed, self.vectors, sizes, k, self.tiling)
 
 

@@ -111,7 +111,7 @@ def _score_rare(partial: DataFrame, words: DataFrame, grams: DataFrame) -> DataF
 
 
 def score_texts(
-    docs: DataFrame, held_out: Column, depth: int = 4, common_one_in: int = 1 << 22
+    docs: DataFrame, held_out: Column, depth: int = 5, common_one_in: int = 1 << 23
 ) -> DataFrame:
     """Learn from the rows that are not ``held_out``, and score every row.
 

@@ -5,16 +5,18 @@ once a later result has replaced it. Returned DataFrames read their last tables
 left to the folder's own retention rule.
 """
 
+import contextlib
 import functools
 import tempfile
 import uuid
 import weakref
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.errors import SettingError
-from crewledger.filesystem import locate
+from crewledger.filesystem import create_folder, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -43,6 +45,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _delete(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = locate(spark, own_folder)
+    file_system.delete(location, True)
+
+
+@contextlib.contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared one, which is deleted at the end of the block."""
+    path = create_folder(spark, scratch_folder(spark, purpose))
+    try:
+        yield path
+    finally:
+        _delete(spark, path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, by writing them to the shared folder.
 
@@ -61,15 +78,22 @@ def release(*superseded: DataFrame) -> None:
     """Delete the files behind results of ``materialize``. Any other DataFrame is left alone."""
     for stored in superseded:
         if path := _own_folders.pop(stored, None):
-            file_system, location = locate(stored.sparkSession, path)
-            file_system.delete(location, True)
+            _delete(stored.sparkSession, path)
+
+
+def materialize_and_measure(
+    rows: DataFrame, purpose: str, /, **aggregates: Column
+) -> tuple[DataFrame, dict]:
+    """Materialize ``rows`` and, in the same pass, compute the named ``aggregates`` over them."""
+    seen = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return materialize(rows.observe(seen, *named), purpose), seen.get
 
 
 def materialize_and_count(
     rows: DataFrame, purpose: str, where: Column | None = None
 ) -> tuple[DataFrame, int]:
     """Materialize all ``rows`` and, in the same pass, count those that meet ``where``."""
-    seen = Observation()
     counter = F.count("*") if where is None else F.count_if(where)
-    stored = materialize(rows.observe(seen, counter.alias("rows")), purpose)
-    return stored, seen.get["rows"]
+    stored, measured = materialize_and_measure(rows, purpose, count=counter)
+    return stored, measured["count"]

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from crewledger.llm import ragged, texts
 from crewledger.workspace import materialize, release
 
-# A shingle is frequent from one in so many occurrences, so there are at most that many.
-_FREQUENT_ONE_IN = 1 << 22
+# Frequent shingles travel with every task. Below eight texts, knowing of one would save nothing.
+_MOST_FREQUENT = 1 << 22
+_LOWEST_CLASS = 3
 
 _SHINGLES_COUNTED_AT_ONCE = 1 << 22
 
@@ -75,9 +76,9 @@ class Similarity:
 class RarityOrder:
     """Rare shingles first: by the doubling class of their frequency, and then by hash."""
 
-    def __init__(self, frequent: np.ndarray, counts: np.ndarray):
+    def __init__(self, frequent: np.ndarray, classes: np.ndarray):
         self._frequent = pd.Index(frequent)
-        self._classes = np.append(np.log2(counts), 0).astype(np.uint8)
+        self._classes = np.append(classes, 0).astype(np.uint8)
 
     def classes(self, sets: list[np.ndarray]) -> list[np.ndarray]:
         """The class of each set's shingles. It is 0 for all that are not frequent."""
@@ -88,36 +89,36 @@ class RarityOrder:
 def learn_rarity_order(docs: DataFrame, similarity: Similarity) -> RarityOrder:
     """Find the frequent shingles of all texts, without shuffling the others.
 
-    A task reports the shingles that it meets repeatedly, and under a null shingle how many it met
-    once. The counts can be a little low, which is harmless: every order gives the same links.
+    A task reports only the shingles that it meets repeatedly. The counts can therefore be low,
+    which is harmless: every order gives the same links.
     """
 
-    def tally(sets: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def tally(sets: list[np.ndarray]) -> pa.RecordBatch:
         ordered = np.concatenate(sets)
         ordered.sort()
         shingles, again = np.unique(ordered[~ragged.begins_run(ordered)], return_counts=True)
-        once = len(ordered) - len(shingles) - again.sum()
-        yield pa.record_batch({"shingle": shingles, "texts": again + 1})
-        yield pa.record_batch({"shingle": pa.nulls(1, pa.int64()), "texts": [once]})
+        return pa.record_batch({"shingle": shingles, "texts": again + 1})
 
     def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in texts.in_slices(batches):
             held.append(np.concatenate(similarity.sets(batch["text"])))
             if sum(map(len, held)) >= _SHINGLES_COUNTED_AT_ONCE:
-                yield from tally(held)
+                yield tally(held)
                 held = []
         if held:
-            yield from tally(held)
+            yield tally(held)
 
-    counts = materialize(
+    classes = materialize(
         docs.select(texts.whole_text())
         .mapInArrow(count_slices, "shingle long, texts long")
         .groupBy("shingle")
-        .agg(F.sum("texts").alias("texts")),
-        "shingle-counts",
+        .agg(F.floor(F.log2(F.sum("texts"))).alias("class"))
+        .where(F.col("class") >= _LOWEST_CLASS),
+        "shingle-classes",
     )
-    least = (counts.agg(F.sum("texts")).first()[0] or 0) / _FREQUENT_ONE_IN
-    frequent = counts.where(F.col("shingle").isNotNull() & (F.col("texts") >= least)).toArrow()
-    release(counts)
-    return RarityOrder(frequent["shingle"].to_numpy(), frequent["texts"].to_numpy())
+    sizes = dict(classes.groupBy("class").count().collect())
+    fitting = [low for low in sizes if sum(sizes[n] for n in sizes if n >= low) <= _MOST_FREQUENT]
+    frequent = classes.where(F.col("class").isin(fitting)).toArrow()
+    release(classes)
+    return RarityOrder(frequent["shingle"].to_numpy(), frequent["class"].to_numpy())

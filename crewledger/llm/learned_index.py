@@ -40,7 +40,7 @@ def _directions(matrix: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Router:
-    """A linear softmax classifier from a vector's direction to the cells. The last row is a bias."""
+    """A softmax classifier from a vector's direction to the cells. The last row is a bias."""
 
     weights: np.ndarray
 
@@ -79,13 +79,16 @@ def _searchable(rows: DataFrame) -> DataFrame:
 
 def _draw(vectors: DataFrame, most: int, purpose: str) -> tuple[DataFrame, pa.Table]:
     """A repeatable sample, both stored and fetched in the order of its ids."""
-    lot = F.xxhash64(F.lit(purpose), "vec_id")
-    stored = materialize(vectors.orderBy(lot).limit(most), purpose)
+    lot = F.pmod(F.xxhash64(F.lit(purpose), "vec_id"), F.lit(max(vectors.count(), 1)))
+    drawn = vectors.where(lot < 2 * most).orderBy(lot, "vec_id").limit(most)
+    stored = materialize(drawn, purpose)
     return stored, stored.toArrow().sort_by("vec_id")
 
 
-def _with_cells(vectors: DataFrame, router: Router, probes: int, sizes: np.ndarray, least: int):
-    """A row for each vector and ``cell``: ``probes`` cells, or more until they hold ``least`` rows."""
+def _with_cells(
+    vectors: DataFrame, router: Router, probes: int, sizes: np.ndarray, least: int
+) -> DataFrame:
+    """A row per vector and ``cell``: ``probes`` cells, or more until they hold ``least`` rows."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,6 +4,8 @@ Each is read from the Spark session (``--conf spark.crewledger.hotKeyRows=100000
 how work is spread over tasks, never what it returns.
 """
 
+import contextlib
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -11,6 +13,19 @@ from pyspark.sql import SparkSession
 from crewledger.errors import SettingError
 
 
+@contextlib.contextmanager
+def defaults(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, supply those of Spark's own settings that the session leaves open."""
+    left_open = [key for key in values if spark.conf.get(key, None) is None]
+    for key in left_open:
+        spark.conf.set(key, values[key])
+    try:
+        yield
+    finally:
+        for key in left_open:
+            spark.conf.unset(key)
+
+
 @dataclass(frozen=True)
 class Limit:
     """A positive whole-number setting with a default."""
@@ -28,7 +43,7 @@ class Limit:
 # A join or window key with this many rows is split over several tasks.
 HOT_KEY_ROWS = Limit("spark.crewledger.hotKeyRows", 50_000)
 
-# A person with more projects or skills than this is not expanded into pairs of them.
+# A longer list of one person's projects or skills is cut into blocks before it is paired up.
 LONG_LIST_ITEMS = Limit("spark.crewledger.longListItems", 256)
 
 # A counted lookup table is broadcast up to this many entries, and shuffled beyond.

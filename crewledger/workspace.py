@@ -15,11 +15,16 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger import settings
 from crewledger.errors import SettingError
 from crewledger.filesystem import create_folder, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a result is stored, nothing reads the shuffles behind it again. Left alone, their files stay
+# on the executors' disks until some later garbage collection.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # The folders that this process has made. Nothing else is ever deleted.
 _own_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
@@ -68,7 +73,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
+    with settings.defaults(spark, _DROP_SHUFFLE_FILES):
+        rows.write.parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _own_folders[stored] = path
     return stored

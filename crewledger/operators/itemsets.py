@@ -10,14 +10,8 @@ from pyspark.sql import functions as F
 
 from crewledger import settings
 from crewledger.operators.frames import union_all
-from crewledger.operators.skew import salted_join
-from crewledger.workspace import materialize, materialize_and_count
-
-
-def _look_up(rows: DataFrame, table: DataFrame, entries: int, key: str) -> DataFrame:
-    if entries <= settings.BROADCAST_ROWS.value(rows.sparkSession):
-        return rows.join(F.broadcast(table), key)
-    return salted_join(rows, table, key)
+from crewledger.operators.skew import lookup_join, shuffle_partitions
+from crewledger.workspace import materialize_and_count
 
 
 def _grow(stems: DataFrame) -> DataFrame:
@@ -36,7 +30,7 @@ def _prune(stems: DataFrame, grown: DataFrame, grown_count: int) -> DataFrame:
         F.collect_list(F.element_at("items", -1)).alias("endings")
     )
     rest = F.filter("rest", lambda item: F.array_contains("endings", item))
-    found = _look_up(stems, endings, grown_count, "items")
+    found = lookup_join(stems, endings, grown_count, "items")
     return found.select("items", rest.alias("rest"), "holders")
 
 
@@ -51,16 +45,21 @@ def frequent_sets(links: DataFrame, min_holders: int, max_size: int) -> DataFram
     singles, found = materialize_and_count(singles, "itemsets")
     levels = [singles.select(F.array("item").alias("items"), "holders")]
     lists = (
-        _look_up(links, singles.select("item"), found, "item")
+        lookup_join(links, singles.select("item"), found, "item")
         .groupBy("holder")
         .agg(F.sort_array(F.collect_list("item")).alias("rest"))
         .where(F.size("rest") > 1)
         .groupBy("rest")
         .agg(F.count("*").alias("holders"))
     )
-    stems = materialize(lists, "lists").withColumn("items", F.slice("rest", 1, 0))
+    is_long = F.size("rest") > settings.LONG_LIST_ITEMS.value(links.sparkSession)
+    lists, long_lists = materialize_and_count(lists, "lists", is_long)
+    stems = lists.withColumn("items", F.slice("rest", 1, 0))
     while found and len(levels) < max_size:
         stems = _grow(stems).where(F.size("rest") > 0)
+        if long_lists and len(levels) == 1:
+            # The sets of one long list are shared among the tasks by their first item.
+            stems = stems.repartition(shuffle_partitions(stems), "items", "rest")
         counted = _grow(stems).groupBy("items").agg(F.sum("holders").alias("holders"))
         grown, found = materialize_and_count(counted.where(is_frequent), "itemsets")
         levels.append(grown)

@@ -1,148 +1,186 @@
 """Exact counts of the holders that two items share: people per two projects, or per two skills.
 
-The input has one row per distinct ``holder`` and ``item``. The work is quadratic in the length of
-a holder's list, so only lists up to ``settings.LONG_LIST_ITEMS`` are expanded into pairs. Longer
-lists count in full as well, but they propose only pairs that can still reach the result, and are
-then looked up for each proposed pair.
+The input has one row per distinct ``holder`` and ``item``. The work is quadratic in the length of a
+holder's list, so a list longer than ``settings.LONG_LIST_ITEMS`` is cut into blocks, and its pairs
+of blocks are expanded by different tasks. The few giant lists are not expanded at all: each item
+carries one bit per giant, and a giant proposes only the pairs that can reach the result.
 
 Pairs have the columns ``item`` and ``other``, their numbers of holders ``item_size`` and
 ``other_size``, and ``shared``, the number of holders of both.
 """
 
+import dataclasses
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger import settings
 from crewledger.operators.ordered import top_per_group
-from crewledger.operators.skew import find_hot_keys, salted_join
+from crewledger.operators.skew import find_hot_keys, salted_join, shuffle_partitions
 from crewledger.workspace import materialize
 
-_PAIR = ("item", "item_size", "other", "other_size")
-_AS_OTHER = {"item": "other", "item_size": "other_size"}
+# A giant is one of the four longest lists and fills more than 16 blocks.
+_MOST_GIANTS = 4
+_GIANT_BLOCKS = 16
 
+_ITEM = ("item", "item_size", "item_giants")
+_OTHER = ("other", "other_size", "other_giants")
 
-def _longest_first() -> list[Column]:
-    return [F.desc("list_length"), F.asc("holder")]
+
+def _reversed_pair() -> Column:
+    return F.struct(*(F.col(old).alias(new) for old, new in zip(_OTHER + _ITEM, _ITEM + _OTHER)))
+
+
+def _ascending(pairs: DataFrame) -> DataFrame:
+    as_is = F.when(F.col("item") < F.col("other"), F.struct(*_ITEM, *_OTHER))
+    return pairs.select(as_is.otherwise(_reversed_pair()).alias("pair"), "shared").select(
+        "pair.*", "shared"
+    )
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.inline(F.array(F.struct(*_ITEM, *_OTHER), _reversed_pair())), "shared")
+
+
+def _total(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(*_ITEM, *_OTHER).agg(F.sum("shared").alias("shared"))
+
+
+def _with_giants() -> Column:
+    return F.col("shared") + F.bit_count(F.col("item_giants").bitwiseAND(F.col("other_giants")))
 
 
-def _short_and_long(links: DataFrame, min_size: int) -> tuple[DataFrame, DataFrame | None]:
-    """The links to items with ``min_size`` holders: of short lists, and of long ones if any."""
-    sizes = links.groupBy("item").agg(F.count("*").alias("item_size"))
-    sized = salted_join(links, sizes.where(F.col("item_size") >= min_size), "item")
-    lengths = links.groupBy("holder").agg(F.count("*").alias("list_length"))
-    limit = settings.LONG_LIST_ITEMS.value(links.sparkSession)
-    long_lists = lengths.where(F.col("list_length") > limit)
-    if long_lists.isEmpty():
-        return sized, None
-    marked = salted_join(sized, long_lists, "holder", "left", find_hot_keys(links, "holder"))
-    marked = materialize(marked, "lists")
-    is_short = F.col("list_length").isNull()
-    return marked.where(is_short), marked.where(~is_short)
+def _finished(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("shared", _with_giants()).drop("item_giants", "other_giants")
 
 
-def _count_in_short_lists(links: DataFrame) -> DataFrame:
-    """Pairs with ``item`` below ``other``. Identical lists are expanded only once."""
-    entries = F.sort_array(F.collect_list(F.struct("item", "item_size")))
-    later = F.slice("entries", F.col("at") + 2, F.size("entries"))
+def _listed(links: DataFrame, *key: Column | str) -> DataFrame:
+    return links.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct(*_ITEM))).alias("entries"))
+
+
+def _expand(tiles: DataFrame, partners: Column) -> DataFrame:
+    """Pair each of a tile's ``entries`` with its ``partners``. Equal tiles are expanded once."""
+    distinct = tiles.groupBy(tiles.columns).agg(F.count("*").alias("shared"))
+    # Judged by their bytes, tiles look like far less work than they are.
     return (
-        links.groupBy("holder")
-        .agg(entries.alias("entries"))
-        .where(F.size("entries") > 1)
-        .groupBy("entries")
-        .agg(F.count("*").alias("copies"))
+        distinct.repartition(shuffle_partitions(tiles), F.xxhash64(*tiles.columns))
         .select("*", F.posexplode("entries").alias("at", "entry"))
-        .select("copies", "entry.*", F.inline(later).alias("other", "other_size"))
-        .groupBy(*_PAIR)
-        .agg(F.sum("copies").alias("shared"))
+        .select("entry.*", F.inline(partners).alias(*_OTHER), "shared")
     )
 
 
-def _reversed_pair() -> Column:
-    swapped = ("other", "other_size", "item", "item_size")
-    return F.struct(*(F.col(old).alias(new) for old, new in zip(swapped, _PAIR, strict=True)))
+def _later_entries() -> Column:
+    return F.slice("entries", F.col("at") + 2, F.size("entries"))
 
 
-def _add_long_lists(counted: DataFrame, proposed: DataFrame, long_links: DataFrame) -> DataFrame:
-    """Complete the counts of the ``counted`` and the ``proposed`` pairs with the long lists."""
-    ascending = F.when(F.col("item") < F.col("other"), F.struct(*_PAIR)).otherwise(_reversed_pair())
-    uncounted = proposed.select(F.inline(F.array(ascending)), F.lit(0).alias("shared"))
+def _pairs_of_short_lists(links: DataFrame) -> DataFrame:
+    lists = _listed(links, "holder").where(F.size("entries") > 1)
+    return _expand(lists.select("entries"), _later_entries())
 
-    def total(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
 
-    pairs = materialize(total(counted.unionByName(uncounted)), "pairs")
-    item_is_rarer = F.col("item_size") <= F.col("other_size")
-    probes = pairs.select(
-        *_PAIR,
-        F.when(item_is_rarer, F.col("item")).otherwise(F.col("other")).alias("rarer"),
-        F.when(item_is_rarer, F.col("other")).otherwise(F.col("item")).alias("commoner"),
+def _pairs_of_long_lists(links: DataFrame) -> DataFrame:
+    """The pairs within each of a list's ``blocks``, and between each two of them."""
+    block, partner = F.col("block"), F.col("partner")
+    tiles = (
+        _listed(links, "holder", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .groupBy("holder", F.least(block, partner), F.greatest(block, partner))
+        .agg(
+            F.max(F.when(block <= partner, F.col("entries"))).alias("entries"),
+            F.max(F.when(block > partner, F.col("entries"))).alias("across"),
+            F.bool_or(block == partner).alias("within"),
+        )
+        .select("entries", "across", "within")
     )
-    of_rarer = salted_join(
-        probes, long_links.select("holder", F.col("item").alias("rarer")), "rarer"
-    )
-    of_both = salted_join(
-        of_rarer,
-        long_links.select("holder", F.col("item").alias("commoner")),
-        ["holder", "commoner"],
-    )
-    return total(pairs.unionByName(of_both.select(*_PAIR, F.lit(1).alias("shared"))))
-
-
-def _pair_up(links: DataFrame, partners: DataFrame) -> DataFrame:
-    columns = ("holder", "item", "item_size")
-    others = partners.select(*columns).withColumnsRenamed(_AS_OTHER)
-    pairs = salted_join(links.select(*columns), others, "holder")
-    return pairs.where(F.col("item") != F.col("other"))
+    partners = F.when(F.col("within"), _later_entries()).otherwise(F.col("across"))
+    return _ascending(_expand(tiles, partners))
+
+
+@dataclasses.dataclass(frozen=True)
+class Overlaps:
+    """The sizes of the ``items``, the ``giants``, and the pairs ``counted`` in all other lists."""
+
+    items: DataFrame
+    giants: Sequence
+    counted: DataFrame
+
+    def stored(self) -> "Overlaps":
+        """The same counts, for asking them more than one question."""
+        items, counted = materialize(self.items, "items"), materialize(self.counted, "pairs")
+        return Overlaps(items, self.giants, counted)
+
+    def _proposed_by_giants(self, k: int) -> DataFrame:
+        """Items on the same giants differ only in size, so the ``k + 1`` smallest suffice."""
+
+        def per_giant(items: DataFrame) -> DataFrame:
+            listed = items.withColumn("giant", F.explode(F.lit(list(range(len(self.giants))))))
+            return listed.where(F.getbit("item_giants", "giant") == 1).select("giant", *_ITEM)
+
+        smallest_first = [F.asc("item_size"), F.asc("item")]
+        leaders = top_per_group(self.items, ["item_giants"], smallest_first, k + 1)
+        others = per_giant(leaders).toDF("giant", *_OTHER)
+        pairs = salted_join(per_giant(self.items), others, "giant")
+        return _ascending(pairs.where("item != other").withColumn("shared", F.lit(0)))
+
+    def closest(self, k: int, order: Sequence[Column], of: DataFrame | None = None) -> DataFrame:
+        """For each ``item``, or each one ``of`` a table, the first ``k`` others in ``order``.
+
+        ``order`` is over the pair columns and, other things being equal, must prefer more
+        ``shared``, then a smaller ``other_size``, then a smaller ``other``. Only items that share a
+        holder are returned, numbered by ``place``.
+        """
+        pairs = self.counted
+        if self.giants:
+            pairs = _total(pairs.unionByName(self._proposed_by_giants(k)))
+        pairs = _finished(_both_ways(pairs))
+        if of is not None:
+            pairs = pairs.join(of.select("item").distinct(), "item", "left_semi")
+        return top_per_group(pairs, ["item"], order, k)
+
+    def look_up(self, pairs: DataFrame) -> DataFrame:
+        """Add ``shared`` to the rows whose different ``item`` and ``other`` share any holder."""
+        counted = _both_ways(self.counted).select("item", "other", "shared")
+        if not self.giants:
+            return salted_join(pairs, counted, ["item", "other"])
+        found = salted_join(pairs, counted, ["item", "other"], "left").fillna(0, "shared")
+        for end, size, giants in (_ITEM, _OTHER):
+            found = salted_join(found, self.items.toDF(end, size, giants).drop(size), end)
+        return found.select(*pairs.columns, _with_giants().alias("shared")).where("shared > 0")
+
+
+def count_overlaps(
+    links: DataFrame, min_size: int = 1, most_giants: int = _MOST_GIANTS
+) -> Overlaps:
+    """Count among the items with ``min_size`` holders. ``links`` should be materialized."""
+    block_items = settings.LONG_LIST_ITEMS.value(links.sparkSession)
+    blocks = F.ceil(F.count("*") / block_items).alias("blocks")
+    long_lists = links.groupBy("holder").agg(blocks).where(F.col("blocks") > 1)
+    longest = long_lists.orderBy(F.desc("blocks"), "holder").take(most_giants + 1)
+    giants = [row.holder for row in longest[:most_giants] if row.blocks > _GIANT_BLOCKS]
+    bits = (F.when(F.col("holder") == giant, 1 << place) for place, giant in enumerate(giants))
+    bit = F.coalesce(*bits, F.lit(0))
+
+    items = links.groupBy("item").agg(F.count("*"), F.bit_or(bit)).toDF(*_ITEM)
+    items = items.where(F.col("item_size") >= min_size)
+    ordinary = salted_join(links.where(bit == 0), items, "item")
+    if len(longest) == len(giants):
+        return Overlaps(items, giants, _total(_pairs_of_short_lists(ordinary)))
+    marked = salted_join(ordinary, long_lists, "holder", "left", find_hot_keys(links, "holder"))
+    short = _pairs_of_short_lists(marked.where(F.isnull("blocks")))
+    long = _pairs_of_long_lists(marked.where(F.isnotnull("blocks")))
+    return Overlaps(items, giants, _total(short.unionByName(long)))
 
 
 def frequent_pairs(links: DataFrame, min_shared: int) -> DataFrame:
     """All pairs with at least ``min_shared`` holders, with ``item`` below ``other``.
 
-    ``links`` is read several times and should be materialized.
-
-    A pair that no short list has needs ``min_shared`` long ones, and the shortest of these is
-    enough to propose it. So each item's ``min_shared - 1`` longest lists propose nothing for it.
-    """
-    short_links, long_links = _short_and_long(links, min_shared)
-    pairs = _count_in_short_lists(short_links)
-    if long_links is not None:
-        longest = top_per_group(long_links, ["item"], _longest_first(), min_shared - 1)
-        proposers = long_links.join(longest, ["item", "holder"], "left_anti")
-        proposed = _pair_up(proposers, proposers).where(F.col("item") < F.col("other"))
-        pairs = _add_long_lists(pairs, proposed, long_links)
-    return pairs.where(F.col("shared") >= min_shared)
-
-
-def _contenders(long_links: DataFrame, k: int) -> DataFrame:
-    """The items of each long list that can be among another item's ``k`` closest through it.
-
-    Let a pair be proposed by the shortest long list that has both items. All its other long lists
-    are then longer, so items that are on the same longer lists differ only in their size. The
-    ``k + 1`` smallest of them, one of which may be the asking item, beat the rest.
+    With fewer giants than ``min_shared``, every such pair is on some list that is expanded.
     """
-    longer = Window.partitionBy("item").orderBy(*_longest_first())
-    longer = longer.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fingerprint = {
-        f"lists_{half}": F.bit_xor(F.xxhash64(F.lit(half), "holder")).over(longer)
-        for half in ("high", "low")
-    }
-    smallest_first = [F.asc("item_size"), F.asc("item")]
-    alike = long_links.withColumns(fingerprint)
-    return top_per_group(alike, ["holder", *fingerprint], smallest_first, k + 1)
+    overlaps = count_overlaps(links, min_shared, min(_MOST_GIANTS, min_shared - 1))
+    return _finished(overlaps.counted).where(F.col("shared") >= min_shared)
 
 
 def closest_items(links: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
-    """For each ``item``, the first ``k`` in ``order`` of those it shares a holder with.
-
-    ``links`` is read several times and should be materialized. ``order`` is over the pair columns
-    and, other things being equal, must prefer more ``shared``, then a smaller ``other_size``, then
-    a smaller ``other``. The rows are numbered by ``place``.
-    """
-    short_links, long_links = _short_and_long(links, 1)
-    pairs = _count_in_short_lists(short_links)
-    if long_links is not None:
-        pairs = _add_long_lists(pairs, _pair_up(long_links, _contenders(long_links, k)), long_links)
-    both_ways = pairs.select(F.inline(F.array(F.struct(*_PAIR), _reversed_pair())), "shared")
-    return top_per_group(both_ways, ["item"], order, k)
+    """``Overlaps.closest`` for all items of ``links``."""
+    return count_overlaps(links).closest(k, order)

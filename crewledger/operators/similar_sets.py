@@ -1,155 +1,137 @@
 """Finding, for each holder of a set, one other holder whose set is at least half the same.
 
-Similarity is Jaccard's: the items that both have, divided by the items that either has. One partner
-is enough, so the sets that share a key are matched with that key's best member, not with each
-other. There are three kinds of key:
-
-* the whole set, which matches identical sets however many there are;
-* for short sets, every subset of at least half the set, which misses no match between them;
-* where a long set is involved, MinHash bands, which miss under 2% of the weakest matches.
+Similarity is Jaccard's: the items that both have, divided by the items that either has. No match is
+lost, whatever the sizes. With items ordered from rare to common, the first two items that similar
+sets share lie in the rarer half of both, so each pair of items from that half is a *signature*.
+Only what follows a signature can also be shared, which bounds the size of the other set by a
+``reach``.
+
+One partner is enough. The sets with one signature are offered in turns, a few at first and then
+ever more, and only to those that are still alone, so a crowd of similar sets is settled at once.
 """
 
-import functools
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.operators.frames import union_all
-from crewledger.operators.ordered import top_per_group
-from crewledger.operators.skew import find_hot_keys, salted_join
-from crewledger.workspace import materialize
+from crewledger.operators.skew import HotKeys, find_hot_keys, salted_join
+from crewledger.workspace import materialize, materialize_and_measure, release
 
 MIN_SIMILARITY = 0.5
 
-# A set of 12 items has 2,510 subsets of at least half its size.
-_SHORT_SET_ITEMS = 12
+# About this many sets of a signature are offered in the first turn, and so many times more in each.
+_OFFER_GROWTH = 24
 
-# Two sets of similarity 0.5 share none of the bands with probability (1 - 0.5**4)**64 = 1.6%.
-_BANDS = 64
-_HASHES_PER_BAND = 4
+
+def _with_peers_in_size(sets: DataFrame) -> DataFrame:
+    """The sets for which some other set is between half and twice as large."""
+    size, by_size = F.col("size"), Window.partitionBy(F.lit(0)).orderBy("size")
+    has_peer = (
+        (F.col("count") > 1)
+        | (F.lag(size).over(by_size) >= MIN_SIMILARITY * size)
+        | (F.lead(size).over(by_size) * MIN_SIMILARITY <= size)
+    )
+    sizes = sets.groupBy(size).count().withColumn("has_peer", has_peer).where("has_peer")
+    return salted_join(sets, sizes, "size", "left_semi")
 
 
-def _similarity(items: str, other_items: str) -> Column:
-    shared = F.size(F.array_intersect(items, other_items))
-    return shared / (F.size(items) + F.size(other_items) - shared)
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    held = sets.select("set_id", "has_twin", F.explode("items").alias("item"))
+    entries = F.sort_array(F.collect_list(F.struct("count", "item")))
+    return (
+        salted_join(held, held.groupBy("item").count(), "item")
+        .groupBy("set_id", "has_twin")
+        .agg(entries["item"].alias("items"))
+        .withColumn("size", F.size("items"))
+    )
 
 
-def _both_ways(pairs: DataFrame, *columns: str) -> DataFrame:
-    back = F.struct(F.col("partner").alias("set_id"), F.col("set_id").alias("partner"))
-    return pairs.select(F.inline(F.array(F.struct("set_id", "partner"), back)), *columns)
+def _signatures(sets: DataFrame) -> DataFrame:
+    """One place beyond its end, every set has the same item, so one common item is a pair too."""
+    size, second = F.col("size"), F.col("second")
+    last_second = size + 1 - F.ceil(MIN_SIMILARITY * size).cast("int")
+    most_shared = size + 1 - second
+    return (
+        sets.withColumn("second", F.explode(F.sequence(F.lit(1), last_second)))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), second - 1)))
+        .withColumn("signature", F.xxhash64(F.get("items", "first"), F.get("items", second)))
+        .withColumn("reach", F.floor(most_shared * (1 + 1 / MIN_SIMILARITY)) - size)
+        .drop("first", "second")
+    )
 
 
-def _subset_matches(sets: DataFrame) -> DataFrame:
-    """One ``partner`` for every short set that matches another.
+def signature_index(sets: DataFrame) -> DataFrame:
+    """The signatures under which a set could match another, each with the ``turn`` of its offer.
 
-    Sets A and B that both contain S match if ``|A| + |B| <= 3|S|``. So if any set containing S
-    matches A, then either the smallest one does, or A is the smallest and is found by the other.
+    ``sets`` has a ``set_id`` for each distinct list of ``items``, and says whether it ``has_twin``.
     """
-    size, mask = F.col("set_size"), F.col("mask")
-    picked = (
-        F.when(mask.bitwiseAND(1 << at) != 0, F.get("hashes", at)).otherwise(0)
-        for at in range(_SHORT_SET_ITEMS)
+    entries = _signatures(_with_peers_in_size(materialize(_rarest_first(sets), "sets")))
+    crowds = (
+        entries.groupBy("signature")
+        .agg(F.count("*"), F.min("size"), F.max("reach"))
+        .toDF("signature", "crowd", "least", "most")
+        .where("crowd > 1 and least <= most")
     )
-    subsets = (
-        sets.where(size <= _SHORT_SET_ITEMS)
-        .withColumn("mask", F.explode(F.sequence(F.lit(1), F.pow(2, size).cast("int") - 1)))
-        .withColumn("subset_size", F.bit_count(mask))
-        .where(2 * F.col("subset_size") >= size)
-        .withColumn("subset", functools.reduce(Column.bitwiseXOR, picked))
-        .select("set_id", "set_size", "subset", "subset_size")
-    )
-    subsets = materialize(subsets, "subsets")
-    size_then_chance = F.shiftleft(size.cast("bigint"), 56) + F.shiftrightunsigned(
-        F.xxhash64("set_id"), 8
-    )
-    smallest = (
-        subsets.groupBy("subset")
-        .agg(
-            F.min_by("set_id", size_then_chance).alias("partner"),
-            F.min(size).alias("partner_size"),
-            F.count("*").alias("members"),
-        )
-        .where(F.col("members") > 1)
-    )
-    matches = (
-        salted_join(subsets, smallest, "subset")
-        .where(F.col("set_id") != F.col("partner"))
-        .where(size + F.col("partner_size") <= 3 * F.col("subset_size"))
-    )
-    return _both_ways(matches).groupBy("set_id").agg(F.min("partner").alias("partner"))
-
-
-def _confirmed(candidates: DataFrame, sets: DataFrame) -> DataFrame:
-    """The candidate pairs that do match, in both directions, with their exact ``similarity``."""
-    pairs = candidates.select("set_id", "partner").where(F.col("set_id") != F.col("partner"))
-    pairs = materialize(pairs.distinct(), "candidates")
-    partners = sets.select(F.col("set_id").alias("partner"), F.col("items").alias("partner_items"))
-    own = salted_join(pairs, sets.select("set_id", "items"), "set_id")
-    matches = (
-        salted_join(own, partners, "partner", hot=find_hot_keys(pairs, "partner"))
-        .withColumn("similarity", _similarity("items", "partner_items"))
-        .where(F.col("similarity") >= MIN_SIMILARITY)
+    queue_place = F.pmod(F.xxhash64("set_id", "signature"), "crowd") + 1
+    return (
+        salted_join(entries, crowds, "signature")
+        .where("least <= reach and size <= most")
+        .select(*entries.columns, F.floor(F.log(float(_OFFER_GROWTH), queue_place)).alias("turn"))
     )
-    return _both_ways(matches, "similarity")
 
 
-def _bands(sets: DataFrame) -> DataFrame:
-    """The MinHash ``band`` keys of the long sets and of those big enough to match a long one."""
+def candidate_pairs(seeking: DataFrame, offered: DataFrame, hot: HotKeys) -> DataFrame:
+    """The index entries ``seeking`` a partner, each with every ``offer`` that the bounds allow."""
+    offer = F.struct("set_id", "items", "size", "reach").alias("offer")
+    return salted_join(seeking, offered.select("signature", offer), "signature", hot=hot).where(
+        "offer.set_id != set_id and offer.size <= reach and size <= offer.reach"
+    )
 
-    def lowest(hash_no: int) -> Column:
-        return F.array_min(
-            F.transform("hashes", lambda item: F.xxhash64("band_no", F.lit(hash_no), item))
-        )
 
+def _best_matches(candidates: DataFrame) -> DataFrame:
+    shared = F.col("shared")
+    similarity = shared / (F.col("size") + F.col("offer.size") - shared)
+    match = F.struct(similarity.alias("similarity"), F.col("offer.set_id").alias("partner"))
     return (
-        sets.where(2 * F.col("set_size") > _SHORT_SET_ITEMS)
-        .withColumn("band_no", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
-        .withColumn("band", F.xxhash64(*map(lowest, range(_HASHES_PER_BAND))))
-        .select("set_id", "set_size", "band")
+        candidates.withColumn("shared", F.size(F.array_intersect("items", "offer.items")))
+        .where(shared * (1 + MIN_SIMILARITY) >= MIN_SIMILARITY * F.expr("size + offer.size"))
+        .groupBy("set_id")
+        .agg(F.max(match).alias("match"))
+        .select("set_id", "match.partner", "match.similarity")
     )
 
 
-def _matches_between(sets: DataFrame) -> DataFrame:
-    """Matches between distinct sets.
+def _matches_between(sets: DataFrame) -> list[DataFrame]:
+    index, measured = materialize_and_measure(
+        signature_index(sets), "signatures", rows=F.count("*"), turns=F.max("turn") + 1
+    )
+    hot = find_hot_keys(index, "signature", row_count=measured["rows"])
+    alone, found = index.where("not has_twin"), []
+    for turn in range(measured["turns"] or 0):
+        candidates = candidate_pairs(alone, index.where(F.col("turn") == turn), hot)
+        found.append(materialize(_best_matches(candidates), "matches"))
+        alone = alone.join(found[-1], "set_id", "left_anti")
+    release(index)
+    return found
 
-    In a band that holds a long set, every member is first tried against one such set. That settles
-    crowds of near copies without pairing them up. Only a set that is still alone afterwards is
-    tried against all its band mates of a size that allows a match.
-    """
-    bands = materialize(_bands(sets), "bands")
-    hot = find_hot_keys(bands, "band")
-    long_sets = bands.where(F.col("set_size") > _SHORT_SET_ITEMS)
-    leaders = long_sets.groupBy("band").agg(F.min("set_id").alias("partner"))
-    members = materialize(salted_join(bands, leaders, "band", hot=hot), "bands")
-    found = materialize(_confirmed(union_all([_subset_matches(sets), members]), sets), "matches")
 
-    alone = members.drop("partner").join(found.select("set_id").distinct(), "set_id", "left_anti")
-    mates = members.select("band", "set_id", "set_size").toDF("band", "partner", "partner_size")
-    sizes = ("set_size", "partner_size")
-    may_match = F.least(*sizes) >= MIN_SIMILARITY * F.greatest(*sizes)
-    candidates = salted_join(mates, alone, "band", hot=hot).where(may_match)
-    return found.unionByName(_confirmed(candidates, sets))
+def _twin_of(holder: Column) -> Column:
+    return F.when(holder == F.col("set_id"), F.col("last_holder")).otherwise(F.col("set_id"))
 
 
 def similar_partners(holders: DataFrame) -> DataFrame:
-    """At most one ``partner`` per ``holder``, with the pair's exact ``similarity``.
+    """A ``partner`` for every ``holder`` that has any, with the pair's exact ``similarity``.
 
     ``holders`` has one row per ``holder`` with its distinct ``items`` in ascending order.
     """
     holders = materialize(holders.select("holder", "items"), "holders")
-    distinct_sets = (
+    sets = materialize(
         holders.groupBy("items")
         .agg(F.min("holder").alias("set_id"), F.max("holder").alias("last_holder"))
-        .withColumn("set_size", F.size("items"))
-        .withColumn("hashes", F.transform("items", lambda item: F.xxhash64(item)))
+        .withColumn("has_twin", F.col("set_id") != F.col("last_holder")),
+        "sets",
     )
-    sets = materialize(distinct_sets, "sets")
-    first, last = F.col("set_id"), F.col("last_holder")
-    twins = salted_join(holders, sets.where(first != last), "items").select(
-        "holder",
-        F.when(F.col("holder") == first, last).otherwise(first).alias("partner"),
-        F.lit(1.0).alias("similarity"),
+    twins = salted_join(holders, sets.where("has_twin"), "items").select(
+        "holder", _twin_of(F.col("holder")).alias("partner"), F.lit(1.0).alias("similarity")
     )
-    matches = twins.unionByName(_matches_between(sets).withColumnRenamed("set_id", "holder"))
-    closest_first = [F.desc("similarity"), F.asc("partner")]
-    return top_per_group(matches, ["holder"], closest_first, 1).drop("place")
+    return union_all([twins, *(found.toDF(*twins.columns) for found in _matches_between(sets))])

@@ -4,7 +4,13 @@ import random
 
 import pytest
 
-from crewledger.operators.similar_sets import MIN_SIMILARITY, similar_partners
+from crewledger.operators.similar_sets import (
+    MIN_SIMILARITY,
+    candidate_pairs,
+    signature_index,
+    similar_partners,
+)
+from crewledger.operators.skew import HotKeys
 from tests.support import frame, rows_of
 
 
@@ -40,5 +46,14 @@ def test_everyone_with_a_similar_set_gets_a_true_partner(spark, either_way):
         if sum(similarity(items, other) >= MIN_SIMILARITY for other in sets) > 1
     }
     assert len(matched) == len(found)
-    assert all(holder >= len(short) for holder in matchable - matched)
-    assert len(matchable - matched) <= 0.1 * 80
+    assert matched == matchable
+
+
+@pytest.mark.parametrize("count", [1_000, 2_000])
+def test_sets_that_share_only_their_common_half_are_not_paired_up(spark, count):
+    common = [f"common {item}" for item in range(8)]
+    rows = [(n, [*common, *(f"{n}.{item}" for item in range(8))], False) for n in range(count)]
+    rows.append((-1, common, False))
+    columns = "set_id long, items array<string>, has_twin boolean"
+    index = signature_index(frame(spark, rows, columns))
+    assert candidate_pairs(index, index, HotKeys()).count() == 2 * count

@@ -1,38 +1,35 @@
 """Estimating a missing experience or department from what else is known about an employee.
 
 Every employee gets a prediction. One in five is ``held_out`` of training, so that the result also
-shows how good the predictions are.
+shows how good the predictions are. What is learnt per skill or department is a table that is joined
+to the staff, so there may be any number of either.
 """
 
-import math
-
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.operators.frames import where_present
+from crewledger.operators.skew import lookup_join
 from crewledger.plans.entities import distinct_employees
 from crewledger.sources.tables import load_table
-from crewledger.workspace import materialize
+from crewledger.workspace import materialize, materialize_and_count
 
 HOLD_OUT_ONE_IN = 5
 
-# Departments and skills are hashed into this many inputs of the regression.
-_TRAIT_SLOTS = 256
+# An error of more years than this pulls no harder than one of this size: Huber's loss.
+HUBER_YEARS = 8.0
+
+# The line is refitted until its estimates move by fewer years than this.
+_SETTLED_YEARS = 0.01
 
 # A trait needs about this many training examples to have half its full effect.
 _TRAIT_SHRINKAGE = 200
 
-# Training values beyond these quantiles are typing errors, and are pulled in to them.
-_PLAUSIBLE_QUANTILES = (0.005, 0.995)
+# The share of a department's skill mentions that is taken to follow the whole staff's instead.
+_SMOOTHING = 0.05
 
-# The classifier holds one weight per department and skill, for the most frequent of each.
-MAX_DEPARTMENTS = 500
-MAX_SKILLS = 20_000
-_SMOOTHING = 0.1
+# Log odds are added up as whole millionths, whose sum does not depend on the order of adding.
+_MILLIONTHS = 1_000_000
 
 
 def _with_hold_out(staff: DataFrame) -> DataFrame:
@@ -40,55 +37,62 @@ def _with_hold_out(staff: DataFrame) -> DataFrame:
     return materialize(marked, "features")
 
 
-def _magnitude(value: Column) -> Column:
-    """``asinh(value)`` to three decimals, so that exact quantiles meet few distinct values.
+def _huber_weight(estimate: Column) -> Column:
+    return HUBER_YEARS / F.greatest(F.abs(F.col("experience") - estimate), F.lit(HUBER_YEARS))
 
-    The sign is kept aside because Spark's ``asinh`` overflows for large negative numbers.
-    """
-    return F.signum(value) * F.round(F.asinh(F.abs(value.cast("double"))), 3)
+
+def _fit_line(training: DataFrame) -> Column:
+    """Experience as a line over ``hire_day``, and a constant without one, by reweighted squares."""
+    years = F.col("experience")
+    medians = training.agg(F.percentile_approx(years, 0.5), F.percentile_approx("hire_day", 0.5))
+    level, centre = (float(median or 0) for median in medians.first())
+    days, slope, overall = F.col("hire_day") - centre, 0.0, level
+
+    def mean(value: Column, weight: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    while True:
+        weight = F.when(days.isNotNull(), _huber_weight(level + slope * days))
+        new_overall, day, square, year, product = training.agg(
+            mean(years, _huber_weight(F.lit(overall))),
+            *(mean(value, weight) for value in (days, days * days, years, days * years)),
+        ).first()
+        moved, overall = abs((new_overall or 0.0) - overall), new_overall or 0.0
+        if day is None:
+            level = overall
+        else:
+            variance = max(square - day * day, 0.0)
+            new_slope = (product - day * year) / variance if variance else 0.0
+            moved += abs(year - level - slope * day) + abs(new_slope - slope) * variance**0.5
+            level, slope = year - new_slope * day, new_slope
+        if moved <= _SETTLED_YEARS * max(1.0, abs(level) / 100, abs(overall) / 100):
+            return F.coalesce(level + slope * days, F.lit(overall))
 
 
 def estimate_experience(employees: DataFrame) -> DataFrame:
-    """``estimated_experience`` by ridge regression on hire date, department and skills.
+    """``estimated_experience`` from a line over the hire date and the effects of a person's traits.
 
-    The fit is one pass over the training rows. Inputs are not standardised, so the penalty shrinks
-    the 0/1 traits and leaves the hire date, counted in days, all but free.
+    The traits are the department and each skill. A trait's effect is the shrunken mean error of the
+    line among its holders, and a person gets the mean effect of theirs. All values are learnt as
+    they are given; the loss keeps absurd ones from pulling the estimates away.
     """
     staff = distinct_employees(employees, "experience", "hire_date", "dept_id", "skills")
     staff = _with_hold_out(staff.withColumn("hire_day", F.unix_date("hire_date")))
     is_training = ~F.col("held_out") & F.col("experience").isNotNull()
+    traits = F.array_append("skills", F.concat_ws(" ", F.lit("DEPARTMENT"), "dept_id"))
     known = ("emp_id", "held_out", "experience")
-    magnitude = _magnitude(F.col("experience"))
-    examples, mean_day, plausible = (
-        staff.where(is_training)
-        .agg(F.count("*"), F.avg("hire_day"), F.percentile(magnitude, _PLAUSIBLE_QUANTILES))
-        .first()
+    held = staff.select(
+        *known, _fit_line(staff.where(is_training)).alias("line"), F.explode(traits).alias("trait")
     )
-    low, high = (float(round(math.sinh(bound))) for bound in plausible or (0, 0))
-    if low == high:
-        return staff.select(*known, F.lit(low).alias("estimated_experience"))
-
-    department = F.concat_ws(" ", F.lit("DEPARTMENT"), "dept_id")
-    inputs = staff.withColumns(
-        {
-            "days": F.coalesce(F.col("hire_day") - F.lit(mean_day), F.lit(0.0)),
-            "undated": F.col("hire_day").isNull(),
-            "traits": F.array_append("skills", department),
-            "label": F.greatest(F.least("experience", F.lit(high)), F.lit(low)),
-        }
+    pull = _huber_weight(F.col("line")) * (F.col("experience") - F.col("line"))
+    effect = (F.sum(pull) / (F.count("*") + _TRAIT_SHRINKAGE)).alias("effect")
+    effects = materialize_and_count(held.where(is_training).groupBy("trait").agg(effect), "effects")
+    estimate = F.min("line") + F.avg(F.coalesce("effect", F.lit(0.0)))
+    return (
+        lookup_join(held, *effects, "trait", "left")
+        .groupBy(*known)
+        .agg(estimate.alias("estimated_experience"))
     )
-    stages = [
-        HashingTF(inputCol="traits", outputCol="slots", numFeatures=_TRAIT_SLOTS, binary=True),
-        VectorAssembler(inputCols=["days", "undated", "slots"], outputCol="features"),
-        LinearRegression(
-            predictionCol="estimated_experience",
-            solver="normal",
-            standardization=False,
-            regParam=_TRAIT_SHRINKAGE / examples,
-        ),
-    ]
-    model = Pipeline(stages=stages).fit(inputs.where(is_training))
-    return model.transform(inputs).select(*known, "estimated_experience")
 
 
 def experience_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,27 +100,63 @@ def experience_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_experience(load_table(spark, data_dir, "employees"))
 
 
+def _log_odds(ratio: Column) -> Column:
+    return (F.log(ratio) * _MILLIONTHS).cast("bigint")
+
+
+def _skill_evidence(training: DataFrame, departments: DataFrame) -> DataFrame:
+    """Per ``skill`` and ``candidate``: the ``prior``, and the ``gain`` from having the skill."""
+    counts = training.select("dept_id", F.explode("skills").alias("skill"))
+    counts = counts.groupBy("skill", "dept_id").count()
+    overall = counts.groupBy("skill").agg(F.sum("count").alias("everywhere"))
+    all_mentions = departments.agg(F.sum("mentions")).first()[0]
+    lift = F.col("count") / F.col("mentions") * all_mentions / F.col("everywhere")
+    return (
+        counts.join(overall, "skill")
+        .join(departments, "dept_id")
+        .select(
+            "skill",
+            F.col("dept_id").alias("candidate"),
+            "prior",
+            _log_odds(1 + lift * (1 - _SMOOTHING) / _SMOOTHING).alias("gain"),
+        )
+    )
+
+
 def suggest_departments(employees: DataFrame) -> DataFrame:
-    """``predicted_dept_id`` for everyone with skills, by naive Bayes on their set of skills."""
+    """``predicted_dept_id`` for everyone with skills, by naive Bayes on their set of skills.
+
+    Counts are smoothed towards the whole staff's, so all departments that have none of a person's
+    skills explain them equally well. The largest department stands for those, and otherwise only
+    the departments that share a skill are scored. A tie goes to the smaller id.
+    """
     staff = distinct_employees(employees, "dept_id", "skills").where(F.size("skills") > 0)
     staff = _with_hold_out(staff)
     training = where_present(staff, "dept_id").where(~F.col("held_out"))
     known = ("emp_id", "held_out", "dept_id")
-    by_size = training.groupBy("dept_id").count().orderBy(F.desc("count"), "dept_id")
-    largest = [row.dept_id for row in by_size.take(MAX_DEPARTMENTS)]
-    if len(largest) < 2:
-        only = F.lit(largest[0] if largest else None).cast("bigint")
-        return staff.select(*known, only.alias("predicted_dept_id"))
-
-    classes = F.lit(largest).cast("array<bigint>")
-    labelled = training.withColumn("label", F.array_position(classes, F.col("dept_id")) - 1)
-    stages = [
-        CountVectorizer(inputCol="skills", outputCol="features", vocabSize=MAX_SKILLS),
-        NaiveBayes(smoothing=_SMOOTHING),
-    ]
-    model = Pipeline(stages=stages).fit(labelled.where(F.col("label") >= 0))
-    predicted = classes[F.col("prediction").cast("int")]
-    return model.transform(staff).select(*known, predicted.alias("predicted_dept_id"))
+    departments = training.groupBy("dept_id").agg(
+        _log_odds(F.count("*")).alias("prior"), F.sum(F.size("skills")).alias("mentions")
+    )
+    largest = departments.orderBy(F.desc("prior"), "dept_id").first()
+    if largest is None:
+        return staff.select(*known, F.lit(None).cast("bigint").alias("predicted_dept_id"))
+
+    def choice(score: Column, department: Column) -> Column:
+        return F.struct((-score).alias("loss"), department.cast("bigint").alias("department"))
+
+    evidence = materialize_and_count(_skill_evidence(training, departments), "evidence")
+    best = F.least(
+        F.min(choice(F.coalesce("score", F.lit(-1)), F.col("candidate"))),
+        choice(F.lit(largest.prior).cast("bigint"), F.lit(largest.dept_id)),
+    )
+    held = staff.repartition("emp_id").select(*known, F.explode("skills").alias("skill"))
+    return (
+        lookup_join(held, *evidence, "skill", "left")
+        .groupBy(*known, "candidate")
+        .agg((F.max("prior") + F.sum("gain")).alias("score"))
+        .groupBy(*known)
+        .agg(best["department"].alias("predicted_dept_id"))
+    )
 
 
 def department_from_skills(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,28 +1,32 @@
 """Which projects a person is likely to join next, from where their teammates work.
 
-Each of a person's projects votes for the projects that most of its members are also on, with the
-share of its members who are. Only those neighbours are scored, never all people against all
-projects.
+Each of a person's projects votes for every other project with the share of its members who are on
+both, and the highest sums win. They are found exactly by Fagin's threshold algorithm, never by
+scoring all people against all projects: only the head of each project's list of votes is read, and
+it is lengthened only for the people whose winners could still change.
 """
 
 import datetime
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewledger.operators.frames import union_all
 from crewledger.operators.ordered import rank_with_running_total, top_per_group
-from crewledger.operators.overlap import closest_items
+from crewledger.operators.overlap import Overlaps, count_overlaps
 from crewledger.operators.skew import salted_join
 from crewledger.plans.entities import team_members
 from crewledger.sources.tables import load_table
-from crewledger.workspace import materialize, materialize_and_count
+from crewledger.workspace import materialize, materialize_and_count, release
 
 # Later bookings are left out of training, so that the recommendations can be scored by them.
 TRAINING_END = datetime.datetime(2025, 10, 1, tzinfo=datetime.UTC)
 
-# Votes are whole millionths, whose sum does not depend on the order of adding.
-_FULL_VOTE = 1_000_000
+# Votes are whole billionths, whose sum does not depend on the order of adding.
+_FULL_VOTE = 1_000_000_000
+
+_HEAD_GROWTH = 8
 
 
 def _best(offers: DataFrame, members: DataFrame, k: int) -> DataFrame:
@@ -37,15 +41,85 @@ def _best(offers: DataFrame, members: DataFrame, k: int) -> DataFrame:
     return top_per_group(scores, ["holder"], [F.desc("score"), F.asc("item")], k)
 
 
-def _votes(members: DataFrame, neighbours: int) -> DataFrame:
+def _vote_per_member() -> Column:
+    return F.ceil(_FULL_VOTE / F.col("item_size"))
+
+
+def _contenders(asking: DataFrame, overlaps: Overlaps, depth: int, k: int) -> DataFrame:
+    """Per person, the ``contenders`` among the first ``depth`` votes of each of their projects.
+
+    No project outside those heads can score more than ``bound``, the sum of the votes that follow
+    them. One inside can score at most its ``margin`` more, and contends if that reaches the
+    ``k``-th sum seen so far.
+    """
     most_shared = [F.desc("shared"), F.asc("other_size"), F.asc("other")]
-    vote = F.ceil(F.col("shared") / F.col("item_size") * _FULL_VOTE).alias("score")
-    ballots = (
-        closest_items(members, neighbours, most_shared)
+    vote, in_head = (F.col("shared") * _vote_per_member()).alias("vote"), F.col("place") <= depth
+    heads = (
+        overlaps.closest(depth + 1, most_shared, of=asking)
         .groupBy("item")
-        .agg(F.collect_list(F.struct(F.col("other").alias("item"), vote)).alias("votes"))
+        .agg(
+            F.collect_list(F.when(in_head, F.struct("other", vote))).alias("votes"),
+            F.max(F.when(~in_head, vote).otherwise(0)).alias("next_vote"),
+        )
+    )
+    # A project lists itself without a vote, which marks it as the person's own.
+    listed = F.array_append("votes", F.expr("struct(item as other, bigint(null) as vote)"))
+    is_own = F.col("own_next_vote").isNotNull()
+    person = Window.partitionBy("holder").orderBy(is_own, F.desc("seen"))
+    person = person.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    kth_seen = F.nth_value(F.when(~is_own, F.col("seen")), k).over(person)
+    contends = ~is_own & (F.col("margin") + F.col("bound") >= F.coalesce("kth_seen", F.lit(0)))
+    return (
+        salted_join(asking, heads, "item")
+        .repartition("holder")
+        .select("holder", "next_vote", F.inline(listed))
+        .groupBy("holder", "other")
+        .agg(
+            F.sum("vote").alias("seen"),
+            F.sum(F.col("vote") - F.col("next_vote")).alias("margin"),
+            F.max(F.when(F.isnull("vote"), F.col("next_vote"))).alias("own_next_vote"),
+        )
+        .withColumns({"kth_seen": kth_seen, "bound": F.sum("own_next_vote").over(person)})
+        .groupBy("holder", "bound")
+        .agg(F.collect_list(F.when(contends, F.col("other"))).alias("contenders"))
     )
-    return salted_join(members, ballots, "item").select("holder", F.inline("votes"))
+
+
+def _by_lengthening_heads(
+    members: DataFrame, overlaps: Overlaps, depth: int, k: int
+) -> Iterator[DataFrame]:
+    """The final picks of the people in ``members``, pass by pass."""
+    weights = overlaps.items.select("item", _vote_per_member().alias("weight"))
+    asking, left = materialize_and_count(salted_join(members, weights, "item"), "asking")
+    while left:
+        shortlists = materialize(_contenders(asking, overlaps, depth, k), "contenders")
+        pairs = asking.join(shortlists, "holder").select(
+            "holder", "bound", "item", "weight", F.explode("contenders").alias("other")
+        )
+        scores = (
+            overlaps.look_up(pairs)
+            .groupBy("holder", "bound", F.col("other").alias("item"))
+            .agg(F.sum(F.col("shared") * F.col("weight")).alias("score"))
+        )
+        picks = top_per_group(scores, ["holder"], [F.desc("score"), F.asc("item")], k)
+        picks = materialize(picks, "picks")
+        beyond_doubt = picks.where((F.col("place") == k) & (F.col("score") > F.col("bound")))
+        in_doubt = shortlists.where("bound > 0").join(beyond_doubt, "holder", "left_anti")
+        asking, left = materialize_and_count(asking.join(in_doubt, "holder", "left_semi"), "asking")
+        release(shortlists)
+        yield picks.join(asking, "holder", "left_anti").drop("bound")
+        depth *= _HEAD_GROWTH
+
+
+def _through_teammates(asking: DataFrame, members: DataFrame, overlaps: Overlaps) -> DataFrame:
+    """The same votes summed per teammate, which costs a giant list one pass over all members."""
+    mates = members.withColumnRenamed("holder", "mate")
+    weights = (
+        salted_join(mates, asking.join(overlaps.items, "item"), "item")
+        .groupBy("holder", "mate")
+        .agg(F.sum(_vote_per_member()).alias("score"))
+    )
+    return salted_join(mates, weights, "mate").drop("mate")
 
 
 def _fill_with_popular(picks: DataFrame, members: DataFrame, k: int) -> DataFrame:
@@ -75,10 +149,19 @@ def _fill_with_popular(picks: DataFrame, members: DataFrame, k: int) -> DataFram
     return picks.join(lacking, "holder", "left_anti").unionByName(_best(offers, own, k))
 
 
-def recommend_projects(assignments: DataFrame, k: int = 5, neighbours: int = 12) -> DataFrame:
-    """``k`` projects, best first, that each booked person is not on; fewer if none are left."""
+def recommend_projects(assignments: DataFrame, k: int = 5, neighbours: int = 24) -> DataFrame:
+    """``k`` projects, best first, that each booked person is not on; fewer if none are left.
+
+    Ties go to the smaller id. ``neighbours`` is how many votes of each project are read at first,
+    which affects the time taken and never the result.
+    """
     members = materialize(team_members(assignments).toDF("holder", "item"), "members")
-    picks = materialize(_best(_votes(members, neighbours), members, k), "picks")
+    overlaps = count_overlaps(members).stored()
+    is_giant = F.col("holder").isin(overlaps.giants)
+    of_giants = members.where(is_giant)
+    picks = [_best(_through_teammates(of_giants, members, overlaps), of_giants, k)]
+    picks += _by_lengthening_heads(members.where(~is_giant), overlaps, neighbours, k)
+    picks = materialize(union_all(picks), "picks")
     return _fill_with_popular(picks, members, k).select(
         F.col("holder").alias("emp_id"), "place", F.col("item").alias("proj_id")
     )

@@ -2,73 +2,96 @@
 
 Spark's KMeans starts from a sample that depends on how the input is partitioned, so a rerun may
 divide people differently. Here the segments start from the most common skills and each step only
-counts, which makes the division a function of the data alone.
+counts, which makes the division a function of the data alone. The centres are a table with a row
+per skill, so the vocabulary may be of any size.
 """
 
-import json
+from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.operators.frames import literal_rows
+from crewledger.operators.skew import lookup_join
 from crewledger.plans.entities import distinct_employees
 from crewledger.sources.tables import load_table
-from crewledger.workspace import materialize
-
-# Skills are hashed into this many dimensions, which fixes the size of the model.
-_SLOTS = 4_096
-
-
-def _segment_means(staff: DataFrame, segment: Column, segments: int) -> np.ndarray:
-    """The share of each segment's members who hold each slot; zeros for an empty segment."""
-    # Everyone holds one extra slot, which counts the members in the same pass.
-    counted = (
-        staff.select(segment.alias("segment_no"), "slots")
-        .select("segment_no", F.explode(F.array_append("slots", _SLOTS)).alias("slot"))
-        .groupBy("segment_no", "slot")
-        .count()
-    )
-    counts = np.zeros((segments, _SLOTS + 1))
-    for segment_no, slot, holders in counted.collect():
-        counts[segment_no, slot] = holders
-    return counts[:, :_SLOTS] / np.maximum(counts[:, _SLOTS:], 1)
-
-
-def _nearest(means: np.ndarray) -> Column:
-    """The number of the mean that is closest to an employee's ``slots``."""
-    described = [{"norm": mean @ mean, "shares": mean.tolist()} for mean in means]
-    centres = F.from_json(
-        F.lit(json.dumps(described)), "array<struct<norm: double, shares: array<double>>>"
-    )
-
-    def distance(centre: Column, number: Column) -> Column:
-        # The squared distance, less the employee's own norm, which is the same for every centre.
-        value = F.aggregate(
-            "slots", centre["norm"], lambda total, slot: total - 2 * centre["shares"][slot]
-        )
-        return F.struct(value.alias("distance"), number.alias("number"))
-
-    return F.array_min(F.transform(centres, distance))["number"]
-
-
-def segment_staff(employees: DataFrame, segments: int = 8, steps: int = 4) -> DataFrame:
-    """A ``segment_no`` below ``segments`` for everyone with skills, after ``steps`` refinements."""
-    slots = F.transform("skills", lambda skill: F.pmod(F.hash(skill), F.lit(_SLOTS)))
-    staff = (
-        distinct_employees(employees, "skills")
-        .withColumn("skill_count", F.size("skills"))
-        .where(F.col("skill_count") > 0)
-        .select("emp_id", "skill_count", F.array_distinct(slots).alias("slots"))
+from crewledger.workspace import materialize, materialize_and_measure, release
+
+
+class _Centres(NamedTuple):
+    """Per ``skill`` its ``holders`` in each segment; per segment its size and squared length."""
+
+    table: DataFrame
+    rows: int
+    sizes: list[int]
+    norms: list[float]
+
+    def explained(self) -> float:
+        """By how much the staff's squared distances to the centres are less than those to zero."""
+        return sum(size * norm for size, norm in zip(self.sizes, self.norms))
+
+
+def _first_centres(staff: DataFrame, segments: int) -> _Centres:
+    """One segment starts at each of the most common skills, and the last at none of them."""
+    held = staff.select(F.explode("skills").alias("skill")).groupBy("skill").count()
+    common = held.orderBy(F.desc("count"), "skill").take(segments - 1)
+    numbers = range(segments)
+    rows = [(row.skill, [int(n == own) for n in numbers]) for own, row in enumerate(common)]
+    table = literal_rows(staff.sparkSession, rows, "skill string, holders array<bigint>")
+    return _Centres(table, len(rows), [1] * segments, [float(n < len(rows)) for n in numbers])
+
+
+def _assign(staff: DataFrame, centres: _Centres) -> DataFrame:
+    """The staff with the ``segment_no`` of their nearest centre."""
+    # Squared distances, less the employee's own length, which is the same for every centre.
+    distances = [
+        norm - 2 * F.coalesce(F.sum(F.col("holders")[number]), F.lit(0)) / max(size, 1)
+        for number, (size, norm) in enumerate(zip(centres.sizes, centres.norms))
+    ]
+    held = staff.select("emp_id", F.explode("skills").alias("skill"))
+    nearest = (
+        lookup_join(held, centres.table, centres.rows, "skill", "left")
+        .groupBy("emp_id")
+        .agg(F.array(*distances).alias("distances"))
     )
+    number = F.array_position("distances", F.array_min("distances")).cast("int") - 1
+    return staff.join(nearest.select("emp_id", number.alias("segment_no")), "emp_id")
+
+
+def _centres_of(assigned: DataFrame, segments: int) -> _Centres:
+    # Everyone also holds the null skill, which counts the members in the same pass.
+    held = assigned.select("segment_no", F.explode(F.array_append("skills", None)).alias("skill"))
+    numbers, is_total = range(segments), F.col("skill").isNull()
+    counts = F.array(*(F.count_if(F.col("segment_no") == number) for number in numbers))
+    measures = {"rows": F.count("*")}
+    for number in numbers:
+        holders = F.col("holders")[number].cast("decimal(18)")
+        measures[f"size_{number}"] = F.sum(F.when(is_total, holders))
+        measures[f"squares_{number}"] = F.sum(F.when(~is_total, holders * holders))
+    table = held.groupBy("skill").agg(counts.alias("holders"))
+    table, found = materialize_and_measure(table, "centres", **measures)
+    sizes = [int(found[f"size_{number}"] or 0) for number in numbers]
+    norms = [int(found[f"squares_{n}"] or 0) / max(sizes[n], 1) ** 2 for n in numbers]
+    return _Centres(table, found["rows"], sizes, norms)
+
+
+def segment_staff(employees: DataFrame, segments: int = 8, tolerance: float = 0.005) -> DataFrame:
+    """A ``segment_no`` below ``segments`` for everyone with skills.
+
+    Steps go on until one adds less than the share ``tolerance`` to what the centres explain.
+    """
+    staff = distinct_employees(employees, "skills").where(F.size("skills") > 0)
     staff = materialize(staff, "features")
-
-    # One segment starts at each of the most common skills, and the last at holding none of them.
-    (overall,) = _segment_means(staff, F.lit(0), 1)
-    means = np.zeros((segments, _SLOTS))
-    means[range(segments - 1), np.argsort(-overall, kind="stable")[: segments - 1]] = 1
-    for _ in range(steps):
-        means = _segment_means(staff, _nearest(means), segments)
-    return staff.select("emp_id", "skill_count", _nearest(means).alias("segment_no"))
+    centres, explained = _first_centres(staff, segments), 0.0
+    while True:
+        earlier, centres = centres, _centres_of(_assign(staff, centres), segments)
+        release(earlier.table)
+        if centres.explained() <= explained * (1 + tolerance):
+            break
+        explained = centres.explained()
+    return _assign(staff, centres).select(
+        "emp_id", F.size("skills").alias("skill_count"), "segment_no"
+    )
 
 
 def skill_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,3 +93,26 @@ def test_absurd_experiences_do_not_pull_the_estimates_away(spark):
     assert all(-5 < estimate < 35 for *_, estimate in among_others)
     alone = rows_of(estimate_experience(table(spark, "employees", absurd)))
     assert np.isfinite([estimate for *_, estimate in alone]).all()
+
+
+def test_any_number_of_departments_is_told_apart(spark):
+    staff = [
+        (5 * dept_id + turn, None, None, json.dumps({"skills": [f"skill {dept_id}"]}), dept_id)
+        for dept_id in range(1_000)
+        for turn in range(3)
+    ]
+    found = rows_of(suggest_departments(table(spark, "employees", staff)))
+    assert len(found) == 3_000 and all(row[2] == row[3] for row in found)
+
+
+def test_a_few_veterans_among_beginners_are_learnt_as_they_are(spark):
+    staff = [
+        {
+            "emp_id": emp_id,
+            "profilejson": json.dumps({"experience": 40 * (emp_id < 3)}),
+            "hire_date": datetime.date(2024 - 40 * (emp_id < 3), 1, 1),
+        }
+        for emp_id in range(2_000)
+    ]
+    found = estimate_experience(table(spark, "employees", staff)).where("emp_id in (0, 5)")
+    assert {row[0]: round(row[3]) for row in rows_of(found)} == {0: 40, 5: 0}

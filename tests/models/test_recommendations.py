@@ -2,6 +2,8 @@
 
 import collections
 import itertools
+import math
+import random
 
 from crewledger.models.recommendations import (
     TRAINING_END,
@@ -9,7 +11,7 @@ from crewledger.models.recommendations import (
     recommend_projects,
 )
 from crewledger.sources.tables import load_table
-from tests.support import rows_of, table
+from tests.support import assert_same_rows, rows_of, table
 
 
 def assert_full_lists_of_new_projects(found: list[tuple], booked: set[tuple], k: int) -> None:
@@ -51,3 +53,24 @@ def test_lists_are_filled_for_loners_and_short_for_people_on_nearly_everything(s
     found = rows_of(recommend_projects(bookings, k=4, neighbours=2))
     assert_full_lists_of_new_projects(found, booked, k=4)
     assert (5, 1, 1) in found
+
+
+def test_the_winners_are_those_of_all_votes_however_few_are_read_at_first(spark, either_way):
+    draw = random.Random(0)
+    projects_of = [set(draw.sample(range(60), draw.randint(2, 9))) for _ in range(70)]
+    projects_of.append(set(range(52)))
+    teams = [{n for n, own in enumerate(projects_of) if project in own} for project in range(60)]
+
+    def score(own: set, other: int) -> int:
+        return sum(len(teams[p] & teams[other]) * math.ceil(1e9 / len(teams[p])) for p in own)
+
+    expected = [
+        (emp_id, place, proj_id)
+        for emp_id, own in enumerate(projects_of)
+        for place, (_, proj_id) in enumerate(
+            sorted((-score(own, other), other) for other in set(range(60)) - own)[:3], start=1
+        )
+    ]
+    booked = [(emp_id, proj_id) for emp_id, own in enumerate(projects_of) for proj_id in own]
+    found = recommend_projects(table(spark, "assignments", booked), k=3, neighbours=1)
+    assert_same_rows(found, expected)

@@ -1,11 +1,13 @@
 """Segments of similar skills."""
 
 import collections
+import json
+import random
 
 from crewledger.models.segments import segment_staff
 from crewledger.plans.entities import distinct_employees
 from crewledger.sources.tables import load_table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, table
 
 
 def spread(skill_sets: list[list[str]]) -> float:
@@ -28,3 +30,19 @@ def test_segments_are_tighter_than_the_whole_staff_and_repeatable(spark, medium_
     assert sum(len(set(sets)) for sets in members.values()) == len(distinct_sets)
     assert sum(map(spread, members.values())) <= 0.93 * spread(list(skills_of.values()))
     assert_same_rows(segment_staff(employees.repartition(5)), found)
+
+
+def test_without_tolerance_everyone_ends_at_their_nearest_centre_in_a_wide_vocabulary(spark):
+    draw = random.Random(0)
+    skill_sets = [{*draw.sample(range(8), 3), *draw.sample(range(30_000), 60)} for _ in range(90)]
+    staff = [(n, None, None, json.dumps({"skills": [*own]})) for n, own in enumerate(skill_sets)]
+    found = rows_of(segment_staff(table(spark, "employees", staff), segments=3, tolerance=0))
+
+    def distance(own: set, segment_no: int) -> float:
+        members = [skill_sets[row[0]] for row in found if row[2] == segment_no]
+        held = collections.Counter(skill for skills in members for skill in skills)
+        return sum(((skill in own) - held[skill] / len(members)) ** 2 for skill in own | set(held))
+
+    for emp_id, _, segment_no in found:
+        distances = [distance(skill_sets[emp_id], number) for number in range(3)]
+        assert distances[segment_no] <= min(distances) + 1e-9

@@ -1,98 +1,180 @@
 """People who were entered again under another id.
 
 Namesakes are common and phones are shared, so neither a name nor a number proves anything alone.
-Two ids match if their names agree up to case, accents, punctuation, word order and one typo, and
-they also have a clue in common:
+Two records are compared if their names agree up to case, accents, punctuation, word order and one
+typo, and they have a *clue* in common that is too rare to be expected among that many namesakes:
 
 * ``phone``: the digits of a number;
-* ``profile``: the hire date together with the whole set of skills.
+* ``profile``: the hire date.
 
-A clue that appears under many names, such as a switchboard, says nothing about who someone is.
-Every rule is an equality of keys, so ids are grouped by key and never compared in pairs.
+The pair is then scored in log odds. Rare agreements count for much and common ones for little, and
+each disagreement counts against the pair without ruling it out. Equal rows are one record, so
+copies neither make their own details look common nor are compared in pairs.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crewledger.functions.people import comparable_name, profile_fields, skill_set, sort_words
+from crewledger.functions import people
 from crewledger.operators.components import connected_components
 from crewledger.operators.frames import stack_named, where_present
-from crewledger.operators.ordered import top_per_group
-from crewledger.operators.skew import salted_join
-from crewledger.plans.entities import listed_phones
+from crewledger.operators.skew import find_hot_keys, salted_join, use_all_cores
 from crewledger.sources.tables import load_table
-from crewledger.workspace import materialize
+from crewledger.workspace import materialize, materialize_and_count, release
 
-# A clue that appears under more names than this belongs to a shared line or a commonplace profile.
-MAX_NAMES_PER_CLUE = 10
+# The log odds that the only two records with some name are one person, before any other evidence.
+PRIOR = -2.5
 
-MIN_PROFILE_SKILLS = 2
+# A typo costs this much divided by the squared length of the name: in "Al Li" it is another name.
+TYPO_COST = 120
 
-# In a shorter name, one different letter is more likely another name than a typo.
-MIN_LENGTH_FOR_TYPOS = 7
+# What equal and unequal values add. An equal hire date is a clue, weighed by its rarity.
+AGREEMENT = {"hire_date": (0.0, -1.2), "dept_id": (1.5, -1.2), "manager_id": (2.0, -0.5)}
+
+# What skills add, from none in common to all.
+SKILL_OVERLAP = (-1.2, 3.0)
+
+# What it costs if each record lists a number that the other lacks.
+PHONE_CONFLICT = -3.0
+
+# A small table is taken as part of a staff of this size, in which chance agreements are still rare.
+MIN_POPULATION = 1_000
 
 _CLUE = ["evidence", "clue"]
+_DETAILS = ("name", "phones", "skills", *AGREEMENT)
 
 
-def _clues(employees: DataFrame) -> DataFrame:
-    """Every ``clue`` of every row, with its kind of ``evidence`` and the row's id and name."""
-    named = where_present(employees, "emp_id", "full_name")
-    profile = F.when(
-        F.size("skills") >= MIN_PROFILE_SKILLS, F.md5(F.to_json(F.struct("hire_date", "skills")))
-    )
-    skills = skill_set(profile_fields("skills")["skills"])
-    profiles = where_present(named, "hire_date").withColumn("skills", skills)
-    phones = listed_phones(named, "full_name")
-    by_kind = {
-        "phone": phones.select("emp_id", "full_name", F.col("phone_digits").alias("clue")),
-        "profile": profiles.select("emp_id", "full_name", profile.alias("clue")),
+def _entries(employees: DataFrame) -> DataFrame:
+    """The distinct rows with an id and a name, each with a digest of its details as ``record``."""
+    digits = F.array_remove(F.transform(people.phone_array(), people.phone_digits), "")
+    details = {
+        "name": people.comparable_name(F.col("full_name")),
+        "phones": F.sort_array(F.array_distinct(digits)),
+        "skills": people.skill_set(people.profile_fields("skills")["skills"]),
     }
-    return where_present(materialize(stack_named(by_kind, "evidence").distinct(), "clues"), "clue")
+    record = F.unhex(F.md5(F.to_json(F.struct(*_DETAILS))))
+    return (
+        use_all_cores(where_present(employees, "emp_id", "full_name"), "emp_id")
+        .withColumns(details)
+        .select("emp_id", "full_name", *_DETAILS)
+        .distinct()
+        .withColumn("record", record)
+    )
 
 
-def _shared(clues: DataFrame) -> DataFrame:
-    """The clues that several ids have, each with its row's comparable ``name``."""
-    of_several = clues.groupBy(_CLUE).agg((F.min("emp_id") != F.max("emp_id")).alias("is_shared"))
-    shared = salted_join(clues, of_several.where("is_shared"), _CLUE, "left_semi")
-    return materialize(shared.withColumn("name", comparable_name(F.col("full_name"))), "clues")
+def _records(entries: DataFrame) -> DataFrame:
+    """Each ``record`` with its ``first_id``, ``last_id`` and the number of its ``namesakes``."""
+    records = (
+        entries.where(F.col("name") != "")
+        .groupBy("record", *_DETAILS)
+        .agg(F.min("emp_id").alias("first_id"), F.max("emp_id").alias("last_id"))
+    )
+    names = records.groupBy("name").agg(F.count("*").alias("namesakes"))
+    return salted_join(records, names, "name", hot=find_hot_keys(entries, "name"))
 
 
-def _names_of_telling_clues(clues: DataFrame) -> DataFrame:
-    """One row per clue and ``name``, with its ``first_id`` and ``last_id``, if it has few names."""
-    names = (
-        clues.where(F.col("name") != "")
-        .groupBy(*_CLUE, "name")
-        .agg(F.min("emp_id").alias("first_id"), F.max("emp_id").alias("last_id"))
+def _log_of_others(count: Column) -> Column:
+    return F.log(F.greatest(count - 1, F.lit(1)))
+
+
+def _telling_clues(records: DataFrame, population: int) -> DataFrame:
+    """The clues of several ids, with the ``weight`` of an agreement, where it outweighs the name.
+
+    A line with several holders is shared on purpose, so its weight falls twice as fast as chance.
+    """
+    by_kind = {"phone": F.explode("phones"), "profile": F.col("hire_date").cast("string")}
+    about = ("record", "name", "namesakes", "first_id", "last_id")
+    listed = {kind: records.select(*about, clue.alias("clue")) for kind, clue in by_kind.items()}
+    clues = materialize(where_present(stack_named(listed, "evidence"), "clue"), "clues")
+    discount = F.when(F.col("evidence") == "phone", 2).otherwise(1) * _log_of_others(F.count("*"))
+    weights = (
+        clues.groupBy(_CLUE)
+        .agg(
+            (F.log(F.lit(max(population, MIN_POPULATION))) - discount).alias("weight"),
+            (F.min("first_id") != F.max("last_id")).alias("of_several"),
+        )
+        .where("of_several")
     )
-    # One name beyond the limit is enough to show that a clue has too many.
-    return (
-        top_per_group(names, _CLUE, [F.asc("name")], MAX_NAMES_PER_CLUE + 1)
-        .withColumn("names", F.count("*").over(Window.partitionBy(_CLUE)))
-        .where(F.col("names") <= MAX_NAMES_PER_CLUE)
+    return salted_join(clues, weights, _CLUE).where(
+        F.col("weight") > _log_of_others(F.col("namesakes"))
     )
 
 
-def _matching_names(names: DataFrame) -> DataFrame:
-    """For each clue and name, the ``first_id`` of every group of ids that spell it alike.
+def _spelt(clues: DataFrame) -> DataFrame:
+    """A row for each ``spelling`` of a clue's name: itself, and itself less any one letter.
 
-    The spellings of a name are itself, and itself less any one letter. Names that differ by a
-    missing, wrong or swapped letter have one such spelling in common.
+    Names that differ by a missing, wrong or swapped letter have a spelling in common. Letters are
+    only left out where the clue has another name about as long.
     """
-    name, cut, length = F.col("name"), F.col("cut"), F.length("name")
+    name, cut, length = F.col("name"), F.col("cut"), F.col("length")
+    measured = clues.withColumn("length", F.length(name))
     about_as_long = Window.partitionBy(_CLUE).orderBy(length).rangeBetween(-1, 1)
-    may_be_typo = (length >= MIN_LENGTH_FOR_TYPOS) & (F.count("*").over(about_as_long) > 1)
-    spelling = F.when(cut == 0, name).otherwise(sort_words(F.overlay(name, F.lit(""), cut, 1)))
-    alike = Window.partitionBy(*_CLUE, "spelling")
+    lengths = (
+        measured.groupBy(*_CLUE, "length")
+        .count()
+        .select(*_CLUE, "length", (F.sum("count").over(about_as_long) > 1).alias("has_peer"))
+    )
+    shortened = people.sort_words(F.overlay(name, F.lit(""), cut, 1))
+    return (
+        measured.join(lengths, [*_CLUE, "length"])
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), length * F.col("has_peer").cast("int"))))
+        .withColumn("spelling", F.xxhash64(*_CLUE, F.when(cut == 0, name).otherwise(shortened)))
+    )
+
+
+def _candidates(clues: DataFrame) -> DataFrame:
+    """Each ``record`` and ``other``, or itself under other ids, with the best clue of each kind."""
+    spelt = materialize(_spelt(clues).select("spelling", "record", "evidence", "weight"), "spelt")
+    others = spelt.select("spelling", F.col("record").alias("other"))
+    pairs = spelt.join(others, "spelling").where("record < other").drop("spelling")
+    copies = clues.where("first_id != last_id").withColumn("other", F.col("record"))
     return (
-        names.withColumn("last_cut", F.when(may_be_typo, length).otherwise(0))
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), "last_cut")))
-        .withColumn("spelling", F.xxhash64(spelling))
-        .withColumns(
-            {"first_id": F.min("first_id").over(alike), "last_id": F.max("last_id").over(alike)}
+        pairs.unionByName(copies.select(pairs.columns))
+        .groupBy("record", "other", "evidence")
+        .agg(F.max("weight").alias("weight"))
+        .groupBy("record", "other")
+        .agg(F.sum("weight").alias("weight"), F.collect_list("evidence").alias("evidence"))
+    )
+
+
+def _shorter(one: Column, other: Column) -> Column:
+    return F.least(F.size(one), F.size(other))
+
+
+def _score(one: Column, other: Column) -> Column:
+    """The log odds that two records are one person, without the weight of their clues."""
+    same_name = one["name"] == other["name"]
+    namesakes = one["namesakes"] + F.when(same_name, 0).otherwise(other["namesakes"])
+    letters = F.greatest(F.length(one["name"]), F.length(other["name"]))
+    phones, skills = ((one[name], other[name]) for name in ("phones", "skills"))
+    each_has_own_phone = F.size(F.array_intersect(*phones)) < _shorter(*phones)
+    overlap = F.try_divide(F.size(F.array_intersect(*skills)), F.size(F.array_union(*skills)))
+    none_shared, all_shared = SKILL_OVERLAP
+    terms = [
+        F.when(~same_name, -TYPO_COST / F.pow(letters, 2)),
+        F.when(each_has_own_phone, PHONE_CONFLICT),
+        F.when(_shorter(*skills) > 0, none_shared + (all_shared - none_shared) * overlap),
+        *(
+            F.when(one[name] == other[name], equal).when(one[name] != other[name], unequal)
+            for name, (equal, unequal) in AGREEMENT.items()
+        ),
+    ]
+    return PRIOR - _log_of_others(namesakes) + sum(F.coalesce(term, F.lit(0.0)) for term in terms)
+
+
+def _matches(records: DataFrame, clues: DataFrame) -> DataFrame:
+    """Each matched ``record``, with the ``evidence`` and an ``anchor`` id for the whole match."""
+    details = records.select("record", F.struct(*_DETAILS, "namesakes", "first_id"))
+    return (
+        _candidates(clues)
+        .join(details.toDF("record", "one"), "record")
+        .join(details.toDF("other", "two"), "other")
+        .where(F.col("weight") + _score(F.col("one"), F.col("two")) > 0)
+        .select(
+            F.explode(F.array("record", "other")).alias("record"),
+            F.least("one.first_id", "two.first_id").alias("anchor"),
+            "evidence",
         )
-        .where(F.col("first_id") != F.col("last_id"))
-        .select(*_CLUE, "name", "first_id")
-        .distinct()
     )
 
 
@@ -102,21 +184,24 @@ def duplicate_people(employees: DataFrame) -> DataFrame:
     ``person_id`` is the smallest id that is connected to it by matches, ``full_name`` is a name
     under which it matched, and ``evidence`` lists the kinds of clue by which it did.
     """
-    clues = _shared(_clues(employees))
-    matches = salted_join(clues, _matching_names(_names_of_telling_clues(clues)), [*_CLUE, "name"])
-    matches = matches.select("emp_id", "first_id", "full_name", "evidence").distinct()
-    matches = materialize(matches, "matches")
-    people = connected_components(matches, "emp_id", "first_id").toDF("emp_id", "person_id")
+    entries = materialize(_entries(employees), "entries")
+    records, population = materialize_and_count(_records(entries), "records")
+    clues = materialize(_telling_clues(records, population), "clues")
+    named = entries.select("record", "emp_id", "full_name")
+    matched = materialize(salted_join(named, _matches(records, clues), "record"), "matches")
+    release(entries, records, clues)
+
+    others = connected_components(matched, "emp_id", "anchor").toDF("emp_id", "person_id")
+    firsts = others.select("person_id").distinct().withColumn("emp_id", F.col("person_id"))
     return (
-        matches.groupBy("emp_id")
+        matched.withColumn("evidence", F.explode("evidence"))
+        .groupBy("emp_id")
         .agg(
             F.min("full_name").alias("full_name"),
             F.sort_array(F.collect_set("evidence")).alias("evidence"),
         )
-        .join(people, "emp_id", "left")
-        .select(
-            F.coalesce("person_id", "emp_id").alias("person_id"), "emp_id", "full_name", "evidence"
-        )
+        .join(others.unionByName(firsts), "emp_id")
+        .select("person_id", "emp_id", "full_name", "evidence")
     )
 
 

@@ -1,11 +1,12 @@
 """People entered twice. All names and phone numbers are made up for the tests."""
 
+import json
 import random
 import string
 from datetime import date
 
 from crewledger.plans.duplicates import duplicate_people
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, rows_of, table
 
 SWITCHBOARD = "555 0100"
 
@@ -64,3 +65,40 @@ def test_planted_copies_are_found_among_namesakes_and_shared_desks(spark):
             expected += [(emp_id, emp_id), (emp_id, copy_id)]
     found = duplicate_people(table(spark, "employees", staff))
     assert_same_rows(found.select("person_id", "emp_id"), expected)
+
+
+def groups_among(spark, staff: list[tuple]) -> set[tuple]:
+    return {row[:2] for row in rows_of(duplicate_people(table(spark, "employees", staff)))}
+
+
+def test_evidence_for_and_against_is_weighed(spark):
+    def skills(*names: str) -> str:
+        return json.dumps({"skills": names})
+
+    hired, long_ago = date(2020, 1, 1), date(1987, 1, 1)
+    namesakes_at_one_desk = [
+        (1, "John Smith", "555-0001|555-0050", skills("sql"), 1, None, hired),
+        (2, "John Smith", "555-0002|555-0050", skills("welding"), 2, None, long_ago),
+        (3, "Maria Lopez", "555-0051", skills("sql"), 1, None, date(2001, 1, 1)),
+        (4, "Mario Lopez", "555-0051", skills("welding"), 2, None, date(2011, 1, 1)),
+    ]
+    new_phone_and_skill = [
+        (5, "Ysolde Quarrington", "555-0005", skills("a", "b"), 3, 77, hired),
+        (6, "Ysolde Quarrington", "555-0006", skills("a", "b", "c"), 3, 77, hired),
+    ]
+    rehired = [
+        (7, "Tibor Vashtenko", "555-0007", skills("sql"), 1, 77, long_ago),
+        (8, "Vashtenko, Tibor", "555 0007", skills("welding"), 2, 78, hired),
+    ]
+    on_a_crowded_line = [
+        (emp_id, name, "555-0052", skills("x"), 4, None, date(2015, 1, 1))
+        for emp_id, name in enumerate(["Li Na", "Li Na", *(c * 9 for c in "abcdefghij")], start=9)
+    ]
+    staff = [*namesakes_at_one_desk, *new_phone_and_skill, *rehired, *on_a_crowded_line]
+    assert groups_among(spark, staff) == {(5, 5), (5, 6), (7, 7), (7, 8), (9, 9), (9, 10)}
+
+
+def test_thousands_of_copies_are_one_person_and_two_rows_of_one_id_are_no_duplicate(spark):
+    staff = [(emp_id, "Copy Cat", "555-0001") for emp_id in range(3_000)]
+    staff += [(-1, "Only Once", "555-0002"), (-1, "Only Once", "555-0002|555-0003")]
+    assert groups_among(spark, staff) == {(0, emp_id) for emp_id in range(3_000)}

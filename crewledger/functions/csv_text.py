@@ -43,6 +43,15 @@ def split_records(text: Column, quoting: Column) -> Column:
     )
 
 
+def ends_inside_quotes(line: Column, quoting: Column) -> Column:
+    """Whether a record that starts with ``line`` goes on in the next line."""
+
+    def is_open(inside: str) -> Column:
+        return ~line.rlike(rf'^(?:[^"]++|(?<![^,])"{inside}"|(?<=[^,])")*+\z')
+
+    return line.contains('"') & _by_style(quoting, is_open)
+
+
 def _unquote(cell: Column, quoting: Column) -> Column:
     inside = F.substr(cell, F.lit(2), F.length(cell) - 2)
     return (

@@ -130,9 +130,9 @@ def lookup_join(
 def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:
     """Spread the rows of a small input evenly by ``key``, ahead of heavy work on each of them.
 
-    A small input, such as a stream's batch, has at most one task per core, and the fullest of them
-    holds up all the others. A larger one evens out by itself and is not shuffled.
+    A small input has at most one task per core, and the fullest of them holds up all the others. A
+    larger one evens out by itself and is not shuffled, and neither is a stream, of unknown size.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = rows.isStreaming or reads_less_than(rows, cores * _SCAN_TASK_BYTES)
+    is_small = not rows.isStreaming and reads_less_than(rows, cores * _SCAN_TASK_BYTES)
     return rows.repartition(cores, *key) if is_small else rows

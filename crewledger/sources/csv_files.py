@@ -1,11 +1,13 @@
 """Spark's own CSV reader, for files that all have the same header and quoting style."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crewledger.functions.csv_text import BACKSLASH, ESCAPE_CHARACTERS
+from crewledger.operators.skew import salted_join
 from crewledger.sources.guard import loading
+from crewledger.workspace import materialize
 
 
 def csv_options(quoting: str) -> dict[str, str | bool]:
@@ -51,10 +53,13 @@ def read_csv(
 def with_file_places(records: DataFrame) -> DataFrame:
     """Add ``file_name`` and ``record_no``, from 1 in each file, to a ``multi_line`` CSV scan.
 
-    Such a scan reads each file in order in one task, so numbering it needs no larger task.
+    Such a scan reads each file in order in one task, so a file's records get consecutive serial
+    numbers and need not be sorted.
     """
-    located = records.withColumns(
-        {"file_name": F.col("_metadata.file_name"), "record_no": F.monotonically_increasing_id()}
+    serial = F.col("record_no")
+    named = records.withColumn("file_name", F.col("_metadata.file_name"))
+    located = materialize(named.withColumn("record_no", F.monotonically_increasing_id()), "records")
+    firsts = located.groupBy("file_name").agg(F.min(serial).alias("_first"))
+    return salted_join(located, firsts, "file_name").select(
+        *records.columns, "file_name", (serial - F.col("_first") + 1).alias("record_no")
     )
-    in_file = Window.partitionBy("file_name").orderBy("record_no")
-    return located.withColumn("record_no", F.row_number().over(in_file).cast("bigint"))

@@ -14,6 +14,7 @@ below a folder named ``quoting=doubled`` or ``quoting=backslash`` has that style
 
 import functools
 import operator
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +24,14 @@ from crewledger import settings
 from crewledger.functions import csv_text
 from crewledger.functions.basic import ahead_of_filters
 from crewledger.functions.cell_types import parse_cell
+from crewledger.operators.frames import union_all
 from crewledger.operators.skew import use_all_cores
 from crewledger.sources.archive import is_archive_path, load_archived
 from crewledger.sources.guard import loading
-from crewledger.sources.large_files import records_from_lines
+from crewledger.sources.large_files import numbered_lines, records_from_lines, unnumbered_records
 
 FILE_COLUMNS = ("file_id", "folder", "file_name", "quoting")
+FILES_PER_BATCH = 10_000
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -92,7 +95,10 @@ def read_files(spark: SparkSession, path: str, quoting: str = csv_text.BACKSLASH
 
 
 def watch_files(
-    spark: SparkSession, path: str, quoting: str = csv_text.BACKSLASH, files_per_batch: int = 10_000
+    spark: SparkSession,
+    path: str,
+    quoting: str = csv_text.BACKSLASH,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The whole files that arrive below ``path``, as a stream. Each must fit into one task."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
@@ -100,20 +106,29 @@ def watch_files(
         return _as_files(reader.text(path, wholetext=True, recursiveFileLookup=True), quoting)
 
 
-def read_records(spark: SparkSession, path: str, quoting: str = csv_text.BACKSLASH) -> DataFrame:
+def read_records(
+    spark: SparkSession,
+    path: str,
+    quoting: str = csv_text.BACKSLASH,
+    for_columns: Sequence[str] = (),
+) -> DataFrame:
     """The records of the files at ``path``, whatever their size.
 
     A small file is cut in one piece. A large one is read in blocks by many tasks. The size filter
-    is applied to the file listing, so that no file is read both ways.
+    is applied to the file listing, so that no file is read both ways. A caller who needs no more of
+    ``record_no`` than whether it is 0 names the columns sought, which spares large files a shuffle.
     """
     if is_archive_path(path):
         return file_records(load_archived(spark, path))
     is_large = F.col("_metadata.file_size") > settings.WHOLE_FILE_BYTES.value(spark)
-    records = file_records(_as_files(_scan(spark, path, wholetext=True).where(~is_large), quoting))
-    lines = _scan(spark, path, lineSep="\n").where(is_large)
-    if lines.isEmpty():
-        return records
-    return records.unionByName(records_from_lines(lines, _file_details(quoting)))
+    small, large = _scan(spark, path, wholetext=True), _scan(spark, path, lineSep="\n")
+    small, large = small.where(~is_large), large.where(is_large)
+    if large.isEmpty():
+        return file_records(_as_files(small, quoting))
+    parts = [] if small.isEmpty() else [file_records(_as_files(small, quoting))]
+    lines, details = numbered_lines(large), _file_details(quoting)
+    unnumbered = for_columns and unnumbered_records(lines, details, for_columns)
+    return union_all([*parts, *(unnumbered or [records_from_lines(lines, details)])])
 
 
 def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
@@ -151,4 +166,5 @@ def read_extract(
     spark: SparkSession, path: str, schema: StructType, quoting: str = csv_text.BACKSLASH
 ) -> DataFrame:
     """Load a CSV file or folder as a table of ``schema``, matching columns by header name."""
-    return parse_records(read_records(spark, path, quoting), schema).select(*schema.names)
+    records = read_records(spark, path, quoting, schema.names)
+    return parse_records(records, schema).select(*schema.names)

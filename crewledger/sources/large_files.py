@@ -1,14 +1,24 @@
 """Reading one very large CSV file with many tasks, although its cells may hold line breaks.
 
-The file is taken in chunks of whole lines. A chunk from the middle does not show whether it starts
-inside a quoted cell, so it is cut under both assumptions. Chaining the outcomes, one small row per
-chunk, then shows which assumption holds and how many records came before.
+In most files every line is a record. One scan shows which files are like that, and their lines are
+then parsed where they lie.
+
+Any other file is taken in chunks of whole lines. A chunk from the middle does not show whether it
+starts inside a quoted cell, so it is cut under both assumptions. Chaining the outcomes, one small
+row per chunk, then shows which assumption holds and how many records came before.
 """
 
+import functools
+import operator
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions import csv_text
+from crewledger.operators.skew import lookup_join
+from crewledger.workspace import materialize_and_measure
 
 # A chunk has up to 2**13 lines.
 _CHUNK_BITS = 13
@@ -20,17 +30,21 @@ def _joined_in_order(order: list[str], text: str, separator: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))[text], separator)
 
 
-def _chunks(lines: DataFrame) -> DataFrame:
-    """The ``text`` of each chunk, which ends with a line feed.
+def numbered_lines(scan: DataFrame) -> DataFrame:
+    """The ``value`` of each line of a text scan, with its ``file_name``, ``block`` and ``line_no``.
 
-    A task that is run again reads the same lines in the same order, so it makes the same chunks.
+    A task that is run again reads the same lines in the same order, so it numbers them the same.
     """
-    numbered = lines.select(
+    return scan.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_no"),
         "value",
     )
+
+
+def _chunks(numbered: DataFrame) -> DataFrame:
+    """The ``text`` of each chunk, which ends with a line feed."""
     return (
         numbered.withColumn("chunk_no", F.shiftright("line_no", _CHUNK_BITS))
         .groupBy(_CHUNK)
@@ -88,7 +102,7 @@ def _chain(outcomes: DataFrame) -> DataFrame:
 
 
 def records_from_lines(lines: DataFrame, details: dict[str, Column]) -> DataFrame:
-    """Turn a text scan, split at line feeds, into numbered CSV records.
+    """Turn ``numbered_lines``, split at line feeds, into numbered CSV records.
 
     ``details`` describe a file by its ``file_name`` and include its ``quoting``. The text is
     shuffled once, as chunks. Only the records that span two chunks are shuffled again.
@@ -112,3 +126,57 @@ def records_from_lines(lines: DataFrame, details: dict[str, Column]) -> DataFram
     mended = _joined_in_order(["block", "chunk_no"], "record", "").alias("record")
     whole = cut(placed).where(~is_part).select(*place, "record")
     return whole.unionByName(parts.groupBy(place).agg(mended))
+
+
+def _names_a_column(line: Column, columns: Sequence[str]) -> Column:
+    mentions = functools.reduce(operator.or_, map(line.contains, columns))
+    return mentions & line.rlike(f'(^|,)"?({"|".join(map(re.escape, columns))})"?(,|$)')
+
+
+def unnumbered_records(
+    lines: DataFrame, details: dict[str, Column], columns: Sequence[str]
+) -> list[DataFrame]:
+    """Like ``records_from_lines``, but ``record_no`` only tells a header, 0, from the rest.
+
+    A file's text is not shuffled if no cell spans lines, and its header is the only line that names
+    any of the ``columns``, so that it can be recognised without counting.
+    """
+    value, record, is_header = F.col("value"), F.col("record"), F.col("is_header")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    filled = (
+        lines.withColumn("record", line)
+        .where(~value.isin("", "\r"))
+        .withColumn("is_header", _names_a_column(record, columns))
+    )
+    first_is_header = F.min(F.when(is_header, F.col("line_no"))) == F.min("line_no")
+    is_plain = (
+        ~F.bool_or("spans_lines") & (F.sum("headers") == 1) & F.min_by("opens_with_header", "block")
+    )
+    survey = (
+        filled.groupBy("file_name", "block")
+        .agg(
+            F.bool_or(csv_text.ends_inside_quotes(record, details["quoting"])).alias("spans_lines"),
+            F.count_if(is_header).alias("headers"),
+            first_is_header.eqNullSafe(True).alias("opens_with_header"),
+        )
+        .groupBy("file_name")
+        .agg(is_plain.alias("is_plain"))
+    )
+    survey, found = materialize_and_measure(
+        survey, "files", plain=F.count_if("is_plain"), other=F.count_if(~F.col("is_plain"))
+    )
+    parts = []
+    if found["other"]:
+        others = lookup_join(lines, survey.where("not is_plain"), found["other"], "file_name")
+        parts.append(records_from_lines(others, details))
+    if found["plain"]:
+        headers = (
+            filled.where(is_header)
+            .join(survey.where("is_plain"), "file_name")
+            .withColumns(details)
+            .withColumn("header", csv_text.header_names(record, F.col("quoting")))
+            .select("file_name", *details, "header")
+        )
+        rows = filled.select("file_name", (~is_header).cast("bigint").alias("record_no"), record)
+        parts.append(lookup_join(rows, headers, found["plain"], "file_name"))
+    return parts

@@ -1,6 +1,7 @@
 """Extracts whose files differ in header and quoting. Garbled cells are made up for the tests."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql.types import StructType
@@ -73,6 +74,25 @@ def test_large_files_are_read_in_chunks_with_the_same_result(spark, tmp_path, co
         assert_same_rows(found.drop("file_name"), numbered(records))
 
 
+def test_large_files_of_single_lines_are_read_without_shuffling_their_text(spark, tmp_path):
+    records = [
+        tuple(cell and cell.replace("\n", "n") for cell in cells) for cells in garbled_records(900)
+    ]
+    for file_id, (quoting, end) in enumerate(STYLES):
+        text = end + csv_file([TEXTS.names, *records], quoting, end)
+        write_file(tmp_path / f"quoting={quoting}" / f"{file_id}.csv", text)
+    in_blocks = {settings.WHOLE_FILE_BYTES.key: 1, "spark.sql.files.maxPartitionBytes": 4_000}
+    with configured(spark, in_blocks):
+        found = read_extract(spark, str(tmp_path), TEXTS)
+        assert not re.search(r"\bExchange", plan_of(found))
+        assert_same_rows(found, records * len(STYLES))
+
+        write_file(tmp_path / "spanning.csv", 'c,a\n"one\ntwo",3\n')
+        write_file(tmp_path / "glued.csv", "a,b\n1,2\na,b\n")
+        unusual = [("3", None, "one\ntwo"), ("1", "2", None), ("a", "b", None)]
+        assert_same_rows(read_extract(spark, str(tmp_path), TEXTS), records * len(STYLES) + unusual)
+
+
 def test_a_cell_of_a_megabyte_is_read_whole(spark):
     records = [('say "so",\\\n' * 100_000, "b", "c")]
     found = parse_records(file_records(archive_of(spark, records)), TEXTS)

@@ -6,9 +6,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from crewledger.catalog import named_queries, purpose
-from crewledger.errors import CrewledgerError
+from crewledger.errors import CrewledgerError, SettingError
 from crewledger.functions.csv_text import BACKSLASH, ESCAPE_CHARACTERS
 from crewledger.jobs import extract_jobs
 from crewledger.plans.adhoc import adhoc_sql_over_tables
@@ -64,9 +65,15 @@ def _run_sql(options: argparse.Namespace) -> None:
 
 def _run_extract_job(options: argparse.Namespace) -> None:
     job, inputs, outputs = _EXTRACT_JOBS[options.command]
-    paths = {name: getattr(options, name) for name in (*inputs, *outputs)}
-    csv_format = extract_jobs.CsvFormat(options.quoting, options.infer_types, options.multi_line)
-    print(job(_session(options), **paths, csv_format=csv_format))
+    spark = _session(options)
+    arguments = {name: getattr(options, name) for name in (*inputs, *outputs)}
+    if getattr(options, "profile_schema", None):
+        arguments["profile_schema"] = StructType.fromDDL(options.profile_schema)
+    columns = {table: StructType.fromDDL(ddl) for table, ddl in options.columns}
+    if unknown := columns.keys() - set(inputs):
+        raise SettingError(f"--columns names no input of this job: {', '.join(sorted(unknown))}")
+    reading = (options.quoting, options.infer_types, options.multi_line, columns)
+    print(job(spark, **arguments, csv_format=extract_jobs.CsvFormat(*reading)))
 
 
 def _session_options() -> argparse.ArgumentParser:
@@ -106,6 +113,14 @@ def _csv_options() -> argparse.ArgumentParser:
     parser.add_argument(
         "--multi-line", action="store_true", help="with --infer-types: cells may hold line breaks"
     )
+    parser.add_argument(
+        "--columns",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="TABLE=DDL",
+        help="the columns and types to read of a table, in place of the usual; may be repeated",
+    )
     return parser
 
 
@@ -130,6 +145,8 @@ def _parser() -> argparse.ArgumentParser:
         for output in outputs:
             flag = f"--{output.replace('_', '-')}"
             added.add_argument(flag, required=True, metavar="PATH", help="folder to replace")
+        if job is extract_jobs.run_typed_profiles:
+            added.add_argument("--profile-schema", metavar="DDL", help="the fields of a profile")
     return parser
 
 

@@ -1,28 +1,27 @@
 """The three end-to-end jobs from CSV extracts to a report.
 
 Each input is a CSV file or a folder of them, on a file system or in the archive. All three jobs
-open their inputs before anything is written, so a missing input stops the job with a ``LoadError``
-and leaves earlier outputs alone. The tables stay available to SQL afterwards. Each extract is read
-in full only once, for its count and its results together.
+first read every input to its end, once, into the shared folder. An input that is missing, damaged,
+without a file or of another table stops the job with a ``LoadError`` before any output is touched.
+The tables stay available to SQL afterwards.
 """
 
-import contextlib
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crewledger import schemas
 from crewledger.errors import LoadError
-from crewledger.functions.basic import sum_or_zero
 from crewledger.functions.csv_text import BACKSLASH
 from crewledger.jobs.publishing import write_effort_csv
 from crewledger.operators.frames import literal_rows, stack_named
-from crewledger.plans.effort import TOP_PROJECTS, booking_totals, busiest_first, name_totals
+from crewledger.plans.effort import TOP_PROJECTS, busiest_first, hours_per_project
 from crewledger.plans.profiles import (
     with_parsed_profile,
     with_phone_array,
@@ -31,9 +30,10 @@ from crewledger.plans.profiles import (
 from crewledger.sinks.outputs import Output, checked, refuse_overlaps, write_parquet
 from crewledger.sources.archive import archive_path
 from crewledger.sources.csv_files import read_csv
-from crewledger.sources.extracts import read_extract
+from crewledger.sources.extracts import parse_records, read_records
+from crewledger.sources.guard import loading
 from crewledger.sources.tables import register_views
-from crewledger.workspace import scratch_folder
+from crewledger.workspace import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -42,7 +42,7 @@ REQUIRED_COLUMNS = {
     "projects": ("proj_id", "proj_name"),
     "assignments": ("proj_id", "hours_per_week"),
     "employees": ("emp_id", "full_name", "phone_numbers", "profilejson"),
-    "departments": (),
+    "departments": ("dept_id",),
 }
 
 
@@ -50,26 +50,48 @@ REQUIRED_COLUMNS = {
 class CsvFormat:
     """How to read the extracts.
 
-    By default, columns are found by each file's own header and typed as in ``schemas.EXTRACTS``.
-    With ``infer_types``, Spark's CSV reader takes whatever columns there are and infers their
-    types. All files of a folder must then be alike, and line breaks in cells need ``multi_line``.
+    By default, columns are found by each file's own header and typed as in ``schemas.EXTRACTS``, or
+    as in ``columns`` for the tables named there. With ``infer_types``, Spark's CSV reader takes
+    whatever columns there are and infers their types. All files of a folder must then be alike, and
+    line breaks in cells need ``multi_line``.
     """
 
     quoting: str = BACKSLASH
     infer_types: bool = False
     multi_line: bool = False
+    columns: Mapping[str, StructType] = field(default_factory=dict)
 
     def load(self, spark: SparkSession, name: str, path: str) -> DataFrame:
-        """Open the extract of table ``name`` at ``path``, a file or a folder."""
-        if not self.infer_types:
-            return read_extract(spark, path, schemas.EXTRACTS[name], self.quoting)
+        """Read and store the whole extract of table ``name`` at ``path``, a file or a folder."""
+        with loading(path):
+            read = self._load_inferred if self.infer_types else self._load_declared
+            return read(spark, name, path)
+
+    def _load_inferred(self, spark: SparkSession, name: str, path: str) -> DataFrame:
         table = read_csv(spark, path, quoting=self.quoting, multi_line=self.multi_line)
-        found = {column.lower() for column in table.columns}
-        if lacking := [column for column in REQUIRED_COLUMNS[name] if column not in found]:
-            raise LoadError(path, f"it lacks the columns {', '.join(lacking)}")
+        _require_columns(table.schema, name, path)
+        return materialize(table, name)
+
+    def _load_declared(self, spark: SparkSession, name: str, path: str) -> DataFrame:
+        """Single files may lack any column, but one must show that this is the right table."""
+        schema, required = self.columns.get(name, schemas.EXTRACTS[name]), REQUIRED_COLUMNS[name]
+        _require_columns(schema, name, path)
+        fits, seen = F.arrays_overlap("header", F.lit(list(required))), Observation()
+        records = read_records(spark, path, self.quoting, schema.names).observe(
+            seen, F.count_if((F.col("record_no") == 0) & fits).alias("fitting_files")
+        )
+        table = materialize(parse_records(records, schema).select(*schema.names), name)
+        if not seen.get["fitting_files"]:
+            raise LoadError(path, f"no file has any of the columns {', '.join(required)}")
         return table
 
 
+def _require_columns(schema: StructType, name: str, path: str) -> None:
+    found = {column.lower() for column in schema.names}
+    if lacking := [column for column in REQUIRED_COLUMNS[name] if column not in found]:
+        raise LoadError(path, f"it lacks the columns {', '.join(lacking)}")
+
+
 @dataclass
 class JobReport:
     """What a job counted, the first rows of its results and the outputs it wrote and checked."""
@@ -103,32 +125,19 @@ class JobReport:
 def load_extracts(
     spark: SparkSession, paths: Mapping[str, str], csv_format: CsvFormat = CsvFormat()
 ) -> dict[str, DataFrame]:
-    """Open the extract of each named table, then make them all available to SQL."""
-    tables = {name: csv_format.load(spark, name, path) for name, path in paths.items()}
+    """Load the extracts of the named tables side by side, then make them available to SQL."""
+    with ThreadPoolExecutor(max_workers=len(schemas.CORE_TABLES)) as pool:
+        loads = {
+            name: pool.submit(inheritable_thread_target(spark)(csv_format.load), spark, name, path)
+            for name, path in paths.items()
+        }
+    tables = {name: load.result() for name, load in loads.items()}
     register_views(tables)
     return tables
 
 
-class _Effort(NamedTuple):
-    rows: DataFrame
-    project_count: int
-    assignment_count: int
-
-
-@contextlib.contextmanager
-def _measured_effort(tables: Mapping[str, DataFrame]) -> Iterator[_Effort]:
-    """The effort report and the sizes of its two extracts, for one reading of each.
-
-    What is cached inside the block has about one row per project.
-    """
-    projects = tables["projects"].select("proj_id", "proj_name").persist()
-    totals = booking_totals(tables["assignments"]).persist()
-    try:
-        assignment_count = totals.agg(sum_or_zero("assignment_count")).first()[0]
-        yield _Effort(name_totals(projects, totals), projects.count(), assignment_count)
-    finally:
-        projects.unpersist()
-        totals.unpersist()
+def _effort(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return hours_per_project(tables["projects"], tables["assignments"])
 
 
 def run_typed_profiles(
@@ -145,17 +154,16 @@ def run_typed_profiles(
 ) -> JobReport:
     """The main job: hours per project as one CSV file, and parsed profiles as Parquet."""
     paths = dict(zip(schemas.CORE_TABLES, (projects, assignments, employees, departments)))
-    tables = load_extracts(spark, paths, csv_format)
     refuse_overlaps(spark, paths.values(), [effort_output, employees_output])
+    tables = load_extracts(spark, paths, csv_format)
     parsed = with_parsed_profile(tables["employees"], profile_schema)
 
     report = JobReport()
-    with _measured_effort(tables) as effort:
-        written = write_effort_csv(effort.rows, effort_output, files=1)
+    written = write_effort_csv(_effort(tables), effort_output, files=1)
     report.add_top_projects(report.add_output("project_effort", written))
     parsed = report.add_output("employees_parsed", write_parquet(parsed, employees_output))
     report.counts["employee_count"] = report.outputs["employees_parsed"].row_count
-    report.counts["assignment_count"] = effort.assignment_count
+    report.counts["assignment_count"] = tables["assignments"].count()
     phones = with_phone_array(parsed).select("emp_id", "full_name", "phone_array")
     report.add_preview("phones", phones, 5)
     report.add_preview("raw_profile", parsed.select("profilejson"), 1)
@@ -177,17 +185,16 @@ def run_path_profiles(
 ) -> JobReport:
     """The folder job: hours per project as CSV files, and phones and experience text as Parquet."""
     paths = dict(zip(schemas.CORE_TABLES, (projects, assignments, employees, departments)))
-    tables = load_extracts(spark, paths, csv_format)
     refuse_overlaps(spark, paths.values(), [effort_output, employees_output])
+    tables = load_extracts(spark, paths, csv_format)
     enriched = with_phones_and_experience(tables["employees"])
 
     report = JobReport()
-    with _measured_effort(tables) as effort:
-        written = write_effort_csv(effort.rows, effort_output)
+    written = write_effort_csv(_effort(tables), effort_output)
     report.add_top_projects(report.add_output("project_effort", written))
     enriched = report.add_output("employees", write_parquet(enriched, employees_output))
     report.counts["employee_count"] = report.outputs["employees"].row_count
-    report.counts["project_count"] = effort.project_count
+    report.counts["project_count"] = tables["projects"].count()
     shown = enriched.select("emp_id", "full_name", "phone_array", "experience_years")
     report.add_preview("employees", shown, 10)
     logger.info("%s", report)
@@ -209,9 +216,8 @@ def run_report_only(
 
     report = JobReport()
     report.counts["employee_count"] = staff.count()
-    with _measured_effort(tables) as effort:
-        report.counts["assignment_count"] = effort.assignment_count
-        report.add_top_projects(effort.rows)
+    report.counts["assignment_count"] = tables["assignments"].count()
+    report.add_top_projects(_effort(tables))
     report.add_preview("phones", with_phone_array(staff).select("emp_id", "phone_array"), 5)
     profiles = with_parsed_profile(staff).select("emp_id", "full_name", *schemas.PROFILE.names)
     report.add_preview("profiles", profiles, 5)

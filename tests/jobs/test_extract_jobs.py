@@ -1,5 +1,8 @@
 """The three end-to-end jobs over extracts whose results are known."""
 
+import gzip
+import pathlib
+
 import pytest
 from pyspark.sql.types import StructType
 
@@ -88,6 +91,23 @@ def test_a_missing_input_stops_the_job_before_any_output(spark, tmp_path, output
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("fault", ["cut off", "no file", "other header"])
+@pytest.mark.parametrize("name", ["projects", "assignments", "employees", "departments"])
+def test_a_bad_delivery_leaves_the_earlier_outputs_alone(spark, tmp_path, outputs, name, fault):
+    earlier = [write_file(pathlib.Path(path, "report"), "good") for path in outputs.values()]
+    files, delivery = write_extracts(tmp_path), tmp_path / "delivery"
+    delivery.mkdir()
+    if fault == "cut off":
+        packed = gzip.compress(pathlib.Path(files[name]).read_bytes())
+        (delivery / "export.csv.gz").write_bytes(packed[:-10])
+    if fault == "other header":
+        write_file(delivery / "export.csv", "invoice,amount\n1,2\n")
+    with pytest.raises(LoadError) as raised:
+        run_typed_profiles(spark, **files | {name: str(delivery)}, **outputs)
+    assert raised.value.path == str(delivery)
+    assert sorted(map(str, tmp_path.glob("out/*/*"))) == earlier
+
+
 def test_an_inferred_input_without_the_needed_columns_is_refused(spark, tmp_path, outputs):
     files = write_extracts(tmp_path)
     files["projects"] = files["departments"]

@@ -4,7 +4,7 @@ import pytest
 
 from crewledger.cli import main
 from tests.small_extracts import write_extracts
-from tests.support import write_tables
+from tests.support import write_file, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -42,6 +42,26 @@ def test_extract_job_prints_its_report(tmp_path, capsys):
     assert file.read_text().split()[1:] == ["1,Apollo,30", "4,Dune,5", "5,Echo,5", "2,Borealis,"]
 
 
+def test_further_columns_and_profile_fields_can_be_declared(spark, tmp_path):
+    inputs = write_extracts(tmp_path)
+    staff = "emp_id,badge,profilejson\n1,07,{'remote': true}\n"
+    inputs["employees"] = write_file(tmp_path / "staff.csv", staff)
+    columns = "emp_id int, full_name string, phone_numbers string, profilejson string, badge string"
+    outputs = flags(effort_output=tmp_path / "effort", employees_output=tmp_path / "staff")
+    declared = flags(columns=f"employees={columns}", profile_schema="remote boolean")
+    assert main(["typed-profiles", *flags(**inputs), *outputs, *declared]) == 0
+    (row,) = spark.read.parquet(str(tmp_path / "staff")).collect()
+    assert (row.badge, row.remote) == ("07", True)
+
+
+def test_a_damaged_input_gives_status_1(tmp_path, capsys):
+    inputs = write_extracts(tmp_path)
+    inputs["departments"] = write_file(tmp_path / "departments.csv.gz", "not compressed")
+    outputs = flags(effort_output=tmp_path / "effort", employees_output=tmp_path / "staff")
+    assert main(["path-profiles", *flags(**inputs), *outputs]) == 1
+    assert f"cannot load {inputs['departments']}" in capsys.readouterr().err
+
+
 def test_a_failed_load_names_the_path_and_gives_status_1(tmp_path, capsys):
     nowhere = tmp_path / "nowhere"
     assert main(["report", *flags(projects=nowhere, assignments=nowhere, employees=nowhere)]) == 1

@@ -15,19 +15,27 @@ from crewledger.workspace import scratch_folder
 def store_by_month(assignments: DataFrame, path: str) -> Output:
     """Replace ``path`` with all rows, under the UTC month of ``assigned_at``, which may be null.
 
-    Each task writes its own rows. Without a shuffle, a crowded month cannot pile up in one task.
+    Rebalancing gives each month a few full files, and splits a crowded one among several tasks.
     """
     rows = assignments.withColumn("month_start", month_start("assigned_at"))
-    return write_parquet(rows, path, partition_by=["month_start"])
+    return write_parquet(rows.hint("rebalance", "month_start"), path, partition_by=["month_start"])
 
 
-def reload_month(assignments: DataFrame, path: str, month: datetime.date) -> Output:
-    """Replace one month of the table at ``path``, leaving the other months' files untouched."""
+def reload_month(assignments: DataFrame, path: str, month: datetime.date) -> None:
+    """Replace one month of the table at ``path``, leaving the other months' files untouched.
+
+    Spark writes the new files aside and swaps them in at the end, so a failed reload loses nothing.
+    """
     first_day = month.replace(day=1)
     begin, end = utc_midnight(F.lit(first_day)), utc_midnight(F.add_months(F.lit(first_day), 1))
     # A plain range lets the scan skip the row groups of other months.
     rows = assignments.where((F.col("assigned_at") >= begin) & (F.col("assigned_at") < end))
-    return write_parquet(rows, f"{path}/month_start={first_day.isoformat()}")
+    if rows.isEmpty():
+        # Spark swaps only the months for which it has new rows.
+        write_parquet(rows.limit(0), f"{path}/month_start={first_day.isoformat()}")
+        return
+    writer = rows.withColumn("month_start", F.lit(first_day)).write.partitionBy("month_start")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
 
 def assignments_monthly_parquet(spark: SparkSession, data_dir: str) -> DataFrame:

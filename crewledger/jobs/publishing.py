@@ -21,7 +21,7 @@ def write_effort_csv(effort: DataFrame, path: str, files: int | None = None) ->
     return write_csv(sorted_into_files(effort, busiest_first(), files), path)
 
 
-def _published_effort(spark: SparkSession, data_dir: str, files: int) -> DataFrame:
+def _published_effort(spark: SparkSession, data_dir: str, files: int | None) -> DataFrame:
     effort = hours_per_project(**load_tables(spark, data_dir, "projects", "assignments"))
     output = write_effort_csv(effort, scratch_folder(spark, "project_effort"), files)
     return with_file_places(checked(output).read())
@@ -33,8 +33,8 @@ def project_effort_single_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_effort_multi_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the hours per project as one CSV file per core, sorted across the files."""
-    return _published_effort(spark, data_dir, files=spark.sparkContext.defaultParallelism)
+    """Publish the hours per project as CSV files sized by the data and sorted across them."""
+    return _published_effort(spark, data_dir, files=None)
 
 
 def employees_parsed_parquet(spark: SparkSession, data_dir: str) -> DataFrame:

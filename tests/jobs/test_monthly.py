@@ -2,6 +2,9 @@
 
 from datetime import date
 
+import pytest
+from pyspark.sql import functions as F
+
 from crewledger.jobs.monthly import reload_month, store_by_month
 from tests.support import assert_same_rows, table, utc
 
@@ -26,3 +29,14 @@ def test_a_reload_replaces_one_month_and_leaves_the_files_of_the_others(spark, t
         stored.read().select("month_start", "hours_per_week"),
         [(date(2024, 1, 1), 1), (date(2024, 2, 1), 2), (date(2024, 3, 1), 1), (None, 1)],
     )
+
+
+def test_a_failed_reload_keeps_the_month_and_one_without_rows_empties_it(spark, tmp_path):
+    bookings = table(spark, "assignments", [(1, 1, 8, utc("2024-02-01"))])
+    stored = store_by_month(bookings, str(tmp_path))
+    failing = bookings.checkpoint().withColumn("emp_id", F.raise_error("broken").cast("bigint"))
+    with pytest.raises(Exception, match="broken"):
+        reload_month(failing, stored.path, date(2024, 2, 1))
+    assert stored.read().count() == 1
+    reload_month(bookings.limit(0), stored.path, date(2024, 2, 1))
+    assert stored.read().isEmpty()

@@ -8,7 +8,7 @@ from crewledger.functions.basic import comparable_value, sum_or_zero
 from crewledger.functions.dates import month_start
 from crewledger.operators.frames import union_all, where_present
 from crewledger.operators.ordered import with_previous
-from crewledger.operators.skew import find_hot_keys
+from crewledger.operators.skew import find_hot_keys, salted_join
 from crewledger.plans.entities import distinct_employees
 from crewledger.sources.tables import load_tables
 
@@ -84,10 +84,11 @@ def employee_department_history(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def headcount_by_month(employees: DataFrame, employee_updates: DataFrame) -> DataFrame:
-    """``arrivals``, ``departures`` and closing ``headcount`` per department and month with a move.
+    """``opening_headcount``, ``arrivals``, ``departures`` and closing ``headcount`` per month.
 
-    A transfer is a departure from one department and an arrival in another. The staff from before
-    the feed arrive under a null ``month_start``.
+    A department has a row for every month, from the feed's first to its last, in which it had any
+    staff. The staff from before the feed are the first opening headcount. A transfer is a departure
+    from one department and an arrival in another.
     """
 
     def move(moment: str, arrivals: int, departures: int) -> Column:
@@ -99,13 +100,37 @@ def headcount_by_month(employees: DataFrame, employee_updates: DataFrame) -> Dat
 
     arrival, departure = move("valid_from", 1, 0), move("valid_to", 0, 1)
     moves = F.when(F.isnull("valid_to"), F.array(arrival)).otherwise(F.array(arrival, departure))
-    months = Window.partitionBy("dept_id").orderBy(F.asc_nulls_first("month_start"))
+    month = F.col("month_start")
+    feed = employee_updates.select(month_start("changed_at").alias("month_start"))
+    first, last = (F.lit(day).cast("date") for day in feed.agg(F.min(month), F.max(month)).first())
+
+    # Each month with a move also stands for the quiet months up to the department's next one.
+    in_time = Window.partitionBy("dept_id").orderBy(F.asc_nulls_first(month))
+    since = F.coalesce(month, first)
+    until = F.coalesce(F.add_months(F.lead(month).over(in_time), -1), last)
+    quiet_months = F.months_between(until, since).cast("int")
+    moved = month.isNotNull() & (F.col("later") == 0)
+    arrivals, departures = (
+        F.when(moved, F.col(name)).otherwise(0).alias(name) for name in ("arrivals", "departures")
+    )
     return (
         department_periods(employees, employee_updates)
         .select("dept_id", F.inline(moves))
-        .groupBy("dept_id", "month_start")
+        .groupBy("dept_id", month)
         .agg(F.sum("arrivals").alias("arrivals"), F.sum("departures").alias("departures"))
-        .withColumn("headcount", F.sum(F.col("arrivals") - F.col("departures")).over(months))
+        .withColumn("headcount", F.sum(F.col("arrivals") - F.col("departures")).over(in_time))
+        .withColumn("quiet_months", quiet_months)
+        .where("quiet_months >= 0")
+        .withColumn("later", F.explode(F.sequence(F.lit(0), "quiet_months")))
+        .where(moved | (F.col("headcount") > 0))
+        .select(
+            "dept_id",
+            F.add_months(since, "later").alias("month_start"),
+            (F.col("headcount") - arrivals + departures).alias("opening_headcount"),
+            arrivals,
+            departures,
+            "headcount",
+        )
     )
 
 
@@ -150,47 +175,62 @@ def effort_by_department_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_log(employees: DataFrame, employee_updates: DataFrame) -> DataFrame:
-    """What each update did: ``hired``, ``changed``, ``left`` or ``no_effect``.
+    """One row per ``update_id``, with its ``effect`` and the ``changed_columns`` of a change.
 
-    For a change, ``changed_columns`` names the columns that differ from the version before. The
-    first version is the employees row; of several, each column gives one of its non-null values.
-    Of updates with the same ``changed_at``, only the one with the greatest ``update_id`` counts.
+    The effect is ``hired``, ``changed``, ``left`` or ``no_effect``. It is ``superseded`` if the
+    person has a greater ``update_id`` with the same ``changed_at``, and ``ignored`` without a
+    person. A person's first update is compared with that of their stored rows from which it differs
+    in the fewest columns; of equally close rows, the list of names that sorts first counts.
     """
     details = [field for field in schemas.TABLES["employees"] if field.name != "emp_id"]
-    names = [field.name for field in details]
-    shortened = {field.name: comparable_value(field) for field in details}
 
     def version(present: Column) -> Column:
-        return F.struct(present.alias("present"), *names).alias("now")
+        values = (comparable_value(field).alias(field.name) for field in details)
+        return F.struct(present.alias("present"), *values)
 
-    updated = (
+    def differences(one: Column, other: Column) -> Column:
+        names = (F.when(~one[f.name].eqNullSafe(other[f.name]), f.name) for f in details)
+        return F.when(one["present"] & other["present"], F.array_compact(F.array(*names)))
+
+    now, before, hot = F.col("now"), F.col("before"), find_hot_keys(employee_updates, "emp_id")
+    applied = (
         where_present(employee_updates, "emp_id")
-        .withColumns(shortened)
         .groupBy("emp_id", F.col("changed_at").alias("since"))
         .agg(
             F.max("update_id").alias("update_id"),
             F.max_by(version(~is_delete()), "update_id").alias("now"),
         )
     )
-    initial = distinct_employees(employees.withColumns(shortened), *names)
-    versions = union_all([updated, initial.select("emp_id", version(F.lit(True)))])
-
-    now, before = F.col("now"), F.col("before")
-    was_present = before["present"].eqNullSafe(True)
-    stays = was_present & now["present"]
-    differing = (F.when(stays & ~now[name].eqNullSafe(before[name]), name) for name in names)
+    applied = with_previous(applied, "emp_id", _micros(), now, "before", hot)
+    stored = employees.select("emp_id", version(F.lit(True)).alias("before")).distinct()
+    firsts = applied.where(before.isNull()).drop("before")
+    against_stored = salted_join(stored, firsts, "emp_id", hot=find_hot_keys(employees, "emp_id"))
+    changed = F.col("changed_columns")
+    outcomes = (
+        applied.unionByName(against_stored)
+        .withColumn("changed_columns", differences(now, before))
+        .groupBy("update_id")
+        .agg(
+            F.bool_or(now["present"]).alias("present"),
+            F.bool_or(before["present"].eqNullSafe(True)).alias("was_present"),
+            F.min_by(changed, F.when(changed.isNotNull(), F.struct(F.size(changed), changed))),
+        )
+        .toDF("update_id", "present", "was_present", "changed_columns")
+    )
+    present, was_present = F.col("present"), F.col("was_present")
     effect = (
-        F.when(now["present"] & ~was_present, "hired")
-        .when(was_present & ~now["present"], "left")
-        .when(F.size("changed_columns") > 0, "changed")
+        F.when(F.isnull("emp_id"), "ignored")
+        .when(present.isNull(), "superseded")
+        .when(present & ~was_present, "hired")
+        .when(was_present & ~present, "left")
+        .when(F.size(changed) > 0, "changed")
         .otherwise("no_effect")
     )
-    hot = find_hot_keys(employee_updates, "emp_id")
-    return (
-        where_present(with_previous(versions, "emp_id", _micros(), now, "before", hot), "since")
-        .withColumn("changed_columns", F.array_compact(F.array(*differing)))
-        .withColumns({"changed_at": F.col("since"), "effect": effect})
-        .select("emp_id", "changed_at", "update_id", "effect", "changed_columns")
+    updates = employee_updates.select("emp_id", "changed_at", "update_id").distinct()
+    return updates.join(outcomes, "update_id", "left").select(
+        *updates.columns,
+        effect.alias("effect"),
+        F.coalesce(changed, F.array()).alias("changed_columns"),
     )
 
 

@@ -1,12 +1,13 @@
 -- with: periods
-WITH moves AS (
-    SELECT dept_id, valid_from AS moved_at, 1 AS step FROM periods
-    UNION ALL
-    SELECT dept_id, valid_to, -1 FROM periods WHERE valid_to IS NOT NULL
-), months AS (
-    SELECT dept_id, date_trunc('month', moved_at)::DATE AS month_start,
-           count(*) FILTER (step = 1) AS arrivals, count(*) FILTER (step = -1) AS departures
-    FROM moves GROUP BY 1, 2
+WITH months AS (
+    SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month
+    FROM (SELECT date_trunc('month', timezone('UTC', changed_at)) AS month FROM employee_updates)
 )
-SELECT *, (sum(arrivals - departures) OVER in_time)::BIGINT AS headcount
-FROM months WINDOW in_time AS (PARTITION BY dept_id ORDER BY month_start NULLS FIRST)
+SELECT dept_id, month::DATE AS month_start,
+       count(*) FILTER (valid_from IS NULL OR valid_from < month) AS opening_headcount,
+       count(*) FILTER (valid_from >= month) AS arrivals,
+       count(*) FILTER (valid_to < month + INTERVAL 1 MONTH) AS departures,
+       count(*) FILTER (valid_to IS NULL OR valid_to >= month + INTERVAL 1 MONTH) AS headcount
+FROM periods JOIN months
+  ON coalesce(valid_from, month) < month + INTERVAL 1 MONTH AND coalesce(valid_to, month) >= month
+GROUP BY 1, 2

@@ -1,31 +1,30 @@
-WITH all_rows AS (
-    SELECT *, NULL::BIGINT AS update_id, 'upsert' AS op FROM employees
-    UNION ALL BY NAME
-    SELECT * FROM employee_updates
-    QUALIFY update_id = max(update_id) OVER (PARTITION BY emp_id, changed_at)
-), shortened AS (
-    SELECT *, list_transform([full_name, phone_numbers, profilejson],
-                             lambda t: if(strlen(t) < 64, t, sha256(t))) AS texts
-    FROM all_rows WHERE emp_id IS NOT NULL
-), versions AS (
-    SELECT emp_id, changed_at, update_id, op <> 'delete' AS present,
-           [min(texts[1]), min(texts[2]), min(texts[3]), min(dept_id)::VARCHAR,
-            min(manager_id)::VARCHAR, min(hire_date)::VARCHAR] AS details
-    FROM shortened GROUP BY emp_id, changed_at, update_id, op
-), with_earlier AS (
-    SELECT *, lag(present, 1, false) OVER in_time AS was_present,
-           lag(details) OVER in_time AS earlier
-    FROM versions WINDOW in_time AS (PARTITION BY emp_id ORDER BY changed_at NULLS FIRST)
+WITH versions AS (
+    SELECT DISTINCT emp_id, changed_at, update_id, op <> 'delete' AS present,
+           [full_name, phone_numbers, profilejson, dept_id::VARCHAR, manager_id::VARCHAR,
+            hire_date::VARCHAR] AS details
+    FROM (SELECT *, 'upsert' AS op FROM employees UNION ALL BY NAME FROM employee_updates)
+), applied AS (
+    SELECT * FROM versions WHERE emp_id IS NOT NULL
+    QUALIFY update_id IS NOT DISTINCT FROM max(update_id) OVER (PARTITION BY emp_id, changed_at)
+), steps AS (
+    SELECT *, dense_rank() OVER (PARTITION BY emp_id ORDER BY changed_at NULLS FIRST) AS step
+    FROM applied
 ), compared AS (
-    SELECT *, list_filter(
-        ['full_name', 'phone_numbers', 'profilejson', 'dept_id', 'manager_id', 'hire_date'],
-        lambda n, i: present AND was_present AND details[i] IS DISTINCT FROM earlier[i]
-    ) AS changed_columns
-    FROM with_earlier WHERE update_id IS NOT NULL
+    SELECT later.update_id, later.present, coalesce(earlier.present, false) AS was_present,
+           list_filter(
+               ['full_name', 'phone_numbers', 'profilejson', 'dept_id', 'manager_id', 'hire_date'],
+               lambda n, i: later.present AND earlier.present
+                   AND later.details[i] IS DISTINCT FROM earlier.details[i]
+           ) AS names
+    FROM steps later
+    LEFT JOIN steps earlier ON earlier.emp_id = later.emp_id AND earlier.step = later.step - 1
+    QUALIFY row_number() OVER (PARTITION BY later.update_id ORDER BY len(names), names) = 1
 )
 SELECT emp_id, timezone('UTC', changed_at) AS changed_at, update_id,
-       CASE WHEN present AND NOT was_present THEN 'hired'
-            WHEN was_present AND NOT present THEN 'left'
-            WHEN len(changed_columns) > 0 THEN 'changed' ELSE 'no_effect' END AS effect,
-       changed_columns
-FROM compared
+       CASE WHEN emp_id IS NULL THEN 'ignored'
+            WHEN compared.present IS NULL THEN 'superseded'
+            WHEN compared.present AND NOT was_present THEN 'hired'
+            WHEN was_present AND NOT compared.present THEN 'left'
+            WHEN len(names) > 0 THEN 'changed' ELSE 'no_effect' END AS effect,
+       coalesce(names, []) AS changed_columns
+FROM versions LEFT JOIN compared USING (update_id) WHERE update_id IS NOT NULL

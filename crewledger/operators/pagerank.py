@@ -5,7 +5,8 @@ those that start on the right. Once the latter have crossed, both stand on the s
 together as two columns. That takes ``steps + 1`` passes over the links instead of ``2 * steps``.
 
 A pass joins one row per node with its list of neighbours and sums the shares before the shuffle,
-so the links themselves are grouped only once. A hub's list is cut into parts for different tasks.
+and the lists stay cached in the join's partitions, so only scores move. A hub's list is cut into
+parts for different tasks.
 """
 
 from collections.abc import Sequence
@@ -14,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger import settings
-from crewledger.operators.skew import salted_join
-from crewledger.workspace import materialize, materialize_and_count
+from crewledger.operators.skew import salted_join, shuffle_partitions
+from crewledger.workspace import materialize, materialize_and_count, release
 
 # Scores are stored this often, which bounds both the plan and the work lost to a failure.
 _STEPS_BETWEEN_SAVES = 7
@@ -30,12 +31,14 @@ def _neighbour_lists(links: DataFrame, degrees: DataFrame) -> DataFrame:
     """One row per ``node`` and ``part``, with that part's ``neighbours``."""
     hubs = degrees.select("node", _list_parts(degrees).alias("parts")).where(F.col("parts") > 1)
     part = F.pmod(F.xxhash64("neighbour"), F.coalesce("parts", F.lit(1)))
-    lists = (
+    return (
         salted_join(links, hubs, "node", "left")
-        .groupBy("node", part.alias("part"))
+        .withColumn("part", part)
+        .repartition(shuffle_partitions(links), "node", "part")
+        .groupBy("node", "part")
         .agg(F.collect_list("neighbour").alias("neighbours"))
+        .sortWithinPartitions("node", "part")
     )
-    return materialize(lists, "neighbours")
 
 
 def _pass_on(
@@ -73,7 +76,7 @@ def bipartite_pagerank(
         outgoing = links.select(side, other).toDF("node", "neighbour")
         counted = outgoing.groupBy("node").agg(F.count("*").alias("link_count"))
         degrees[side], side_count = materialize_and_count(counted, "degrees")
-        lists[side] = _neighbour_lists(outgoing, degrees[side])
+        lists[side] = _neighbour_lists(outgoing, degrees[side]).persist()
         node_count += side_count
     even = 1 / max(node_count, 1)
 
@@ -82,15 +85,23 @@ def bipartite_pagerank(
 
     # After each pass, `ahead` has made `step` steps and `behind` one fewer.
     here, there = right, left
-    nodes = degrees[right].withColumns({"ahead": F.lit(even), "behind": F.lit(even)})
-    for step in range(1, steps + 1):
-        nodes = cross(nodes, here, "ahead", "behind")
-        here, there = there, here
-        if step == 1:
-            nodes = nodes.withColumn("behind", F.lit(even))
-        if step % _STEPS_BETWEEN_SAVES == 0 or step == steps:
-            nodes = materialize(nodes, "scores")
+    saved = nodes = degrees[right].withColumns({"ahead": F.lit(even), "behind": F.lit(even)})
+    try:
+        for step in range(1, steps + 1):
+            nodes = cross(nodes, here, "ahead", "behind")
+            here, there = there, here
+            if step == 1:
+                nodes = nodes.withColumn("behind", F.lit(even))
+            if step % _STEPS_BETWEEN_SAVES == 0 or step == steps:
+                nodes = materialize(nodes, "scores")
+                release(saved)
+                saved = nodes
+        opposite = materialize(cross(nodes, here, "behind"), "scores")
+    finally:
+        for cached in lists.values():
+            cached.unpersist()
+    release(links, *degrees.values())
     return {
         here: nodes.select("node", "link_count", F.col("ahead").alias("score")),
-        there: cross(nodes, here, "behind").withColumnRenamed("behind", "score"),
+        there: opposite.withColumnRenamed("behind", "score"),
     }

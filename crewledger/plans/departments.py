@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.basic import sum_or_zero
-from crewledger.operators.frames import stack_named
+from crewledger.operators.frames import literal_rows
 from crewledger.operators.skew import find_hot_keys, salted_join
 from crewledger.plans.entities import booked_hours, distinct_employees, distinct_projects
 from crewledger.sources.tables import load_tables
@@ -29,13 +29,19 @@ def hours_by_owner(
         .join(details, "dept_id", "left")
         .select("site", "dept_id", "dept_name", "project_count", "total_hours")
     )
-    sums = [sum_or_zero(name).alias(name) for name in ("project_count", "total_hours")]
-    grains = {
-        "department": owners,
-        "site": owners.groupBy("site").agg(*sums),
-        "all": owners.agg(*sums),
-    }
-    return stack_named(grains, "grain")
+    sums = {name: sum_or_zero(name).alias(name) for name in ("project_count", "total_hours")}
+    keys = ["site", "dept_id", "dept_name"]
+    rolled_up = F.grouping("site") + F.grouping("dept_id")
+    grain = F.get(F.lit(["department", "site", "all"]), rolled_up.cast("int")).alias("grain")
+    # A blank row makes sure of a grand total where nothing is booked.
+    blank = literal_rows(owners.sparkSession, [()], owners.schema.simpleString())
+    return (
+        owners.union(blank)
+        .groupingSets([keys, ["site"], []], *keys)
+        .agg(grain, *sums.values())
+        .where("project_count > 0 or grain = 'all'")
+        .select("grain", *keys, *sums)
+    )
 
 
 def department_effort_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

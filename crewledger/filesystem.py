@@ -42,6 +42,13 @@ def create_folder(spark: SparkSession, folder: str) -> str:
     return qualified(spark, folder)
 
 
+def move_if_present(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, if there is one. Raises ``OutputError`` if that fails."""
+    file_system, location = locate(spark, source)
+    if file_system.exists(location) and not file_system.rename(location, locate(spark, target)[1]):
+        raise OutputError(target, f"{source} could not be moved there")
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` ran to its end."""
     file_system, marker = locate(spark, f"{folder}/{COMMIT_MARKER}")

@@ -16,7 +16,7 @@ from crewledger.plans.effort import hours_per_project
 from crewledger.plans.history import deciding_updates
 from crewledger.sinks.delivery_tables import KeyedTable
 from crewledger.sources.tables import load_table
-from crewledger.workspace import scratch_folder
+from crewledger.workspace import materialize_and_count, release, scratch_folder
 
 MID_YEAR_CLOSE = datetime.datetime(2025, 7, 1, tzinfo=datetime.UTC)
 
@@ -37,15 +37,18 @@ class StoredEffort:
         if self._table.has_taken(delivery):
             return False
         added, before = F.col("total_hours"), F.col("hours_before")
-        stored = self._table.read().select("project", F.col("total_hours").alias("hours_before"))
+        project = F.struct("proj_id", "proj_name").alias("project")
+        totals = hours_per_project(projects, assignments).select(project, added)
+        totals, count = materialize_and_count(totals, "delivery")
+        stored = self._table.look_up(totals, count).select("project", added.alias("hours_before"))
         changed = (
-            hours_per_project(projects, assignments)
-            .withColumn("project", F.struct("proj_id", "proj_name"))
-            .join(stored, "project", "left")
+            totals.join(stored, "project", "left")
             .withColumn("total_hours", F.coalesce(added + before, added, before))
             .withColumn("delivery", F.lit(delivery))
         )
-        return self._table.take(changed, delivery)
+        taken = self._table.take(changed, delivery)
+        release(totals)
+        return taken
 
     def read(self) -> DataFrame:
         """The report, with ``previous_hours`` as they stood before the last delivery."""
@@ -96,13 +99,14 @@ class StoredEmployees:
         if self._table.has_taken(delivery):
             return False
         recency = F.struct("changed_at", "update_id")
-        applied = where_present(self._table.read(), "update_id")
-        newer = (
-            deciding_updates(employee_updates, *self._COLUMNS[1:])
-            .join(applied.select("emp_id", recency.alias("applied")), "emp_id", "left")
-            .where(F.col("applied").isNull() | (recency > F.col("applied")))
-        )
-        return self._table.take(newer, delivery)
+        updates = deciding_updates(employee_updates, *self._COLUMNS[1:])
+        updates, count = materialize_and_count(updates, "delivery")
+        applied = where_present(self._table.look_up(updates, count), "update_id")
+        newer = updates.join(applied.select("emp_id", recency.alias("applied")), "emp_id", "left")
+        is_newer = F.col("applied").isNull() | (recency > F.col("applied"))
+        taken = self._table.take(newer.where(is_newer), delivery)
+        release(updates)
+        return taken
 
     def read(self) -> DataFrame:
         """The current employees. ``last_update_id`` is null for rows that no update touched."""

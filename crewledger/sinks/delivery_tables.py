@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from crewledger.filesystem import LEAVE_COMMIT_MARKER, committed_subfolders
 from crewledger.operators.frames import literal_rows, union_all
 from crewledger.operators.ordered import top_per_group
-from crewledger.operators.skew import salted_join
+from crewledger.operators.skew import lookup_join, salted_join
 
 logger = logging.getLogger(__name__)
 
@@ -126,18 +126,29 @@ class KeyedTable(_DeliveryTable):
         """The table as of the last complete delivery. Later deliveries do not affect the result."""
         return self._merge(*self._current())
 
+    def look_up(self, keys: DataFrame, key_count: int) -> DataFrame:
+        """The rows of the counted ``keys``. Others are dropped as they are scanned."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return lookup_join(rows, keys.select(*self.key), key_count, self.key, "left_semi")
+
+        full, changes = self._current()
+        return self._merge(None if full is None else wanted(full), list(map(wanted, changes)))
+
     def _current(self) -> tuple[DataFrame | None, list[DataFrame]]:
         """The last full copy, if there is one, and the changes since, oldest first."""
         changes: list[DataFrame] = []
         for folder in reversed(self._folders()):
             if folder.kind == _FULL:
-                return self._scan([folder]), changes
+                # The place in the file tells copies of a row apart, so that they can be spread.
+                full = self._scan([folder]).withColumn("_row", F.col("_metadata.row_index"))
+                return full, changes
             changes.insert(0, self._scan([folder]))
         return None, changes
 
     def _merge(self, full: DataFrame | None, changes: list[DataFrame]) -> DataFrame:
         if not changes:
-            return self._scan([]) if full is None else full
+            return self._scan([]) if full is None else full.select(*self.schema.names)
         latest = changes[0]
         if len(changes) > 1:
             versions = union_all(
@@ -147,7 +158,5 @@ class KeyedTable(_DeliveryTable):
         latest = latest.select(*self.schema.names)
         if full is None:
             return latest
-        # The place in the file tells copies of a row apart, so that they can be spread as well.
-        stored = full.withColumn("_row", F.col("_metadata.row_index"))
-        untouched = salted_join(stored, latest.select(*self.key), self.key, "left_anti")
+        untouched = salted_join(full, latest.select(*self.key), self.key, "left_anti")
         return latest.unionByName(untouched.drop("_row"))

@@ -5,9 +5,11 @@ for one project, or of copies of one booking, reaches the state as one row per t
 """
 
 import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crewledger.functions.basic import sum_or_zero
 from crewledger.functions.dates import MICROS_PER_HOUR, week_start
@@ -25,6 +27,11 @@ BOOKING = ("emp_id", "proj_id", "hours_per_week", "assigned_at")
 LATE_AFTER_HOURS = 48
 
 
+def _replay(spark: SparkSession, data_dir: str, build_job: Callable, *columns: str) -> DataFrame:
+    rows = load_table(spark, data_dir, "assignments").select(*columns, "exported_at")
+    return backfill(rows, "exported_at", build_job)
+
+
 def effort_job(assignments: DataFrame, path: str, projects: DataFrame) -> StreamJob:
     """Keep the hours per project current. Each batch stores only the totals that it changed.
 
@@ -38,7 +45,7 @@ def effort_job(assignments: DataFrame, path: str, projects: DataFrame) -> Stream
 def stream_project_effort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours per project, kept up to date while assignments stream in."""
     job = functools.partial(effort_job, projects=load_table(spark, data_dir, "projects"))
-    return backfill(load_table(spark, data_dir, "assignments"), "exported_at", job)
+    return _replay(spark, data_dir, job, "proj_id", "hours_per_week")
 
 
 def dedup_job(assignments: DataFrame, path: str) -> StreamJob:
@@ -60,7 +67,7 @@ def dedup_job(assignments: DataFrame, path: str) -> StreamJob:
 
 def stream_assignment_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stream of assignments passed on with each booking once, without repeats or re-exports."""
-    return backfill(load_table(spark, data_dir, "assignments"), "exported_at", dedup_job)
+    return _replay(spark, data_dir, dedup_job, *BOOKING)
 
 
 def weekly_job(assignments: DataFrame, path: str) -> StreamJob:
@@ -81,33 +88,31 @@ def weekly_job(assignments: DataFrame, path: str) -> StreamJob:
 
 def stream_weekly_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly booking totals per project from a stream, with late rows put into their own week."""
-    return backfill(load_table(spark, data_dir, "assignments"), "exported_at", weekly_job)
+    return _replay(spark, data_dir, weekly_job, "proj_id", "hours_per_week", "assigned_at")
 
 
-def _advance_sums(table: KeyedTable, max_hours: int, batch: DataFrame) -> DataFrame:
-    """The new stored rows of the people in ``batch``.
+def _new_alerts(max_hours: int, sums: DataFrame) -> DataFrame:
+    """The alerts that follow from the sums which a batch changed.
 
-    A person's stored row is their sum as of an export, and acts as one more booking of that time.
-    Once over the limit, it is therefore the first to pass it again and stays as it is, except that
-    further rows of the same export add to it.
+    Exports arrive in order, so the changed ones are a person's latest, and what the person had
+    before them is their total less those sums. If that was over the limit, the alert is already
+    out.
     """
-    stored = table.read().join(batch.select("emp_id").distinct(), "emp_id", "left_semi")
-    exports = (
-        batch.unionByName(stored)
-        .groupBy("emp_id", "exported_at")
-        .agg(F.sum("hours").alias("hours"))
+    hours, is_total, in_time = F.col("hours"), F.isnull("exported_at"), F.asc("exported_at")
+    crossing = (
+        sums.groupBy("emp_id")
+        .agg(F.sum(F.when(is_total, hours).otherwise(-hours)).alias("before"), F.max(hours))
+        .toDF("emp_id", "before", "total")
+        .where((F.col("before") <= max_hours) & (F.col("total") > max_hours))
     )
     # Hours are positive whole numbers, so the limit is passed within this many exports.
-    earliest = top_per_group(exports, ["emp_id"], [F.asc("exported_at")], max_hours + 1)
-    in_time = Window.partitionBy("emp_id").orderBy("exported_at")
-    so_far = F.col("so_far")
+    exports = top_per_group(sums.where(~is_total), ["emp_id"], [in_time], max_hours + 1)
+    so_far = F.col("before") + F.sum(hours).over(Window.partitionBy("emp_id").orderBy(in_time))
+    at_alert = F.col("hours_at_alert")
     return (
-        earliest.withColumns(
-            {"so_far": F.sum("hours").over(in_time), "next": F.lead("exported_at").over(in_time)}
-        )
-        .where(so_far - F.col("hours") <= max_hours)
-        .where((so_far > max_hours) | F.col("next").isNull())
-        .select("emp_id", "exported_at", so_far.alias("hours"))
+        exports.join(crossing, "emp_id")
+        .withColumns({"alert_at": F.col("exported_at"), "hours_at_alert": so_far})
+        .where((at_alert > max_hours) & (at_alert - hours <= max_hours))
     )
 
 
@@ -117,22 +122,21 @@ def overbooking_job(
     """Raise one alert per person, at the export that takes their positive hours over the limit.
 
     The stream must arrive in the order of ``exported_at``. One export may span several batches.
+    The state holds each person's sum per export, and under a null export their total, so a batch
+    touches only the people in it and never reads the stored alerts.
     """
-    bookings = (
+    sums = (
         where_present(assignments, "emp_id", "exported_at")
         .where(F.col("hours_per_week") > 0)
-        .select("emp_id", "exported_at", F.col("hours_per_week").cast("bigint").alias("hours"))
+        .withColumn("exported_at", F.explode(F.array("exported_at", F.lit(None))))
+        .groupBy("emp_id", "exported_at")
+        .agg(F.sum("hours_per_week").alias("hours"))
     )
-    sums = KeyedTable(bookings.sparkSession, path, bookings.schema, key=["emp_id"])
-
-    def alerts(stored: DataFrame) -> DataFrame:
-        return stored.where(F.col("hours") > max_hours).withColumnsRenamed(
-            {"exported_at": "alert_at", "hours": "hours_at_alert"}
-        )
-
-    return StreamJob(bookings, sums, functools.partial(_advance_sums, sums, max_hours), alerts)
+    schema = StructType.fromDDL("emp_id bigint, alert_at timestamp, hours_at_alert bigint")
+    alerts = KeyedTable(sums.sparkSession, path, schema, key=["emp_id"])
+    return StreamJob(sums, alerts, functools.partial(_new_alerts, max_hours))
 
 
 def stream_overbooking_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per person, raised when the hours streaming in for them pass 40 a week."""
-    return backfill(load_table(spark, data_dir, "assignments"), "exported_at", overbooking_job)
+    return _replay(spark, data_dir, overbooking_job, "emp_id", "hours_per_week")

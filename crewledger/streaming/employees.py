@@ -8,7 +8,7 @@ from crewledger.plans.history import deciding_updates
 from crewledger.plans.profiles import with_parsed_profile, with_phone_array
 from crewledger.sinks.delivery_tables import AppendTable, KeyedTable
 from crewledger.sources.archive import archived_files
-from crewledger.sources.extracts import file_records, parse_records
+from crewledger.sources.extracts import FILES_PER_BATCH, file_records, parse_records
 from crewledger.sources.tables import load_table
 from crewledger.streaming.runner import StreamJob, backfill
 
@@ -28,7 +28,7 @@ def extracts_job(files: DataFrame, path: str) -> StreamJob:
 def stream_employee_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving employee CSV file appended to a Parquet table exactly once."""
     files = archived_files(load_table(spark, data_dir, "extract_files"), "employees")
-    return backfill(files, "arrived_at", extracts_job)
+    return backfill(files, "arrived_at", extracts_job, batch_rows=FILES_PER_BATCH)
 
 
 def latest_job(employee_updates: DataFrame, path: str) -> StreamJob:
@@ -48,4 +48,5 @@ def latest_job(employee_updates: DataFrame, path: str) -> StreamJob:
 
 def stream_employee_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each changed employee's current details, kept up to date from the stream of changes."""
-    return backfill(load_table(spark, data_dir, "employee_updates"), "update_id", latest_job)
+    updates = load_table(spark, data_dir, "employee_updates")
+    return backfill(updates.drop("profilejson", "manager_id", "hire_date"), "update_id", latest_job)

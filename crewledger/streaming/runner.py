@@ -1,18 +1,21 @@
 """Running a stream into a table exactly once, and backfilling it from a stored table."""
 
-import contextlib
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from crewledger.operators.frames import split_evenly
+from crewledger import settings
+from crewledger.filesystem import move_if_present
 from crewledger.sinks.delivery_tables import AppendTable, KeyedTable
-from crewledger.workspace import scratch_folder
+from crewledger.workspace import scratch_folder, temporary_folder
 
-BACKFILL_DELIVERIES = 3
+MIN_BACKFILL_BATCHES = 3
+BACKFILL_BATCH_ROWS = 100_000_000
 
 # Rows may come arbitrarily late, so no watermark ever expires state. RocksDB keeps that state off
 # the heap, and its change log makes a commit as small as the batch.
@@ -30,24 +33,11 @@ def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
-@contextlib.contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Supply the state settings that the session leaves open while a starting query copies them."""
-    left_open = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in left_open:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in left_open:
-            spark.conf.unset(key)
-
-
 def watch_folder(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that arrive in ``path``, as a stream."""
-    reader = spark.readStream.schema(schema)
+    """The rows of the Parquet files that arrive below ``path``, as a stream."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
@@ -74,7 +64,7 @@ class StreamJob:
             .option("checkpointLocation", f"{self.table.path}/_checkpoint")
             .foreachBatch(self._store)
         )
-        with _state_settings(self.changes.sparkSession):
+        with settings.defaults(self.changes.sparkSession, _STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
@@ -90,23 +80,38 @@ class StreamJob:
         return self.present(self.table.read())
 
     def _store(self, batch: DataFrame, batch_no: int) -> None:
-        if not self.table.take(self.prepare(batch), f"batch-{batch_no}"):
-            # Spark saves a batch's state only while the batch is being consumed.
-            batch.write.format("noop").mode("append").save()
+        if self.prepare is not _unchanged:
+            # It may read the batch more than once, and the state must advance only once.
+            batch.persist()
+        try:
+            if not self.table.take(self.prepare(batch), f"batch-{batch_no}"):
+                # Spark saves a batch's state only while the batch is being consumed.
+                batch.write.format("noop").mode("append").save()
+        finally:
+            batch.unpersist()
 
 
 def backfill(
-    rows: DataFrame, arrival: str, build_job: Callable[[DataFrame, str], StreamJob]
+    rows: DataFrame,
+    arrival: str,
+    build_job: Callable[[DataFrame, str], StreamJob],
+    batch_rows: int = BACKFILL_BATCH_ROWS,
 ) -> DataFrame:
     """Replay all ``rows`` through a streaming job into a fresh table, and return its result.
 
-    The rows land in several deliveries in the order of their ``arrival`` column. The job is started
-    anew for each and resumes from its checkpoint, just as a scheduled run would.
+    The rows are copied once, into batches of at most about ``batch_rows`` in the order of their
+    ``arrival`` column, so they should have only the columns that the job reads. The job is started
+    anew as each batch lands and resumes from its checkpoint, just as a scheduled run would.
     """
-    spark = rows.sparkSession
-    inbox, table = scratch_folder(spark, "inbox"), scratch_folder(spark, "table")
-    for delivery in split_evenly(rows, arrival, BACKFILL_DELIVERIES):
-        delivery.write.mode("append").parquet(inbox)
-        job = build_job(watch_folder(spark, inbox, rows.schema), table)
-        job.catch_up()
+    spark, table = rows.sparkSession, scratch_folder(rows.sparkSession, "table")
+    batches = max(MIN_BACKFILL_BATCHES, math.ceil(rows.count() / batch_rows))
+    files = spark.sparkContext.defaultParallelism
+    in_order = rows.repartitionByRange(batches * files, arrival, F.xxhash64(*rows.columns))
+    numbered = in_order.withColumn("batch", F.floor(F.spark_partition_id() / files))
+    with temporary_folder(spark, "batches") as waiting, temporary_folder(spark, "inbox") as inbox:
+        numbered.write.partitionBy("batch").parquet(waiting, mode="append")
+        for number in range(batches):
+            move_if_present(spark, f"{waiting}/batch={number}", f"{inbox}/{number}")
+            job = build_job(watch_folder(spark, inbox, rows.schema, files), table)
+            job.catch_up()
     return job.read()

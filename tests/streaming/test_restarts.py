@@ -8,7 +8,7 @@ import pytest
 from crewledger import schemas
 from crewledger.sources.extracts import watch_files
 from crewledger.streaming import assignments, employees
-from crewledger.streaming.runner import watch_folder
+from crewledger.streaming.runner import backfill, watch_folder
 from tests.support import assert_same_rows, configured, table, utc, write_file
 
 MONDAY, TUESDAY, MUCH_LATER = utc("2024-01-01"), utc("2024-01-02"), utc("2026-01-01")
@@ -82,6 +82,20 @@ def test_one_alert_per_person_even_if_an_export_spans_batches(spark, tmp_path):
     )
 
 
+def test_a_backfill_comes_in_bounded_batches_that_store_only_new_alerts(spark):
+    rows = [(emp_id, 1, 21, None, day) for day in (MONDAY, TUESDAY) for emp_id in range(200)]
+    jobs = []
+
+    def build_job(*arguments):
+        jobs.append(assignments.overbooking_job(*arguments))
+        return jobs[-1]
+
+    found = backfill(table(spark, "assignments", rows), "exported_at", build_job, batch_rows=100)
+    assert_same_rows(found, [(emp_id, TUESDAY, 42) for emp_id in range(200)])
+    assert len(jobs[-1].table.deliveries()) == 4
+    assert spark.read.parquet(f"{jobs[-1].table.path}/0*").count() == 200
+
+
 def test_an_older_update_neither_overwrites_nor_revives(spark, tmp_path):
     feed = Feed(spark, tmp_path, "employee_updates", employees.latest_job)
     feed.deliver((1, 1, "upsert", TUESDAY, "new", "1|"), (2, 2, "delete", TUESDAY))

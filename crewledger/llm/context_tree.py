@@ -6,9 +6,10 @@ it against its children by how well each explains the training counts (Willems,
 Tjalkens, 1995). The result is the exact mixture of all pruned context trees.
 
 The counts are frozen, so a byte's code length depends only on its *gram*: its context and itself,
-as one number with the oldest byte lowest. Subtrees that differ in their two nearest bytes do not
-affect each other and are weighed in separate groups; a group has at most one row per possible gram,
-however large the corpus. Only the two top levels, at most 255 x 256 nodes, meet in one place.
+as one number with the oldest byte lowest. The trees are cut across. Below the cut, grams are
+grouped by their nearest bytes, and each subtree reports its totals upwards. Above it, each
+decision's tree is weighed by itself and hands its share of the mixture back down. Either kind of
+group spans at most three bytes, which bounds its size whatever the corpus.
 """
 
 import math
@@ -20,9 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.llm import ragged
+from crewledger.workspace import materialize
 
 DEPTHS = range(2, 7)
-_GROUP_DEPTH = 2
+
+_DEEPEST_CUT = 4
+_GRAMS_PER_BUCKET = 1 << 16
 
 
 class _Level(NamedTuple):
@@ -70,61 +74,75 @@ def _decisions(grams: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return (marked >> below + 1) << 8 * depth | context, marked >> below & 1
 
 
-def _weigh_group(group: pa.Table, depth: int) -> tuple[_Level, np.ndarray]:
-    """The roots of a group's subtrees, and the probability that they give each gram's bits."""
-    leaves, bits = _decisions(group["gram"].to_numpy(), depth)
-    keys, node = np.unique(leaves, return_inverse=True)
-    times = np.repeat(group["trained"].to_numpy(), 8)
-    counts = np.bincount((2 * node + bits).ravel(), times, 2 * len(keys)).reshape(-1, 2)
-    level = _Level(keys, counts, _log_estimated(counts), np.ones(len(keys)))
-    chances = level.estimates()[node, bits]
-    for _ in range(depth - _GROUP_DEPTH):
+def _climb(
+    level: _Level, node: np.ndarray, bits: np.ndarray, steps: int
+) -> tuple[_Level, np.ndarray]:
+    """The level ``steps`` further up, and what the nodes on the way give each ``node``'s bit."""
+    chances = level.own_share[node] * level.estimates()[node, bits]
+    for _ in range(steps):
         node = (np.cumsum(ragged.begins_run(level.keys >> 8)) - 1)[node]
         level = _weigh(*_parent_totals(level))
         chances += level.own_share[node] * (level.estimates()[node, bits] - chances)
     return level, chances
 
 
-def _weigh_top(totals: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Per node of depth 1: what it and the root add to each bit's chance, and what they pass on."""
-    totals = totals.sort_by("node")
-    counts = np.column_stack([totals["zeros"].to_numpy(), totals["ones"].to_numpy()])
-    first = _weigh(totals["node"].to_numpy(), counts, totals["log_children"].to_numpy())
-    roots = _weigh(*_parent_totals(first))
-    root = np.searchsorted(roots.keys, first.keys >> 8)
-    root_share = roots.own_share[root, None]
-    first_share = (1 - root_share) * first.own_share[:, None]
-    added, passed = np.zeros((1 << 16, 2)), np.zeros(1 << 16)
-    added[first.keys] = root_share * roots.estimates()[root] + first_share * first.estimates()
-    passed[first.keys] = (1 - roots.own_share[root]) * (1 - first.own_share)
-    return added, passed
+def _weigh_below(bucket: pa.Table, depth: int, cut: int) -> tuple[_Level, np.ndarray]:
+    """The roots of a bucket's subtrees, and the probability that they give each gram's bits."""
+    leaves, bits = _decisions(bucket["gram"].to_numpy(), depth)
+    keys, node = np.unique(leaves, return_inverse=True)
+    times = np.repeat(bucket["trained"].to_numpy(), 8)
+    counts = np.bincount((2 * node + bits).ravel(), times, 2 * len(keys)).reshape(-1, 2)
+    level = _Level(keys, counts, _log_estimated(counts), np.ones(len(keys)))
+    return _climb(level, node, bits, depth - cut)
 
 
-def code_lengths(grams: DataFrame, depth: int) -> DataFrame:
+def _weigh_above(reports: DataFrame, cut: int) -> DataFrame:
+    """Per ``node`` just above the cut, what it and its ancestors give a ``zero`` and a ``one``.
+
+    The rest, up to 1, is for the subtree below to share out.
+    """
+
+    def weigh_tree(tree: pa.Table) -> pa.Table:
+        keys, zeros, ones, log_children = map(np.asarray, tree.sort_by("node").columns[:4])
+        level = _weigh(keys, np.column_stack([zeros, ones]), log_children)
+        _, given = _climb(level, np.arange(len(keys))[:, None], np.arange(2), cut - 1)
+        return pa.table({"node": keys, "zero": given[:, 0], "one": given[:, 1]})
+
+    return (
+        reports.groupBy("node")
+        .agg(*(F.sum(name).alias(name) for name in ("zeros", "ones", "log_children")))
+        .withColumn("decision", F.shiftright("node", 8 * (cut - 1)))
+        .groupBy("decision")
+        .applyInArrow(weigh_tree, "node long, zero double, one double")
+    )
+
+
+def code_lengths(grams: DataFrame, gram_count: int, depth: int) -> DataFrame:
     """Add to each distinct ``gram`` the ``bits`` of its last byte, given the ``trained`` counts.
 
     A gram that is to be priced but never occurred in training has the count 0.
     """
-    nearest = F.shiftright("gram", 8 * (depth - _GROUP_DEPTH)).bitwiseAND(0xFFFF)
-    groups = grams.withColumn("nearest", nearest).groupBy("nearest")
+    cut = min(depth - 1, _DEEPEST_CUT)
+    nearest = F.shiftright("gram", 8 * (depth - cut)).bitwiseAND((1 << 8 * cut) - 1)
+    bucket = F.pmod(F.xxhash64(nearest), F.lit(gram_count // _GRAMS_PER_BUCKET + 1))
+    buckets = grams.withColumn("bucket", bucket).groupBy("bucket")
 
     def report_upwards(group: pa.Table) -> pa.Table:
-        keys, counts, log_children = _parent_totals(_weigh_group(group, depth)[0])
-        zeros, ones = counts.T
-        return pa.table({"node": keys, "zeros": zeros, "ones": ones, "log_children": log_children})
+        keys, counts, log_children = _parent_totals(_weigh_below(group, depth, cut)[0])
+        columns = [pa.repeat(group["bucket"][0], len(keys)), keys, *counts.T, log_children]
+        return pa.table(columns, ["sender", "node", "zeros", "ones", "log_children"])
 
-    summed = ("zeros", "ones", "log_children")
-    reports = groups.applyInArrow(
-        report_upwards, "node long, zeros double, ones double, log_children double"
-    )
-    added, passed = _weigh_top(
-        reports.groupBy("node").agg(*(F.sum(name).alias(name) for name in summed)).toArrow()
-    )
-
-    def price(group: pa.Table) -> pa.Table:
+    def price(group: pa.Table, above: pa.Table) -> pa.Table:
         leaves, bits = _decisions(group["gram"].to_numpy(), depth)
-        top = leaves >> 8 * (depth - 1)
-        chances = added[top, bits] + passed[top] * _weigh_group(group, depth)[1]
-        return group.drop_columns("nearest").append_column("bits", [-np.log2(chances).sum(axis=1)])
-
-    return groups.applyInArrow(price, grams.withColumn("bits", F.lit(None).cast("double")).schema)
+        above = above.sort_by("node")
+        given = np.column_stack([above["zero"].to_numpy(), above["one"].to_numpy()])
+        parent = np.searchsorted(above["node"].to_numpy(), leaves >> 8 * (depth - cut + 1))
+        left_over = (1 - given.sum(axis=1)).clip(0)[parent]
+        chances = given[parent, bits] + left_over * _weigh_below(group, depth, cut)[1]
+        return group.drop_columns("bucket").append_column("bits", [-np.log2(chances).sum(axis=1)])
+
+    columns = "sender long, node long, zeros double, ones double, log_children double"
+    reports = materialize(buckets.applyInArrow(report_upwards, columns), "subtree-totals")
+    replies = reports.select("sender", "node").join(_weigh_above(reports, cut), "node")
+    schema = grams.withColumn("bits", F.lit(None).cast("double")).schema
+    return buckets.cogroup(replies.groupBy("sender")).applyInArrow(price, schema)

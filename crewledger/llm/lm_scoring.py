@@ -2,8 +2,9 @@
 
 Both models are tables that grow with the corpus and stay in Spark. One pass counts every word and
 byte gram. A second pass scores each text where it lies: entries that make up at least one in
-``common_one_in`` occurrences, of which there cannot be more than that number, travel with the tasks,
-and all others are looked up by a join. Texts are never shuffled, and no key of the join is hot.
+``common_one_in`` occurrences, of which there cannot be more than that number, travel with the
+tasks, and all others are looked up by a join. Texts are never shuffled, and no key of the join is
+hot.
 """
 
 import math
@@ -137,8 +138,9 @@ def score_texts(
         F.sum(F.when(~is_word, seen)),
         F.sum(F.when(is_word, trained)),
         F.count_if(is_word & (trained > 0)),
+        F.count_if(~is_word),
     ).first()
-    all_tokens, all_grams, train_tokens, vocabulary = (total or 0 for total in totals)
+    all_tokens, all_grams, train_tokens, vocabulary, gram_count = (total or 0 for total in totals)
 
     words = counts.where(is_word).select(
         "word",
@@ -146,7 +148,7 @@ def score_texts(
         F.log10(trained + SMOOTHING).alias("log_count"),
         (seen >= all_tokens / common_one_in).alias("common"),
     )
-    priced = context_tree.code_lengths(counts.where(~is_word).drop("word"), depth)
+    priced = context_tree.code_lengths(counts.where(~is_word).drop("word"), gram_count, depth)
     grams = materialize(
         priced.select("gram", "bits", (seen >= all_grams / common_one_in).alias("common")),
         "lm-code-lengths",

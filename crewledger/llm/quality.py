@@ -76,10 +76,9 @@ def _draw_sample(
         .dropDuplicates(["lot"]),
         "quality-sample",
     )
-    lots = described.select("lot", n_lines.alias("lines")).toArrow().sort_by("lot")
-    fitting = np.searchsorted(np.cumsum(lots["lines"].to_numpy()), max_lines, side="right")
-    if fitting < len(lots):
-        described = described.where(F.col("lot") < lots["lot"][fitting].as_py())
+    lots = described.select("lot", n_lines).orderBy("lot").take(max_documents)
+    if fitting := np.searchsorted(np.cumsum([lines for _, lines in lots]), max_lines, "right"):
+        described = described.where(F.col("lot") <= lots[fitting - 1].lot)
     return described.toArrow().sort_by("lot")
 
 
@@ -136,7 +135,7 @@ def label_lines(
 def score_quality(
     docs: DataFrame, model: QualityModel, keep: Sequence[Column | str] = ("doc_id",)
 ) -> DataFrame:
-    """For each row, the columns ``keep`` and a ``score`` from 0 to 1 that depends on its text alone.
+    """For each row, the columns ``keep`` and a ``score`` from 0 to 1 for its text.
 
     A text that is null or has no word scores 0. Repeated rows give repeated results.
     """

@@ -17,7 +17,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that have no letter or resemble none of the languages of the folder's documents."""
+    """Drop texts that have no letter or resemble no language of the folder's documents."""
     known = corpus.load(spark, sf_dir, "documents").where(~corpus.held_out(5))
     return language_id.keep_languages(docs, language_id.learn_profiles(known))
 

@@ -2,8 +2,8 @@
 
 A labelling scores the *evidence* of each item that it calls good, a linear function of the item's
 features, plus the *coupling* for each two neighbours that it gives the same label. The chains lie
-end to end in flat arrays. Forward and backward messages are prefix products of 2 x 2 matrices, taken
-by doubling, so a chain of a million items needs twenty vectorised steps.
+end to end in flat arrays. Forward and backward messages are prefix products of 2 x 2 matrices,
+taken by doubling, so a chain of a million items needs twenty vectorised steps.
 """
 
 from typing import NamedTuple

@@ -35,7 +35,7 @@ def held_out(folds: int) -> Column:
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a vocabulary file in ``folder``, by default the one that the environment names."""
+    """The path of a vocabulary file in ``folder``, by default the one in the environment."""
     folder = folder or os.environ.get(TOKENIZER_FOLDER_VARIABLE)
     if not folder:
         raise SettingError(f"set {TOKENIZER_FOLDER_VARIABLE} to the folder that holds {name}")

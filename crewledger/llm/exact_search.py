@@ -1,8 +1,9 @@
 """Exact top-k search by inner product, as tiled matrix products.
 
 Queries are dealt into blocks and candidates into shards, and a task multiplies one block with one
-shard. It selects each query's best ``k`` without sorting the rest, and the short lists are merged in
-a tree. No step holds more than one tile or ``fan_in`` lists of a query, and nothing is broadcast.
+shard. It selects each query's best ``k`` without sorting the rest, and the short lists are merged
+in a tree. No step holds more than one tile or ``fan_in`` lists of a query, and nothing is
+broadcast.
 
 Rows can be confined to *cells*, so that a query only meets the candidates of its cells. The exact
 search has one cell; an index has many.
@@ -83,11 +84,12 @@ def _top_of_products(
     too_large = is_whole and largest * shard.shape[1] >= _EXACT_IN_DOUBLE
 
     def in_range(scores: np.ndarray) -> np.ndarray:
-        return scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE).astype(np.int64) if too_large else scores
+        return np.int64(scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE)) if too_large else scores
 
     # A matrix product may round equal rows differently, which would break their tie.
     distinct, copy_of = np.unique(shard, axis=0, return_inverse=True)
-    queries, distinct = (side.astype(object if too_large else float) for side in (queries, distinct))
+    number = object if too_large else float
+    queries, distinct = queries.astype(number), distinct.astype(number)
     step = max(1, _SCORES_AT_ONCE // max(len(shard), count * shard.shape[1]))
     rows, scores = [], []
     for some in np.split(queries, range(step, len(queries), step)):
@@ -98,7 +100,7 @@ def _top_of_products(
 
 
 def _search_tile(list_no: int, block: pa.Table, shard: pa.Table, k: int) -> dict:
-    """Each query's hits in a shard: its best ``k`` and one more, as its own row may be among them."""
+    """Each query's hits in a shard: its best ``k`` and one more, in case its own row is there."""
     shard = shard.sort_by("vec_id")
     candidates = to_matrix(shard["embedding"])
     queries = to_matrix(block["embedding"], candidates.shape[1])
@@ -160,6 +162,7 @@ def search_cells(
 
     kinds = (side.schema["embedding"].dataType.elementType for side in (queries, candidates))
     loss = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
+    hit = f"struct<loss {loss}, vec_id long>"
 
     def search_tile(key: tuple[pa.Scalar, ...], block: pa.Table, shard: pa.Table) -> pa.Table:
         return pa.table(_search_tile(key[0].as_py(), block, shard, k) if block and shard else {})
@@ -167,9 +170,7 @@ def search_cells(
     lists = (
         tiled(queries, own("blocks"), every("shards"))
         .cogroup(tiled(candidates, every("blocks"), own("shards")))
-        .applyInArrow(
-            search_tile, f"query_id long, list_no long, hits array<struct<loss {loss}, vec_id long>>"
-        )
+        .applyInArrow(search_tile, f"query_id long, list_no long, hits array<{hit}>")
     )
     return (
         _merge_lists(lists, all_shards, k, tiling.fan_in)
@@ -197,10 +198,11 @@ def top_k(
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A query skips the
-    candidate with its own id, and a tie goes to the smaller id. Rows with a null id or a vector that
-    is null or not finite take no part, and a repeated id counts once, with its smallest vector. A
-    shorter vector is filled up with zeros. Whole-number vectors get exact whole-number scores,
-    which stop at the ends of the 64-bit range; others are summed in order in double precision.
+    candidate with its own id, and a tie goes to the smaller id. Rows with a null id or a vector
+    that is null or not finite take no part, and a repeated id counts once, with its smallest
+    vector. A shorter vector is filled up with zeros. Whole-number vectors get exact whole-number
+    scores, which stop at the ends of the 64-bit range; others are summed in order in double
+    precision.
     """
     queries, asking = materialize_and_count(usable_vectors(queries), "queries")
     candidates, held = materialize_and_count(usable_vectors(candidates), "candidates")

@@ -34,8 +34,9 @@ def neighbour_votes(edges: np.ndarray, labels: np.ndarray, parts: int) -> np.nda
 def balanced_parts(points: np.ndarray, edges: np.ndarray, parts: int) -> np.ndarray:
     """A part for each point, such that few ``edges``, pairs of point numbers, cross parts.
 
-    From a geometric start, each node moves to the part that holds most of its neighbours, as long as
-    both parts stay within the size bounds. Every move shrinks the cut, so the sweeps come to an end.
+    From a geometric start, each node moves to the part that holds most of its neighbours, as long
+    as both parts stay within the size bounds. Every move shrinks the cut, so the sweeps come to an
+    end.
     """
     labels = _bisect(points, parts)
     edges = np.unique(np.concatenate([edges, edges[:, ::-1]]), axis=0)

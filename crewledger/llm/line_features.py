@@ -1,4 +1,4 @@
-"""What the quality model sees of a line: its kinds of characters, its words and their repetition."""
+"""What the quality model sees of a line: kinds of characters, words and their repetition."""
 
 import string
 from typing import NamedTuple

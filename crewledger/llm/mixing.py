@@ -54,7 +54,7 @@ class Mix:
 
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
-    """Give each ``source``, in code point order with null last, the next ``weight`` of a pattern."""
+    """Give each ``source``, in code point order with null last, the next ``weight`` in turn."""
     sources = materialize(docs.groupBy("source").count(), "sources")
     ranked, _ = rank_with_running_total(sources, [F.asc_nulls_last("source")], "count", "so_far")
     turn = ((F.col("place") - 1) % len(pattern)).cast("int")

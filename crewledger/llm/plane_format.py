@@ -96,7 +96,7 @@ class PlaneWriter:
 
 
 class PlaneReader:
-    """Random access to one file. Document ``i`` has the ids ``offsets[i]`` to ``offsets[i + 1]``."""
+    """Random access to one file. The ``offsets`` say where each document's ids begin."""
 
     def __init__(self, file: pa.NativeFile):
         self._file = file

@@ -36,7 +36,7 @@ _BYTES_PER_HEADER = 512
 
 
 def _plan_records(pages: DataFrame, min_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """Each distinct ``capture`` with its ``copies``, its ``payload`` and the ``original`` it repeats.
+    """Each distinct ``capture`` with its ``copies`` and its ``payload`` or ``original``.
 
     Also returns the stored headers, which can be released once the plan has been carried out.
     """
@@ -116,18 +116,18 @@ def write_archives(
 ) -> None:
     """Write a record for each row of ``page_id``, ``url`` and ``payload`` into the new ``folder``.
 
-    Of the rows with one payload of at least ``min_bytes``, the one with the largest ``page_id``, and
-    then URL, is the response and all others revisit it, repeats of its own row included. Smaller
-    payloads are all responses. A null payload is empty, a null id is the smallest, and other columns
-    are ignored. Every record gets a fresh id and date. The Parquet table ``_manifest`` lists the
-    files and is written last; an empty table leaves nothing else.
+    Of the rows with one payload of at least ``min_bytes``, the one with the largest ``page_id``,
+    and then URL, is the response and all others revisit it, repeats of its own row included.
+    Smaller payloads are all responses. A null payload is empty, a null id is the smallest, and
+    other columns are ignored. Every record gets a fresh id and date. The Parquet table
+    ``_manifest`` lists the files and is written last; an empty table leaves nothing else.
     """
     folder = filesystem.create_folder(pages.sparkSession, folder)
     archive, date = uuid.uuid4(), f"{datetime.datetime.now(datetime.UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        records = (packed for row in rows for packed in _pack_capture(row, archive, date, min_bytes))
+        records = (one for row in rows for one in _pack_capture(row, archive, date, min_bytes))
         for number, first in enumerate(records):
             name = f"pages-{TaskContext.get().partitionId():06d}-{number:04d}.warc.gz"
             with files.creating(f"{folder}/{name}") as stream:

@@ -16,7 +16,7 @@ _LONGEST_KEPT = 48
 
 
 class WordCache:
-    """Remembers what ``encode_words`` returns: flat ids and their offsets, for a column of words."""
+    """Remembers what ``encode_words`` makes of a column of words: flat ids and their offsets."""
 
     def __init__(self, encode_words: WordEncoder):
         self._encode_words = encode_words

@@ -37,6 +37,12 @@ def test_what_full_sources_cannot_take_is_shared_again(spark, either_way):
         assert max(counts) <= min(3, min(counts) + 1)
 
 
+def test_a_huge_document_of_one_source_does_not_push_another_over_its_target(spark):
+    docs = documents(spark, [(-1, "word " * 10_000, None, "a"), *even_documents({"b": 300})])
+    mix = mix_sources(docs, frame(spark, [("a", 1), ("b", 1)], WEIGHTS), budget=2_000)
+    assert_same_rows(mix.report("source").groupBy("source").sum("taken"), [("a", 0), ("b", 1_000)])
+
+
 def test_every_stretch_of_the_mix_has_the_shares_and_a_rerun_agrees(spark):
     docs = documents(spark, even_documents({"a": 100, "b": 100, "unweighted": 5}))
     weights = frame(spark, [("a", 3), ("b", 1), ("absent", 9)], WEIGHTS)

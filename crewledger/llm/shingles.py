@@ -1,7 +1,10 @@
 """Sets of word shingles, and their prefixes under several global orders.
 
-A shingle is known by a 64-bit hash of its words. If two sets reach a Jaccard similarity ``t``, then
-under any one order of all shingles their prefixes of ``size - ceil(t * size) + 1`` share an element.
+If two sets reach a Jaccard similarity ``t``, then under any one order of all shingles their
+prefixes of ``size - ceil(t * size) + 1`` share an element.
+
+A shingle is known by 64 bits: its length in bytes, counted downwards, and then a hash of its words.
+Long shingles therefore sort first, and unrelated texts hardly ever share one by chance.
 """
 
 from collections.abc import Iterator
@@ -23,6 +26,8 @@ _MOST_FREQUENT = 1 << 22
 _LOWEST_CLASS = 3
 
 _SHINGLES_COUNTED_AT_ONCE = 1 << 22
+_HASH_BITS = 58
+_LONGEST_TOLD_APART = (1 << 64 - _HASH_BITS) - 1
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -47,14 +52,17 @@ class Similarity:
         data, offsets = ragged.from_binary(pc.ascii_lower(slice_texts))
         starts, lengths, per_text = texts.word_spans(data, offsets)
         gap, counts = self.width - 1, np.diff(per_text)
-        words = np.insert(texts.span_hashes(data, starts, lengths), np.repeat(per_text[1:], gap), 0)
-        hashes = np.zeros(len(words) - gap, np.uint64)
+        spans = (texts.span_hashes(data, starts, lengths), lengths)
+        words, lengths = (np.insert(column, np.repeat(per_text[1:], gap), 0) for column in spans)
+        hashes, sizes = np.zeros(len(words) - gap, np.uint64), np.zeros(len(words) - gap, np.int64)
         for shift in range(self.width):
             hashes = texts.scramble(hashes + words[shift:][: len(hashes)])
+            sizes += lengths[shift:][: len(hashes)]
+        shortness = _LONGEST_TOLD_APART // 2 - np.minimum(sizes, _LONGEST_TOLD_APART)
+        keys = shortness << _HASH_BITS | (hashes >> 64 - _HASH_BITS).view(np.int64)
         first = per_text[:-1] + gap * np.arange(len(counts))
         last = first + np.maximum(counts - gap, counts > 0)
-        signed = hashes.view(np.int64)
-        return [_distinct(signed[start:stop]) for start, stop in zip(first.tolist(), last.tolist())]
+        return [_distinct(keys[start:stop]) for start, stop in zip(first.tolist(), last.tolist())]
 
     def prefix_length(self, size: int) -> int:
         """How many of a set's first elements must include one that a similar set has too."""
@@ -74,7 +82,7 @@ class Similarity:
 
 
 class RarityOrder:
-    """Rare shingles first: by the doubling class of their frequency, and then by hash."""
+    """Rare shingles first: by the doubling class of their frequency, and then by length."""
 
     def __init__(self, frequent: np.ndarray, classes: np.ndarray):
         self._frequent = pd.Index(frequent)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from crewledger.llm import corpus, ragged, texts
 from crewledger.llm.shingles import Similarity, learn_rarity_order
 from crewledger.operators.components import connected_components
+from crewledger.operators.frames import union_all
 from crewledger.operators.skew import find_hot_keys, lookup_join, salted_join
 from crewledger.workspace import materialize, materialize_and_count, release
 
@@ -33,7 +34,9 @@ _PIVOT_GROWTH = 64
 _SHARE_STEPS = 255
 _SERIAL_BITS = 55
 
-_MEMBER = ("shingle", "set", "size", "reach")
+_PARITY_WORDS = 4
+
+_MEMBER = ("shingle", "set", "size", "reach", "lead", "parity")
 
 
 def _digest() -> Column:
@@ -44,10 +47,16 @@ def _as_lists(arrays: list[np.ndarray]) -> pa.Array:
     return ragged.to_lists(np.concatenate(arrays), ragged.offsets_of(list(map(len, arrays))))
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """Each shingle flips one bit, so two sets differ in at least as many shingles as bits."""
+    bits = 64 * _PARITY_WORDS
+    return np.packbits(np.bincount(shingles % bits, minlength=bits) & 1).view(np.int64)
+
+
 def _distinct_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per distinct text: its ``digest``, ``set`` number, ``first_doc``, ``size`` and ``prefix``.
 
-    The first ``rare`` shingles of a set are not frequent.
+    The first ``rare`` shingles of a set are not frequent, and ``parity`` sums up the others.
     """
     order = learn_rarity_order(docs, similarity)
 
@@ -58,16 +67,18 @@ def _distinct_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
             shingles[own.argsort(kind="stable")[: similarity.prefix_length(len(own))]]
             for shingles, own in zip(sets, classes)
         ]
-        rare = [len(own) - np.count_nonzero(own) for own in classes]
-        return [list(map(len, sets)), rare, _as_lists(prefixes)]
-
-    described = texts.map_texts(
-        docs, ["doc_id", _digest()], describe, "size int, rare int, prefix array<long>"
-    )
+        frequent = [shingles[own > 0] for shingles, own in zip(sets, classes)]
+        sizes = np.array(list(map(len, sets)))
+        rare = sizes - list(map(len, frequent))
+        return [sizes, rare, _as_lists(prefixes), _as_lists(list(map(_parity, frequent)))]
+
+    columns = "size int, rare int, prefix array<long>, parity array<long>"
+    described = texts.map_texts(docs, ["doc_id", _digest()], describe, columns)
+    of_any_copy = (F.first(name).alias(name) for name in ("prefix", "parity"))
     rare_share = F.ceil(F.col("rare") / F.greatest("size", F.lit(1)) * _SHARE_STEPS)
     return (
         described.groupBy("digest", "size", "rare")
-        .agg(F.min("doc_id").alias("first_doc"), F.first("prefix").alias("prefix"))
+        .agg(F.min("doc_id").alias("first_doc"), *of_any_copy)
         .withColumn("set", F.shiftleft(rare_share, _SERIAL_BITS) + F.monotonically_increasing_id())
     )
 
@@ -76,25 +87,25 @@ def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The index, less the rare shingles that only one set has.
 
     If a shingle is the first that a set shares with another, only what follows it can be common to
-    both. A member's ``reach`` is the largest size that the other set can then have.
+    both. A member's ``reach`` is the largest size that the other set can then have, and its
+    ``lead`` counts the rare shingles before it, which the other set then lacks.
     """
-    entries = sets.select("set", "size", "rare", F.posexplode("prefix").alias("place", "shingle"))
-    is_rare = F.col("place") < F.col("rare")
+    entries = sets.select("*", F.posexplode("prefix").alias("place", "shingle"))
+    is_rare, columns = F.col("place") < F.col("rare"), ("shingle", "set", "size", "place")
     shared = (
         entries.where(is_rare)
-        .drop("rare")
-        .withColumn("holders", F.count("*").over(Window.partitionBy("shingle")))
+        .select(*columns, F.count("*").over(Window.partitionBy("shingle")).alias("holders"))
         .where(F.col("holders") > 1)
-        .drop("holders")
+        .select(*columns, F.col("place").alias("lead"))
     )
+    frequent = entries.where(~is_rare).select(*columns, F.col("rare").alias("lead"), "parity")
     share, whole = similarity.threshold.as_integer_ratio()
     reach = F.expr(f"(size - place) * {share + whole}L div {share} - size")
-    members = shared.unionByName(entries.where(~is_rare).drop("rare"))
-    return members.withColumn("reach", reach).select(*_MEMBER)
+    return union_all([shared, frequent]).withColumn("reach", reach).select(*_MEMBER)
 
 
 def _open_members(members: DataFrame, count: int, pivots: int) -> DataFrame:
-    """The members that may still link to another ``group``, with about ``pivots`` per bucket marked.
+    """The members that may still link to another ``group``, about ``pivots`` a bucket marked.
 
     With ``pivots`` at 0, the pivot is the member with the lowest set number.
     """
@@ -124,13 +135,18 @@ def _open_members(members: DataFrame, count: int, pivots: int) -> DataFrame:
     )
 
 
-def _candidates(members: DataFrame, count: int) -> DataFrame:
+def _candidates(members: DataFrame, count: int, similarity: Similarity) -> DataFrame:
     """The distinct pairs of a ``pivot`` and a ``set`` that pass the filters of the first order."""
-    details = F.struct("set", "size", "reach", "group").alias("pivot")
+    details = F.struct(*_MEMBER[1:], "group").alias("pivot")
     pivots = members.where("is_pivot").select("shingle", details)
+    flipped = (F.expr(f"bit_count(parity[{n}] ^ pivot.parity[{n}])") for n in range(_PARITY_WORDS))
+    unshared = F.expr("0L + lead + pivot.lead") + F.coalesce(sum(flipped), F.lit(0))
+    share, whole = similarity.threshold.as_integer_ratio()
+    hot = find_hot_keys(members, "shingle", row_count=count)
     return (
-        salted_join(members, pivots, "shingle", hot=find_hot_keys(members, "shingle", row_count=count))
+        salted_join(members, pivots, "shingle", hot=hot)
         .where("pivot.group != group and pivot.size <= reach and size <= pivot.reach")
+        .where(unshared * (whole + share) <= F.expr("0L + size + pivot.size") * (whole - share))
         .where("not is_pivot or pivot.set < set")
         .select(F.col("pivot.set").alias("pivot"), "set")
         .distinct()
@@ -140,7 +156,7 @@ def _candidates(members: DataFrame, count: int) -> DataFrame:
 def _fetch_texts(
     docs: DataFrame, sets: DataFrame, members: DataFrame, similarity: Similarity, orders: int
 ) -> DataFrame:
-    """For each ``set`` among the members, its ``text`` and its ``prefixes`` under further orders."""
+    """For each member ``set``, its ``text`` and its ``prefixes`` under further orders."""
     needed, count = materialize_and_count(
         sets.select("digest", "set").join(members.select("set").distinct(), "set"), "needed-sets"
     )
@@ -192,7 +208,7 @@ def _link_sets(docs: DataFrame, sets: DataFrame, similarity: Similarity, orders:
     fetched = materialize(_fetch_texts(docs, sets, members, similarity, orders), "fetched-texts")
     groups, grouped, pivots = members.select("set", "group").limit(0), 0, 1
     while count:
-        pairs, pair_count = materialize_and_count(_candidates(members, count), "candidates")
+        pairs, pair_count = materialize_and_count(_candidates(members, count, similarity), "pairs")
         if pair_count:
             links = _links(pairs, pair_count, fetched, similarity).toDF("group", "set")
             links, link_count = materialize_and_count(links, "links")
@@ -212,7 +228,7 @@ def _link_sets(docs: DataFrame, sets: DataFrame, similarity: Similarity, orders:
 
 
 def _text_groups(docs: DataFrame, similarity: Similarity, orders: int) -> DataFrame:
-    """Per distinct text, its ``digest``, ``size`` and ``leader``: its group's first id and digest."""
+    """Per distinct text, its ``digest``, ``size`` and the ``leader`` of its group."""
     if orders < 1:
         raise ValueError(f"orders must be at least 1, not {orders}")
     docs = docs.select("doc_id", "text")

@@ -3,8 +3,8 @@
 Each source is a queue of its documents in shuffled order, gone through up to ``max_epochs`` times.
 A document's virtual finish time is the number of words that its source has sent by its end, divided
 by the source's target. In order of finish time the sources are interleaved, so that every stretch
-of the mix has the target shares, and the mix is cut off at the budget. A source stops sending once it
-has reached its target, so it ends within one of its own documents of it.
+of the mix has the target shares, and the mix is cut off at the budget. A source stops sending once
+it has reached its target, so it ends within one of its own documents of it.
 
 Both running totals are taken over ranges side by side, so no source is sorted in one task, and the
 table of sources stays in Spark, so there may be any number of them.

@@ -1,6 +1,7 @@
 """Exact and approximate search against scoring all pairs."""
 
 import math
+import operator
 
 import numpy as np
 import pytest
@@ -22,7 +23,7 @@ def vectors(spark, rows, kind: str = "double"):
 def by_all_pairs(queries: list[tuple], rows: list[tuple], k: int) -> list[tuple]:
     found = []
     for query_id, query in queries:
-        losses = [(-math.sumprod(query, vector), n) for n, vector in rows if n != query_id]
+        losses = [(-sum(map(operator.mul, query, row)), n) for n, row in rows if n != query_id]
         found += [(query_id, at, n, -loss) for at, (loss, n) in enumerate(sorted(losses)[:k], 1)]
     return found
 

@@ -279,7 +279,7 @@ def drop_near_duplicates(
     return (
         docs.select(F.struct("doc_id", _digest()).alias("key"), F.struct("*").alias("kept"))
         .groupBy("key")
-        .agg(F.min("kept").alias("kept"))
+        .agg(F.min_by("kept", F.to_json(F.col("kept").dropFields("text"))).alias("kept"))
         .join(keepers, "key", "left_semi")
         .select("kept.*")
         .union(docs.where(~has_word))

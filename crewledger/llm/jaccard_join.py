@@ -154,12 +154,11 @@ def _candidates(members: DataFrame, count: int, similarity: Similarity) -> DataF
 
 
 def _fetch_texts(
-    docs: DataFrame, sets: DataFrame, members: DataFrame, similarity: Similarity, orders: int
+    docs: DataFrame, sets: DataFrame, pairs: DataFrame, similarity: Similarity, orders: int
 ) -> DataFrame:
-    """For each member ``set``, its ``text`` and its ``prefixes`` under further orders."""
-    needed, count = materialize_and_count(
-        sets.select("digest", "set").join(members.select("set").distinct(), "set"), "needed-sets"
-    )
+    """For each ``set`` of the pairs, its ``text`` and its ``prefixes`` under further orders."""
+    paired = pairs.select(F.explode(F.array("pivot", "set")).alias("set")).distinct()
+    needed, count = materialize_and_count(paired.join(sets.select("digest", "set"), "set"), "sets")
     found = lookup_join(docs.select(_digest(), "text"), needed, count, "digest")
 
     def describe(slice_texts: pa.Array) -> list:
@@ -205,17 +204,17 @@ def _link_sets(docs: DataFrame, sets: DataFrame, similarity: Similarity, orders:
         _open_members(index.withColumn("group", F.col("set")), count, 0), "members"
     )
     release(index)
-    fetched = materialize(_fetch_texts(docs, sets, members, similarity, orders), "fetched-texts")
     groups, grouped, pivots = members.select("set", "group").limit(0), 0, 1
     while count:
         pairs, pair_count = materialize_and_count(_candidates(members, count, similarity), "pairs")
         if pair_count:
+            fetched = materialize(_fetch_texts(docs, sets, pairs, similarity, orders), "texts")
             links = _links(pairs, pair_count, fetched, similarity).toDF("group", "set")
             links, link_count = materialize_and_count(links, "links")
             if link_count:
                 groups = connected_components(links.unionByName(groups), "set", "group")
                 groups, grouped = groups.toDF("set", "group"), grouped + link_count
-            release(links)
+            release(fetched, links)
         waiting = members.where("not is_pivot").select(*_MEMBER)
         regrouped = lookup_join(waiting, groups, grouped, "set", "left").withColumn(
             "group", F.coalesce("group", "set")
@@ -223,7 +222,7 @@ def _link_sets(docs: DataFrame, sets: DataFrame, similarity: Similarity, orders:
         earlier, pivots = members, pivots * _PIVOT_GROWTH
         members, count = materialize_and_count(_open_members(regrouped, count, pivots), "members")
         release(earlier, pairs)
-    release(members, fetched)
+    release(members)
     return groups
 
 

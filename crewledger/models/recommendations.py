@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crewledger.operators.frames import union_all
 from crewledger.operators.ordered import rank_with_running_total, top_per_group
 from crewledger.operators.overlap import Overlaps, count_overlaps
-from crewledger.operators.skew import salted_join
+from crewledger.operators.skew import salted_join, shuffle_partitions
 from crewledger.plans.entities import team_members
 from crewledger.sources.tables import load_table
 from crewledger.workspace import materialize, materialize_and_count, release
@@ -45,6 +45,11 @@ def _vote_per_member() -> Column:
     return F.ceil(_FULL_VOTE / F.col("item_size"))
 
 
+def _by_person(rows: DataFrame) -> DataFrame:
+    """Spread rows that are about to multiply, so that they can be summed without moving again."""
+    return rows.repartition(shuffle_partitions(rows), "holder")
+
+
 def _contenders(asking: DataFrame, overlaps: Overlaps, depth: int, k: int) -> DataFrame:
     """Per person, the ``contenders`` among the first ``depth`` votes of each of their projects.
 
@@ -70,8 +75,7 @@ def _contenders(asking: DataFrame, overlaps: Overlaps, depth: int, k: int) -> Da
     kth_seen = F.nth_value(F.when(~is_own, F.col("seen")), k).over(person)
     contends = ~is_own & (F.col("margin") + F.col("bound") >= F.coalesce("kth_seen", F.lit(0)))
     return (
-        salted_join(asking, heads, "item")
-        .repartition("holder")
+        _by_person(salted_join(asking, heads, "item"))
         .select("holder", "next_vote", F.inline(listed))
         .groupBy("holder", "other")
         .agg(
@@ -93,7 +97,7 @@ def _by_lengthening_heads(
     asking, left = materialize_and_count(salted_join(members, weights, "item"), "asking")
     while left:
         shortlists = materialize(_contenders(asking, overlaps, depth, k), "contenders")
-        pairs = asking.join(shortlists, "holder").select(
+        pairs = _by_person(asking).join(shortlists, "holder").select(
             "holder", "bound", "item", "weight", F.explode("contenders").alias("other")
         )
         scores = (
@@ -159,8 +163,9 @@ def recommend_projects(assignments: DataFrame, k: int = 5, neighbours: int = 24)
     overlaps = count_overlaps(members).stored()
     is_giant = F.col("holder").isin(overlaps.giants)
     of_giants = members.where(is_giant)
-    picks = [_best(_through_teammates(of_giants, members, overlaps), of_giants, k)]
-    picks += _by_lengthening_heads(members.where(~is_giant), overlaps, neighbours, k)
+    picks = list(_by_lengthening_heads(members.where(~is_giant), overlaps, neighbours, k))
+    if overlaps.giants:
+        picks.append(_best(_through_teammates(of_giants, members, overlaps), of_giants, k))
     picks = materialize(union_all(picks), "picks")
     return _fill_with_popular(picks, members, k).select(
         F.col("holder").alias("emp_id"), "place", F.col("item").alias("proj_id")

@@ -11,17 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.operators.frames import union_all, where_present
-from crewledger.operators.skew import salted_join
-from crewledger.workspace import materialize, materialize_and_count
+from crewledger.operators.skew import find_hot_keys, salted_join
+from crewledger.workspace import materialize, materialize_and_count, release
 
 
-def _with_ancestor_row(nodes: DataFrame) -> DataFrame:
-    """The nodes that have an ``ancestor``, each with that ancestor's row as ``above``."""
+def _with_ancestor_row(nodes: DataFrame, count: int) -> DataFrame:
+    """The ``count`` nodes that have an ``ancestor``, each with that ancestor's row as ``above``."""
     above = nodes.select(F.col("node").alias("ancestor"), F.struct(*nodes.columns).alias("above"))
-    return salted_join(where_present(nodes, "ancestor"), above, "ancestor")
+    below = where_present(nodes, "ancestor")
+    hot = find_hot_keys(below, "ancestor", row_count=count)
+    return salted_join(below, above, "ancestor", hot=hot)
 
 
-def _climb(nodes: DataFrame, step: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
+def _climb(nodes: DataFrame, step: Callable[[DataFrame, int], DataFrame]) -> tuple[DataFrame, int]:
     """Repeat ``step`` until only nodes that never reach a root have an ancestor; count those.
 
     A chain that leads to a root has a node at every smaller depth, so while such chains are open,
@@ -31,12 +33,13 @@ def _climb(nodes: DataFrame, step: Callable[[DataFrame], DataFrame]) -> tuple[Da
     nodes, open_now = materialize_and_count(nodes, "hierarchy", is_open)
     open_before = None
     while open_now not in (0, open_before):
-        open_before = open_now
-        nodes, open_now = materialize_and_count(step(nodes), "hierarchy", is_open)
+        earlier, open_before = nodes, open_now
+        nodes, open_now = materialize_and_count(step(earlier, open_before), "hierarchy", is_open)
+        release(earlier)
     return nodes, open_now
 
 
-def _loop_members(rootless: DataFrame) -> DataFrame:
+def _loop_members(rootless: DataFrame, count: int) -> DataFrame:
     """The nodes on loops: those that are still someone's ancestor however far everyone jumps."""
 
     def ancestors(nodes: DataFrame) -> DataFrame:
@@ -44,8 +47,9 @@ def _loop_members(rootless: DataFrame) -> DataFrame:
 
     reached_before, reached = None, ancestors(rootless).count()
     while reached != reached_before:
-        jumped = _with_ancestor_row(rootless).select("node", "above.ancestor")
-        rootless = materialize(jumped, "hierarchy")
+        jumped = _with_ancestor_row(rootless, count).select("node", "above.ancestor")
+        earlier, rootless = rootless, materialize(jumped, "hierarchy")
+        release(earlier)
         reached_before, reached = reached, ancestors(rootless).count()
     return ancestors(rootless)
 
@@ -53,9 +57,9 @@ def _loop_members(rootless: DataFrame) -> DataFrame:
 def find_roots(links: DataFrame) -> DataFrame:
     """For each ``node`` its ``root`` and ``depth``, null if it reaches none, and ``in_loop``."""
 
-    def step(nodes: DataFrame) -> DataFrame:
+    def step(nodes: DataFrame, still_open: int) -> DataFrame:
         depth = F.col("depth") + F.col("above.depth")
-        jumped = _with_ancestor_row(nodes).select(
+        jumped = _with_ancestor_row(nodes, still_open).select(
             "node", "above.ancestor", "above.root", depth.alias("depth")
         )
         return nodes.where(F.col("ancestor").isNull()).unionByName(jumped).hint("rebalance")
@@ -72,7 +76,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     if not rootless_count:
         return rooted
     rootless = where_present(nodes, "ancestor").select("node", "ancestor")
-    on_loop = _loop_members(rootless).withColumn("in_loop", F.lit(True))
+    on_loop = _loop_members(rootless, rootless_count).withColumn("in_loop", F.lit(True))
     flagged = rootless.select("node").join(on_loop, "node", "left").fillna({"in_loop": False})
     return union_all([rooted, flagged])
 
@@ -84,8 +88,8 @@ def subtree_sums(links: DataFrame, amounts: Sequence[str]) -> DataFrame:
     to the ancestor exactly 2**k levels up doubles that, and counts no node twice.
     """
 
-    def step(nodes: DataFrame) -> DataFrame:
-        jumped = _with_ancestor_row(nodes.select("node", "ancestor"))
+    def step(nodes: DataFrame, still_open: int) -> DataFrame:
+        jumped = _with_ancestor_row(nodes.select("node", "ancestor"), still_open)
         handed_up = where_present(nodes, "ancestor").withColumn("node", F.col("ancestor"))
         parts = [
             jumped.select("node", "above.ancestor"),

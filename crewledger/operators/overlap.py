@@ -141,9 +141,11 @@ class Overlaps:
     def look_up(self, pairs: DataFrame) -> DataFrame:
         """Add ``shared`` to the rows whose different ``item`` and ``other`` share any holder."""
         counted = _both_ways(self.counted).select("item", "other", "shared")
+        # Both sides come straight from a shuffle, so Spark itself splits a hot pair.
+        found = pairs.join(counted, ["item", "other"], "left" if self.giants else "inner")
         if not self.giants:
-            return salted_join(pairs, counted, ["item", "other"])
-        found = salted_join(pairs, counted, ["item", "other"], "left").fillna(0, "shared")
+            return found
+        found = found.fillna(0, "shared")
         for end, size, giants in (_ITEM, _OTHER):
             found = salted_join(found, self.items.toDF(end, size, giants).drop(size), end)
         return found.select(*pairs.columns, _with_giants().alias("shared")).where("shared > 0")

@@ -55,9 +55,9 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
-def committed_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the folders directly below ``folder`` whose write ran to its end."""
-    file_system, pattern = locate(spark, f"{folder}/*/{COMMIT_MARKER}")
+def committed_subfolders(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """Names of the completely written folders directly below ``folder`` that have the prefix."""
+    file_system, pattern = locate(spark, f"{folder}/{prefix}*/{COMMIT_MARKER}")
     markers = file_system.globStatus(pattern) or []
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 

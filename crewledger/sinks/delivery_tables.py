@@ -38,6 +38,7 @@ class _DeliveryTable:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._known: list[_Folder] = []
 
     def deliveries(self) -> list[str]:
         """The names of the deliveries that the table has taken, oldest first."""
@@ -48,9 +49,18 @@ class _DeliveryTable:
         return delivery in self.deliveries()
 
     def _folders(self) -> list[_Folder]:
-        return [
-            _Folder(*name.split("-", 2)) for name in committed_subfolders(self.spark, self.path)
-        ]
+        names = committed_subfolders(self.spark, self.path)
+        self._known = [_Folder(*name.split("-", 2)) for name in names]
+        return self._known
+
+    def _next_number(self) -> str:
+        return f"{int(self._known[-1].number) + 1 if self._known else 0:010d}"
+
+    def _taken(self) -> list[_Folder]:
+        """The folders for a writer, which lists them again only if another has added one."""
+        if not self._known or committed_subfolders(self.spark, self.path, self._next_number()):
+            return self._folders()
+        return self._known
 
     def _path_of(self, folder: _Folder) -> str:
         return f"{self.path}/{'-'.join(folder)}"
@@ -66,13 +76,12 @@ class _DeliveryTable:
         rows = rows.select(*self.schema.names)
         if (offered := rows.schema.simpleString()) != self.schema.simpleString():
             raise ValueError(f"{self.path} holds {self.schema.simpleString()}, not {offered}")
-        taken = self._folders()
-        if any(folder.delivery == delivery for folder in taken):
+        if any(folder.delivery == delivery for folder in self._taken()):
             logger.info("%s has already taken delivery %s", self.path, delivery)
             return False
-        number = int(taken[-1].number) + 1 if taken else 0
-        path = self._path_of(_Folder(f"{number:010d}", kind, delivery))
-        rows.write.options(**LEAVE_COMMIT_MARKER).mode("overwrite").parquet(path)
+        folder = _Folder(self._next_number(), kind, delivery)
+        rows.write.options(**LEAVE_COMMIT_MARKER).mode("overwrite").parquet(self._path_of(folder))
+        self._known.append(folder)
         return True
 
 
@@ -116,9 +125,10 @@ class KeyedTable(_DeliveryTable):
 
         Returns False, and changes nothing, for a delivery already taken.
         """
-        full, changes = self._current()
-        if len(changes) < self.compact_after:
+        latest = [folder.kind for folder in self._taken()[-self.compact_after :]]
+        if latest.count(_CHANGES) < self.compact_after:
             return self._write(rows, _CHANGES, delivery)
+        full, changes = self._current()
         merged = self._merge(full, [*changes, rows.select(*self.schema.names)])
         return self.replace(merged, delivery)
 

@@ -19,6 +19,7 @@ def test_a_delivery_offered_twice_is_appended_once(spark, tmp_path):
     reopened = AppendTable(spark, table.path, SCHEMA)
     assert not reopened.take(rows, "monday")
     assert reopened.take(rows.limit(1), "a-later-day")
+    assert not table.take(rows, "a-later-day")
     assert reopened.deliveries() == ["monday", "a-later-day"]
     assert_same_rows(reopened.read(), [(1, "a")] * 3)
 

@@ -94,8 +94,8 @@ def _by_lengthening_heads(
 ) -> Iterator[DataFrame]:
     """The final picks of the people in ``members``, pass by pass."""
     weights = overlaps.items.select("item", _vote_per_member().alias("weight"))
-    asking, left = materialize_and_count(salted_join(members, weights, "item"), "asking")
-    while left:
+    asking = materialize(salted_join(members, weights, "item"), "asking")
+    while True:
         shortlists = materialize(_contenders(asking, overlaps, depth, k), "contenders")
         pairs = _by_person(asking).join(shortlists, "holder").select(
             "holder", "bound", "item", "weight", F.explode("contenders").alias("other")
@@ -112,6 +112,8 @@ def _by_lengthening_heads(
         asking, left = materialize_and_count(asking.join(in_doubt, "holder", "left_semi"), "asking")
         release(shortlists)
         yield picks.join(asking, "holder", "left_anti").drop("bound")
+        if not left:
+            return
         depth *= _HEAD_GROWTH
 
 

@@ -152,7 +152,7 @@ def unnumbered_records(
     is_plain = (
         ~F.bool_or("spans_lines") & (F.sum("headers") == 1) & F.min_by("opens_with_header", "block")
     )
-    survey = (
+    layouts = (
         filled.groupBy("file_name", "block")
         .agg(
             F.bool_or(csv_text.ends_inside_quotes(record, details["quoting"])).alias("spans_lines"),
@@ -162,17 +162,17 @@ def unnumbered_records(
         .groupBy("file_name")
         .agg(is_plain.alias("is_plain"))
     )
-    survey, found = materialize_and_measure(
-        survey, "files", plain=F.count_if("is_plain"), other=F.count_if(~F.col("is_plain"))
+    layouts, found = materialize_and_measure(
+        layouts, "files", plain=F.count_if("is_plain"), other=F.count_if(~F.col("is_plain"))
     )
     parts = []
     if found["other"]:
-        others = lookup_join(lines, survey.where("not is_plain"), found["other"], "file_name")
+        others = lookup_join(lines, layouts.where("not is_plain"), found["other"], "file_name")
         parts.append(records_from_lines(others, details))
     if found["plain"]:
         headers = (
             filled.where(is_header)
-            .join(survey.where("is_plain"), "file_name")
+            .join(layouts.where("is_plain"), "file_name")
             .withColumns(details)
             .withColumn("header", csv_text.header_names(record, F.col("quoting")))
             .select("file_name", *details, "header")

@@ -7,6 +7,7 @@ tasks, and all others are looked up by a join. Texts are never shuffled, and no
 hot.
 """
 
+import collections
 import math
 from collections.abc import Iterator
 
@@ -26,6 +27,7 @@ SMOOTHING = 0.1
 BOUNDARY = 0xFF
 
 _SLICE_BYTES = 3 * texts.SLICE_BYTES
+_COUNTS_HELD_BACK = 1 << 21
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -47,23 +49,37 @@ def _grams(data: np.ndarray, offsets: np.ndarray, depth: int) -> tuple[pa.Array,
     return pa.array(grams), offsets + numbers
 
 
+def _tally(batch: pa.RecordBatch, depth: int) -> Iterator[tuple[str, pa.Table]]:
+    """The counts of either kind of key in one slice."""
+    for learnt in (True, False):
+        chosen = batch["text"].filter(pc.not_equal(batch["held_out"], learnt))
+        flat = ragged.from_binary(pc.ascii_lower(chosen))
+        words = pc.value_counts(_tokens(*flat)[0]).flatten()
+        grams = np.unique(_grams(*flat, depth)[0], return_counts=True)
+        for kind, (keys, seen) in (("word", words), ("gram", grams)):
+            yield kind, pa.table({kind: keys, "seen": seen, "trained": np.asarray(seen) * learnt})
+
+
+def _summed(kind: str, tallies: list[pa.Table]) -> list[pa.RecordBatch]:
+    by_key = pa.concat_tables(tallies).group_by(kind, use_threads=False)
+    sums = by_key.aggregate([("seen", "sum"), ("trained", "sum")])
+    blank = {"word": pa.nulls(len(sums), pa.binary()), "gram": pa.nulls(len(sums), pa.int64())}
+    filled = {kind: sums[kind], "seen": sums["seen_sum"], "trained": sums["trained_sum"]}
+    return pa.table(blank | filled).to_batches(1 << 16)
+
+
 def _count(docs: DataFrame, depth: int) -> DataFrame:
     """How often each ``word`` and each ``gram`` is ``seen``, and how often of that ``trained``."""
 
     def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = collections.defaultdict(list)
         for batch in texts.in_slices(batches, _SLICE_BYTES):
-            for learnt in (True, False):
-                chosen = batch["text"].filter(pc.not_equal(batch["held_out"], learnt))
-                flat = ragged.from_binary(pc.ascii_lower(chosen))
-                for kind, (keys, _) in (("word", _tokens(*flat)), ("gram", _grams(*flat, depth))):
-                    distinct, seen = pc.value_counts(keys).flatten()
-                    columns = {
-                        "word": pa.nulls(len(seen), pa.binary()),
-                        "gram": pa.nulls(len(seen), pa.int64()),
-                        "seen": seen,
-                        "trained": pc.multiply(seen, int(learnt)),
-                    }
-                    yield pa.record_batch(columns | {kind: distinct})
+            for kind, tally in _tally(batch, depth):
+                held[kind].append(tally)
+                if sum(map(len, held[kind])) >= _COUNTS_HELD_BACK:
+                    yield from _summed(kind, held.pop(kind))
+        for kind, tallies in held.items():
+            yield from _summed(kind, tallies)
 
     return (
         texts.spread(docs.select("held_out", texts.whole_text()))

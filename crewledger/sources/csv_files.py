@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crewledger.functions.csv_text import BACKSLASH, ESCAPE_CHARACTERS
-from crewledger.operators.skew import salted_join
+from crewledger.operators.skew import lookup_join
 from crewledger.sources.guard import loading
-from crewledger.workspace import materialize
+from crewledger.workspace import materialize_and_count
 
 
 def csv_options(quoting: str) -> dict[str, str | bool]:
@@ -58,8 +58,9 @@ def with_file_places(records: DataFrame) -> DataFrame:
     """
     serial = F.col("record_no")
     named = records.withColumn("file_name", F.col("_metadata.file_name"))
-    located = materialize(named.withColumn("record_no", F.monotonically_increasing_id()), "records")
+    numbered = named.withColumn("record_no", F.monotonically_increasing_id())
+    located, count = materialize_and_count(numbered, "records")
     firsts = located.groupBy("file_name").agg(F.min(serial).alias("_first"))
-    return salted_join(located, firsts, "file_name").select(
+    return lookup_join(located, firsts, count, "file_name").select(
         *records.columns, "file_name", (serial - F.col("_first") + 1).alias("record_no")
     )

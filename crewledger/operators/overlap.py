@@ -33,10 +33,12 @@ def _reversed_pair() -> Column:
 
 
 def _ascending(pairs: DataFrame) -> DataFrame:
-    as_is = F.when(F.col("item") < F.col("other"), F.struct(*_ITEM, *_OTHER))
-    return pairs.select(as_is.otherwise(_reversed_pair()).alias("pair"), "shared").select(
-        "pair.*", "shared"
+    in_order = F.col("item") < F.col("other")
+    ends = (
+        F.when(in_order, F.col(own)).otherwise(F.col(opposite)).alias(own)
+        for own, opposite in zip(_ITEM + _OTHER, _OTHER + _ITEM)
     )
+    return pairs.select(*ends, "shared")
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -79,7 +81,7 @@ def _pairs_of_short_lists(links: DataFrame) -> DataFrame:
     return _expand(lists.select("entries"), _later_entries())
 
 
-def _pairs_of_long_lists(links: DataFrame) -> DataFrame:
+def _pairs_by_blocks(links: DataFrame) -> DataFrame:
     """The pairs within each of a list's ``blocks``, and between each two of them."""
     block, partner = F.col("block"), F.col("partner")
     tiles = (
@@ -169,9 +171,7 @@ def count_overlaps(
     if len(longest) == len(giants):
         return Overlaps(items, giants, _total(_pairs_of_short_lists(ordinary)))
     marked = salted_join(ordinary, long_lists, "holder", "left", find_hot_keys(links, "holder"))
-    short = _pairs_of_short_lists(marked.where(F.isnull("blocks")))
-    long = _pairs_of_long_lists(marked.where(F.isnotnull("blocks")))
-    return Overlaps(items, giants, _total(short.unionByName(long)))
+    return Overlaps(items, giants, _total(_pairs_by_blocks(marked.fillna(1, "blocks"))))
 
 
 def frequent_pairs(links: DataFrame, min_shared: int) -> DataFrame:

@@ -86,7 +86,7 @@ def _pack_capture(row: dict, archive: uuid.UUID, date: str, min_bytes: int) -> I
             "Content-Type": "application/http; msgtype=response",
         }
         if row["original"] or (copy and row["size"] >= min_bytes):
-            reference = {
+            as_revisit = {
                 "WARC-Type": "revisit",
                 "WARC-Profile": warc_format.REVISIT_PROFILE,
                 "WARC-Truncated": "length",
@@ -94,7 +94,7 @@ def _pack_capture(row: dict, archive: uuid.UUID, date: str, min_bytes: int) -> I
                 "WARC-Refers-To-Target-URI": warc_format.target_uri(original["url"]),
                 "WARC-Refers-To-Date": date,
             }
-            yield warc_format.pack_record(headers | reference, head)
+            yield warc_format.pack_record(headers | as_revisit, head)
         else:
             yield warc_format.pack_record(headers, head + row["payload"])
 

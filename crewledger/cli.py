@@ -1,4 +1,4 @@
-"""The command line: the three extract jobs, the named queries and ad-hoc SQL."""
+"""The command line: the extract jobs, upkeep of stored tables, named queries and ad-hoc SQL."""
 
 import argparse
 import sys
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from crewledger.catalog import named_queries, purpose
 from crewledger.errors import CrewledgerError, SettingError
 from crewledger.functions.csv_text import BACKSLASH, ESCAPE_CHARACTERS
-from crewledger.jobs import extract_jobs
+from crewledger.jobs import compaction, evolution, extract_jobs
 from crewledger.plans.adhoc import adhoc_sql_over_tables
 from crewledger.schemas import CORE_TABLES, TABLES
 from crewledger.session import build_session
@@ -76,6 +76,24 @@ def _run_extract_job(options: argparse.Namespace) -> None:
     print(job(spark, **arguments, csv_format=extract_jobs.CsvFormat(*reading)))
 
 
+def _load_employees(options: argparse.Namespace) -> None:
+    spark = _session(options)
+    given = {"declared": options.declared, "profile_schema": options.profile_schema}
+    types = {name: StructType.fromDDL(ddl) for name, ddl in given.items() if ddl}
+    table = evolution.load_evolving_employees(
+        spark, options.extracts, options.table, **types, quoting=options.quoting
+    )
+    print(f"{table.path} holds {table.read().count()} rows of {table.schema.simpleString()}")
+
+
+def _merge_files(options: argparse.Namespace) -> None:
+    spark = _session(options)
+    months = compaction.merge_assignment_files(spark, options.table, options.target_bytes)
+    months.show(months.count())
+    for path in compaction.assignments_table(spark, options.table).superseded():
+        print(f"no longer needed: {path}")
+
+
 def _session_options() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
     parser.add_argument("--master", help="where Spark runs; by default spark-submit decides")
@@ -99,7 +117,7 @@ def _result_options() -> argparse.ArgumentParser:
     return parser
 
 
-def _csv_options() -> argparse.ArgumentParser:
+def _quoting_options() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False, parents=[_session_options()])
     parser.add_argument(
         "--quoting",
@@ -107,6 +125,11 @@ def _csv_options() -> argparse.ArgumentParser:
         default=BACKSLASH,
         help="how a quote is written inside a quoted cell",
     )
+    return parser
+
+
+def _csv_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False, parents=[_quoting_options()])
     parser.add_argument(
         "--infer-types", action="store_true", help="take all columns and infer their types"
     )
@@ -138,6 +161,16 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
     sql = command("sql", _run_sql, "Run SQL over the four tables.", _result_options())
     sql.add_argument("statement")
+    summary = purpose(evolution.load_evolving_employees)
+    load = command("load-employees", _load_employees, summary, _quoting_options())
+    load.add_argument("--extracts", required=True, metavar="PATH", help="file or folder")
+    load.add_argument("--table", required=True, metavar="PATH", help="folder to add to")
+    load.add_argument("--declared", metavar="DDL", help="the columns that get a type")
+    load.add_argument("--profile-schema", metavar="DDL", help="the fields of a profile")
+    summary = purpose(compaction.merge_assignment_files)
+    merge = command("merge-files", _merge_files, summary, _session_options())
+    merge.add_argument("--table", required=True, metavar="PATH", help="the nightly assignments")
+    merge.add_argument("--target-bytes", type=int, default=compaction.TARGET_FILE_BYTES)
     for name, (job, inputs, outputs) in _EXTRACT_JOBS.items():
         added = command(name, _run_extract_job, purpose(job), _csv_options())
         for table in inputs:

@@ -9,6 +9,9 @@ from crewledger.errors import OutputError
 
 COMMIT_MARKER = "_SUCCESS"
 
+# Marks a folder that counts only once its contents have been read back and found right.
+_CHECK_MARKER = "_CHECKED"
+
 # Write options that make Spark leave the marker even where the cluster has switched it off.
 LEAVE_COMMIT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -55,11 +58,26 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The qualified paths that match a glob pattern, in order."""
+    file_system, location = locate(spark, pattern)
+    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
+
+
 def committed_subfolders(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """Names of the completely written folders directly below ``folder`` that have the prefix."""
-    file_system, pattern = locate(spark, f"{folder}/{prefix}*/{COMMIT_MARKER}")
-    markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+    return [path.split("/")[-2] for path in matching(spark, f"{folder}/{prefix}*/{COMMIT_MARKER}")]
+
+
+def mark_checked(spark: SparkSession, folder: str) -> None:
+    """Record, in one step that cannot be half done, that ``folder`` has passed its check."""
+    file_system, marker = locate(spark, f"{folder}/{_CHECK_MARKER}")
+    file_system.create(marker, False).close()
+
+
+def checked_subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly below ``folder`` that have passed their check."""
+    return [path.split("/")[-2] for path in matching(spark, f"{folder}/*/{_CHECK_MARKER}")]
 
 
 def reads_less_than(rows: DataFrame, size_in_bytes: int) -> bool:

@@ -10,6 +10,11 @@ from pyspark.sql.types import StringType, StructField
 _DIGEST_LENGTH = 64
 
 
+def column_named(name: str) -> Column:
+    """The column with exactly this name, even if it holds dots or backticks."""
+    return F.col("`{}`".format(name.replace("`", "``")))
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """The sum of ``value``, which is 0 rather than null when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -23,6 +23,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     )
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame with the columns of ``schema``, whatever characters their names hold."""
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name. A column that one of them lacks is null in its rows."""
     return functools.reduce(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crewledger.filesystem import LEAVE_COMMIT_MARKER, committed_subfolders
-from crewledger.operators.frames import literal_rows, union_all
+from crewledger.operators.frames import no_rows, union_all
 from crewledger.operators.ordered import top_per_group
 from crewledger.operators.skew import lookup_join, salted_join
 
@@ -27,6 +27,12 @@ _CHANGES = "changes"
 _FULL = "full"
 
 
+def check_delivery_name(delivery: str) -> None:
+    """Raise ``ValueError`` unless ``delivery`` can be part of a folder's name."""
+    if not _DELIVERY_NAME.fullmatch(delivery):
+        raise ValueError(f"a delivery name must be usable as a folder name: {delivery!r}")
+
+
 class _Folder(NamedTuple):
     number: str
     kind: str
@@ -67,12 +73,11 @@ class _DeliveryTable:
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         if not folders:
-            return literal_rows(self.spark, [], self.schema.simpleString())
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self._path_of, folders))
 
     def _write(self, rows: DataFrame, kind: str, delivery: str) -> bool:
-        if not _DELIVERY_NAME.fullmatch(delivery):
-            raise ValueError(f"a delivery name must be usable as a folder name: {delivery!r}")
+        check_delivery_name(delivery)
         rows = rows.select(*self.schema.names)
         if (offered := rows.schema.simpleString()) != self.schema.simpleString():
             raise ValueError(f"{self.path} holds {self.schema.simpleString()}, not {offered}")

@@ -131,6 +131,25 @@ def read_records(
     return union_all([*parts, *(unnumbered or [records_from_lines(lines, details)])])
 
 
+def _with_cells(records: DataFrame) -> DataFrame:
+    all_cells = csv_text.split_cells(F.col("record"), F.col("quoting"))
+    return records.where(F.col("record_no") > 0).withColumn("_cells", ahead_of_filters(all_cells))
+
+
+def _cell(name: str) -> Column:
+    return F.get("_cells", (F.array_position("header", name) - 1).cast("int"))
+
+
+def _values(schema: StructType) -> dict[str, Column]:
+    return {f.name: parse_cell(_cell(f.name), f.dataType.simpleString()) for f in schema}
+
+
+def typed_rows(records: DataFrame, schema: StructType) -> DataFrame:
+    """Only the ``file_id`` and the values of ``parse_records``, for columns of any name."""
+    values = (value.alias(name) for name, value in _values(schema).items())
+    return _with_cells(records).select("file_id", *values)
+
+
 def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     """Type the cells of each record, finding the columns of ``schema`` by header name.
 
@@ -139,15 +158,8 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     ``long`` if it has fewer or more cells than its header, ``bad_value`` if a cell that is not
     empty did not parse, else ``ok``.
     """
-    all_cells = csv_text.split_cells(F.col("record"), F.col("quoting"))
-    cells = {
-        name: F.get("_cells", (F.array_position("header", name) - 1).cast("int"))
-        for name in schema.names
-    }
-    values = {
-        name: parse_cell(cell, schema[name].dataType.simpleString()) for name, cell in cells.items()
-    }
-    unparsed = ((cell != "") & F.isnull(name) for name, cell in cells.items())
+    values = _values(schema)
+    unparsed = ((_cell(name) != "") & F.isnull(name) for name in values)
     verdict = (
         F.when(F.size("_cells") < F.size("header"), "short")
         .when(F.size("_cells") > F.size("header"), "long")
@@ -155,8 +167,7 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        records.where(F.col("record_no") > 0)
-        .withColumn("_cells", ahead_of_filters(all_cells))
+        _with_cells(records)
         .withColumns(values)
         .select("file_id", "file_name", "record_no", "record", verdict.alias("verdict"), *values)
     )

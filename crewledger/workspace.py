@@ -27,6 +27,7 @@ _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The folders that this process has made. Nothing else is ever deleted.
 _own_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_own_table_folders: set[str] = set()
 
 
 @functools.cache
@@ -65,6 +66,19 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         _delete(spark, path)
 
 
+def own_folder(spark: SparkSession, parent: str, name: str) -> str:
+    """Make a folder below ``parent`` that no other call is given and ``discard`` may delete."""
+    path = create_folder(spark, f"{parent}/{name}-{uuid.uuid4().hex}")
+    _own_table_folders.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete an ``own_folder`` of this process, or a subfolder of one. Any other is left alone."""
+    if path in _own_table_folders or path.rpartition("/")[0] in _own_table_folders:
+        _delete(spark, path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, by writing them to the shared folder.
 

@@ -3,8 +3,9 @@
 import pytest
 
 from crewledger.cli import main
+from crewledger.jobs.compaction import assignments_table
 from tests.small_extracts import write_extracts
-from tests.support import write_file, write_tables
+from tests.support import table, utc, write_file, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -73,3 +74,18 @@ def test_a_result_may_not_replace_the_tables_it_comes_from(tmp_path, capsys):
     assert main(["query", "project_effort", *flags(data=data_dir, output=data_dir)]) == 1
     assert "would destroy" in capsys.readouterr().err
     assert (tmp_path / "projects.parquet").exists()
+
+
+def test_load_employees_carries_undeclared_columns(tmp_path, capsys):
+    extracts = write_file(tmp_path / "staff.csv", "emp_id,badge\n1,b1\n")
+    options = flags(extracts=extracts, table=tmp_path / "out", profile_schema="remote boolean")
+    assert main(["load-employees", *options]) == 0
+    assert "remote:boolean,badge:string>" in capsys.readouterr().out
+
+
+def test_merge_files_reports_each_month(spark, tmp_path, capsys):
+    rows = [{"exported_at": utc(day)} for day in ("2024-05-01", "2024-05-02")]
+    assignments_table(spark, str(tmp_path)).load(table(spark, "assignments", rows), "may")
+    assert main(["merge-files", *flags(table=tmp_path)]) == 0
+    assert "2024-05-01" in capsys.readouterr().out
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1

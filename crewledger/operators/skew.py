@@ -118,6 +118,16 @@ def salted_join(
     return dealt.drop(_PARTS).join(copied.drop(_PARTS), [*key, _SALT], how).drop(_SALT)
 
 
+def adaptive_join(many: DataFrame, few: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Like ``salted_join``, but leaves hot keys to adaptive execution and so draws no sample.
+
+    A second, redundant key puts a shuffle right below either side. For ``few`` that may be one more
+    than otherwise, so this suits a side that has been summed down to short rows.
+    """
+    left, right = (side.withColumn("_no_key", F.isnull(on)) for side in (many, few))
+    return left.join(right, [on, "_no_key"], how).drop("_no_key")
+
+
 def lookup_join(
     many: DataFrame, few: DataFrame, few_count: int, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from crewledger.functions.basic import sum_or_zero
 from crewledger.functions.dates import month_start
 from crewledger.operators.frames import where_present
 from crewledger.operators.ordered import rank_with_running_total, top_overall
-from crewledger.operators.skew import find_hot_keys, salted_join
+from crewledger.operators.skew import adaptive_join, find_hot_keys, salted_join
 from crewledger.plans.entities import booked_hours, distinct_employees, distinct_projects
 from crewledger.sources.tables import load_tables, register_views
 
@@ -37,7 +37,7 @@ def booking_totals(assignments: DataFrame) -> DataFrame:
 
 def _join_project_names(projects: DataFrame, totals: DataFrame, how: str) -> DataFrame:
     names = projects.groupBy("proj_id", "proj_name").agg(F.count("*").alias("copies"))
-    return salted_join(names, totals, "proj_id", how, find_hot_keys(projects, "proj_id"))
+    return adaptive_join(names, totals, "proj_id", how)
 
 
 def name_totals(projects: DataFrame, totals: DataFrame) -> DataFrame:

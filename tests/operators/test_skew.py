@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewledger import settings
-from crewledger.operators.skew import find_hot_keys, salted_join
-from tests.support import TINY_LIMITS, assert_same_rows, configured, frame, rows_of
+from crewledger.operators.skew import adaptive_join, find_hot_keys, salted_join
+from tests.support import TINY_LIMITS, assert_same_rows, configured, frame, plan_of, rows_of
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -62,3 +62,26 @@ def test_even_keys_are_not_hot(spark):
 def test_joins_that_would_return_the_copies_are_refused(spark):
     with pytest.raises(ValueError, match="right"):
         salted_join(spark.range(1), spark.range(1), "id", "right")
+
+
+def test_an_adaptive_join_splits_a_hot_key_beside_a_side_grouped_by_it(spark):
+    key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 5 > 0, F.col("id") % 50).alias("key")
+    many = spark.range(4_000, numPartitions=4).select(key, "id")
+    few = many.groupBy("key").count()
+    tiny_partitions = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 100,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 100,
+    }
+    with configured(spark, tiny_partitions):
+        joined = adaptive_join(many, few, "key", "left")
+        assert_same_rows(joined.collect(), many.join(few, "key", "left").collect())
+        assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize("kind", ["int", "double", "string"])
+def test_an_adaptive_join_compares_keys_of_different_types_like_a_plain_one(spark, kind):
+    few = frame(spark, [(1, 10), (None, 20)], "key bigint, total int")
+    many = few.select(F.col("key").cast(kind))
+    assert_same_rows(adaptive_join(many, few, "key"), rows_of(many.join(few, "key")))

@@ -3,8 +3,9 @@
 Both models are tables that grow with the corpus and stay in Spark. One pass counts every word and
 byte gram. A second pass scores each text where it lies: entries that make up at least one in
 ``common_one_in`` occurrences, of which there cannot be more than that number, travel with the
-tasks, and all others are looked up by a join. Texts are never shuffled, and no key of the join is
-hot.
+tasks, and all others are looked up by a join. A long word must be more frequent in proportion to
+its length, which bounds the bytes that travel too. Texts are never shuffled, and no key of the join
+is hot.
 """
 
 import collections
@@ -28,6 +29,7 @@ BOUNDARY = 0xFF
 
 _SLICE_BYTES = 3 * texts.SLICE_BYTES
 _COUNTS_HELD_BACK = 1 << 21
+_BYTES_PER_ENTRY = 16
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -158,11 +160,12 @@ def score_texts(
     ).first()
     all_tokens, all_grams, train_tokens, vocabulary, gram_count = (total or 0 for total in totals)
 
+    entries = F.greatest(F.octet_length("word") / _BYTES_PER_ENTRY, F.lit(1))
     words = counts.where(is_word).select(
         "word",
         (trained > 0).cast("long").alias("n_known"),
         F.log10(trained + SMOOTHING).alias("log_count"),
-        (seen >= all_tokens / common_one_in).alias("common"),
+        (seen >= entries * all_tokens / common_one_in).alias("common"),
     )
     priced = context_tree.code_lengths(counts.where(~is_word).drop("word"), gram_count, depth)
     grams = materialize(

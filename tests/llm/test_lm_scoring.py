@@ -4,11 +4,12 @@ import collections
 import functools
 import math
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from crewledger.llm import context_tree
+from crewledger.llm import context_tree, lm_scoring
 from crewledger.llm.lm_scoring import score_texts
 from tests.llm.samples import documents, odd_rows, prose, words_of
 from tests.support import assert_same_rows, rows_of
@@ -97,6 +98,14 @@ def test_unseen_prose_costs_fewer_bits_than_its_letters_in_disorder(spark):
     assert bits[-2] < 2 and bits[-1] > 6
 
 
+def test_a_huge_word_is_known_without_travelling_with_the_tasks(spark):
+    docs = documents(spark, [(1, "a b " + "x" * 20_000)])
+    with mock.patch.object(lm_scoring, "_score_common", wraps=lm_scoring._score_common) as spy:
+        scored = score_texts(docs, F.lit(False), common_one_in=500)
+    assert sorted(spy.call_args.args[1]["word"].to_pylist()) == [b"", b"a", b"b"]
+    assert rows_of(scored.select("n_tokens", "n_known")) == [(4, 4)]
+
+
 def test_with_nothing_to_learn_from_a_byte_costs_eight_bits(spark):
     assert_same_rows(
         score_texts(documents(spark, [(1, "a b")]), F.lit(True)),

@@ -28,8 +28,13 @@ def creating(path: str) -> Iterator[pa.NativeFile]:
     """A stream whose content appears at the fully qualified ``path`` if the block ends well."""
     file_system, target = _locate(path)
     draft = posixpath.join(posixpath.dirname(target), f".draft-{uuid.uuid4().hex}")
-    with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
+    try:
+        with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+            yield stream
+    except BaseException:
+        with contextlib.suppress(OSError):
+            file_system.delete_file(draft)
+        raise
     file_system.move(draft, target)
 
 

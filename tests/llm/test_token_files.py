@@ -1,5 +1,6 @@
 """Token files against the tokenizer itself, by a round trip through real files."""
 
+import itertools
 import random
 import zlib
 
@@ -19,6 +20,7 @@ from tests.llm.samples import documents, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
 
 FRAGMENTS = [*" \n\t'sa1.é\x85\xa0 　\x1c漢", "  ", " the", "'ll", "<|endoftext|>"]
+FRAGMENTS += [*',!)"', "...", "\n\n", "\r\n", ".com"]
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +50,14 @@ def test_the_encoder_agrees_with_the_library_on_any_text(name):
     agrees()
 
 
+def test_no_cut_at_a_gap_or_a_mark_changes_an_id(vocabulary):
+    pieces = [*" \n'.,s1é\xa0", "<|endoftext|>"]
+    texts = ["".join(some) for size in range(5) for some in itertools.product(pieces, repeat=size)]
+    found = ragged.split(*TextEncoder(vocabulary).encode(pa.array(texts)))
+    expected = Tokenizer.from_file(vocabulary).encode_batch(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in found] == [encoding.ids for encoding in expected]
+
+
 @pytest.mark.parametrize("plane_bits", [1, 8])
 def test_any_range_of_any_ids_is_read_back(plane_bits):
     draw = np.random.default_rng(0)

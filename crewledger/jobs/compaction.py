@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crewledger import schemas
 from crewledger.functions.basic import sum_or_zero
 from crewledger.functions.dates import utc_date
-from crewledger.operators.frames import literal_rows
+from crewledger.operators.frames import literal_rows, union_all
 from crewledger.sinks.nightly_table import NightlyTable
 from crewledger.sources.tables import load_table
 from crewledger.workspace import scratch_folder
@@ -43,17 +43,16 @@ def assignments_table_compaction(spark: SparkSession, data_dir: str) -> DataFram
     table = assignments_table(spark, scratch_folder(spark, "nightly_assignments"))
     table.load(load_table(spark, data_dir, "assignments"), "backfill")
     files = merge_assignment_files(spark, table.path)
-    months = (
+    deliveries = (
         table.read()
         .groupBy(utc_date("exported_at").alias("day"))
-        .agg(F.count("*").alias("rows"), sum_or_zero("hours_per_week").alias("hours"))
-        .groupBy(F.trunc("day", "month").alias("month"))
         .agg(
-            F.count("*").alias("delivery_count"),
-            F.sum("rows").alias("row_count"),
-            F.sum("hours").alias("total_hours"),
+            F.lit(1).alias("delivery_count"),
+            F.count("*").alias("row_count"),
+            sum_or_zero("hours_per_week").alias("total_hours"),
         )
+        .select(F.trunc("day", "month").alias("month_start"), "*")
     )
-    return months.join(files, F.col("month").eqNullSafe(F.col("month_start"))).select(
-        "month_start", *months.columns[1:], *files.columns[1:]
-    )
+    figures = union_all([deliveries.drop("day"), files])
+    totals = (F.sum(name).alias(name) for name in figures.columns[1:])
+    return figures.groupBy("month_start").agg(*totals)

@@ -14,11 +14,14 @@ from tests.support import TINY_LIMITS, configured
 # Tiny inputs never repay the optimising compiler, and many queries outgrow the default code cache.
 _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
+# As on a cluster, a failed task is run again.
+_TASK_ATTEMPTS = 2
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
-        "local[*]",
+        f"local[*,{_TASK_ATTEMPTS}]",
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": _JVM_OPTIONS,

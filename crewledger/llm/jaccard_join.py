@@ -13,6 +13,7 @@ largest group take a turn as *pivot*, more of them in each pass, and only agains
 bucket is done when one group is left in it, so no link that would join two groups is missed.
 """
 
+import string
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -289,3 +290,43 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of every document, linking those that share 85% of their four-word shingles."""
     docs = corpus.load(spark, data_dir, "documents")
     return similar_groups(docs, Similarity(4, Fraction(85, 100)))
+
+
+SIMILAR_DOCUMENT_GROUPS_SQL = f"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}'),
+        '{corpus.WORD_PATTERN}'
+    ) AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n
+    FROM worded
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, concat_ws(
+        ' ', word, lead(word, 1) OVER onward, lead(word, 2) OVER onward, lead(word, 3) OVER onward
+    ) AS shingle
+    FROM placed
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n - 3, 1)
+), sizes AS MATERIALIZED (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id)
+    GROUP BY doc_id
+), shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
+    FROM shingles a JOIN shingles b USING (shingle)
+    GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT one, other
+    FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * common >= 85 * (a.n_shingles + b.n_shingles - common)
+), reached (doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM sizes
+    UNION
+    SELECT other, origin FROM reached JOIN links ON one = doc_id
+)
+SELECT doc_id, n_shingles, min(origin) AS component_id
+FROM sizes JOIN reached USING (doc_id)
+GROUP BY ALL
+"""

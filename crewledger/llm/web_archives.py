@@ -227,3 +227,22 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_revisits(read_archives(spark, folder, with_payloads=False)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+# Five hexadecimal digits of a digest make four characters of the base32 alphabet.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS digits,
+           max(page_id) OVER (PARTITION BY coalesce(html, '')) AS original
+    FROM pages
+)
+SELECT page_id, payload_bytes,
+       array_to_string([
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+               1 + (('0x' || substr(digits, 1 + n // 4 * 5, 5))::BIGINT >> (15 - n % 4 * 5)) % 32
+           ] FOR n IN range(32)
+       ], '') AS payload_digest,
+       CASE WHEN page_id = original THEN 'response' ELSE 'revisit' END AS record_type,
+       nullif(original, page_id) AS refers_to
+FROM payloads
+"""

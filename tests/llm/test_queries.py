@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from crewledger.llm import corpus
 from crewledger.llm.exact_search import EXACT_NEIGHBOURS_SQL, exact_neighbours
-from crewledger.llm.jaccard_join import similar_document_groups
+from crewledger.llm.jaccard_join import SIMILAR_DOCUMENT_GROUPS_SQL, similar_document_groups
 from crewledger.llm.language_id import document_languages
 from crewledger.llm.learned_index import approximate_neighbours
 from crewledger.llm.lm_scoring import context_tree_scores
@@ -17,7 +17,7 @@ from crewledger.llm.mixing import source_mix
 from crewledger.llm.quality import document_quality
 from crewledger.llm.sentence_pieces import piece_digests
 from crewledger.llm.token_files import token_file_checksums
-from crewledger.llm.web_archives import archived_pages
+from crewledger.llm.web_archives import ARCHIVED_PAGES_SQL, archived_pages
 from crewledger.workspace import materialize
 from tests.llm.samples import documents, odd_rows, with_clashes, words_of
 from tests.support import assert_same_rows, frame, plan_of, rows_of
@@ -58,11 +58,20 @@ def test_every_query_returns_its_columns(spark, small_tables, tmp_path, tables):
         list(pool.map(check, COLUMNS))
 
 
-def test_exact_neighbours_equal_their_sql(spark, medium_tables):
+@pytest.mark.parametrize(
+    "query, statement, table",
+    [
+        (exact_neighbours, EXACT_NEIGHBOURS_SQL, "embeddings"),
+        (similar_document_groups, SIMILAR_DOCUMENT_GROUPS_SQL, "documents"),
+        (archived_pages, ARCHIVED_PAGES_SQL, "pages"),
+    ],
+    ids=["neighbours", "groups", "archives"],
+)
+def test_query_equals_its_sql(spark, medium_tables, query, statement, table):
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{medium_tables}/embeddings.parquet").create_view("embeddings")
-        expected = connection.sql(EXACT_NEIGHBOURS_SQL).fetchall()
-    assert_same_rows(exact_neighbours(spark, medium_tables), expected)
+        connection.read_parquet(f"{medium_tables}/{table}.parquet").create_view(table)
+        expected = connection.sql(statement).fetchall()
+    assert_same_rows(query(spark, medium_tables), expected)
 
 
 def test_each_stage_acts_on_what_was_planted_for_it(spark, small_tables):

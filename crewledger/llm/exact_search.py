@@ -75,7 +75,7 @@ def _best_columns(scores: np.ndarray, count: int) -> np.ndarray:
     return np.flatnonzero(chosen).reshape(-1, count) % scores.shape[1]
 
 
-def _top_of_products(
+def top_of_products(
     queries: np.ndarray, shard: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The rows of ``shard`` with each query's ``count`` highest scores, and those scores."""
@@ -104,7 +104,7 @@ def _search_tile(list_no: int, block: pa.Table, shard: pa.Table, k: int) -> dict
     shard = shard.sort_by("vec_id")
     candidates = to_matrix(shard["embedding"])
     queries = to_matrix(block["embedding"], candidates.shape[1])
-    rows, scores = _top_of_products(queries, candidates, min(k + 1, len(candidates)))
+    rows, scores = top_of_products(queries, candidates, min(k + 1, len(candidates)))
     ids = shard["vec_id"].to_numpy()[rows]
     other = ids != block["vec_id"].to_numpy()[:, None]
     hits = pa.StructArray.from_arrays([0 - scores[other], ids[other]], ["loss", "vec_id"])

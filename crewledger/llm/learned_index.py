@@ -1,9 +1,11 @@
 """Approximate nearest neighbours by learned partitions (Dong, Indyk, Razenshteyn and Wagner, 2020).
 
-The neighbour graph of a bounded sample is cut into balanced cells, and a softmax classifier learns
-where a vector's neighbours lie. Every row is indexed in its likeliest cell. A query visits its
-several likeliest cells, whose rows are reranked exactly. How many it visits is not guessed: recall
-is measured against the exact search over all rows, and the fewest that reach the target are used.
+The neighbour graph of a bounded sample is cut into balanced regions, and a softmax classifier
+learns where a vector's neighbours lie. Large regions are divided into cells in the same way, side
+by side and each from a sample of its own, so the number of cells grows with the table. Every row
+is indexed in one cell. A query visits its several likeliest cells, whose rows are reranked exactly.
+How many it visits is not guessed: recall is measured against the exact search over all rows, and
+the fewest that reach the target are used.
 """
 
 import math
@@ -15,62 +17,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger import filesystem
 from crewledger.llm import corpus, ragged
 from crewledger.llm.exact_search import (
     Tiling,
     search_cells,
     search_counted,
     to_matrix,
+    top_of_products,
     usable_vectors,
 )
-from crewledger.llm.fitting import minimise
-from crewledger.llm.graph_partition import balanced_parts, neighbour_votes
-from crewledger.workspace import materialize, materialize_and_count, release
+from crewledger.llm.routing import Router, fit_classifier
+from crewledger.operators.ordered import top_per_group
+from crewledger.sources.guard import loading
+from crewledger.workspace import materialize, release
 
 GRAPH_DEGREE = 10
 
-_SAMPLE_ROWS_PER_CELL = 128
-_PENALTY = 1e-3
-
-
-def _directions(matrix: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths > 0, lengths, 1)
-
-
-@dataclass(frozen=True)
-class Router:
-    """A softmax classifier from a vector's direction to the cells. The last row is a bias."""
-
-    weights: np.ndarray
-
-    def preferences(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        """For each vector, all cells from the likeliest down."""
-        points = _directions(to_matrix(vectors, len(self.weights) - 1))
-        return np.argsort(-(points @ self.weights[:-1] + self.weights[-1]), axis=1, kind="stable")
-
-
-def _fit_router(points: np.ndarray, edges: np.ndarray, cells: int) -> Router:
-    """Learn, for each point, how it and its neighbours are spread over the graph's parts."""
-    parts = balanced_parts(points, edges, cells)
-    wanted = neighbour_votes(edges, parts, cells) + np.eye(cells)[parts]
-    wanted /= wanted.sum(axis=1, keepdims=True)
-    # Scaled so that a typical component is about as large as the constant.
-    scale = np.append(np.full(points.shape[1], math.sqrt(points.shape[1])), 1)
-    inputs = np.column_stack([points, np.ones(len(points))]) * scale
-    observed = inputs.T @ wanted
-
-    def objective(flat: np.ndarray) -> tuple[float, np.ndarray]:
-        logits = inputs @ flat.reshape(observed.shape)
-        highest = logits.max(axis=1, keepdims=True)
-        masses = np.exp(logits - highest)
-        totals = masses.sum(axis=1, keepdims=True)
-        loss = np.sum(highest + np.log(totals)) - observed.ravel() @ flat
-        gradient = (inputs / totals).T @ masses - observed
-        return loss + _PENALTY / 2 * (flat @ flat), gradient.ravel() + _PENALTY * flat
-
-    best = minimise(objective, np.zeros(observed.size))
-    return Router(best.reshape(observed.shape) * scale[:, None])
+_SAMPLE_ROWS_PER_PART = 128
+_CHANCES_AT_ONCE = 1 << 21
+_CLASSIFIERS = "region int, weights array<array<double>>"
 
 
 def _searchable(rows: DataFrame) -> DataFrame:
@@ -85,21 +51,33 @@ def _draw(vectors: DataFrame, most: int, purpose: str) -> tuple[DataFrame, pa.Ta
     return stored, stored.toArrow().sort_by("vec_id")
 
 
-def _with_cells(
-    vectors: DataFrame, router: Router, probes: int, sizes: np.ndarray, least: int
+def _placed(vectors: DataFrame, router: Router) -> DataFrame:
+    """Each vector with the ``cell`` that holds it."""
+
+    @F.arrow_udf("int")
+    def cell_of(embeddings: pa.Array) -> pa.Array:
+        return pa.array(router.place(embeddings), pa.int32())
+
+    return vectors.withColumn("cell", cell_of("embedding"))
+
+
+def _routed(
+    queries: DataFrame, router: Router, probes: int, sizes: np.ndarray, least: int
 ) -> DataFrame:
-    """A row per vector and ``cell``: ``probes`` cells, or more until they hold ``least`` rows."""
+    """A row per query and ``cell``: ``probes`` cells, or more until they hold ``least`` rows."""
+    step = max(1, _CHANCES_AT_ONCE // len(sizes))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = router.preferences(batch["embedding"])
+        slices = (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step))
+        for some in slices:
+            cells = router.preferences(some["embedding"])
             visited = sizes[cells].cumsum(axis=1) - sizes[cells] < least
             visited[:, :probes] = True
             offsets = ragged.offsets_of(visited.sum(axis=1))
-            yield batch.append_column("cell", ragged.to_lists(np.int32(cells[visited]), offsets))
+            yield some.append_column("cell", ragged.to_lists(np.int32(cells[visited]), offsets))
 
-    schema = vectors.withColumn("cell", F.lit(None).cast("array<int>")).schema
-    return vectors.mapInArrow(route, schema).withColumn("cell", F.explode("cell"))
+    schema = queries.withColumn("cell", F.lit(None).cast("array<int>")).schema
+    return queries.mapInArrow(route, schema).withColumn("cell", F.explode("cell"))
 
 
 def _cell_sizes(rows: DataFrame, cells: int) -> np.ndarray:
@@ -109,7 +87,7 @@ def _cell_sizes(rows: DataFrame, cells: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LearnedIndex:
-    """All vectors with their ``cell``, the classifier that put them there, and the cells' sizes."""
+    """All vectors with their ``cell``, the router that put them there, and the cells' sizes."""
 
     vectors: DataFrame
     router: Router
@@ -139,31 +117,89 @@ class LearnedIndex:
 
         A query goes on to further cells while those hold too few rows to give it ``k`` results.
         """
-        routed = _with_cells(_searchable(queries), self.router, probes, self.sizes, k + 1)
+        routed = _routed(_searchable(queries), self.router, probes, self.sizes, k + 1)
         asking = _cell_sizes(routed, len(self.sizes))
         sizes = list(zip(asking.tolist(), self.sizes.tolist()))
         return search_cells(routed, self.vectors, sizes, k, self.tiling)
 
+    def save(self, folder: str) -> None:
+        """Write the index into the new ``folder``. It can be loaded only once it is complete."""
+        spark = self.vectors.sparkSession
+        folder = filesystem.create_folder(spark, folder)
+        self.vectors.write.parquet(f"{folder}/vectors")
+        classifiers = [(None, self.router.regions), *self.router.divided.items()]
+        rows = [(region, weights.tolist()) for region, weights in classifiers]
+        spark.createDataFrame(rows, _CLASSIFIERS).coalesce(1).write.parquet(f"{folder}/router")
 
-def build_index(
-    rows: DataFrame, sample_rows: int = 16_384, tiling: Tiling = Tiling()
-) -> LearnedIndex:
-    """Index every row, with cells learnt from at most ``sample_rows`` of them.
 
-    There is one cell per 128 rows of the sample, and at least eight where there are as many rows.
-    Zero vectors take no part; otherwise rows are treated as in ``exact_search.top_k``. Copies of
-    one vector may overfill a cell, which is then searched in several shards.
-    """
-    vectors, count = materialize_and_count(_searchable(rows), "vectors")
+def load_index(spark: SparkSession, folder: str, tiling: Tiling = Tiling()) -> LearnedIndex:
+    """Open a saved index. One that is missing or incomplete raises a ``LoadError``."""
+    with loading(folder):
+        rows = spark.read.parquet(f"{folder}/router").collect()
+        vectors = spark.read.parquet(f"{folder}/vectors")
+    classifiers = {region: np.array(weights) for region, weights in rows}
+    router = Router(classifiers.pop(None), classifiers)
+    return LearnedIndex(vectors, router, _cell_sizes(vectors, router.offsets[-1]), tiling)
+
+
+def _parts_for(sampled: int) -> int:
+    return max(sampled // _SAMPLE_ROWS_PER_PART, min(8, sampled), 1)
+
+
+def _learn_regions(vectors: DataFrame, sample_rows: int, tiling: Tiling) -> Router:
     stored, sample = _draw(vectors, sample_rows, "graph-sample")
     graph = search_counted(stored, stored, (len(sample),) * 2, GRAPH_DEGREE, tiling).toArrow()
+    release(stored)
     ends = np.column_stack([graph["query_id"].to_numpy(), graph["vec_id"].to_numpy()])
     edges = np.searchsorted(sample["vec_id"].to_numpy(), ends)
-    cells = max(len(sample) // _SAMPLE_ROWS_PER_CELL, min(8, len(sample)), 1)
-    router = _fit_router(_directions(to_matrix(sample["embedding"])), edges, cells)
-    indexed = materialize(_with_cells(vectors, router, 1, np.full(cells, count), 0), "index")
-    release(vectors, stored)
-    return LearnedIndex(indexed, router, _cell_sizes(indexed, cells), tiling)
+    return Router(fit_classifier(to_matrix(sample["embedding"]), edges, _parts_for(len(sample))))
+
+
+def _divide_regions(coarse: LearnedIndex, sample_rows: int, cell_rows: int) -> Router:
+    """Learn the cells of each region that has over ``cell_rows`` rows, in a task of its own."""
+    sizes, width = coarse.sizes.tolist(), coarse.router.width
+
+    def divide(sample: pa.Table) -> pa.Table:
+        region = sample["cell"][0].as_py()
+        matrix = to_matrix(sample.sort_by("vec_id")["embedding"], width)
+        nearest, _ = top_of_products(matrix, matrix, min(GRAPH_DEGREE + 1, len(matrix)))
+        edges = np.column_stack([np.arange(len(matrix)).repeat(nearest.shape[1]), nearest.ravel()])
+        cells = min(math.ceil(sizes[region] / cell_rows), _parts_for(len(matrix)))
+        weights = fit_classifier(matrix, edges[edges[:, 0] != edges[:, 1]], cells)
+        return pa.table({"region": pa.array([region], pa.int32()), "weights": [weights.tolist()]})
+
+    size = F.get(F.lit(sizes), "cell")
+    lot = F.pmod(F.xxhash64(F.lit("region-sample"), "vec_id"), size)
+    likely = coarse.vectors.where((size > cell_rows) & (lot < 2 * sample_rows))
+    spread = likely.repartition(len(sizes), "cell")
+    samples = top_per_group(spread, ["cell"], [lot, F.col("vec_id")], sample_rows)
+    fitted = samples.groupBy("cell").applyInArrow(divide, _CLASSIFIERS).collect()
+    return Router(coarse.router.regions, {region: np.array(weights) for region, weights in fitted})
+
+
+def _index_by(router: Router, vectors: DataFrame, tiling: Tiling) -> LearnedIndex:
+    indexed = materialize(_placed(vectors, router), "index")
+    release(vectors)
+    return LearnedIndex(indexed, router, _cell_sizes(indexed, router.offsets[-1]), tiling)
+
+
+def build_index(
+    rows: DataFrame, sample_rows: int = 16_384, cell_rows: int = 8_192, tiling: Tiling = Tiling()
+) -> LearnedIndex:
+    """Index every row, with classifiers that each learn from at most ``sample_rows`` of them.
+
+    A classifier tells one part per 128 rows of its sample apart, and at least eight where there
+    are as many rows. Within that bound, a region gets one cell per ``cell_rows`` of its rows. Zero
+    vectors take no part; otherwise rows are treated as in ``exact_search.top_k``. Copies of one
+    vector may overfill a cell, which is then searched in several shards.
+    """
+    if min(sample_rows, cell_rows) < 1:
+        raise ValueError("a sample and a cell need at least one row")
+    vectors = materialize(_searchable(rows), "vectors")
+    coarse = _index_by(_learn_regions(vectors, sample_rows, tiling), vectors, tiling)
+    if coarse.sizes.max() <= cell_rows:
+        return coarse
+    return _index_by(_divide_regions(coarse, sample_rows, cell_rows), coarse.vectors, tiling)
 
 
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

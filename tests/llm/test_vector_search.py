@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from crewledger.errors import LoadError, OutputError
 from crewledger.llm.exact_search import Tiling, top_k
 from crewledger.llm.graph_partition import IMBALANCE, balanced_parts
-from crewledger.llm.learned_index import build_index
+from crewledger.llm.learned_index import build_index, load_index
 from tests.llm.samples import with_clashes
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -93,3 +94,35 @@ def test_a_query_gets_all_candidates_if_there_are_too_few(spark, count):
     index = build_index(table)
     assert index.probes_for(table, 20) >= 1
     assert_same_rows(index.search(table, 20, probes=1), by_all_pairs(rows, rows, 20))
+
+
+def test_divided_regions_reach_the_recall_on_fewer_rows_and_survive_saving(spark, tmp_path):
+    draw = np.random.default_rng(0)
+    points = draw.normal(draw.normal(size=(100, 24))[draw.integers(0, 100, 4_000)], 0.2)
+    rows = list(enumerate(points.tolist()))
+    table = vectors(spark, rows)
+    queries = table.where("vec_id % 40 = 0")
+    index = build_index(table, sample_rows=1_024, cell_rows=80)
+    probes = index.probes_for(queries, 10)
+    found = rows_of(index.search(queries, 10, probes))
+
+    truth = {(row[0], row[2]) for row in by_all_pairs(rows[::40], rows, 10)}
+    assert len(truth & {(row[0], row[2]) for row in found}) >= 0.9 * len(truth)
+    assert index.sizes.sum() == 4_000 and len(index.sizes) >= 4_000 / 80
+    one_region = 1 / index.router.regions.shape[1]
+    assert probes / len(index.sizes) < one_region
+
+    index.save(str(tmp_path))
+    assert_same_rows(load_index(spark, str(tmp_path)).search(queries, 10, probes), found)
+    with pytest.raises(OutputError):
+        index.save(str(tmp_path))
+    with pytest.raises(LoadError):
+        load_index(spark, str(tmp_path / "vectors"))
+
+
+def test_a_region_of_copies_and_short_vectors_loses_no_row_when_it_is_divided(spark):
+    rows = list(enumerate([[1.0, 2.0]] * 40 + [[-1.0]] * 3 + [[0.5, -3.0, 1.0]]))
+    table = vectors(spark, [*rows, *UNUSABLE])
+    index = build_index(table, sample_rows=16, cell_rows=2)
+    assert index.router.divided and index.sizes.sum() == len(rows)
+    assert_same_rows(index.search(table, 50, probes=1), by_all_pairs(rows, rows, 50))

@@ -37,6 +37,14 @@ _WORDS_PER_CALL = 512
 _SPACE_LEAD_BYTES = [0xC2, 0xE1, 0xE2, 0xE3]
 _STARTS_NO_SPACE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), _SPACE_LEAD_BYTES)
 
+# A word begins with the last of these gaps before it, or with a mark that follows a letter.
+_GAPS, _MARKS = b" \n", b".,"
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+
+
+def _places_of(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    return np.flatnonzero(np.logical_or.reduce([data == byte for byte in wanted]))
+
 
 def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
     """Whether this is plain byte-level BPE, which starts afresh at the space before each word."""
@@ -51,7 +59,8 @@ def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
         and not (model["continuing_subword_prefix"] or model["end_of_word_suffix"])
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(
-            " " in added["content"] or added["lstrip"] or added["rstrip"]
+            set(added["content"].encode()) & set(_GAPS + _MARKS)
+            or any(added[option] for option in ("lstrip", "rstrip", "single_word"))
             for added in spec["added_tokens"]
         )
     )
@@ -68,8 +77,11 @@ class TextEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._takes_gap = _STARTS_NO_SPACE.copy()
         for number, added in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[number] = len(added.content.encode())
+            # Before an added token, a run of white space stays whole.
+            self._takes_gap[added.content.encode()[0]] = False
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encode = self._tokenizer.encode_batch_fast
@@ -79,10 +91,11 @@ class TextEncoder:
         ]
         return np.concatenate(lists), ragged.offsets_of(list(map(len, lists)))
 
-    @staticmethod
-    def _begins_word(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        begins = data == 0x20
-        begins[:-1] &= _STARTS_NO_SPACE[data[1:]]
+    def _begins_word(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        begins = np.zeros(len(data), bool)
+        gaps, marks = _places_of(data[:-1], _GAPS), _places_of(data[1:], _MARKS) + 1
+        begins[gaps] = self._takes_gap[data[gaps + 1]]
+        begins[marks] = _IS_LETTER[data[marks - 1]]
         begins[offsets[offsets > 0] - 1] = False
         return begins
 

@@ -10,7 +10,7 @@ import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from crewledger.errors import OutputError
 from crewledger.llm import corpus, files, ragged
@@ -58,6 +58,19 @@ def test_no_cut_at_a_gap_or_a_mark_changes_an_id(vocabulary):
     assert [ids.tolist() for ids in found] == [encoding.ids for encoding in expected]
 
 
+def test_a_run_of_gaps_before_an_added_token_is_not_cut(tmp_path):
+    # A vocabulary made up for the test, in which two spaces or two line feeds are one token.
+    tokens = [*pre_tokenizers.ByteLevel.alphabet(), "ĠĠ", "ĊĊ"]
+    numbers = {token: number for number, token in enumerate(tokens)}
+    library = Tokenizer(models.BPE(numbers, [("Ġ", "Ġ"), ("Ċ", "Ċ")]))
+    library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    library.add_special_tokens(["[end]"])
+    library.save(path := str(tmp_path / "tokenizer.json"))
+    texts = ["a  [end]", "a\n\n[end]  b", "a  [en\n\nb"]
+    found = ragged.split(*TextEncoder(path).encode(pa.array(texts)))
+    assert [ids.tolist() for ids in found] == [library.encode(text).ids for text in texts]
+
+
 @pytest.mark.parametrize("plane_bits", [1, 8])
 def test_any_range_of_any_ids_is_read_back(plane_bits):
     draw = np.random.default_rng(0)

@@ -146,7 +146,7 @@ def write_token_files(
     folder = filesystem.create_folder(docs.sparkSession, folder)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = in_slices(batches, 4 * SLICE_BYTES)
+        slices = in_slices(batches, 2 * SLICE_BYTES)
         first = next(slices, None)
         if first is None:
             return

@@ -2,14 +2,18 @@
 
 Namesakes are common and phones are shared, so neither a name nor a number proves anything alone.
 Two records are compared if their names agree up to case, accents, punctuation, word order and one
-typo, and they have a *clue* in common that is too rare to be expected among that many namesakes:
+typo, and they have a *clue* in common, however many others have it too:
 
 * ``phone``: the digits of a number;
 * ``profile``: the hire date.
 
 The pair is then scored in log odds. Rare agreements count for much and common ones for little, and
 each disagreement counts against the pair without ruling it out. Equal rows are one record, so
-copies neither make their own details look common nor are compared in pairs.
+copies neither make their own details look common nor are compared in pairs. A record with several
+ids is scored against itself, even without a clue.
+
+Where a clue is too common to make a match alone, its holders are paired by a skill, department or
+manager as well. Only pairs that cannot score above zero are left unscored.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -40,6 +44,9 @@ PHONE_CONFLICT = -3.0
 # A small table is taken as part of a staff of this size, in which chance agreements are still rare.
 MIN_POPULATION = 1_000
 
+# Keeps a bound on a score from being rounded to less than the score.
+_ROUNDING = 1e-9
+
 _CLUE = ["evidence", "clue"]
 _DETAILS = ("name", "phones", "skills", *AGREEMENT)
 
@@ -77,26 +84,70 @@ def _log_of_others(count: Column) -> Column:
     return F.log(F.greatest(count - 1, F.lit(1)))
 
 
-def _telling_clues(records: DataFrame, population: int) -> DataFrame:
-    """The clues of several ids, with the ``weight`` of an agreement, where it outweighs the name.
+def _weighed_clues(records: DataFrame, population: int) -> DataFrame:
+    """The clues of several ids, with the ``weight`` of an agreement.
 
     A line with several holders is shared on purpose, so its weight falls twice as fast as chance.
+    It stops at zero, as sharing a switchboard does not speak against a pair.
     """
     by_kind = {"phone": F.explode("phones"), "profile": F.col("hire_date").cast("string")}
-    about = ("record", "name", "namesakes", "first_id", "last_id")
+    about = ("record", "first_id", "last_id")
     listed = {kind: records.select(*about, clue.alias("clue")) for kind, clue in by_kind.items()}
     clues = materialize(where_present(stack_named(listed, "evidence"), "clue"), "clues")
     discount = F.when(F.col("evidence") == "phone", 2).otherwise(1) * _log_of_others(F.count("*"))
+    rarity = F.log(F.lit(max(population, MIN_POPULATION))) - discount
     weights = (
         clues.groupBy(_CLUE)
         .agg(
-            (F.log(F.lit(max(population, MIN_POPULATION))) - discount).alias("weight"),
+            F.greatest(rarity, F.lit(0.0)).alias("weight"),
             (F.min("first_id") != F.max("last_id")).alias("of_several"),
         )
         .where("of_several")
     )
-    return salted_join(clues, weights, _CLUE).where(
-        F.col("weight") > _log_of_others(F.col("namesakes"))
+    return salted_join(clues, weights, _CLUE).select("record", *_CLUE, "weight")
+
+
+def _joint_clues(clues: DataFrame) -> DataFrame:
+    """Each number of a record together with its hire date, as one clue with the weight of both."""
+    phones = clues.where("evidence = 'phone' AND weight > 0")
+    dates = clues.where("evidence = 'profile'").select("record", "clue", "weight")
+    return phones.join(dates.toDF("record", "date", "date_weight"), "record").select(
+        "record",
+        F.lit("phone profile").alias("evidence"),
+        F.concat_ws(" ", "clue", "date").alias("clue"),
+        (F.col("weight") + F.col("date_weight")).alias("weight"),
+    )
+
+
+def _leads(records: DataFrame, clues: DataFrame) -> DataFrame:
+    """The clues by which a record can match, each with the ``parts`` in which it seeks a partner.
+
+    A pair meets in the part of its manager, or else of its department, or else of a common skill,
+    or else in the nameless part, where the clue ``suffices``. A record joins every part in which
+    the best pair that meets there would score above zero.
+    """
+    best = PRIOR - _log_of_others(F.col("namesakes")) + F.col("weight") + _ROUNDING
+    suffices = best > 0
+    parts = [F.array(F.when(suffices, ""))]
+    supports = {
+        "skills": (F.col("skills"), SKILL_OVERLAP[1]),
+        **{
+            name: (F.array_compact(F.array(name)), equal)
+            for name, (equal, _) in AGREEMENT.items()
+            if equal > 0
+        },
+    }
+    for name, (values, gain) in supports.items():
+        is_given = F.size(values) > 0
+        best += F.when(is_given, gain).otherwise(0.0)
+        named = F.transform(values, lambda value: F.concat_ws(" ", F.lit(name), value))
+        parts.append(F.when(is_given & (best > 0), named).otherwise(F.array()))
+    return (
+        clues.unionByName(_joint_clues(clues))
+        .join(records, "record")
+        .withColumns({"suffices": suffices, "parts": F.array_compact(F.concat(*parts))})
+        .where(best > 0)
+        .select("record", "name", "first_id", "last_id", *_CLUE, "weight", "suffices", "parts")
     )
 
 
@@ -104,11 +155,11 @@ def _spelt(clues: DataFrame) -> DataFrame:
     """A row for each ``spelling`` of a clue's name: itself, and itself less any one letter.
 
     Names that differ by a missing, wrong or swapped letter have a spelling in common. Letters are
-    only left out where the clue has another name about as long.
+    only left out where the clue has another name about as long; an initial takes its space along.
     """
     name, cut, length = F.col("name"), F.col("cut"), F.col("length")
     measured = clues.withColumn("length", F.length(name))
-    about_as_long = Window.partitionBy(_CLUE).orderBy(length).rangeBetween(-1, 1)
+    about_as_long = Window.partitionBy(_CLUE).orderBy(length).rangeBetween(-2, 2)
     lengths = (
         measured.groupBy(*_CLUE, "length")
         .count()
@@ -116,24 +167,42 @@ def _spelt(clues: DataFrame) -> DataFrame:
     )
     shortened = people.sort_words(F.overlay(name, F.lit(""), cut, 1))
     return (
-        measured.join(lengths, [*_CLUE, "length"])
+        salted_join(measured, lengths, [*_CLUE, "length"])
         .withColumn("cut", F.explode(F.sequence(F.lit(0), length * F.col("has_peer").cast("int"))))
         .withColumn("spelling", F.xxhash64(*_CLUE, F.when(cut == 0, name).otherwise(shortened)))
     )
 
 
-def _candidates(clues: DataFrame) -> DataFrame:
-    """Each ``record`` and ``other``, or itself under other ids, with the best clue of each kind."""
-    spelt = materialize(_spelt(clues).select("spelling", "record", "evidence", "weight"), "spelt")
-    others = spelt.select("spelling", F.col("record").alias("other"))
-    pairs = spelt.join(others, "spelling").where("record < other").drop("spelling")
-    copies = clues.where("first_id != last_id").withColumn("other", F.col("record"))
+def _blocks(leads: DataFrame) -> DataFrame:
+    """Each ``block`` of records to pair: a spelling, in parts unless its clue suffices for all."""
+    spelling = Window.partitionBy("spelling")
+    is_whole = F.bool_and("suffices").over(spelling)
+    parts = F.when(is_whole, F.array(F.lit(""))).otherwise(F.col("parts"))
+    return (
+        _spelt(leads)
+        .withColumns({"parts": parts, "holders": F.count("*").over(spelling)})
+        .where("holders > 1")
+        .withColumn("part", F.explode("parts"))
+        .select(F.xxhash64("spelling", "part").alias("block"), "record", "evidence", "weight")
+    )
+
+
+def _candidates(records: DataFrame, leads: DataFrame) -> DataFrame:
+    """Each ``record`` and ``other``, or itself under other ids, with their weightiest clue."""
+    blocks = materialize(_blocks(leads), "blocks")
+    others = blocks.select("block", F.col("record").alias("other"))
+    pairs = blocks.join(others, "block").where("record < other").drop("block")
+    without_clue = records.withColumns({"evidence": F.lit("profile"), "weight": F.lit(0.0)})
+    copies = (
+        leads.unionByName(without_clue, allowMissingColumns=True)
+        .where("first_id != last_id")
+        .withColumn("other", F.col("record"))
+    )
     return (
         pairs.unionByName(copies.select(pairs.columns))
-        .groupBy("record", "other", "evidence")
-        .agg(F.max("weight").alias("weight"))
         .groupBy("record", "other")
-        .agg(F.sum("weight").alias("weight"), F.collect_list("evidence").alias("evidence"))
+        .agg(F.max(F.struct("weight", "evidence")).alias("best"))
+        .select("record", "other", "best.weight", F.split("best.evidence", " ").alias("evidence"))
     )
 
 
@@ -162,11 +231,11 @@ def _score(one: Column, other: Column) -> Column:
     return PRIOR - _log_of_others(namesakes) + sum(F.coalesce(term, F.lit(0.0)) for term in terms)
 
 
-def _matches(records: DataFrame, clues: DataFrame) -> DataFrame:
+def _matches(records: DataFrame, leads: DataFrame) -> DataFrame:
     """Each matched ``record``, with the ``evidence`` and an ``anchor`` id for the whole match."""
     details = records.select("record", F.struct(*_DETAILS, "namesakes", "first_id"))
     return (
-        _candidates(clues)
+        _candidates(records, leads)
         .join(details.toDF("record", "one"), "record")
         .join(details.toDF("other", "two"), "other")
         .where(F.col("weight") + _score(F.col("one"), F.col("two")) > 0)
@@ -182,14 +251,16 @@ def duplicate_people(employees: DataFrame) -> DataFrame:
     """One row for every id of a person who has several.
 
     ``person_id`` is the smallest id that is connected to it by matches, ``full_name`` is a name
-    under which it matched, and ``evidence`` lists the kinds of clue by which it did.
+    under which it matched, and ``evidence`` lists the kinds of clue by which it did. Equal rows
+    without a clue match by ``profile``.
     """
     entries = materialize(_entries(employees), "entries")
     records, population = materialize_and_count(_records(entries), "records")
-    clues = materialize(_telling_clues(records, population), "clues")
+    clues = materialize(_weighed_clues(records, population), "clues")
+    leads = materialize(_leads(records, clues), "leads")
     named = entries.select("record", "emp_id", "full_name")
-    matched = materialize(salted_join(named, _matches(records, clues), "record"), "matches")
-    release(entries, records, clues)
+    matched = materialize(salted_join(named, _matches(records, leads), "record"), "matches")
+    release(entries, records, clues, leads)
 
     others = connected_components(matched, "emp_id", "anchor").toDF("emp_id", "person_id")
     firsts = others.select("person_id").distinct().withColumn("emp_id", F.col("person_id"))

@@ -3,7 +3,7 @@
 import json
 import random
 import string
-from datetime import date
+from datetime import date, timedelta
 
 from crewledger.plans.duplicates import duplicate_people
 from tests.support import assert_same_rows, rows_of, table
@@ -102,3 +102,61 @@ def test_thousands_of_copies_are_one_person_and_two_rows_of_one_id_are_no_duplic
     staff = [(emp_id, "Copy Cat", "555-0001") for emp_id in range(3_000)]
     staff += [(-1, "Only Once", "555-0002"), (-1, "Only Once", "555-0002|555-0003")]
     assert groups_among(spark, staff) == {(0, emp_id) for emp_id in range(3_000)}
+
+
+def test_re_entries_are_found_when_a_third_of_the_staff_has_their_hire_date(spark, either_way):
+    def row(emp_id, name, phone=None, skills="", dept_id=None, manager_id=None, hired=None):
+        return emp_id, name, phone, json.dumps({"skills": list(skills)}), dept_id, manager_id, hired
+
+    draw, merger = random.Random(0), date(2020, 1, 1)
+    names = ["".join(draw.sample(string.ascii_lowercase, 12)) for _ in range(1_200)]
+    names += ["Ana Silva", "Wei Zhang", "Omar Haddad", "Ines Moreau", "Jonas Lindgren"] * 3
+    names += ["Priya Nair", "Kofi Mensah", "Lena Fischer"] * 3
+    staff = [
+        row(
+            100 + at,
+            name,
+            f"999-{at}|{SWITCHBOARD}",
+            hired=merger if at % 3 == 0 else merger - timedelta(at),
+        )
+        for at, name in enumerate(names)
+    ]
+    new_phone = [row(n, "Ana Silva", f"555-{n}", "ab", 1, 7, merger) for n in (1, 2)]
+    equal_rows = [row(n, "Wei Zhang", None, "ab", 1, 7, merger) for n in (3, 4)]
+    equal_rows_without_a_clue = [row(n, "Omar Haddad", None, "ab", 1, 7) for n in (5, 6)]
+    only_similar_skills = [
+        row(7, "Ines Moreau", skills=string.ascii_lowercase, hired=merger),
+        row(8, "Ines Moreau", skills=string.ascii_lowercase[1:], hired=merger),
+    ]
+    rare_misspelling = [
+        row(9, "Jonas Lindgren", None, "ab", 1, None, merger),
+        row(10, "Jonas Lindgern", None, "ab", 1, None, merger),
+    ]
+    no_skills = [
+        row(11, "Priya Nair", "555-11", "", 1, 7, merger),
+        row(12, "Priya Nair", None, "", 1, 7, merger),
+    ]
+    only_the_switchboard = [
+        row(13, "Kofi Mensah", SWITCHBOARD, "ab", 1, 7, merger),
+        row(14, "Kofi Mensah", SWITCHBOARD, "ab", 1, 7),
+    ]
+    mere_colleagues = [
+        row(15, "Lena Fischer", "555-15", "ab", 1, 7, merger),
+        row(16, "Lena Fischer", "555-16", "cd", 1, 7, merger),
+    ]
+    staff += [*new_phone, *equal_rows, *equal_rows_without_a_clue, *only_similar_skills]
+    staff += [*rare_misspelling, *no_skills, *only_the_switchboard, *mere_colleagues]
+    assert groups_among(spark, staff) == {(n, n + step) for n in range(1, 15, 2) for step in (0, 1)}
+
+
+def test_a_line_and_a_hire_date_that_are_each_too_common_add_up(spark):
+    hired, desk = date(2020, 1, 1), "555-0050"
+    staff = [(1, "John Smith", desk, None, None, None, hired)]
+    staff += [(2, "John Smith", f"{desk}|555-0002", None, None, None, hired)]
+    staff += [(100 + at, "John Smith", f"999-{at}") for at in range(40)]
+    staff += [(200 + at, letter * 9, desk) for at, letter in enumerate("abcde")]
+    staff += [(300 + at, "x" * (3 * at + 1), None, None, None, None, hired) for at in range(30)]
+    assert_same_rows(
+        duplicate_people(table(spark, "employees", staff)),
+        [(1, emp_id, "John Smith", ["phone", "profile"]) for emp_id in (1, 2)],
+    )

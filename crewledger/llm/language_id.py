@@ -170,10 +170,13 @@ def keep_languages(
     docs: DataFrame,
     profiles: Profiles,
     wanted: Collection[str] | None = None,
-    min_score: float = 0.1,
+    min_score: float = 0.3,
 ) -> DataFrame:
     """The rows, unchanged, that reach ``min_score`` in a ``wanted`` language, by default any.
 
+    Unrelated text in a learnt script scores about 0.2 by chance and clean text 0.4 or more, so the
+    default lies between them. A text of only a few words can still reach it by chance.
+
     If no language was learnt there is no ground to reject a row, and all stay.
     """
     if not profiles.languages:

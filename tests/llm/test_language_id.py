@@ -2,10 +2,12 @@
 
 import collections
 import random
+import string
 import unicodedata
 
 import pytest
 
+from crewledger.llm import corpus
 from crewledger.llm.language_id import (
     document_languages,
     identify_languages,
@@ -76,6 +78,20 @@ def test_the_filter_keeps_wanted_languages_and_drops_what_resembles_none(spark):
     assert_same_rows(german, [row for row in clean if row[2] == "de"])
 
 
+def test_gibberish_and_an_unlearnt_language_go_while_short_texts_stay(spark, medium_tables):
+    given = corpus.load(spark, medium_tables, "documents").select("doc_id", "text", "lang")
+    learnt, unlearnt = given.where("lang != 'es'"), rows_of(given.where("lang = 'es'"))
+    short = [(n, " ".join(text.split()[:5]), "short") for n, text, _ in rows_of(learnt)]
+    # Random letters, made up for the test.
+    draw, letters = random.Random(0), string.ascii_lowercase + " " * 5
+    gibberish = [(n, "".join(draw.choices(letters, k=n)), "none") for n in range(100, 2_000, 100)]
+    docs = documents(spark, [*short, *unlearnt, *gibberish])
+    kept = dict(rows_of(keep_languages(docs, learn_profiles(learnt)).groupBy("lang").count()))
+    assert kept["short"] == len(short)
+    assert "none" not in kept
+    assert kept.get("es", 0) < 0.15 * len(unlearnt)
+
+
 def test_without_a_learnt_language_nothing_is_identified_or_dropped(spark):
     profiles, docs = learn_profiles(documents(spark, [])), documents(spark, [(1, "text")])
     assert rows_of(identify_languages(docs, profiles)) == [(1, "und", 0.0)]

@@ -8,6 +8,10 @@ Only what follows a signature can also be shared, which bounds the size of the o
 
 One partner is enough. The sets with one signature are offered in turns, a few at first and then
 ever more, and only to those that are still alone, so a crowd of similar sets is settled at once.
+
+The number of signatures grows with the square of a set's size, so only a short set carries its
+items along with each. A long one carries a ``sketch`` of fixed size that rules out dissimilar
+sets, and its items are fetched once for each pair that remains.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +26,11 @@ MIN_SIMILARITY = 0.5
 # About this many sets of a signature are offered in the first turn, and so many times more in each.
 _OFFER_GROWTH = 24
 
+# A set of more items than this is long.
+_CARRIED_ITEMS = 24
+
+_SKETCH_WORDS = 8
+
 
 def _with_peers_in_size(sets: DataFrame) -> DataFrame:
     """The sets for which some other set is between half and twice as large."""
@@ -35,14 +44,37 @@ def _with_peers_in_size(sets: DataFrame) -> DataFrame:
     return salted_join(sets, sizes, "size", "left_semi")
 
 
+def _sketch(items: Column) -> Column:
+    """Words in which each item flips a bit. Two sets differ in no fewer items than bits."""
+    places = F.transform(items, lambda item: F.pmod(F.hash(item), F.lit(64 * _SKETCH_WORDS)))
+    blank, one = (F.lit(number).cast("bigint") for number in (0, 1))
+
+    def flip(bits: Column, place: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", one, place % 64))
+
+    def word(number: Column) -> Column:
+        return F.aggregate(F.filter(places, lambda at: F.floor(at / 64) == number), blank, flip)
+
+    return F.transform(F.sequence(F.lit(0), F.lit(_SKETCH_WORDS - 1)), word)
+
+
+def _may_meet_long_set(size: Column) -> Column:
+    return size > MIN_SIMILARITY * _CARRIED_ITEMS
+
+
 def _rarest_first(sets: DataFrame) -> DataFrame:
+    """The ``items`` in order, with a short set's ``codes``: one distinct number for each item."""
     held = sets.select("set_id", "has_twin", F.explode("items").alias("item"))
-    entries = F.sort_array(F.collect_list(F.struct("count", "item")))
+    counts = held.groupBy("item").count().withColumn("code", F.monotonically_increasing_id())
+    entries = F.sort_array(F.collect_list(F.struct("count", "item", "code")))
+    size = F.col("size")
     return (
-        salted_join(held, held.groupBy("item").count(), "item")
+        salted_join(held, materialize(counts, "items"), "item")
         .groupBy("set_id", "has_twin")
-        .agg(entries["item"].alias("items"))
+        .agg(entries["item"].alias("items"), entries["code"].alias("codes"))
         .withColumn("size", F.size("items"))
+        .withColumn("codes", F.when(size <= _CARRIED_ITEMS, F.col("codes")))
+        .withColumn("sketch", F.when(_may_meet_long_set(size), _sketch(F.col("items"))))
     )
 
 
@@ -56,7 +88,7 @@ def _signatures(sets: DataFrame) -> DataFrame:
         .withColumn("first", F.explode(F.sequence(F.lit(0), second - 1)))
         .withColumn("signature", F.xxhash64(F.get("items", "first"), F.get("items", second)))
         .withColumn("reach", F.floor(most_shared * (1 + 1 / MIN_SIMILARITY)) - size)
-        .drop("first", "second")
+        .drop("first", "second", "items")
     )
 
 
@@ -64,6 +96,7 @@ def signature_index(sets: DataFrame) -> DataFrame:
     """The signatures under which a set could match another, each with the ``turn`` of its offer.
 
     ``sets`` has a ``set_id`` for each distinct list of ``items``, and says whether it ``has_twin``.
+    Nothing is offered under a signature after its ``last_turn``.
     """
     entries = _signatures(_with_peers_in_size(materialize(_rarest_first(sets), "sets")))
     crowds = (
@@ -73,32 +106,64 @@ def signature_index(sets: DataFrame) -> DataFrame:
         .where("crowd > 1 and least <= most")
     )
     queue_place = F.pmod(F.xxhash64("set_id", "signature"), "crowd") + 1
+    turn, last_turn = (F.floor(F.log(float(_OFFER_GROWTH), at)) for at in (queue_place, "crowd"))
     return (
         salted_join(entries, crowds, "signature")
         .where("least <= reach and size <= most")
-        .select(*entries.columns, F.floor(F.log(float(_OFFER_GROWTH), queue_place)).alias("turn"))
+        .select(*entries.columns, turn.alias("turn"), last_turn.alias("last_turn"))
     )
 
 
 def candidate_pairs(seeking: DataFrame, offered: DataFrame, hot: HotKeys) -> DataFrame:
-    """The index entries ``seeking`` a partner, each with every ``offer`` that the bounds allow."""
-    offer = F.struct("set_id", "items", "size", "reach").alias("offer")
-    return salted_join(seeking, offered.select("signature", offer), "signature", hot=hot).where(
-        "offer.set_id != set_id and offer.size <= reach and size <= offer.reach"
+    """The index entries ``seeking`` a partner, each with every ``offer_*`` the bounds allow."""
+    about = ("set_id", "codes", "sketch", "size", "reach")
+    offers = offered.select("signature", *(F.col(name).alias(f"offer_{name}") for name in about))
+    words = range(_SKETCH_WORDS)
+    differing = sum(F.expr(f"bit_count(sketch[{at}] ^ offer_sketch[{at}])") for at in words)
+    both_sizes = F.col("size") + F.col("offer_size")
+    most_shared = (both_sizes - F.coalesce(differing, F.lit(0))) / 2
+    return (
+        salted_join(seeking.select("signature", *about), offers, "signature", hot=hot)
+        .where("offer_set_id != set_id and offer_size <= reach and size <= offer_reach")
+        .where(most_shared * (1 + MIN_SIMILARITY) >= MIN_SIMILARITY * both_sizes)
     )
 
 
-def _best_matches(candidates: DataFrame) -> DataFrame:
-    shared = F.col("shared")
-    similarity = shared / (F.col("size") + F.col("offer.size") - shared)
-    match = F.struct(similarity.alias("similarity"), F.col("offer.set_id").alias("partner"))
-    return (
-        candidates.withColumn("shared", F.size(F.array_intersect("items", "offer.items")))
-        .where(shared * (1 + MIN_SIMILARITY) >= MIN_SIMILARITY * F.expr("size + offer.size"))
+def _similarity(one: str, other: str) -> Column:
+    """Null unless both lists are given."""
+    shared = F.array_size(F.array_intersect(one, other))
+    return shared / (F.array_size(one) + F.array_size(other) - shared)
+
+
+def _best_matches(candidates: DataFrame, long_sets: DataFrame) -> DataFrame:
+    """Per set, the most similar candidate, and among equals the one with the largest id."""
+    similarity, partner = F.col("similarity"), F.col("offer_set_id")
+    # Exploded, the value is not computed again by the filter that follows.
+    once = F.explode(F.array(_similarity("codes", "offer_codes")))
+    # The maximum of a plain number is kept as the pairs stream by. That of a struct sorts them all.
+    finalists = (
+        candidates.withColumn("similarity", once)
+        .where(similarity.isNull() | (similarity >= MIN_SIMILARITY))
+        .groupBy("set_id", similarity, F.when(similarity.isNull(), partner))
+        .agg(F.max(partner).alias("partner"))
+        .select("set_id", "partner", "similarity")
+    )
+    finalists = materialize(finalists, "finalists")
+    fetched = (
+        finalists.where(similarity.isNull())
+        .join(long_sets.toDF("partner", "partner_items"), "partner")
+        .join(long_sets, "set_id")
+        .select("set_id", "partner", _similarity("items", "partner_items").alias("similarity"))
+    )
+    best = (
+        finalists.unionByName(fetched)
+        .where(similarity >= MIN_SIMILARITY)
         .groupBy("set_id")
-        .agg(F.max(match).alias("match"))
-        .select("set_id", "match.partner", "match.similarity")
+        .agg(F.max(F.struct("similarity", "partner")).alias("match"))
     )
+    matches = materialize(best.select("set_id", "match.partner", "match.similarity"), "matches")
+    release(finalists)
+    return matches
 
 
 def _matches_between(sets: DataFrame) -> list[DataFrame]:
@@ -106,12 +171,15 @@ def _matches_between(sets: DataFrame) -> list[DataFrame]:
         signature_index(sets), "signatures", rows=F.count("*"), turns=F.max("turn") + 1
     )
     hot = find_hot_keys(index, "signature", row_count=measured["rows"])
+    long_sets = sets.where(_may_meet_long_set(F.size("items"))).select("set_id", "items")
+    long_sets = materialize(long_sets, "sets")
     alone, found = index.where("not has_twin"), []
     for turn in range(measured["turns"] or 0):
-        candidates = candidate_pairs(alone, index.where(F.col("turn") == turn), hot)
-        found.append(materialize(_best_matches(candidates), "matches"))
+        seeking = alone.where(F.col("last_turn") >= turn)
+        candidates = candidate_pairs(seeking, index.where(F.col("turn") == turn), hot)
+        found.append(_best_matches(candidates, long_sets))
         alone = alone.join(found[-1], "set_id", "left_anti")
-    release(index)
+    release(index, long_sets)
     return found
 
 

@@ -57,3 +57,24 @@ def test_sets_that_share_only_their_common_half_are_not_paired_up(spark, count):
     columns = "set_id long, items array<string>, has_twin boolean"
     index = signature_index(frame(spark, rows, columns))
     assert candidate_pairs(index, index, HotKeys()).count() == 2 * count
+
+
+def test_long_unlike_sets_are_neither_copied_for_each_signature_nor_paired_up(spark):
+    draw, skills = random.Random(0), [f"skill {number}" for number in range(1_000)]
+    rows = [(n, sorted(draw.sample(skills, 120)), False) for n in range(30)]
+    columns = "set_id long, items array<string>, has_twin boolean"
+    index = signature_index(frame(spark, rows, columns))
+    assert index.selectExpr("max(length(to_json(struct(*))))").first()[0] < 400
+    assert candidate_pairs(index, index, HotKeys()).count() == 0
+
+
+def test_a_set_matches_one_twice_its_size_but_no_larger_whether_short_or_long(spark):
+    rows, expected = [], []
+    for size in range(10, 28):
+        for extra in (0, 1):
+            holder = 10 * size + 2 * extra
+            items = sorted(f"{holder}-{item}" for item in range(2 * size + extra))
+            rows += [(holder, items[:size]), (holder + 1, items)]
+        expected += [(10 * size, 10 * size + 1, 0.5), (10 * size + 1, 10 * size, 0.5)]
+    holders = frame(spark, rows, "holder bigint, items array<string>")
+    assert sorted(rows_of(similar_partners(holders))) == expected

@@ -8,8 +8,9 @@ to the staff, so there may be any number of either.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger import settings
 from crewledger.operators.frames import where_present
-from crewledger.operators.skew import lookup_join
+from crewledger.operators.skew import lookup_join, spread_for_growth
 from crewledger.plans.entities import distinct_employees
 from crewledger.sources.tables import load_table
 from crewledger.workspace import materialize, materialize_and_count
@@ -123,6 +124,30 @@ def _skill_evidence(training: DataFrame, departments: DataFrame) -> DataFrame:
     )
 
 
+def _with_evidence(staff: DataFrame, evidence: DataFrame, evidence_count: int) -> DataFrame:
+    """A row per person, skill and ``candidate``, in tasks of bounded size that hold whole people.
+
+    The candidates of a skill are one list until the last shuffle is over.
+    """
+
+    def held(people: DataFrame) -> DataFrame:
+        return people.withColumn("skill", F.explode("skills")).drop("skills")
+
+    candidates = F.collect_list(F.struct("candidate", "prior", "gain")).alias("candidates")
+    listed = evidence.groupBy("skill").agg(candidates)
+    holders = held(staff).groupBy("skill").count()
+    expanded_rows = evidence.join(holders, "skill").agg(F.sum("count")).first()[0]
+
+    def joined(people: DataFrame) -> DataFrame:
+        return lookup_join(held(people), listed, evidence_count, "skill", "left")
+
+    if evidence_count <= settings.BROADCAST_ROWS.value(staff.sparkSession):
+        rows = joined(spread_for_growth(staff, expanded_rows, "emp_id"))
+    else:
+        rows = spread_for_growth(joined(staff), expanded_rows, "emp_id")
+    return rows.select("*", F.inline_outer("candidates")).drop("candidates")
+
+
 def suggest_departments(employees: DataFrame) -> DataFrame:
     """``predicted_dept_id`` for everyone with skills, by naive Bayes on their set of skills.
 
@@ -149,9 +174,8 @@ def suggest_departments(employees: DataFrame) -> DataFrame:
         F.min(choice(F.coalesce("score", F.lit(-1)), F.col("candidate"))),
         choice(F.lit(largest.prior).cast("bigint"), F.lit(largest.dept_id)),
     )
-    held = staff.repartition("emp_id").select(*known, F.explode("skills").alias("skill"))
     return (
-        lookup_join(held, *evidence, "skill", "left")
+        _with_evidence(staff, *evidence)
         .groupBy(*known, "candidate")
         .agg((F.max("prior") + F.sum("gain")).alias("score"))
         .groupBy(*known)

@@ -5,6 +5,7 @@ execution splits a skewed partition only if both sides come straight from a shuf
 so when one of them has just been grouped by the join key, as in most reports here.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -32,6 +33,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_for_growth(rows: DataFrame, expanded_rows: int, *key: str) -> DataFrame:
+    """Partition rows by ``key`` for the ``expanded_rows`` that they are about to become.
+
+    Spark sizes tasks by the bytes that they read, which says nothing about what they will hold.
+    """
+    tasks = math.ceil(expanded_rows / settings.EXPANDED_ROWS.value(rows.sparkSession))
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *key)
+
+
 def _dealt(rows: DataFrame, parts: Column) -> Column:
     return F.pmod(F.xxhash64(*rows.columns), parts).cast("int")
 

@@ -49,5 +49,8 @@ LONG_LIST_ITEMS = Limit("spark.crewledger.longListItems", 256)
 # A counted lookup table is broadcast up to this many entries, and shuffled beyond.
 BROADCAST_ROWS = Limit("spark.crewledger.broadcastRows", 200_000)
 
+# Rows that multiply after a shuffle are spread so that a task makes about this many.
+EXPANDED_ROWS = Limit("spark.crewledger.expandedRows", 2_000_000)
+
 # A CSV extract larger than this is read by several tasks.
 WHOLE_FILE_BYTES = Limit("spark.crewledger.wholeFileBytes", 16 * 1024 * 1024)

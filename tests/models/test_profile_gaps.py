@@ -1,16 +1,19 @@
 """Predictions for held-out employees."""
 
+import collections
 import datetime
 import json
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from crewledger import settings
 from crewledger.models.profile_gaps import estimate_experience, suggest_departments
 from crewledger.plans.entities import distinct_employees
 from crewledger.sources.tables import load_table
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import assert_same_rows, configured, rows_of, table
 
 
 def made_up_staff(held_out_shift: int = 0) -> list[dict]:
@@ -116,3 +119,11 @@ def test_a_few_veterans_among_beginners_are_learnt_as_they_are(spark):
     ]
     found = estimate_experience(table(spark, "employees", staff)).where("emp_id in (0, 5)")
     assert {row[0]: round(row[3]) for row in rows_of(found)} == {0: 40, 5: 0}
+
+
+def test_a_task_scores_a_bounded_number_of_people_with_the_same_outcome(spark, either_way):
+    staff = table(spark, "employees", made_up_staff())
+    with configured(spark, {settings.EXPANDED_ROWS.key: 50}):
+        found = rows_of(suggest_departments(staff).withColumn("task", F.spark_partition_id()))
+    assert max(collections.Counter(row[-1] for row in found).values()) <= 25
+    assert_same_rows(suggest_departments(staff), [row[:-1] for row in found])

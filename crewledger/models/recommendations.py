@@ -3,7 +3,8 @@
 Each of a person's projects votes for every other project with the share of its members who are on
 both, and the highest sums win. They are found exactly by Fagin's threshold algorithm, never by
 scoring all people against all projects: only the head of each project's list of votes is read, and
-it is lengthened only for the people whose winners could still change.
+it is lengthened only for the people whose winners could still change. A vote beyond a head is
+looked up only where it could change their order.
 """
 
 import datetime
@@ -15,10 +16,15 @@ from pyspark.sql import functions as F
 from crewledger.operators.frames import union_all
 from crewledger.operators.ordered import rank_with_running_total, top_per_group
 from crewledger.operators.overlap import Overlaps, count_overlaps
-from crewledger.operators.skew import salted_join, shuffle_partitions
+from crewledger.operators.skew import HotKeys, find_hot_keys, salted_join, spread_for_growth
 from crewledger.plans.entities import team_members
 from crewledger.sources.tables import load_table
-from crewledger.workspace import materialize, materialize_and_count, release
+from crewledger.workspace import (
+    materialize,
+    materialize_and_count,
+    materialize_and_measure,
+    release,
+)
 
 # Later bookings are left out of training, so that the recommendations can be scored by them.
 TRAINING_END = datetime.datetime(2025, 10, 1, tzinfo=datetime.UTC)
@@ -28,6 +34,14 @@ _FULL_VOTE = 1_000_000_000
 
 _HEAD_GROWTH = 8
 
+# Weighty votes make a head at most so many times as long as the others.
+_HEAD_STRETCH = 4
+
+# The members of a larger project are not sent to one task for having it in common.
+_CIRCLE_PEOPLE = 1_000
+
+_BITS = 64
+
 
 def _best(offers: DataFrame, members: DataFrame, k: int) -> DataFrame:
     """Each person's ``k`` highest ``score`` sums, among the projects that they are not on."""
@@ -45,47 +59,136 @@ def _vote_per_member() -> Column:
     return F.ceil(_FULL_VOTE / F.col("item_size"))
 
 
-def _by_person(rows: DataFrame) -> DataFrame:
-    """Spread rows that are about to multiply, so that they can be summed without moving again."""
-    return rows.repartition(shuffle_partitions(rows), "holder")
+def _heads(overlaps: Overlaps, depth: int, of: DataFrame | None) -> DataFrame:
+    """Per project: its first ``others``, their ``counts`` of common members, and the next count.
 
-
-def _contenders(asking: DataFrame, overlaps: Overlaps, depth: int, k: int) -> DataFrame:
-    """Per person, the ``contenders`` among the first ``depth`` votes of each of their projects.
-
-    No project outside those heads can score more than ``bound``, the sum of the votes that follow
-    them. One inside can score at most its ``margin`` more, and contends if that reaches the
-    ``k``-th sum seen so far.
+    A head has ``depth`` votes, and goes on while they are worth one in ``depth`` members: left
+    unread, such votes would keep many projects in contention. It is copied for every member, so it
+    holds small counts, and their ``weight`` just once.
     """
     most_shared = [F.desc("shared"), F.asc("other_size"), F.asc("other")]
-    vote, in_head = (F.col("shared") * _vote_per_member()).alias("vote"), F.col("place") <= depth
-    heads = (
-        overlaps.closest(depth + 1, most_shared, of=asking)
-        .groupBy("item")
-        .agg(
-            F.collect_list(F.when(in_head, F.struct("other", vote))).alias("votes"),
-            F.max(F.when(~in_head, vote).otherwise(0)).alias("next_vote"),
+    place, longest = F.col("place"), depth * _HEAD_STRETCH
+    is_weighty = F.col("shared") * depth >= F.col("item_size")
+    length = F.count_if((place <= depth) | (is_weighty & (place <= longest))).cast("int")
+    entries = F.sort_array(F.collect_list(F.struct("place", "other", "shared")))
+    head = F.slice("entries", 1, F.col("length"))
+    return (
+        overlaps.closest(longest + 1, most_shared, of=of)
+        .groupBy("item", _vote_per_member().alias("weight"))
+        .agg(entries.alias("entries"), length.alias("length"))
+        .select(
+            "item",
+            "weight",
+            head["other"].alias("others"),
+            head["shared"].alias("counts"),
+            F.coalesce(F.get("entries", "length")["shared"], F.lit(0)).alias("next_count"),
         )
     )
+
+
+def _memberships(asking: DataFrame) -> DataFrame:
+    """Each person's projects with a ``bit`` apiece, or all with 0 if there are too many for it."""
+    bit = F.when(F.col("projects") <= _BITS, F.expr("shiftleft(1L, at)")).otherwise(0)
+    return (
+        asking.withColumn("projects", F.size("items"))
+        .select("holder", "circle", "projects", F.posexplode("items").alias("at", "item"))
+        .select("holder", "circle", "item", bit.alias("bit"))
+    )
+
+
+def _contenders(heads: DataFrame, k: int) -> DataFrame:
+    """Per person, the ``contenders`` among the votes in the ``heads`` of their projects.
+
+    No project outside those heads can score more than ``bound``, the sum of the votes that follow
+    them. One inside scores between what was ``seen`` and ``most``, and contends if that reaches the
+    ``k``-th sum seen. ``heard`` has the bits of the projects whose votes were seen, and ``voters``
+    are the projects that may have more.
+    """
     # A project lists itself without a vote, which marks it as the person's own.
-    listed = F.array_append("votes", F.expr("struct(item as other, bigint(null) as vote)"))
+    listed = F.arrays_zip(F.array_append("others", F.col("item")), "counts")
+    vote, next_vote = (F.col(name) * F.col("weight") for name in ("shared", "next_count"))
     is_own = F.col("own_next_vote").isNotNull()
-    person = Window.partitionBy("holder").orderBy(is_own, F.desc("seen"))
+    person = Window.partitionBy("holder", "circle").orderBy(is_own, F.desc("seen"))
     person = person.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     kth_seen = F.nth_value(F.when(~is_own, F.col("seen")), k).over(person)
-    contends = ~is_own & (F.col("margin") + F.col("bound") >= F.coalesce("kth_seen", F.lit(0)))
+    most = F.col("margin") + F.col("bound")
+    contends = ~is_own & (most >= F.coalesce("kth_seen", F.lit(0)))
+    contender = F.struct("other", "seen", most.alias("most"), "heard")
+    has_more = (F.col("own_next_vote") > 0) | (F.col("bit") == 0)
+    voter = F.struct(F.col("other").alias("item"), "weight", "bit")
+    own = {"own_next_vote": next_vote, "weight": F.col("weight"), "bit": F.col("bit")}
     return (
-        _by_person(salted_join(asking, heads, "item"))
-        .select("holder", "next_vote", F.inline(listed))
-        .groupBy("holder", "other")
+        heads.select("*", F.inline(listed).alias("other", "shared"))
+        .groupBy("holder", "circle", "other")
         .agg(
-            F.sum("vote").alias("seen"),
-            F.sum(F.col("vote") - F.col("next_vote")).alias("margin"),
-            F.max(F.when(F.isnull("vote"), F.col("next_vote"))).alias("own_next_vote"),
+            F.sum(vote).alias("seen"),
+            F.sum(vote - next_vote).alias("margin"),
+            F.bit_or("bit").alias("heard"),
+            *(F.max(F.when(F.isnull("shared"), value)).alias(name) for name, value in own.items()),
         )
         .withColumns({"kth_seen": kth_seen, "bound": F.sum("own_next_vote").over(person)})
-        .groupBy("holder", "bound")
-        .agg(F.collect_list(F.when(contends, F.col("other"))).alias("contenders"))
+        .where(is_own | contends)
+        .groupBy("holder", "circle", "bound")
+        .agg(
+            F.collect_list(F.when(contends, contender)).alias("contenders"),
+            F.collect_list(F.when(has_more, voter)).alias("voters"),
+        )
+    )
+
+
+def _shortlists(contenders: DataFrame) -> DataFrame:
+    """Give each contender its ``score`` so far, and ``heard`` only if the other votes matter.
+
+    They do not if its range of scores meets no other's. Without bits, the count starts again.
+    """
+
+    def entry(one: Column) -> Column:
+        def is_rival(rival: Column) -> Column:
+            ranges_meet = (rival["seen"] <= one["most"]) & (one["seen"] <= rival["most"])
+            return ranges_meet & (rival["other"] != one["other"])
+
+        is_open = (one["seen"] < one["most"]) & F.exists("contenders", is_rival)
+        return F.struct(
+            one["other"].alias("other"),
+            F.when(is_open & (one["heard"] == 0), 0).otherwise(one["seen"]).alias("score"),
+            F.when(is_open, one["heard"]).alias("heard"),
+        )
+
+    entries = F.transform("contenders", entry).alias("contenders")
+    return contenders.select("holder", "bound", "voters", entries)
+
+
+def _picks(shortlists: DataFrame, overlaps: Overlaps, k: int) -> DataFrame:
+    """Each person's first ``k`` contenders in their true order. A ``score`` may be too low."""
+    contenders = shortlists.select("holder", "voters", F.inline("contenders"))
+    unheard = (
+        contenders.where(F.isnotnull("heard"))
+        .select("holder", "other", "heard", F.inline("voters"))
+        .where("heard & bit = 0")
+        .select("holder", "item", "other", "weight")
+    )
+    found = overlaps.look_up(unheard).withColumn("score", F.col("shared") * F.col("weight"))
+    scores = (
+        union_all(rows.select("holder", "other", "score") for rows in (contenders, found))
+        .repartition("holder")
+        .groupBy("holder", F.col("other").alias("item"))
+        .agg(F.sum("score").alias("score"))
+    )
+    return top_per_group(scores, ["holder"], [F.desc("score"), F.asc("item")], k)
+
+
+def _people(members: DataFrame, overlaps: Overlaps, hot: HotKeys) -> DataFrame:
+    """Each person's ``items``, and a ``circle`` that people on similar projects tend to share.
+
+    A circle is scored by one task, so the copies of a head travel together and compress well.
+    """
+    large = overlaps.items.where(F.col("item_size") > _CIRCLE_PEOPLE).select("item", "item_size")
+    least = F.min(F.when(F.isnull("item_size"), F.hash("item")))
+    circle = F.coalesce(F.when(F.count("*") <= _BITS, least), F.hash("holder"))
+    return (
+        salted_join(members, materialize(large, "items"), "item", "left", hot)
+        .groupBy("holder")
+        .agg(F.collect_list("item").alias("items"), circle.alias("circle"))
     )
 
 
@@ -93,28 +196,29 @@ def _by_lengthening_heads(
     members: DataFrame, overlaps: Overlaps, depth: int, k: int
 ) -> Iterator[DataFrame]:
     """The final picks of the people in ``members``, pass by pass."""
-    weights = overlaps.items.select("item", _vote_per_member().alias("weight"))
-    asking = materialize(salted_join(members, weights, "item"), "asking")
+    hot = find_hot_keys(members, "item")
+    links = F.sum(F.size("items"))
+    asking, left = materialize_and_measure(_people(members, overlaps, hot), "asking", links=links)
+    wanted, projects = None, overlaps.items.count()
     while True:
-        shortlists = materialize(_contenders(asking, overlaps, depth, k), "contenders")
-        pairs = _by_person(asking).join(shortlists, "holder").select(
-            "holder", "bound", "item", "weight", F.explode("contenders").alias("other")
-        )
-        scores = (
-            overlaps.look_up(pairs)
-            .groupBy("holder", "bound", F.col("other").alias("item"))
-            .agg(F.sum(F.col("shared") * F.col("weight")).alias("score"))
+        heads = salted_join(_memberships(asking), _heads(overlaps, depth, wanted), "item", hot=hot)
+        votes = (left["links"] or 0) * min(depth + 1, projects)
+        heads = spread_for_growth(heads, votes, "circle")
+        shortlists = materialize(_shortlists(_contenders(heads, k)), "contenders")
+        picks = materialize(_picks(shortlists, overlaps, k), "picks")
+        last_picks = picks.where(F.col("place") == k).select("holder", "score")
+        in_doubt = (
+            shortlists.where("bound > 0")
+            .join(last_picks, "holder", "left")
+            .where("score is null or score <= bound")
         )
-        picks = top_per_group(scores, ["holder"], [F.desc("score"), F.asc("item")], k)
-        picks = materialize(picks, "picks")
-        beyond_doubt = picks.where((F.col("place") == k) & (F.col("score") > F.col("bound")))
-        in_doubt = shortlists.where("bound > 0").join(beyond_doubt, "holder", "left_anti")
-        asking, left = materialize_and_count(asking.join(in_doubt, "holder", "left_semi"), "asking")
+        still_asking = asking.join(in_doubt, "holder", "left_semi")
+        asking, left = materialize_and_measure(still_asking, "asking", links=links)
         release(shortlists)
-        yield picks.join(asking, "holder", "left_anti").drop("bound")
-        if not left:
+        yield picks.join(asking, "holder", "left_anti")
+        if not left["links"]:
             return
-        depth *= _HEAD_GROWTH
+        depth, wanted = depth * _HEAD_GROWTH, _memberships(asking)
 
 
 def _through_teammates(asking: DataFrame, members: DataFrame, overlaps: Overlaps) -> DataFrame:
@@ -161,15 +265,17 @@ def recommend_projects(assignments: DataFrame, k: int = 5, neighbours: int = 24)
     Ties go to the smaller id. ``neighbours`` is how many votes of each project are read at first,
     which affects the time taken and never the result.
     """
-    members = materialize(team_members(assignments).toDF("holder", "item"), "members")
+    # Stored person by person, the rows collapse before every later shuffle by person.
+    members = team_members(assignments).toDF("holder", "item").repartition("holder")
+    members = materialize(members.sortWithinPartitions("holder"), "members")
     overlaps = count_overlaps(members).stored()
     is_giant = F.col("holder").isin(overlaps.giants)
     of_giants = members.where(is_giant)
     picks = list(_by_lengthening_heads(members.where(~is_giant), overlaps, neighbours, k))
     if overlaps.giants:
-        picks.append(_best(_through_teammates(of_giants, members, overlaps), of_giants, k))
-    picks = materialize(union_all(picks), "picks")
-    return _fill_with_popular(picks, members, k).select(
+        offers = _through_teammates(of_giants, members, overlaps)
+        picks.append(materialize(_best(offers, of_giants, k), "picks"))
+    return _fill_with_popular(union_all(picks), members, k).select(
         F.col("holder").alias("emp_id"), "place", F.col("item").alias("proj_id")
     )
 

@@ -24,6 +24,10 @@ from crewledger.workspace import materialize
 _MOST_GIANTS = 4
 _GIANT_BLOCKS = 16
 
+# At most so many lists, of at most so many items, are sent to one task for being similar.
+_MEETING_LISTS = 1_000
+_MEETING_ITEMS = 64
+
 _ITEM = ("item", "item_size", "item_giants")
 _OTHER = ("other", "other_size", "other_giants")
 
@@ -61,24 +65,36 @@ def _listed(links: DataFrame, *key: Column | str) -> DataFrame:
     return links.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct(*_ITEM))).alias("entries"))
 
 
-def _expand(tiles: DataFrame, partners: Column) -> DataFrame:
-    """Pair each of a tile's ``entries`` with its ``partners``. Equal tiles are expanded once."""
+def _expand(tiles: DataFrame, partners: Column, meeting: Column | None = None) -> DataFrame:
+    """Pair each of a tile's ``entries`` with its ``partners``. Equal tiles are expanded once.
+
+    Tiles with the same non-null ``meeting`` go to one task, which adds up their common pairs.
+    """
+    alone = F.hash(*tiles.columns)
+    task = alone if meeting is None else F.coalesce(meeting, alone)
     distinct = tiles.groupBy(tiles.columns).agg(F.count("*").alias("shared"))
     # Judged by their bytes, tiles look like far less work than they are.
     return (
-        distinct.repartition(shuffle_partitions(tiles), F.xxhash64(*tiles.columns))
+        distinct.repartition(shuffle_partitions(tiles), task)
         .select("*", F.posexplode("entries").alias("at", "entry"))
         .select("entry.*", F.inline(partners).alias(*_OTHER), "shared")
     )
 
 
+def _meeting() -> Column:
+    """The least hash among a list's uncommon items, on which similar lists tend to agree."""
+    uncommon = F.filter("entries", lambda entry: entry["item_size"] <= _MEETING_LISTS)
+    least = F.array_min(F.transform(uncommon, lambda entry: F.hash(entry["item"])))
+    return F.when(F.size("entries") <= _MEETING_ITEMS, least)
+
+
 def _later_entries() -> Column:
     return F.slice("entries", F.col("at") + 2, F.size("entries"))
 
 
 def _pairs_of_short_lists(links: DataFrame) -> DataFrame:
     lists = _listed(links, "holder").where(F.size("entries") > 1)
-    return _expand(lists.select("entries"), _later_entries())
+    return _expand(lists.select("entries"), _later_entries(), _meeting())
 
 
 def _pairs_by_blocks(links: DataFrame) -> DataFrame:
@@ -142,9 +158,11 @@ class Overlaps:
 
     def look_up(self, pairs: DataFrame) -> DataFrame:
         """Add ``shared`` to the rows whose different ``item`` and ``other`` share any holder."""
-        counted = _both_ways(self.counted).select("item", "other", "shared")
+        ends = {"low": F.least("item", "other"), "high": F.greatest("item", "other")}
+        counted = self.counted.select("item", "other", "shared").toDF(*ends, "shared")
         # Both sides come straight from a shuffle, so Spark itself splits a hot pair.
-        found = pairs.join(counted, ["item", "other"], "left" if self.giants else "inner")
+        how = "left" if self.giants else "inner"
+        found = pairs.withColumns(ends).join(counted, list(ends), how).drop(*ends)
         if not self.giants:
             return found
         found = found.fillna(0, "shared")

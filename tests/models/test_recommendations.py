@@ -10,6 +10,7 @@ from crewledger.models.recommendations import (
     project_recommendations,
     recommend_projects,
 )
+from crewledger.operators.overlap import Overlaps
 from crewledger.sources.tables import load_table
 from tests.support import assert_same_rows, rows_of, table
 
@@ -74,3 +75,46 @@ def test_the_winners_are_those_of_all_votes_however_few_are_read_at_first(spark,
     booked = [(emp_id, proj_id) for emp_id, own in enumerate(projects_of) for proj_id in own]
     found = recommend_projects(table(spark, "assignments", booked), k=3, neighbours=1)
     assert_same_rows(found, expected)
+
+
+def winners_of_all_votes(projects_of: list[set], k: int) -> list[tuple]:
+    teams = collections.defaultdict(set)
+    for emp_id, own in enumerate(projects_of):
+        for proj_id in own:
+            teams[proj_id].add(emp_id)
+
+    def score(own: set, other: int) -> int:
+        return sum(len(teams[p] & teams[other]) * math.ceil(1e9 / len(teams[p])) for p in own)
+
+    return [
+        (emp_id, place, proj_id)
+        for emp_id, own in enumerate(projects_of)
+        for place, (_, proj_id) in enumerate(
+            sorted((-score(own, other), other) for other in teams.keys() - own)[:k], start=1
+        )
+    ]
+
+
+def test_votes_that_were_read_are_not_looked_up_again(spark, monkeypatch):
+    looked_up, look_up = [], Overlaps.look_up
+
+    def counting(overlaps, pairs):
+        looked_up.append(pairs.count())
+        return look_up(overlaps, pairs)
+
+    monkeypatch.setattr(Overlaps, "look_up", counting)
+    draw = random.Random(0)
+    projects_of = [set(draw.sample(range(20), 5)) for _ in range(60)]
+    booked = [(emp_id, proj_id) for emp_id, own in enumerate(projects_of) for proj_id in own]
+    found = recommend_projects(table(spark, "assignments", booked))
+    assert_same_rows(found, winners_of_all_votes(projects_of, k=5))
+    assert sum(looked_up) == 0
+
+
+def test_people_on_about_sixty_four_projects_get_the_winners_of_all_votes(spark):
+    draw = random.Random(1)
+    sizes = [63, 64, 65, 80, *[6] * 150]
+    projects_of = [set(draw.sample(range(120), size)) for size in sizes]
+    booked = [(emp_id, proj_id) for emp_id, own in enumerate(projects_of) for proj_id in own]
+    found = recommend_projects(table(spark, "assignments", booked), neighbours=10)
+    assert_same_rows(found, winners_of_all_votes(projects_of, k=5))

@@ -71,13 +71,14 @@ def _entries(employees: DataFrame) -> DataFrame:
 
 def _records(entries: DataFrame) -> DataFrame:
     """Each ``record`` with its ``first_id``, ``last_id`` and the number of its ``namesakes``."""
-    records = (
-        entries.where(F.col("name") != "")
-        .groupBy("record", *_DETAILS)
+    named = entries.where(F.col("name") != "").drop("full_name")
+    names = named.groupBy("name").agg(F.count_distinct("record").alias("namesakes"))
+    # Grouping after the join by name lets the details stay where that has put them.
+    return (
+        salted_join(named, names, "name")
+        .groupBy("record", *_DETAILS, "namesakes")
         .agg(F.min("emp_id").alias("first_id"), F.max("emp_id").alias("last_id"))
     )
-    names = records.groupBy("name").agg(F.count("*").alias("namesakes"))
-    return salted_join(records, names, "name", hot=find_hot_keys(entries, "name"))
 
 
 def _log_of_others(count: Column) -> Column:
@@ -124,7 +125,7 @@ def _leads(records: DataFrame, clues: DataFrame) -> DataFrame:
 
     A pair meets in the part of its manager, or else of its department, or else of a common skill,
     or else in the nameless part, where the clue ``suffices``. A record joins every part in which
-    the best pair that meets there would score above zero.
+    the best pair that meets there would score above zero. The ``lead`` numbers hold once stored.
     """
     best = PRIOR - _log_of_others(F.col("namesakes")) + F.col("weight") + _ROUNDING
     suffices = best > 0
@@ -148,6 +149,7 @@ def _leads(records: DataFrame, clues: DataFrame) -> DataFrame:
         .withColumns({"suffices": suffices, "parts": F.array_compact(F.concat(*parts))})
         .where(best > 0)
         .select("record", "name", "first_id", "last_id", *_CLUE, "weight", "suffices", "parts")
+        .withColumn("lead", F.monotonically_increasing_id())
     )
 
 
@@ -174,14 +176,26 @@ def _spelt(clues: DataFrame) -> DataFrame:
 
 
 def _blocks(leads: DataFrame) -> DataFrame:
-    """Each ``block`` of records to pair: a spelling, in parts unless its clue suffices for all."""
+    """Each ``block`` of records to pair: a spelling, in parts unless its clue suffices for all.
+
+    A name has a spelling for each letter and few of them are shared, so spellings meet with only
+    the number of their lead, and the rest is fetched for those that are.
+    """
     spelling = Window.partitionBy("spelling")
-    is_whole = F.bool_and("suffices").over(spelling)
-    parts = F.when(is_whole, F.array(F.lit(""))).otherwise(F.col("parts"))
-    return (
-        _spelt(leads)
-        .withColumns({"parts": parts, "holders": F.count("*").over(spelling)})
+    shared = (
+        _spelt(leads.select("lead", "name", *_CLUE, "suffices"))
+        .select(
+            "lead",
+            "spelling",
+            F.bool_and("suffices").over(spelling).alias("is_whole"),
+            F.count("*").over(spelling).alias("holders"),
+        )
         .where("holders > 1")
+    )
+    parts = F.when(F.col("is_whole"), F.array(F.lit(""))).otherwise(F.col("parts"))
+    return (
+        leads.join(shared, "lead")
+        .withColumn("parts", parts)
         .withColumn("part", F.explode("parts"))
         .select(F.xxhash64("spelling", "part").alias("block"), "record", "evidence", "weight")
     )
@@ -233,10 +247,12 @@ def _score(one: Column, other: Column) -> Column:
 
 def _matches(records: DataFrame, leads: DataFrame) -> DataFrame:
     """Each matched ``record``, with the ``evidence`` and an ``anchor`` id for the whole match."""
-    details = records.select("record", F.struct(*_DETAILS, "namesakes", "first_id"))
-    return (
-        _candidates(records, leads)
-        .join(details.toDF("record", "one"), "record")
+    candidates = materialize(_candidates(records, leads), "candidates")
+    involved = candidates.select(F.explode(F.array("record", "other")).alias("record")).distinct()
+    compared = materialize(records.join(involved, "record", "left_semi"), "records")
+    details = compared.select("record", F.struct(*_DETAILS, "namesakes", "first_id"))
+    matches = (
+        candidates.join(details.toDF("record", "one"), "record")
         .join(details.toDF("other", "two"), "other")
         .where(F.col("weight") + _score(F.col("one"), F.col("two")) > 0)
         .select(
@@ -245,6 +261,9 @@ def _matches(records: DataFrame, leads: DataFrame) -> DataFrame:
             "evidence",
         )
     )
+    matches = materialize(matches, "matches")
+    release(candidates, compared)
+    return matches
 
 
 def duplicate_people(employees: DataFrame) -> DataFrame:
@@ -259,8 +278,9 @@ def duplicate_people(employees: DataFrame) -> DataFrame:
     clues = materialize(_weighed_clues(records, population), "clues")
     leads = materialize(_leads(records, clues), "leads")
     named = entries.select("record", "emp_id", "full_name")
-    matched = materialize(salted_join(named, _matches(records, leads), "record"), "matches")
-    release(entries, records, clues, leads)
+    matches = _matches(records, leads)
+    matched = materialize(salted_join(named, matches, "record"), "matches")
+    release(entries, records, clues, leads, matches)
 
     others = connected_components(matched, "emp_id", "anchor").toDF("emp_id", "person_id")
     firsts = others.select("person_id").distinct().withColumn("emp_id", F.col("person_id"))

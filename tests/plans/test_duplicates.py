@@ -2,10 +2,13 @@
 
 import json
 import random
+import re
 import string
 from datetime import date, timedelta
 
+from crewledger.plans import duplicates
 from crewledger.plans.duplicates import duplicate_people
+from crewledger.workspace import materialize
 from tests.support import assert_same_rows, rows_of, table
 
 SWITCHBOARD = "555 0100"
@@ -160,3 +163,16 @@ def test_a_line_and_a_hire_date_that_are_each_too_common_add_up(spark):
         duplicate_people(table(spark, "employees", staff)),
         [(1, emp_id, "John Smith", ["phone", "profile"]) for emp_id in (1, 2)],
     )
+
+
+def test_the_details_of_a_record_are_not_shuffled_with_each_spelling(spark, monkeypatch, capsys):
+    def explained(rows, purpose):
+        rows.explain("formatted")
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(duplicates, "materialize", explained)
+    staff = [(1, "Zoe Lindqvist", "555-0001"), (2, "Zoe Lindqivst", "555-0001")]
+    assert groups_among(spark, staff) == {(1, 1), (1, 2)}
+    by_spelling = r"Exchange\nInput (.*)\nArguments: hashpartitioning\(spelling"
+    shuffled = " ".join(re.findall(by_spelling, capsys.readouterr().out))
+    assert set(re.findall(r"(\w+)#", shuffled)) == {"spelling", "lead", "suffices"}

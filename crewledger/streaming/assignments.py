stream_overbooking_alerts: keep one total per person in the state

Symptom: The job wrote 161 MB of shuffle and read 220 MB for 0.05 GB of assignments.
Evidence: A state row per person and export took 59 MB of shuffle, the state stage ran twice in every batch, and its output was shuffled by person two more times, 72 MB in all.
Fix: The state holds only each person's total. A batch's bookings are shuffled once and counted back from that total, with hot people summed first. The state and the stored alerts have a new layout, so an existing job needs a backfill into a new folder.
Effect: at 1 GB of input CPU 2494 -> 1114 s, shuffle 1.85 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 1.30 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 139 MB; at 6 GB of input CPU 14316 -> 3072 s, shuffle 11.26 -> 5.17 GB, spill 4.90 -> 0.00 GB, read 3.06 -> 7.41 GB, longest task 38 -> 16 s, peak JVM execution memory of a task 772 -> 537 MB; with hot keys, at 1 GB of input CPU 2266 -> 1075 s, shuffle 1.61 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 1.82 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 139 MB.

@@ -7,14 +7,15 @@ for one project, or of copies of one booking, reaches the state as one row per t
 import functools
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crewledger.functions.basic import sum_or_zero
 from crewledger.functions.dates import MICROS_PER_HOUR, week_start
-from crewledger.operators.frames import where_present
+from crewledger.operators.frames import union_all, where_present
 from crewledger.operators.ordered import top_per_group
+from crewledger.operators.skew import find_hot_keys
 from crewledger.plans.effort import booking_totals, name_totals
 from crewledger.plans.workload import FULL_WEEK_HOURS
 from crewledger.sinks.delivery_tables import AppendTable, KeyedTable
@@ -91,28 +92,54 @@ def stream_weekly_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir, weekly_job, "proj_id", "hours_per_week", "assigned_at")
 
 
-def _new_alerts(max_hours: int, sums: DataFrame) -> DataFrame:
-    """The alerts that follow from the sums which a batch changed.
+def _per_export(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("emp_id", "export").agg(F.sum("hours").alias("hours"))
 
-    Exports arrive in order, so the changed ones are a person's latest, and what the person had
-    before them is their total less those sums. If that was over the limit, the alert is already
-    out.
+
+def _total_less_bookings() -> Column:
+    return F.sum(F.when(F.isnull("export"), F.col("hours")).otherwise(-F.col("hours")))
+
+
+def _running_hours(rows: DataFrame) -> DataFrame:
+    """A person's ``hours`` in each export and ``so_far``, counted back from their total."""
+    latest_first = Window.partitionBy("emp_id").orderBy(F.desc_nulls_first("export"))
+    so_far = _total_less_bookings().over(latest_first) + F.col("hours")
+    exports = _per_export(rows.repartition("emp_id")).withColumn("so_far", so_far)
+    return where_present(exports, "export")
+
+
+def _first_exports(rows: DataFrame, count: int) -> DataFrame:
+    """The sums of each person's first ``count`` exports, without gathering their rows in one task.
+
+    The rows with a null export add up to the person's total as of the last of these exports.
     """
-    hours, is_total, in_time = F.col("hours"), F.isnull("exported_at"), F.asc("exported_at")
-    crossing = (
-        sums.groupBy("emp_id")
-        .agg(F.sum(F.when(is_total, hours).otherwise(-hours)).alias("before"), F.max(hours))
-        .toDF("emp_id", "before", "total")
-        .where((F.col("before") <= max_hours) & (F.col("total") > max_hours))
-    )
-    # Hours are positive whole numbers, so the limit is passed within this many exports.
-    exports = top_per_group(sums.where(~is_total), ["emp_id"], [in_time], max_hours + 1)
-    so_far = F.col("before") + F.sum(hours).over(Window.partitionBy("emp_id").orderBy(in_time))
-    at_alert = F.col("hours_at_alert")
+    exports = _per_export(where_present(rows, "export"))
+    first = top_per_group(exports, ["emp_id"], [F.asc("export")], count).drop("place")
+    before = rows.groupBy("emp_id").agg(_total_less_bookings().alias("hours"))
+    return union_all([first, first.drop("export"), before])
+
+
+def _new_alerts(max_hours: int, alerts: KeyedTable, changes: DataFrame) -> DataFrame:
+    """The alerts that a batch raises, or adds hours to.
+
+    ``changes`` has the batch's bookings and, under a null export, the totals of those of its people
+    who are over the limit. Exports arrive in order, so only the first may have begun in an earlier
+    batch. An alert raised there holds all the person had, and is counted again as one booking.
+    """
+    first_export, row_count = changes.agg(F.min("export"), F.count("*")).first()
+    begun = alerts.read().where(F.col("export") == first_export).drop("alert_at")
+    rows = changes.unionByName(begun.withColumnRenamed("hours_at_alert", "hours"))
+    if hot := find_hot_keys(changes, "emp_id", row_count=row_count):
+        marked, is_hot = hot.with_parts(rows, "emp_id"), F.col("_parts") > 1
+        # Hours are positive whole numbers, so the limit is passed within this many exports.
+        busiest = _first_exports(marked.where(is_hot), max_hours + 1)
+        rows = marked.where(~is_hot).drop("_parts").unionByName(busiest)
+    so_far = F.col("so_far")
     return (
-        exports.join(crossing, "emp_id")
-        .withColumns({"alert_at": F.col("exported_at"), "hours_at_alert": so_far})
-        .where((at_alert > max_hours) & (at_alert - hours <= max_hours))
+        _running_hours(rows)
+        .where((so_far > max_hours) & (so_far - F.col("hours") <= max_hours))
+        .withColumns({"alert_at": F.timestamp_micros("export"), "hours_at_alert": so_far})
+        .join(begun, begun.columns, "left_anti")
     )
 
 
@@ -122,19 +149,24 @@ def overbooking_job(
     """Raise one alert per person, at the export that takes their positive hours over the limit.
 
     The stream must arrive in the order of ``exported_at``. One export may span several batches.
-    The state holds each person's sum per export, and under a null export their total, so a batch
-    touches only the people in it and never reads the stored alerts.
+    The state holds one total per person, and the bookings pass it by. Alerts are stored with their
+    ``export`` in microseconds, by which a scan skips older files; by a timestamp it would not.
     """
-    sums = (
+    bookings = (
         where_present(assignments, "emp_id", "exported_at")
         .where(F.col("hours_per_week") > 0)
-        .withColumn("exported_at", F.explode(F.array("exported_at", F.lit(None))))
-        .groupBy("emp_id", "exported_at")
-        .agg(F.sum("hours_per_week").alias("hours"))
+        .select("emp_id", F.unix_micros("exported_at"), "hours_per_week")
+        .toDF("emp_id", "export", "hours")
+    )
+    totals = bookings.groupBy("emp_id").agg(F.sum("hours").alias("hours"))
+    changes = union_all([bookings, totals.where(F.col("hours") > max_hours)])
+    schema = StructType.fromDDL(
+        "emp_id bigint, export bigint, alert_at timestamp, hours_at_alert bigint"
     )
-    schema = StructType.fromDDL("emp_id bigint, alert_at timestamp, hours_at_alert bigint")
-    alerts = KeyedTable(sums.sparkSession, path, schema, key=["emp_id"])
-    return StreamJob(sums, alerts, functools.partial(_new_alerts, max_hours))
+    # A person's alert never changes its export. In the key, a filter on it reaches the files.
+    alerts = KeyedTable(changes.sparkSession, path, schema, key=["emp_id", "export"])
+    prepare = functools.partial(_new_alerts, max_hours, alerts)
+    return StreamJob(changes, alerts, prepare, present=lambda stored: stored.drop("export"))
 
 
 def stream_overbooking_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

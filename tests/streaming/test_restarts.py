@@ -96,6 +96,44 @@ def test_a_backfill_comes_in_bounded_batches_that_store_only_new_alerts(spark):
     assert spark.read.parquet(f"{jobs[-1].table.path}/0*").count() == 200
 
 
+def test_alerts_keep_one_row_of_state_per_person_and_update_it_once(spark, tmp_path):
+    days = [utc(f"2024-01-{day:02d}") for day in range(1, 21)]
+    rows = [(emp_id, 1, 3, None, day) for day in days for emp_id in range(5)]
+    table(spark, "assignments", rows).write.parquet(inbox := str(tmp_path / "inbox"))
+    stream = watch_folder(spark, inbox, schemas.TABLES["assignments"])
+    job = assignments.overbooking_job(stream, str(tmp_path / "table"))
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    assert sum(batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress) == 5
+    assert_same_rows(job.read(), [(emp_id, days[13], 42) for emp_id in range(5)])
+
+
+def test_an_alert_is_stored_again_only_if_its_own_export_adds_hours(spark, tmp_path, either_way):
+    feed = Feed(spark, tmp_path, "assignments", assignments.overbooking_job)
+    feed.deliver((1, 1, 41, None, MONDAY), *[(who, 1, 41, None, TUESDAY) for who in (1, 2, 3, 4)])
+    feed.deliver((None, 1, 41, None, TUESDAY))
+    rest = [(1, 1, 1, None, TUESDAY), (2, 1, 1, None, TUESDAY)]
+    later = [(2, 1, 1, None, MUCH_LATER), (3, 1, 1, None, MUCH_LATER)]
+    assert_same_rows(
+        feed.deliver(*rest * 5, *later * 5),
+        [(1, MONDAY, 41), (2, TUESDAY, 46), (3, TUESDAY, 41), (4, TUESDAY, 41)],
+    )
+    assert spark.read.parquet(f"{tmp_path}/table/0*").count() == 5
+
+
+def test_alerts_count_repeats_and_ignore_nulls_and_hours_below_one(spark, tmp_path, either_way):
+    minutes = [utc(f"2024-01-01 00:{minute:02d}") for minute in range(60)]
+    ignored = [(None, 1, 50, None, MONDAY), (3, 1, 50, None, None), (None,)]
+    found = Feed(spark, tmp_path, "assignments", assignments.overbooking_job).deliver(
+        *[(1, None, 1, None, minute) for minute in minutes],
+        *[(2, 1, 1, None, MONDAY)] * 100,
+        *[(3, 1, hours, None, MONDAY) for hours in (40, 0, None)],
+        *[(4, 1, hours, None, MONDAY) for hours in (2**31 - 1, 2**31 - 1, -5)],
+        *ignored,
+    )
+    assert_same_rows(found, [(1, minutes[40], 41), (2, MONDAY, 100), (4, MONDAY, 2**32 - 2)])
+
+
 def test_an_older_update_neither_overwrites_nor_revives(spark, tmp_path):
     feed = Feed(spark, tmp_path, "employee_updates", employees.latest_job)
     feed.deliver((1, 1, "upsert", TUESDAY, "new", "1|"), (2, 2, "delete", TUESDAY))

project_skill_coverage: gather each team before counting its skills

Symptom: The tasks that count skills hold the most memory, 110 MB each on the large input, so they are the first to spill as the data grows.
Evidence: Their rows were partitioned by person, so every task kept partial totals for projects from all over the table: 5.9 million entries for 2.6 million result rows.
Fix: The join to the projects now comes last and brings each team into one task, where its skills are counted with no further shuffle. Hot projects stay spread over the tasks.
Effect: at 1 GB of input CPU 823 -> 781 s, shuffle 2.82 -> 2.69 GB, spill 0.05 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 914 -> 369 MB; at 6 GB of input CPU 3434 -> 2766 s, shuffle 21.54 -> 16.39 GB, spill 0.84 -> 0.00 GB, read 3.39 -> 3.39 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 1116 -> 369 MB; with hot keys, at 1 GB of input CPU 714 -> 648 s, shuffle 2.34 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 713 -> 436 MB.

@@ -57,18 +57,9 @@ def project_team_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_experience(**load_tables(spark, data_dir, "projects", "assignments", "employees"))
 
 
-def team_skills(projects: DataFrame, assignments: DataFrame, employees: DataFrame) -> DataFrame:
-    """Holders and their hours per project and skill. ``sole_emp_id`` names an only holder."""
-    bookings = salted_join(
-        booked_hours(assignments, "emp_id", "proj_id"),
-        distinct_projects(projects),
-        "proj_id",
-        hot=find_hot_keys(assignments, "proj_id"),
-    )
-    staff = distinct_employees(employees, "skills")
+def _skill_holders(members: DataFrame) -> DataFrame:
     return (
-        salted_join(bookings, staff, "emp_id", hot=find_hot_keys(assignments, "emp_id"))
-        .withColumn("skill", F.explode("skills"))
+        members.withColumn("skill", F.explode("skills"))
         .groupBy("proj_id", "skill")
         .agg(
             F.count("*").alias("holder_count"),
@@ -78,6 +69,33 @@ def team_skills(projects: DataFrame, assignments: DataFrame, employees: DataFram
     )
 
 
+def team_skills(projects: DataFrame, assignments: DataFrame, employees: DataFrame) -> DataFrame:
+    """Holders and their hours per project and skill. ``sole_emp_id`` names an only holder.
+
+    The join to the projects brings each team together before its skills are counted, so a task
+    holds only its own teams' totals. A team too large for one task is counted where its people are.
+    """
+    bookings = booked_hours(assignments, "emp_id", "proj_id")
+    known, staff = distinct_projects(projects), distinct_employees(employees, "skills")
+    hot_projects = find_hot_keys(assignments, "proj_id")
+    hot_people = find_hot_keys(assignments, "emp_id")
+
+    def with_skills(rows: DataFrame) -> DataFrame:
+        return salted_join(rows, staff, "emp_id", hot=hot_people)
+
+    def team_by_team(rows: DataFrame) -> DataFrame:
+        # A broadcast would leave the teams scattered, and a merge would sort all the skill lists.
+        return _skill_holders(with_skills(rows).join(known.hint("shuffle_hash"), "proj_id"))
+
+    if not hot_projects:
+        return team_by_team(bookings)
+    marked, is_hot = hot_projects.with_parts(bookings, "proj_id"), F.col("_parts") > 1
+    ordinary, large = (marked.where(rule).drop("_parts") for rule in (~is_hot, is_hot))
+    return team_by_team(ordinary).unionByName(
+        salted_join(_skill_holders(with_skills(large)), known, "proj_id", hot=hot_projects)
+    )
+
+
 def project_skill_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which skills each project's team has, and where a skill hangs on one person."""
     return team_skills(**load_tables(spark, data_dir, "projects", "assignments", "employees"))

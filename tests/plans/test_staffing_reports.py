@@ -5,7 +5,7 @@ import pytest
 from crewledger.plans.departments import hours_between_departments, hours_by_owner
 from crewledger.plans.teams import overlapping_teams, team_experience, team_skills, top_contributors
 from crewledger.plans.workload import available_staff, workload
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, plan_of, table
 
 
 @pytest.fixture
@@ -77,6 +77,25 @@ def test_teams_count_each_known_person_once(projects, assignments, employees):
     )
 
 
+def test_a_team_is_gathered_before_its_skills_are_counted(projects, assignments, employees):
+    plan = plan_of(team_skills(projects, assignments, employees))
+    last_stage = plan.partition("Exchange")[0]
+    assert "explode(skills" in last_stage
+    assert "Sort" not in last_stage
+
+
+def test_team_skills_with_nulls_repeats_and_unknown_ids(spark, employees, either_way):
+    odd_staff = [(None, "Eve", None, '{"skills": ["sql"]}'), (5, "Fay", None, '{"skills": [" "]}')]
+    staff = employees.union(employees).union(table(spark, "employees", odd_staff))
+    projects = table(spark, "projects", [(7,), (7,), (8,), (9,), (None,)])
+    large = [(emp_id, proj_id, 2) for emp_id in (1, 1, 2, 3, 99, None) for proj_id in (7, 98, None)]
+    small = [(1, 8, None), (4, 8, -3), (3, 9, 1), (5, 9, 1), (2, 99, 1)]
+    assert_same_rows(
+        team_skills(projects, table(spark, "assignments", large + small), staff),
+        [(7, "sql", 2, 6, None), (7, "etl", 1, 4, 1), (8, "sql", 2, -3, None), (8, "etl", 1, 0, 1)],
+    )
+
+
 def test_contributors_and_overlaps_include_unknown_people(projects, assignments):
     assert_same_rows(
         top_contributors(projects, assignments, k=1), [(7, 1, 2, 41, 41 / 61), (8, 1, 99, 15, 0.75)]

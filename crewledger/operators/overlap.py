skill_pairs: count pairs by number and name only the frequent ones

Symptom: The query wrote and read 203 MB of shuffle for 0.02 GB of employees.
Evidence: Skill names went through three shuffles of the lists (90 MB) and were in the key of 2.0 million partial pair counts (54 MB), though only 31,924 pairs are returned.
Fix: Skills are numbered in their own order and stored, so Spark also knows that table's true size. Lists and pairs carry the numbers, and names and sizes are joined to the pairs that remain.
Effect: at 1 GB of input CPU 684 -> 727 s, shuffle 2.21 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2318 -> 2139 s, shuffle 12.97 -> 6.32 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 2.59 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 737 -> 667 s, shuffle 2.21 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -50,7 +50,23 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
 
 
 def _total(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*_ITEM, *_OTHER).agg(F.sum("shared").alias("shared"))
+    return pairs.groupBy(pairs.drop("shared").columns).agg(F.sum("shared").alias("shared"))
+
+
+def _numbered(items: DataFrame) -> DataFrame:
+    """Add a ``number`` that ascends with the items. Storing them pins it."""
+    in_order = items.orderBy("item")
+    return materialize(in_order.withColumn("number", F.monotonically_increasing_id()), "items")
+
+
+def _named(pairs: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Replace the two numbers of each pair by the columns of their items."""
+    return (
+        pairs.withColumnsRenamed({"item": "low", "other": "high"})
+        .join(numbered.toDF(*_ITEM, "low"), "low")
+        .join(numbered.toDF(*_OTHER, "high"), "high")
+        .select(*_ITEM, *_OTHER, "shared")
+    )
 
 
 def _with_giants() -> Column:
@@ -172,9 +188,13 @@ class Overlaps:
 
 
 def count_overlaps(
-    links: DataFrame, min_size: int = 1, most_giants: int = _MOST_GIANTS
+    links: DataFrame, min_shared: int = 1, most_giants: int = _MOST_GIANTS
 ) -> Overlaps:
-    """Count among the items with ``min_size`` holders. ``links`` should be materialized."""
+    """Count the pairs that can reach ``min_shared`` holders. ``links`` should be materialized.
+
+    Without a minimum every pair is kept, so items carry their columns through the count. With one,
+    they are paired by number, and only the pairs that remain look up their names and sizes.
+    """
     block_items = settings.LONG_LIST_ITEMS.value(links.sparkSession)
     blocks = F.ceil(F.count("*") / block_items).alias("blocks")
     long_lists = links.groupBy("holder").agg(blocks).where(F.col("blocks") > 1)
@@ -183,13 +203,23 @@ def count_overlaps(
     bits = (F.when(F.col("holder") == giant, 1 << place) for place, giant in enumerate(giants))
     bit = F.coalesce(*bits, F.lit(0))
 
+    def pairs_of(rows: DataFrame) -> DataFrame:
+        if len(longest) == len(giants):
+            return _pairs_of_short_lists(rows)
+        marked = salted_join(rows, long_lists, "holder", "left", find_hot_keys(links, "holder"))
+        return _pairs_by_blocks(marked.fillna(1, "blocks"))
+
     items = links.groupBy("item").agg(F.count("*"), F.bit_or(bit)).toDF(*_ITEM)
-    items = items.where(F.col("item_size") >= min_size)
-    ordinary = salted_join(links.where(bit == 0), items, "item")
-    if len(longest) == len(giants):
-        return Overlaps(items, giants, _total(_pairs_of_short_lists(ordinary)))
-    marked = salted_join(ordinary, long_lists, "holder", "left", find_hot_keys(links, "holder"))
-    return Overlaps(items, giants, _total(_pairs_by_blocks(marked.fillna(1, "blocks"))))
+    items = items.where(F.col("item_size") >= min_shared)
+    ordinary = links.where(bit == 0)
+    if min_shared <= 1:
+        return Overlaps(items, giants, _total(pairs_of(salted_join(ordinary, items, "item"))))
+    numbered = _numbered(items)
+    by_number = salted_join(ordinary, numbered, "item").drop("item")
+    pairs = pairs_of(by_number.withColumnRenamed("number", "item"))
+    counted = _total(pairs.select("item", "other", "shared"))
+    within_reach = counted.where(F.col("shared") + len(giants) >= min_shared)
+    return Overlaps(numbered.drop("number"), giants, _named(within_reach, numbered))
 
 
 def frequent_pairs(links: DataFrame, min_shared: int) -> DataFrame:

@@ -3,12 +3,13 @@
 import collections
 import itertools
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from crewledger.operators.overlap import closest_items, frequent_pairs
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, configured, frame, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -23,9 +24,9 @@ def holders_of() -> dict[int, set[int]]:
     return holders
 
 
-def links(spark, holders_of):
+def links(spark, holders_of, kind="bigint"):
     rows = [(holder, item) for item, holders in holders_of.items() for holder in holders]
-    return frame(spark, rows, "holder bigint, item bigint")
+    return frame(spark, rows, f"holder bigint, item {kind}")
 
 
 def all_pairs(holders_of) -> list[tuple]:
@@ -41,6 +42,23 @@ def test_frequent_pairs(spark, holders_of, either_way):
     assert_same_rows(frequent_pairs(links(spark, holders_of), 3), expected)
 
 
+def test_frequent_pairs_are_counted_by_two_numbers_and_not_by_names(spark):
+    plan = plan_of(frequent_pairs(links(spark, {"a": {1, 2}, "b": {1, 2}}, "string"), 2))
+    assert re.search(r"Exchange hashpartitioning\(item#\d+L, other#\d+L, \d+\)", plan)
+
+
+def test_names_keep_their_order_across_partitions_and_a_null_item_pairs_with_none(
+    spark, holders_of, either_way
+):
+    starts = ["", "z", "Z", "é", "\uff5e", "\U0001f600"]
+    named = {f"{starts[item % 6]}{item}": holders for item, holders in holders_of.items()}
+    named |= {"": {0, 1, None}, " ": {0, 1, None}}
+    expected = [pair for pair in all_pairs(named) if pair[0] < pair[2] and pair[4] >= 3]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        found = frequent_pairs(links(spark, named | {None: set(range(35))}, "string"), 3)
+        assert_same_rows(found, expected)
+
+
 def test_closest_items(spark, holders_of, either_way):
     def closest_first(pair: tuple) -> tuple:
         _, size, other, other_size, shared = pair

@@ -3,6 +3,7 @@
 import pytest
 
 from crewledger.plans.departments import hours_between_departments, hours_by_owner
+from crewledger.plans.skills import skills_held_together
 from crewledger.plans.teams import overlapping_teams, team_experience, team_skills, top_contributors
 from crewledger.plans.workload import available_staff, workload
 from tests.support import assert_same_rows, plan_of, table
@@ -96,6 +97,12 @@ def test_team_skills_with_nulls_repeats_and_unknown_ids(spark, employees, either
     )
 
 
+def test_skill_pairs_pool_repeated_ids_and_skip_null_ids_and_empty_skills(spark, employees):
+    profile = '{"skills": ["ETL", "sql", "sql ", "", null]}'
+    more = table(spark, "employees", [(emp_id, None, None, profile) for emp_id in (5, 5, None)])
+    assert_same_rows(skills_held_together(employees.union(more), 2), [("etl", "sql", 2, 1.0)])
+
+
 def test_contributors_and_overlaps_include_unknown_people(projects, assignments):
     assert_same_rows(
         top_contributors(projects, assignments, k=1), [(7, 1, 2, 41, 41 / 61), (8, 1, 99, 15, 0.75)]
